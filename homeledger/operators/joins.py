@@ -76,11 +76,12 @@ def attach(rows: DataFrame, lookup: DataFrame | Checkpoint, keys: Sequence[str],
     if crowded is None:
         return _join(rows, broadcast_if_small(saved), keys, how)
 
+    last_salt = f"int(group_rows div {task_rows(rows.sparkSession)}) AS _last_salt"
+    salts = broadcast_if_small(crowded).selectExpr(*keys, last_salt)
+
     def salted(frame: DataFrame, salt: str) -> DataFrame:
-        sized = _join(frame, broadcast_if_small(crowded), keys, "left")
-        return sized.withColumn("_salt", F.expr(salt)).drop("group_rows")
+        return _join(frame, salts, keys, "left").withColumn("_salt", F.expr(salt)).drop("_last_salt")
 
-    last_salt = f"int(coalesce(group_rows, 0) div {task_rows(rows.sparkSession)})"
-    spread = salted(rows, f"spark_partition_id() % ({last_salt} + 1)")
-    copies = salted(saved.frame, f"explode(sequence(0, {last_salt}))")
+    spread = salted(rows, "spark_partition_id() % (coalesce(_last_salt, 0) + 1)")
+    copies = salted(saved.frame, "explode(sequence(0, coalesce(_last_salt, 0)))")
     return _join(spread, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
