@@ -11,7 +11,7 @@ from homeledger.plans.history import audits as history_audits
 from homeledger.plans.history import loads, periods
 from homeledger.plans.identity import agents, offices, properties
 from homeledger.plans.ingest import audits as ingest_audits
-from homeledger.plans.ingest import consolidation, export, extraction
+from homeledger.plans.ingest import consolidation, export, extraction, importing
 from homeledger.plans.market import competition, network, prices, rentals, resales, supply
 from homeledger.plans.models import indexes, quick_contracts, segments, valuation
 from homeledger.plans.profiling import exact, sketches
@@ -24,6 +24,7 @@ Job = Callable[..., DataFrame]
 
 AREAS: dict[str, tuple[Job, ...]] = {
     "Ingest": (
+        importing.import_monthly_extracts,
         extraction.extract_sold_months,
         extraction.extract_listing_months,
         consolidation.consolidate_sold_history,
@@ -45,6 +46,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
     "Profiling": (
         exact.residential_row_counts,
         exact.profile_sold_history,
+        exact.profile_listing_history,
         exact.numeric_summary,
         exact.property_type_counts,
         exact.raw_column_types,

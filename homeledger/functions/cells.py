@@ -6,6 +6,7 @@ text out first.
 """
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -52,7 +53,9 @@ def _cell(name: str) -> str:
 
 
 def _trimmed(name: str) -> str:
-    return f"btrim({_cell(name)}, {literal(WHITE_SPACE)})"
+    # btrim searches its whole list for each end, so the many cells that are ASCII get the short list.
+    is_ascii = f"octet_length({_text(name)}) = length({_text(name)})"
+    return f"btrim({_cell(name)}, if({is_ascii}, {literal(string.whitespace)}, {literal(WHITE_SPACE)}))"
 
 
 def _whole_match(text: str, pattern: str) -> str:

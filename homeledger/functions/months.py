@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
-SOURCE_MONTH = r"^(?!0000)[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def year_month(day: Column | str) -> Column:
@@ -18,6 +17,13 @@ def source_month(day: Column | str) -> Column:
     return F.replace(year_month(day), F.lit("-"))
 
 
+def source_month_start() -> Column:
+    """The first day of the month in ``source_month``; null unless that is exactly a real ``yyyyMM``."""
+    text = F.col("source_month")
+    is_month = text.rlike(r"^(?!0000)[0-9]{4}(0[1-9]|1[0-2])\z")
+    return F.when(is_month, F.make_date(text.substr(1, 4).cast("int"), text.substr(5, 2).cast("int"), F.lit(1)))
+
+
 def month_number(day: Column | str) -> Column:
     """A date's month on a scale where consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

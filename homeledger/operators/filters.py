@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from homeledger import schema
 from homeledger.functions import cells
 
+Day = datetime.date | Column
+
 
 def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
     """A filter on columns that are costly to compute.
@@ -23,20 +25,16 @@ def filter_property_type(frame: DataFrame, value: str = schema.RESIDENTIAL) -> D
     return frame.filter(F.col("propertytype") == value)
 
 
-def _in_period(field: str, start: datetime.date | Column, end: datetime.date | Column) -> Column:
+def _in_period(field: str, start: Day, end: Day) -> Column:
     day = cells.date(field)
     return (day >= start) & (day < end)
 
 
-def closed_sales_in_period(
-    frame: DataFrame, start: datetime.date | Column, end: datetime.date | Column
-) -> DataFrame:
-    """The records with status ``Closed`` that closed from ``start`` up to, not including, ``end``."""
-    return frame.filter((F.col("mlsstatus") == "Closed") & _in_period("closedate", start, end))
+def closed_in_period(start: Day, end: Day) -> Column:
+    """Whether a record has the status ``Closed`` and closed from ``start`` up to, not including, ``end``."""
+    return (F.col("mlsstatus") == "Closed") & _in_period("closedate", start, end)
 
 
-def listings_in_period(
-    frame: DataFrame, start: datetime.date | Column, end: datetime.date | Column
-) -> DataFrame:
-    """The records of any status that were listed from ``start`` up to, not including, ``end``."""
-    return frame.filter(_in_period("listingcontractdate", start, end))
+def listed_in_period(start: Day, end: Day) -> Column:
+    """Whether a record of any status was listed from ``start`` up to, not including, ``end``."""
+    return _in_period("listingcontractdate", start, end)

@@ -70,7 +70,7 @@ def summarize(
         brackets = {quantile: _Bracket(quantile.column, _LOWEST, _HIGHEST) for quantile in quantiles}
     else:
         brackets = _stored_brackets(quantiles)
-        rows = attach(rows, _narrow_bounds(rows, keys, quantiles, crowded), keys)
+        rows = attach(rows, narrow_bounds(rows, keys, quantiles, crowded), keys)
 
     states = {bracket: f"_state_{index}" for index, bracket in enumerate(brackets.values())}
     plain = {name: measure for name, measure in measures.items() if not isinstance(measure, Quantile)}
@@ -111,7 +111,7 @@ def _stored_brackets(quantiles: Sequence[Quantile]) -> dict[Quantile, _Bracket]:
     }
 
 
-def _narrow_bounds(
+def narrow_bounds(
     rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile], crowded: Checkpoint
 ) -> Checkpoint:
     """For each crowded group and quantile, bounds that hold its rank and few enough values between them."""

@@ -12,7 +12,7 @@ from homeledger.operators.columns import project
 from homeledger.operators.enrich import enrich_with_rates
 from homeledger.operators.profile import column_type_report
 from homeledger.operators.tiers import Tiers, flag_sales, tier_counts_by_month
-from homeledger.runtime import checkpoint, output_folder, run_together
+from homeledger.runtime import checkpoint, output_folder, run_together, spread
 from homeledger.sinks.csv_files import write_report, write_reports, write_text
 from homeledger.sinks.tables import read_months, source_months
 from homeledger.sinks.tiers import read_tiers, replace_tier_months, write_cleaned_tiers, write_flagged_tier
@@ -80,6 +80,7 @@ def clean_sales(
     counts before and after. A rerun overwrites all outputs.
     """
     sales = read_table(spark, sales_path) if sales_path else load_table(spark, data_dir, "sold_history")
+    sales = spread(sales, *{"source_month"}.intersection(sales.columns))
     if schema.RATE not in sales.columns:
         sales = enrich_with_rates(sales, load_rate_series(spark, data_dir), formats=config.date_formats)
     return publish_cleaned_sales(sales, output_folder(spark, output_dir, "clean"), config)
@@ -99,7 +100,8 @@ def refresh_published_tiers(
     if folders.is_done(spark, tier_folder):
         published = read_months(spark, f"{tier_folder}/flagged")
     else:
-        published = write_quality_tiers(enrich(load_table(spark, data_dir, "sold_history")), folder, config).flagged
+        history = spread(load_table(spark, data_dir, "sold_history"), "source_month")
+        published = write_quality_tiers(enrich(history), folder, config).flagged
 
     pulls = load_table(spark, data_dir, "sold_pulls")
     plan = spark.read.csv(f"{folder}/{DROP_PLAN}", DROP_PLAN_SCHEMA, header=True, escape='"', multiLine=True)

@@ -12,7 +12,7 @@ from homeledger.operators.filters import keep_where
 from homeledger.operators.homes import is_located, latest_rows
 from homeledger.operators.normalize import coerce_dates
 from homeledger.operators.quantiles import median, summarize
-from homeledger.runtime import checkpoint, output_folder
+from homeledger.runtime import checkpoint, output_folder, spread
 from homeledger.sinks.tables import write_table
 from homeledger.sources.tables import load_table
 
@@ -48,7 +48,7 @@ def repair_garbled_text(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     sold = load_table(spark, data_dir, "sold_history")
     fields = schema.text_fields_of(sold.columns)
-    repaired = sold.withColumns({name: text.repaired(name) for name in fields})
+    repaired = spread(sold).withColumns({name: text.repaired(name) for name in fields})
     write_table(repaired, f"{output_folder(spark, output_dir, 'repair-text')}/repaired_history")
 
     garbled = stack_cells(sold, fields).filter(text.garbled_repair("value").isNotNull())

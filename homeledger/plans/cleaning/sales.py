@@ -10,7 +10,7 @@ from homeledger.operators.enrich import enrich_with_rates
 from homeledger.operators.filters import keep_where
 from homeledger.operators.normalize import blank_missing, coerce_dates, normalize
 from homeledger.operators.tiers import derive_tiers, flag_sales
-from homeledger.runtime import output_folder
+from homeledger.runtime import output_folder, spread
 from homeledger.sinks.tables import write_table
 from homeledger.sources.rates import load_rate_series
 from homeledger.sources.tables import load_table
@@ -34,14 +34,14 @@ def analysis_ready_tier(spark: SparkSession, data_dir: str, config: CleaningConf
     """The whole analysis-ready tier of a data folder's sold history, without storing anything."""
     sold = load_table(spark, data_dir, "sold_history")
     dropped = pruning.planned_columns(pruning.drop_plan_for_raw(sold, config))
-    enriched = enrich_with_rates(sold, load_rate_series(spark, data_dir), formats=config.date_formats)
+    enriched = enrich_with_rates(spread(sold), load_rate_series(spark, data_dir), formats=config.date_formats)
     return derive_tiers(flag_sales(enriched, config), dropped).analysis_ready
 
 
 def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert sold cells to dates, numbers, filled labels and agents' full names. Nothing is imputed."""
     fields = (*ROW_KEY, *schema.DATE_FIELDS, *schema.MEASURES, *schema.CATEGORIES)
-    sold = load_table(spark, data_dir, "sold_history").selectExpr(*fields)
+    sold = spread(load_table(spark, data_dir, "sold_history")).selectExpr(*fields)
     return normalize(sold).selectExpr(*fields, *schema.AGENT_NAMES)
 
 

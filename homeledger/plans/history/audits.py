@@ -20,9 +20,8 @@ def month_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def rows_of(kind: str, table: str, pulled: bool) -> DataFrame:
-        rows = load_table(spark, data_dir, table).filter(F.col("source_month").rlike(months.SOURCE_MONTH))
-        month = "int(left(source_month, 4)) * 12 + int(right(source_month, 2)) - 1 AS month"
-        return rows.selectExpr(f"'{kind}' AS feed_kind", month, "listingkey", "pulled_at", f"{pulled} AS pulled")
+        rows = load_table(spark, data_dir, table).withColumn("month", months.month_number(months.source_month_start()))
+        return rows.selectExpr(f"'{kind}' AS feed_kind", "month", "listingkey", "pulled_at", f"{pulled} AS pulled")
 
     rows = union_extracts(
         rows_of(kind, tables[kind], tables is schema.PULL_TABLES)
@@ -38,7 +37,7 @@ def month_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("listingkey").alias("listings"),
         F.count("*").alias("versions"),
     )
-    loaded = checkpoint(counts).frame
+    loaded = checkpoint(counts).frame.filter("month IS NOT NULL")
     ranges = loaded.groupBy("feed_kind").agg(F.sequence(F.min("month"), F.max("month")).alias("months"))
     calendar = ranges.select("feed_kind", F.explode("months").alias("month"))
     return (

@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger.operators.joins import attach, lookup_table
 from homeledger import folders, schema
 from homeledger.functions.quoting import identifier
-from homeledger.operators.columns import union_extracts
+from homeledger.operators.columns import append_month, union_extracts
 from homeledger.operators.normalize import blank_missing
 from homeledger.operators.versions import latest
-from homeledger.runtime import output_folder, run_together
+from homeledger.runtime import output_folder, run_together, spread
 from homeledger.sinks.commits import Loads, Steps
 from homeledger.sinks.csv_files import write_report
 from homeledger.sinks.tables import read_months, replace_months, source_months, write_by_month
@@ -42,7 +43,7 @@ def append_new_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
         pull = load_table(spark, data_dir, schema.PULL_TABLES[kind])
         run_together(
             spark,
-            lambda: history.append("initial", load_table(spark, data_dir, schema.HISTORY_TABLES[kind])),
+            lambda: history.append("initial", spread(load_table(spark, data_dir, schema.HISTORY_TABLES[kind]))),
             lambda: history.append(pull_name(pull), pull),
         )
         return history.read().withColumn("feed_kind", F.lit(kind))
@@ -63,7 +64,7 @@ def replace_pulled_months(spark: SparkSession, data_dir: str, output_dir: str |
     path = f"{output_folder(spark, output_dir, 'replace')}/listing_history.parquet"
     pulls = load_table(spark, data_dir, "listing_pulls")
     if not folders.is_done(spark, path):
-        write_by_month(load_table(spark, data_dir, "listing_history"), path)
+        write_by_month(spread(load_table(spark, data_dir, "listing_history"), "source_month"), path)
     pulled_months, _ = run_together(spark, partial(source_months, pulls), partial(replace_months, pulls, path))
 
     origin = F.when(F.col("source_month").isin(pulled_months), "pull").otherwise("history")
@@ -71,29 +72,28 @@ def replace_pulled_months(spark: SparkSession, data_dir: str, output_dir: str |
     return blank_missing(read_months(spark, path).select(origin.alias("origin"), *IDENTITY, *shown), shown)
 
 
-def merge_latest(stored: DataFrame, pulled: DataFrame) -> DataFrame:
-    """Merge two tables that have one row per ``listingkey``, and record each key's ``merge_action``.
+def merge_pulls(stored: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Merge each key's latest pulled row into a table with one row per key, and record the ``merge_action``.
 
     A pulled row wins only if it was fetched strictly later, so a replay cannot undo a correction.
     It then replaces every column it has, even with a missing cell; other columns stay as stored.
+    Stored rows that were not pulled, which is most of them, bypass the wide join.
     """
-    action = """
-        CASE
-            WHEN stored.listingkey IS NULL THEN 'inserted'
-            WHEN pulled.listingkey IS NULL THEN 'kept'
-            WHEN pulled.pulled_at > stored.pulled_at THEN 'updated'
-            ELSE 'stale'
-        END AS merge_action
-    """
+    pulled = latest(pulls)
     pull_wins = "stored.listingkey IS NULL OR pulled.pulled_at > stored.pulled_at"
+    action = f"if(stored.listingkey IS NULL, 'inserted', if({pull_wins}, 'updated', 'stale')) AS merge_action"
 
     def merged(name: str) -> str:
         column = identifier(name)
         old = f"stored.{column}" if name in stored.columns else "NULL"
         return f"if({pull_wins}, pulled.{column}, {old}) AS {column}" if name in pulled.columns else old
 
-    pairs = stored.alias("stored").join(pulled.alias("pulled"), F.expr("stored.listingkey = pulled.listingkey"), "full")
-    return pairs.selectExpr(*map(merged, dict.fromkeys(stored.columns + pulled.columns)), action)
+    pulled_keys = lookup_table(pulls.select("listingkey").distinct())
+    kept = attach(stored, pulled_keys, ["listingkey"], "left_anti").withColumn("merge_action", F.lit("kept"))
+    touched = attach(stored, pulled_keys, ["listingkey"], "left_semi").alias("stored")
+    pairs = pulled.alias("pulled").join(touched, F.expr("stored.listingkey = pulled.listingkey"), "left")
+    changed = pairs.selectExpr(*map(merged, dict.fromkeys(stored.columns + pulled.columns)), action)
+    return union_extracts([kept, changed])
 
 
 def upsert_sold_pulls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def upsert_sold_pulls(spark: SparkSession, data_dir: str, output_dir: str | None
         stored = snapshots.read_last().drop("merge_action")
     else:
         stored = snapshots.write(latest(load_table(spark, data_dir, "sold_history")))
-    merged = snapshots.write(merge_latest(stored, latest(load_table(spark, data_dir, "sold_pulls"))))
+    merged = snapshots.write(merge_pulls(stored, load_table(spark, data_dir, "sold_pulls")))
 
     actions = merged.groupBy("merge_action").agg(F.count("*").alias("row_count"))
     write_report(actions, f"{folder}/merge_actions", "merge_action")

@@ -20,12 +20,13 @@ def listing_status_periods(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = output_folder(spark, output_dir, "periods")
     version_steps, period_steps = Steps(spark, f"{folder}/listing_versions"), Steps(spark, f"{folder}/status_periods")
+    step = max(period_steps.numbers(), default=0)
 
     def stored_tables() -> tuple[DataFrame, DataFrame]:
         if period_steps.numbers():
-            return version_steps.read_last(), period_steps.read_last()
-        first = version_steps.write(listing_states(load_table(spark, data_dir, "listing_history")).distinct())
-        return first, period_steps.write(status_periods(first))
+            return version_steps.read_last(before=step + 1), period_steps.read_last()
+        first = version_steps.write(listing_states(load_table(spark, data_dir, "listing_history")).distinct(), step)
+        return first, period_steps.write(status_periods(first), step)
 
     pulls = listing_states(load_table(spark, data_dir, "listing_pulls"))
     (versions, periods), pulled, pulled_keys = run_together(
@@ -34,7 +35,7 @@ def listing_status_periods(spark: SparkSession, data_dir: str, output_dir: str |
         partial(lookup_table, pulls.distinct()),
         partial(lookup_table, pulls.select("listingkey").distinct()),
     )
-    versions = version_steps.write(attach(versions, pulled, VERSION_KEY, "left_anti").union(pulled.frame))
+    versions = version_steps.write(attach(versions, pulled, VERSION_KEY, "left_anti").union(pulled.frame), step + 1)
     untouched = attach(periods, pulled_keys, ["listingkey"], "left_anti")
     reworked = status_periods(attach(versions, pulled_keys, ["listingkey"], "left_semi"))
-    return period_steps.write(untouched.union(reworked))
+    return period_steps.write(untouched.union(reworked), step + 1)

@@ -11,7 +11,7 @@ from homeledger.functions.text import BEYOND_LATIN_1
 from homeledger.operators.columns import project, with_feed_names
 from homeledger.operators.normalize import blank_missing
 from homeledger.plans.ingest.consolidation import RETURNED_FIELDS
-from homeledger.runtime import output_folder, run_together
+from homeledger.runtime import output_folder, run_together, spread
 from homeledger.sinks.csv_files import write_csv_table
 from homeledger.sinks.tables import write_table
 from homeledger.sources.csv_files import LATIN_1, read_csv_table
@@ -26,7 +26,7 @@ def export_history_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = output_folder(spark, output_dir, "export")
     export = f"{folder}/sold_history.csv"
-    history = project(load_table(spark, data_dir, "sold_history"), [*schema.HISTORY_FIELDS, *schema.LINEAGE])
+    history = project(spread(load_table(spark, data_dir, "sold_history")), [*schema.HISTORY_FIELDS, *schema.LINEAGE])
     all_text = f"concat_ws('', {', '.join(schema.HISTORY_FIELDS)})"
     unencodable = F.expr(f"{all_text} RLIKE {literal(BEYOND_LATIN_1)}")
     writable = blank_missing(history.filter(~unencodable).drop(*schema.LINEAGE))

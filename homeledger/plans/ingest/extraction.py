@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from homeledger import schema
 from homeledger.functions import cells
 from homeledger.operators.columns import with_feed_names
-from homeledger.runtime import output_folder, run_together
+from homeledger.runtime import output_folder, run_together, spread
 from homeledger.sinks.csv_files import csv_writer, write_csv_table, write_report
 from homeledger.sinks.tables import replace_months, source_months, write_table
-from homeledger.sources.feed import bad_pages, page_records, requested_records
+from homeledger.sources.feed import PAGES_PER_TASK, bad_pages, page_records, requested_records
 from homeledger.sources.tables import load_table
 
 # The fields that the jobs return. The written extracts hold all of them.
@@ -47,7 +47,8 @@ def extract_months(pages: DataFrame, kind: str, folder: str, months: Sequence[st
     if months is not None:
         pages = pages.filter(F.col("source_month").isin(list(months)))
 
-    requested = requested_records(page_records(pages, fields)).selectExpr("page_id", *schema.LINEAGE, *fields)
+    received = page_records(spread(pages, rows_per_task=PAGES_PER_TASK), fields)
+    requested = requested_records(received).selectExpr("page_id", *schema.LINEAGE, *fields)
     records, asked_months, _ = run_together(
         pages.sparkSession,
         partial(write_table, requested, f"{folder}/records"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homeledger import schema
 from homeledger.operators import profile
 from homeledger.operators.filters import filter_property_type
-from homeledger.runtime import checkpoint, output_folder, run_together
+from homeledger.runtime import checkpoint, output_folder, run_together, spread
 from homeledger.sinks.csv_files import write_csv_table, write_report
 from homeledger.sources.tables import load_table
 
@@ -20,22 +20,22 @@ def residential_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.toDF("feed_kind", "unfiltered_rows", "residential_rows")
 
 
-def _column_types(sold: DataFrame) -> DataFrame:
+def _column_types(history: DataFrame) -> DataFrame:
     """Every field's type: inferred from the cells for text, as stored for the rest."""
-    typed = [(name, dtype) for name, dtype in sold.drop(*schema.LINEAGE).dtypes if dtype != "string"]
+    typed = [(name, dtype) for name, dtype in history.drop(*schema.LINEAGE).dtypes if dtype != "string"]
     entries = (F.struct(F.lit(name), F.lit(dtype)) for name, dtype in typed)
-    inferred = profile.infer_column_types(sold).select("column_name", "inferred_type")
-    stored = sold.sparkSession.range(0, 1, 1, 1)
+    inferred = profile.infer_column_types(spread(history)).select("column_name", "inferred_type")
+    stored = history.sparkSession.range(0, 1, 1, 1)
     return inferred.union(stored.select(F.inline(F.array(*entries)))) if typed else inferred
 
 
-def profile_sales(sold: DataFrame, folder: str) -> DataFrame:
-    """Write the profile of a sold history as CSV reports below ``folder``; return the missing-value one.
+def profile_history(history: DataFrame, folder: str) -> DataFrame:
+    """Write the profile of a history as CSV reports below ``folder``; return the missing-value one.
 
     Shape, column types and property types describe all rows. Missing values and the numeric summary
     describe the Residential ones, since rents and land prices would blur them.
     """
-    homes = filter_property_type(sold)
+    homes = filter_property_type(history)
 
     def save_missing_report() -> DataFrame:
         report = checkpoint(profile.missing_report(homes)).frame
@@ -43,20 +43,26 @@ def profile_sales(sold: DataFrame, folder: str) -> DataFrame:
         return report
 
     missing_report, *_ = run_together(
-        sold.sparkSession,
+        history.sparkSession,
         save_missing_report,
         lambda: write_report(profile.numeric_summary(homes), f"{folder}/numeric_summary"),
-        lambda: write_csv_table(profile.value_counts(sold, "propertytype"), f"{folder}/property_type_counts"),
-        lambda: write_report(_column_types(sold), f"{folder}/column_types", "column_name"),
-        partial(write_report, profile.table_shape(sold), f"{folder}/shape"),
+        lambda: write_csv_table(profile.value_counts(history, "propertytype"), f"{folder}/property_type_counts"),
+        lambda: write_report(_column_types(history), f"{folder}/column_types", "column_name"),
+        partial(write_report, profile.table_shape(history), f"{folder}/shape"),
     )
     return missing_report
 
 
 def profile_sold_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the five profile reports of the sold history, and return the one on missing values."""
-    folder = f"{output_folder(spark, output_dir, 'profile')}/profile"
-    return profile_sales(load_table(spark, data_dir, "sold_history"), folder)
+    folder = f"{output_folder(spark, output_dir, 'profile')}/sold_profile"
+    return profile_history(load_table(spark, data_dir, "sold_history"), folder)
+
+
+def profile_listing_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the five profile reports of the listings history, and return the one on missing values."""
+    folder = f"{output_folder(spark, output_dir, 'profile')}/listing_profile"
+    return profile_history(load_table(spark, data_dir, "listing_history"), folder)
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +80,7 @@ def property_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each sold field's type from all its cells, and count the cells of each kind."""
-    return profile.infer_column_types(load_table(spark, data_dir, "sold_history"))
+    return profile.infer_column_types(spread(load_table(spark, data_dir, "sold_history")))
 
 
 def missing_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from homeledger.functions import cells, months
 from homeledger.operators.columns import field_name, stack_cells
 from homeledger.operators.homes import home_sales
 from homeledger.operators.profile import PERCENTILE_RANKS
-from homeledger.runtime import output_folder
+from homeledger.runtime import output_folder, spread
 from homeledger.sinks.tables import write_table
 from homeledger.sources.tables import load_table
 
@@ -41,7 +41,7 @@ def approx_numeric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every listings field, to tell keys, categories and constants apart."""
     fields = schema.LISTING_FIELDS
-    listings = load_table(spark, data_dir, "listing_history").withColumn("listingkey", F.expr("string(listingkey)"))
+    listings = spread(load_table(spark, data_dir, "listing_history")).withColumn("listingkey", F.expr("string(listingkey)"))
     values = stack_cells(listings, fields).withColumn("value", cells.cell("value"))
     every_field = spark.range(0, len(fields), 1, 1).selectExpr("int(id)", "string(NULL)")
     counts = values.union(every_field).groupBy("field").agg(

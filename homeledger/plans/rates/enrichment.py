@@ -9,7 +9,7 @@ from homeledger.functions import cells, months
 from homeledger.operators.columns import append_month
 from homeledger.operators.enrich import enrich_with_rates, join_monthly_rates, monthly_mean, unmatched_rate_count
 from homeledger.operators.normalize import blank_missing
-from homeledger.runtime import output_folder
+from homeledger.runtime import output_folder, spread
 from homeledger.sinks.csv_files import write_report
 from homeledger.sinks.tables import write_table
 from homeledger.sources.rates import load_rate_series
@@ -25,8 +25,8 @@ def write_enriched_sales(
     sold: DataFrame, series: DataFrame, folder: str, config: CleaningConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Write ``enriched_sales`` and the count ``sales_without_rate`` below ``folder``; return the former."""
-    with_rates = enrich_with_rates(sold, series, formats=config.date_formats)
-    enriched = write_table(blank_missing(with_rates), f"{folder}/enriched_sales")
+    with_rates = enrich_with_rates(spread(sold), series, formats=config.date_formats)
+    enriched = write_table(with_rates, f"{folder}/enriched_sales")
     write_report(unmatched_rate_count(enriched), f"{folder}/sales_without_rate")
     return enriched
 
@@ -39,7 +39,8 @@ def enrich_sales_with_rates(spark: SparkSession, data_dir: str, output_dir: str
     """
     sold, series = load_table(spark, data_dir, "sold_history"), load_rate_series(spark, data_dir)
     enriched = write_enriched_sales(sold, series, output_folder(spark, output_dir, "enrich"))
-    return enriched.select("listingkey", "pulled_at", "propertytype", "closeprice", "closedate", "year_month", schema.RATE)
+    shown = ["propertytype", "closeprice"]
+    return blank_missing(enriched.select("listingkey", "pulled_at", *shown, "closedate", "year_month", schema.RATE), shown)
 
 
 def rate_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

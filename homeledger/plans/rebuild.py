@@ -14,7 +14,7 @@ from homeledger.operators.tiers import tier_counts_by_month
 from homeledger.plans.cleaning.publishing import publish_cleaned_sales
 from homeledger.plans.ingest.consolidation import consolidate_history
 from homeledger.plans.ingest.extraction import extract_months
-from homeledger.plans.profiling.exact import profile_sales
+from homeledger.plans.profiling.exact import profile_history
 from homeledger.plans.rates.enrichment import write_enriched_sales
 from homeledger.runtime import output_folder, run_together
 from homeledger.sinks.commits import Loads
@@ -92,7 +92,7 @@ class Rebuild:
 
     def profile(self) -> None:
         """Reports on the raw sold history."""
-        profile_sales(self.history(schema.SOLD).read(), f"{self.folder}/profile")
+        profile_history(self.history(schema.SOLD).read(), f"{self.folder}/profile")
 
     def enrich(self) -> None:
         """The sold history with mortgage rates."""

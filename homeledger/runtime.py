@@ -67,6 +67,21 @@ def checkpoint(frame: DataFrame, **measures: Column) -> Checkpoint:
     return Checkpoint(saved, measured["rows"], measured)
 
 
+def spread(table: DataFrame, *by: str, rows_per_task: int = 2500) -> DataFrame:
+    """Repartition a freshly read table if its scan would leave most of the cluster idle.
+
+    A Parquet row group is read by one task, and so is all the parsing and writing that follows it.
+    A table that already splits well, as every large one does, is returned as it is.
+    """
+    slots = table.sparkSession.sparkContext.defaultParallelism
+    readers = table.select(F.spark_partition_id().alias("task"))
+    if readers.rdd.getNumPartitions() > 2 * slots:
+        return table
+    loads = [task["count"] for task in readers.groupBy("task").count().collect()]
+    wanted = min(slots, sum(loads) // rows_per_task)
+    return table.repartition(wanted, *by) if wanted > 2 * len(loads) else table
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so small ones fill the slots a large one leaves idle."""
     with ThreadPoolExecutor() as pool:

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit wide, text-heavy tables."""
+"""Session settings that suit wide, text-heavy tables. No result depends on any of them."""
 
 from collections.abc import Mapping
 
@@ -7,15 +7,23 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM does not compile longer methods, and parsing 80 columns in one method exceeds this.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+LONGEST_COMPILED_METHOD = 8000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Results never depend on these settings, so any other session works too."""
+    """Get or create a session for the jobs. Any other session works too."""
     builder = SparkSession.builder.appName("homeledger").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def limit_generated_methods(spark: SparkSession) -> None:
+    """Have Spark split generated code that the JVM would not compile, unless the session sets its own limit.
+
+    Parsing dozens of columns otherwise makes one method so long that it is interpreted, at half the speed.
+    """
+    if spark.conf.get(METHOD_LIMIT, None) is None:
+        spark.conf.set(METHOD_LIMIT, LONGEST_COMPILED_METHOD)

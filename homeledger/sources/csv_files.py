@@ -50,7 +50,7 @@ def read_csv_table(
 def read_monthly_extracts(
     spark: SparkSession, folder: str, prefix: str, months: Sequence[str] | None = None, encoding: str = LATIN_1
 ) -> DataFrame:
-    """Read ``<prefix><yyyyMM>.csv`` for each month into one table with a ``source_month`` column.
+    """Read ``<prefix><yyyyMM>.csv`` for each month into one table, with ``source_month`` and ``pulled_at``.
 
     Spark aligns the files of one scan by position, which would shift values when a header drifts.
     Files are therefore scanned in groups of equal header and the groups aligned by name. Without
@@ -68,9 +68,12 @@ def read_monthly_extracts(
     for path, header in zip(paths, headers):
         paths_by_header[header].append(path)
 
-    month = F.regexp_extract("_metadata.file_path", r"([0-9]{6})\.csv(/[^/]*)?\z", 1)
+    lineage = {
+        "source_month": F.regexp_extract("_metadata.file_path", r"([0-9]{6})\.csv(/[^/]*)?\z", 1),
+        "pulled_at": F.col("_metadata.file_modification_time"),
+    }
     return union_extracts(
-        read_csv_table(spark, alike, encoding, header).withColumn("source_month", month)
+        read_csv_table(spark, alike, encoding, header).withColumns(lineage)
         for header, alike in paths_by_header.items()
     )
 

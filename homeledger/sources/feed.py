@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger import schema
-from homeledger.functions import cells, months
-from homeledger.operators.filters import keep_where
+from homeledger.functions import months
+from homeledger.operators.filters import closed_in_period, keep_where, listed_in_period
+
+PAGES_PER_TASK = 500
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NEXT_LINK = "@odata.nextLink"
 _ENVELOPE = f"items array<struct<`{_NEXT_LINK}`: string, `end of page`: string>>, error string"
 
-# A member name's closing quote followed by a number that has a fraction or an exponent.
-_DECIMAL_MEMBER = r'"(?<=\w")\s*+:\s*+(-?[0-9]++[.eE][0-9eE+-]*+)'
+# The colon after a member's name, followed by a number that has a fraction or an exponent.
+_DECIMAL_MEMBER = r':(?=\s*+-?[0-9]++[.eE])(?<=\w" ?:)\s*+([0-9.eE+-]++)'
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def records_of_page(fields: Sequence[str]) -> Column:
     """The objects in a checked page's ``value`` as structs of text; null unless the page is good."""
     record = "struct<" + ", ".join(f"{schema.FEED_NAMES[name]}: string" for name in fields) + ">"
     # Quoting keeps a number's digits: Spark would print 17021321.0 as 1.7021321E7.
-    body = F.regexp_replace("page_json", _DECIMAL_MEMBER, '":"$1"')
+    body = F.regexp_replace("page_json", _DECIMAL_MEMBER, ':"$1"')
 
     def value(text: Column, element: str) -> Column:
         return F.from_json(text, f"value array<{element}>", _STRICT_JSON)["value"]
@@ -76,14 +78,11 @@ def page_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def requested_records(records: DataFrame) -> DataFrame:
     """Keep the records that their pull asked for: sales closed, or listings signed, in its month."""
-
-    def in_month(field: str) -> Column:
-        return months.source_month(cells.date(field)) == F.col("source_month")
-
-    kind = F.col("feed_kind")
-    is_sale = (kind == schema.SOLD) & (F.col("mlsstatus") == "Closed") & in_month("closedate")
-    is_listing = (kind == schema.LISTINGS) & in_month("listingcontractdate")
-    return records.filter(is_sale | is_listing)
+    start = F.col("_month_start")
+    end, kind = F.add_months(start, 1), F.col("feed_kind")
+    requested = F.when(kind == schema.SOLD, closed_in_period(start, end))
+    requested = requested.when(kind == schema.LISTINGS, listed_in_period(start, end))
+    return keep_where(records.withColumn("_month_start", months.source_month_start()), requested).drop("_month_start")
 
 
 def read_feed_pages(spark: SparkSession, path: str, fields: Sequence[str] = schema.SOLD_FIELDS) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeledger import folders
 from homeledger.operators.columns import normalize_headers
+from homeledger.session import limit_generated_methods
 from homeledger.sinks.tables import MONTH_FOLDER
 from homeledger.sources.csv_files import read_csv_table
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, or a UTF-8 CSV table if the path ends in ``.csv``, with tidy column names."""
+    limit_generated_methods(spark)
     if path.endswith(".csv"):
         return read_csv_table(spark, path)
     return normalize_headers(spark.read.parquet(path).drop(MONTH_FOLDER))

@@ -10,10 +10,10 @@ from homeledger.functions import cells
 from homeledger.operators.columns import union_extracts
 from homeledger.operators.normalize import coerce_currency, coerce_dates
 from homeledger.operators.versions import latest
-from homeledger.runtime import output_folder, run_together
+from homeledger.runtime import output_folder, run_together, spread
 from homeledger.sinks.commits import KeyedTable, Steps
 from homeledger.sources.extracts import file_records, keep_long_records, record_texts, split_files
-from homeledger.sources.feed import bad_pages, page_records, requested_records
+from homeledger.sources.feed import PAGES_PER_TASK, bad_pages, page_records, requested_records
 from homeledger.streaming.runner import computed_once, for_each_batch, stream_table
 
 
@@ -28,7 +28,8 @@ def stream_feed_records(spark: SparkSession, data_dir: str, output_dir: str | No
     quarantine = Steps(spark, f"{folder}/bad_pages")
 
     def store(pages: DataFrame, number: int) -> None:
-        records = requested_records(page_records(pages, schema.SOLD_FIELDS)).drop("http_status")
+        received = page_records(spread(pages, rows_per_task=PAGES_PER_TASK), schema.SOLD_FIELDS)
+        records = requested_records(received).drop("http_status")
         keyed = records.withColumn("listingkey", cells.integer("listingkey")).filter("listingkey IS NOT NULL")
         run_together(
             spark,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from homeledger import folders
+from homeledger.session import limit_generated_methods
 
 BATCH_BYTES = "spark.homeledger.batchBytes"
 
@@ -17,6 +18,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A micro-batch takes at most ``spark.homeledger.batchBytes`` of them, and always at least one. That
     also bounds how many rows of one key can meet in a task.
     """
+    limit_generated_methods(spark)
     schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES, str(8 << 30)))
     # Spark would skip files much older than the newest it has seen, and takes a single file only as a glob.

@@ -78,8 +78,8 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def data_folder(tmp_path):
-    """Add rows to this test's own data folder and return its path."""
-    return lambda **tables: add_rows(tmp_path / "data", **tables)
+    """Add rows to one of this test's own data folders and return its path."""
+    return lambda name="data", **tables: add_rows(tmp_path / name, **tables)
 
 
 @pytest.fixture

@@ -1,7 +1,11 @@
 """Helpers for comparing results and for building small data folders."""
 
+import contextlib
+import csv
 import datetime
+import io
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -117,6 +121,36 @@ def rows(frame: DataFrame, *names: str) -> list[tuple]:
     return sorted(map(tuple, (frame.select(*names) if names else frame).collect()), key=_sort_key)
 
 
+def csv_rows(folder: str, encoding: str = "utf-8") -> list[dict]:
+    """The rows of all CSV files below a folder, as Python's own reader sees them."""
+    texts = (path.read_bytes().decode(encoding) for path in sorted(Path(folder).rglob("part-*.csv")))
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def smallest_reached(nodes: Iterable, edges: list) -> dict:
+    """The smallest node that each node is connected to, by a plain search."""
+    neighbours = {node: [] for node in nodes}
+    for left, right in edges:
+        neighbours[left].append(right)
+        neighbours[right].append(left)
+    smallest = {}
+    for start in sorted(neighbours):
+        waiting = [start]
+        while waiting:
+            node = waiting.pop()
+            if node not in smallest:
+                smallest[node] = start
+                waiting += neighbours[node]
+    return smallest
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = tuple((value is None, value) if not isinstance(value, float) else (False, 0) for value in row)
     return exact, tuple(value for value in row if isinstance(value, float))
