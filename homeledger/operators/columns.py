@@ -54,7 +54,7 @@ def project_listings(frame: DataFrame) -> DataFrame:
     return project(frame, schema.LISTING_FIELDS)
 
 
-def union_extracts(frames: Iterable[DataFrame]) -> DataFrame:
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by name. Columns come in first-seen order and gaps are null."""
     return reduce(append_month, frames)
 

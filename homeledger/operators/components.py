@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homeledger.kernels.graphs import label_components
 from homeledger.operators.joins import attach, lookup_table
-from homeledger.runtime import Checkpoint, checkpoint, task_rows
+from homeledger.runtime import Checkpoint, checkpoint, checkpoint_as_table, task_rows
 
 
 def link_sharers(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -21,8 +21,8 @@ def link_sharers(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     return attach(keyed, shared, keys, "inner").selectExpr(f"{node} AS a", "_first AS b")
 
 
-def _tidy(edges: DataFrame) -> Checkpoint:
-    return checkpoint(edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _tidy(edges: DataFrame) -> DataFrame:
+    return edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _contract(edges: DataFrame, step: int) -> tuple[Checkpoint, Checkpoint]:
@@ -37,7 +37,7 @@ def _contract(edges: DataFrame, step: int) -> tuple[Checkpoint, Checkpoint]:
     merges = lookup_table(around.groupBy("node").agg(F.min_by("other", order).alias("into")))
     for end in ("a", "b"):
         edges = attach(edges.withColumnRenamed(end, "node"), merges, ["node"]).drop("node").withColumnRenamed("into", end)
-    return merges, _tidy(edges)
+    return merges, checkpoint_as_table(_tidy(edges))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The graph is contracted with joins until the edges left fit a task, which labels them. The labels
     are then handed back through the contractions. Every step is checkpointed.
     """
-    remaining, history = _tidy(edges), []
+    remaining, history = checkpoint(_tidy(edges)), []
     while remaining.rows > task_rows(edges.sparkSession):
         merges, remaining = _contract(remaining.frame, len(history))
         history.append(merges.frame)

@@ -1,62 +1,63 @@
 """Exact density-based clustering (DBSCAN) of points on the map.
 
 Points at one spot are merged, and the rest are sorted into squares small enough that all points of a
-square are neighbours. Crowded squares are quartered until each part, a leaf, holds few points. A leaf
+square are neighbours. Crowded squares are subdivided until each part, a leaf, holds few points. A leaf
 is then compared with whole parts by their bounding boxes: a part wholly in reach counts with its
 weight, one wholly out of reach is skipped, and single points are compared only between leaves on
 the rim. The work per point therefore stays far below the number of its neighbours.
 """
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.operators.quality import COORDINATES
 from homeledger.functions import geo
+from homeledger.operators.columns import union_by_name
 from homeledger.operators.components import label_groups
 from homeledger.operators.joins import attach, lookup_table
-from homeledger.runtime import Checkpoint, checkpoint
+from homeledger.runtime import Checkpoint, checkpoint, checkpoint_as_table
 
 LEAF_POINTS = 128
-
-# After this many quarterings a part is smaller than the tolerance, so every comparison is settled.
-DEEPEST_LEVEL = 30
-TOLERANCE_M = 5e-7
+MOST_CUTS = 4
 
 _BOX = "struct(" + ", ".join(f"{bound}({axis}) AS {bound}_{axis}" for axis in "xyz" for bound in ("min", "max")) + ")"
 
 
-def _part_at(level: int) -> Column:
-    return F.expr(f"concat_ws('/', {level}, floor(north * {2**level}), floor(east * {2**level}))")
-
-
 def _distinct_points(sales: DataFrame, radius_m: float) -> DataFrame:
-    """One row per spot, with its ``weight``, its smallest key as ``point``, and its place on the grid."""
+    """One row per spot, with its ``weight``, its smallest key as ``point``, and its grid ``square``."""
     lat_step, lon_step = geo.degrees_covering(radius_m / 2)
     spots = sales.groupBy("latitude", "longitude").agg(F.min("listingkey").alias("point"), F.count("*").alias("weight"))
-    on_grid = {"north": (F.col("latitude") + 90) / lat_step, "east": (F.col("longitude") + 180) / lon_step}
-    square = F.expr("shiftleft(floor(north), 32) + floor(east)")
-    return spots.withColumns({**geo.position(), **on_grid}).withColumn("square", square)
+    square = f"shiftleft(floor((latitude + 90) / {lat_step}D), 32) + floor((longitude + 180) / {lon_step}D)"
+    return spots.withColumns({**geo.position(), "square": F.expr(square)})
+
+
+def _child_name(leaf_points: int) -> Column:
+    """A point's cell in a small grid over its crowded part's own extent, however tiny that is."""
+    cuts = f"least(ceil(sqrt(2 * size / {leaf_points})), {MOST_CUTS})"
+    row, column = (
+        f"least(floor({cuts} * coalesce(try_divide({axis} - min_{axis}, max_{axis} - min_{axis}), 0)), {cuts} - 1)"
+        for axis in COORDINATES
+    )
+    return F.expr(f"concat(leaf, '/', {row}, {column})")
 
 
-def _quarter(points: DataFrame, leaf_points: int) -> tuple[list[DataFrame], DataFrame]:
+def _subdivide(points: DataFrame, leaf_points: int) -> tuple[list[DataFrame], DataFrame]:
     """The parts of each level with their ``parent``, and the points with the ``leaf`` they end up in."""
+    summary = f"struct(leaf AS name, square, sum(weight) AS weight, count(*) <= {leaf_points} AS is_leaf, {_BOX} AS box)"
+    extent = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in COORDINATES for bound in ("min", "max")]
+    points = points.withColumns({"parent": F.lit(""), "leaf": F.col("square").cast("string")})
     levels, settled = [], []
-    points = points.withColumn("leaf", F.lit(""))
-    for level in count():
-        points = points.withColumns({"parent": F.col("leaf"), "leaf": _part_at(level)})
-        is_leaf = f"count(*) <= {leaf_points} OR {level} = {DEEPEST_LEVEL}"
-        summary = f"struct(leaf AS name, square, sum(weight) AS weight, {is_leaf} AS is_leaf, {_BOX} AS box)"
-        parts = points.groupBy("square", "parent", "leaf").agg(F.expr(summary).alias("part"))
+    while True:
+        parts = points.groupBy("square", "parent", "leaf").agg(F.expr(summary).alias("part"), F.count("*").alias("size"), *extent)
         parts = checkpoint(parts, crowded=F.expr("count_if(NOT part.is_leaf)"))
         levels.append(parts.frame.select("parent", "part"))
         if not parts.measured["crowded"]:
-            return levels, reduce(DataFrame.union, settled, points)
-        crowded = parts.frame.filter("NOT part.is_leaf").selectExpr("leaf", "true AS crowded")
-        marked = checkpoint(attach(points, crowded, ["leaf"])).frame
-        settled.append(marked.filter("crowded IS NULL").drop("crowded"))
-        points = marked.filter("crowded").drop("crowded")
+            return levels, union_by_name([*settled, points])
+        crowded = parts.frame.filter("NOT part.is_leaf").drop("square", "parent", "part")
+        marked = attach(points, crowded, ["leaf"]).withColumn("child", F.when(F.col("size") > 0, _child_name(leaf_points)))
+        marked = checkpoint_as_table(marked.select(*points.columns, "child")).frame
+        settled.append(marked.filter("child IS NULL").drop("child"))
+        points = marked.filter("child IS NOT NULL").withColumns({"parent": F.col("leaf"), "leaf": F.col("child")}).drop("child")
 
 
 def _parts_in_reach(levels: list[DataFrame], radius_m: float) -> DataFrame:
@@ -72,7 +73,7 @@ def _parts_in_reach(levels: list[DataFrame], radius_m: float) -> DataFrame:
     # Two by two squares make a block as wide as the radius, so all neighbours lie in the nine blocks around.
     block = "shiftleft(shiftright(part.square, 33), 32) + shiftright(part.square & 4294967295, 1)"
     around = ", ".join(f"{block} + {(north << 32) + east}" for north in (-1, 0, 1) for east in (-1, 0, 1))
-    leaves = reduce(DataFrame.union, levels).filter("part.is_leaf")
+    leaves = union_by_name(levels).filter("part.is_leaf")
     seekers = leaves.selectExpr("part AS own", f"explode(array({around})) AS block")
     pairs = attach(seekers, levels[0].selectExpr("part", f"{block} AS block"), ["block"], "inner")
 
@@ -80,7 +81,7 @@ def _parts_in_reach(levels: list[DataFrame], radius_m: float) -> DataFrame:
     for children in [*levels[1:], None]:
         judged = pairs.filter(f"{nearest} <= {limit**2}D").selectExpr(
             *("own", "part.name AS other", "part.square AS other_square", "part.weight AS other_weight"),
-            *("part.is_leaf", f"{farthest} <= {(limit + TOLERANCE_M) ** 2}D AS whole"),
+            *("part.is_leaf", f"{farthest} <= {limit**2}D AS whole"),
         )
         kept = judged.selectExpr(
             *("own.name AS leaf", "own.square", "own.weight AS leaf_weight", "other", "other_square"),
@@ -90,7 +91,7 @@ def _parts_in_reach(levels: list[DataFrame], radius_m: float) -> DataFrame:
         found.append(saved.filter("own IS NULL").drop("own"))
         if children is not None:
             pairs = attach(saved.filter("own IS NOT NULL").selectExpr("own", "other AS parent"), children, ["parent"], "inner")
-    return reduce(DataFrame.union, found)
+    return union_by_name(found)
 
 
 def _packed(points: DataFrame) -> Checkpoint:
@@ -139,7 +140,7 @@ def density_clusters(sales: DataFrame, radius_m: float, min_neighbours: int, lea
     the smallest cluster in its reach, if there is one.
     """
     sales = checkpoint(sales.select("listingkey", "latitude", "longitude")).frame
-    levels, points = _quarter(checkpoint(_distinct_points(sales, radius_m)).frame, max(leaf_points, min_neighbours))
+    levels, points = _subdivide(checkpoint(_distinct_points(sales, radius_m)).frame, max(leaf_points, min_neighbours))
     pairs, leaves = _parts_in_reach(levels, radius_m), _packed(points)
 
     neighbours = _reached(pairs, leaves, leaves, radius_m).groupBy("point").agg(F.sum("weight").alias("neighbours"))

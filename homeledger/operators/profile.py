@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homeledger import schema
 from homeledger.functions import cells
 from homeledger.functions.quoting import identifier, literal, literals
-from homeledger.operators.columns import field_name, stack_cells, union_extracts
+from homeledger.operators.columns import field_name, stack_cells, union_by_name
 from homeledger.operators.normalize import coerce_numeric
 from homeledger.operators.ordering import number_rows
 from homeledger.operators.quantiles import Quantile, summarize
@@ -27,7 +27,7 @@ def table_shape(frame: DataFrame) -> DataFrame:
 def filter_row_counts(tables: Mapping[str, DataFrame], condition: Column) -> DataFrame:
     """For each named table, its rows in all and those that meet ``condition``."""
     counts = F.count("*").alias("unfiltered_rows"), F.count_if(condition).alias("filtered_rows")
-    return union_extracts(table.agg(F.lit(name).alias("table_name"), *counts) for name, table in tables.items())
+    return union_by_name(table.agg(F.lit(name).alias("table_name"), *counts) for name, table in tables.items())
 
 
 def value_counts(frame: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.operators.joins import attach, lookup_table
-from homeledger.runtime import Checkpoint, checkpoint, task_rows
+from homeledger.runtime import Checkpoint, checkpoint, checkpoint_as_table, task_rows
 
 CONSTANT = "constant"
 RELATIVE_RESIDUAL = 1e-12
@@ -96,7 +96,7 @@ def _solve_with_joins(unknowns: DataFrame, entries: DataFrame) -> DataFrame:
     matrix = entries.union(entries.select("partner", "unknown", "entry"))
 
     def saved(state: DataFrame) -> Checkpoint:
-        return checkpoint(state, size=F.expr("sum(residual * residual / diagonal)"))
+        return checkpoint_as_table(state, size=F.expr("sum(residual * residual / diagonal)"))
 
     state = saved(unknowns.selectExpr("unknown", "diagonal", "0D AS coefficient", "goal AS residual", "0D AS direction"))
     previous_size = first_size = state.measured["size"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homeledger import schema
 from homeledger.functions import cells, months
-from homeledger.operators.columns import field_name, union_extracts
+from homeledger.operators.columns import field_name, union_by_name
 from homeledger.operators.homes import latest_rows
 from homeledger.operators.joins import attach
 from homeledger.operators.versions import latest
@@ -23,7 +23,7 @@ def month_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = load_table(spark, data_dir, table).withColumn("month", months.month_number(months.source_month_start()))
         return rows.selectExpr(f"'{kind}' AS feed_kind", "month", "listingkey", "pulled_at", f"{pulled} AS pulled")
 
-    rows = union_extracts(
+    rows = union_by_name(
         rows_of(kind, tables[kind], tables is schema.PULL_TABLES)
         for tables in (schema.HISTORY_TABLES, schema.PULL_TABLES)
         for kind in tables

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from homeledger.operators.joins import attach, lookup_table
 from homeledger import folders, schema
 from homeledger.functions.quoting import identifier
-from homeledger.operators.columns import append_month, union_extracts
+from homeledger.operators.columns import append_month, union_by_name
 from homeledger.operators.normalize import blank_missing
 from homeledger.operators.versions import latest
 from homeledger.runtime import output_folder, run_together, spread
@@ -48,7 +48,7 @@ def append_new_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
         )
         return history.read().withColumn("feed_kind", F.lit(kind))
 
-    stored = union_extracts(run_together(spark, *(partial(append, kind) for kind in schema.HISTORY_TABLES)))
+    stored = union_by_name(run_together(spark, *(partial(append, kind) for kind in schema.HISTORY_TABLES)))
     shown = """
         mlsstatus listingcontractdate closedate listprice closeprice unparsedaddress listagentemail
         originatingsystemname
@@ -93,7 +93,7 @@ def merge_pulls(stored: DataFrame, pulls: DataFrame) -> DataFrame:
     touched = attach(stored, pulled_keys, ["listingkey"], "left_semi").alias("stored")
     pairs = pulled.alias("pulled").join(touched, F.expr("stored.listingkey = pulled.listingkey"), "left")
     changed = pairs.selectExpr(*map(merged, dict.fromkeys(stored.columns + pulled.columns)), action)
-    return union_extracts([kept, changed])
+    return union_by_name([kept, changed])
 
 
 def upsert_sold_pulls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homeledger import schema
 from homeledger.functions import cells, text
-from homeledger.operators.columns import project, union_extracts
+from homeledger.operators.columns import project, union_by_name
 from homeledger.operators.components import label_groups
 from homeledger.operators.joins import attach
 from homeledger.operators.versions import latest
@@ -56,7 +56,7 @@ EVIDENCE = (
 def _mentions(sold: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per listing key and side with an agent. A sold row is preferred, as it may have an e-mail address."""
     fields = ["listingkey", "pulled_at", "listingcontractdate", *sum(AGENT_FIELDS.values(), ())]
-    rows = union_extracts(project(table, fields).withColumn("is_sold", F.lit(table is sold)) for table in (sold, listings))
+    rows = union_by_name(project(table, fields).withColumn("is_sold", F.lit(table is sold)) for table in (sold, listings))
 
     def mention(side: str) -> Column:
         parts = (F.nullif(cells.trimmed(field), F.lit("")).alias(part) for part, field in zip(SPELLING, AGENT_FIELDS[side]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger import schema
-from homeledger.operators.columns import union_extracts
+from homeledger.operators.columns import union_by_name
 from homeledger.operators.components import label_groups, link_sharers
 from homeledger.operators.homes import is_located, latest_rows
 from homeledger.operators.joins import attach
@@ -23,7 +23,7 @@ def property_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     so a misspelled address is rescued by its coordinates and a missing coordinate by its address.
     """
     histories = (load_table(spark, data_dir, name) for name in schema.HISTORY_TABLES.values())
-    rows = checkpoint(union_extracts(latest_rows(history, "address", *FOOTPRINT) for history in histories)).frame
+    rows = checkpoint(union_by_name(latest_rows(history, "address", *FOOTPRINT) for history in histories)).frame
     by_address, by_footprint = run_together(
         spark,
         partial(link_sharers, rows, "listingkey", ["address"]),

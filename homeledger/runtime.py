@@ -54,17 +54,37 @@ class Checkpoint:
     measured: Mapping[str, Any]
 
 
+def _measured(frame: DataFrame, save: Callable[[DataFrame], DataFrame], measures: Mapping[str, Column]) -> Checkpoint:
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    saved = save(frame.observe(observation, F.count("*").alias("rows"), *named))
+    measured = observation.get
+    return Checkpoint(saved, measured["rows"], measured)
+
+
 def checkpoint(frame: DataFrame, **measures: Column) -> Checkpoint:
     """Compute ``frame`` once and cut its lineage in a way that survives the loss of executors.
 
     The row count and the aggregates in ``measures`` come from the same pass.
     """
     shared_folder(frame.sparkSession)
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    saved = frame.observe(observation, F.count("*").alias("rows"), *named).checkpoint()
-    measured = observation.get
-    return Checkpoint(saved, measured["rows"], measured)
+    return _measured(frame, lambda rows: rows.checkpoint(), measures)
+
+
+def checkpoint_as_table(frame: DataFrame, **measures: Column) -> Checkpoint:
+    """Like ``checkpoint``, but through a Parquet table, for loops that join their state to itself.
+
+    An ordinary checkpoint inherits its plan's size estimate. Such a loop squares that number on every
+    turn, and after some twenty turns Spark does nothing but multiply. A table has its true size.
+    """
+    spark = frame.sparkSession
+    path = output_folder(spark, None, "step")
+
+    def save(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return _measured(frame, save, measures)
 
 
 def spread(table: DataFrame, *by: str, rows_per_task: int = 2500) -> DataFrame:

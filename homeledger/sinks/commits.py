@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger import folders
-from homeledger.operators.columns import union_extracts
+from homeledger.operators.columns import union_by_name
 from homeledger.operators.versions import latest
 from homeledger.sinks.tables import write_table
 
@@ -38,7 +38,7 @@ class Loads:
     def read(self) -> DataFrame:
         """The rows of all finished loads, aligned by column name."""
         names = _finished(self.spark, self.path, "load")
-        return union_extracts(self.spark.read.parquet(f"{self.path}/load={name}") for name in names)
+        return union_by_name(self.spark.read.parquet(f"{self.path}/load={name}") for name in names)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from homeledger import folders
 from homeledger.functions import cells
-from homeledger.operators.columns import header_name, union_extracts
+from homeledger.operators.columns import header_name, union_by_name
 from homeledger.runtime import run_together
 
 UTF_8 = "UTF-8"
@@ -72,7 +72,7 @@ def read_monthly_extracts(
         "source_month": F.regexp_extract("_metadata.file_path", r"([0-9]{6})\.csv(/[^/]*)?\z", 1),
         "pulled_at": F.col("_metadata.file_modification_time"),
     }
-    return union_extracts(
+    return union_by_name(
         read_csv_table(spark, alike, encoding, header).withColumns(lineage)
         for header, alike in paths_by_header.items()
     )

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from homeledger import schema
 from homeledger.functions import cells
-from homeledger.operators.columns import union_extracts
+from homeledger.operators.columns import union_by_name
 from homeledger.operators.normalize import coerce_currency, coerce_dates
 from homeledger.operators.versions import latest
-from homeledger.runtime import output_folder, run_together, spread
+from homeledger.runtime import checkpoint, output_folder, run_together, spread
 from homeledger.sinks.commits import KeyedTable, Steps
 from homeledger.sources.extracts import file_records, keep_long_records, record_texts, split_files
 from homeledger.sources.feed import PAGES_PER_TASK, bad_pages, page_records, requested_records
-from homeledger.streaming.runner import computed_once, for_each_batch, stream_table
+from homeledger.streaming.runner import for_each_batch, stream_table
 
 
 def stream_feed_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,16 +56,15 @@ def stream_extract_files(spark: SparkSession, data_dir: str, output_dir: str | N
     quarantine = Steps(spark, f"{folder}/long_records")
 
     def store(batch: DataFrame, number: int) -> None:
-        with computed_once(batch.drop("digest")) as files:
-            split = split_files(files)
+        split = split_files(checkpoint(batch.drop("digest")).frame)
 
-            def append(kind: str) -> None:
-                of_kind = split.filter((F.col("feed_kind") == schema.SOLD) == (kind == schema.SOLD))
-                records = file_records(of_kind.drop("file_name", "text_encoding"), schema.STORED_FIELDS[kind])
-                histories[kind].write(records, number)
+        def append(kind: str) -> None:
+            of_kind = split.filter((F.col("feed_kind") == schema.SOLD) == (kind == schema.SOLD))
+            records = file_records(of_kind.drop("file_name", "text_encoding"), schema.STORED_FIELDS[kind])
+            histories[kind].write(records, number)
 
-            appends = (partial(append, kind) for kind in histories)
-            run_together(spark, *appends, partial(quarantine.write, record_texts(keep_long_records(split)), number))
+        appends = (partial(append, kind) for kind in histories)
+        run_together(spark, *appends, partial(quarantine.write, record_texts(keep_long_records(split)), number))
 
     delivered = stream_table(spark, data_dir, "extract_files").withColumn("digest", F.sha2("file_bytes", 256))
     new_files = delivered.dropDuplicates(["feed_kind", "source_month", "text_encoding", "digest"])
@@ -74,4 +73,4 @@ def stream_extract_files(spark: SparkSession, data_dir: str, output_dir: str | N
         feed_kind source_month listingkey mlsstatus propertytype listingcontractdate closedate listprice
         closeprice latitude unparsedaddress listagentlastname
     """.split()
-    return union_extracts(history.read_all().select(*shown) for history in histories.values())
+    return union_by_name(history.read_all().select(*shown) for history in histories.values())

@@ -17,10 +17,10 @@ from homeledger.operators.tiers import Tiers, derive_tiers, flag_sales
 from homeledger.operators.timelines import VERSION_KEY
 from homeledger.operators.versions import latest
 from homeledger.plans.cleaning.sales import RULE_FIELDS
-from homeledger.runtime import output_folder, run_together
+from homeledger.runtime import checkpoint, output_folder, run_together
 from homeledger.sinks.commits import Steps
 from homeledger.sources.rates import load_rate_series
-from homeledger.streaming.runner import computed_once, for_each_batch, stream_table
+from homeledger.streaming.runner import for_each_batch, stream_table
 
 ALERT_SHARE = 0.25
 MARKET = ["county", "year_month"]
@@ -95,9 +95,9 @@ def stream_monthly_market(spark: SparkSession, data_dir: str, output_dir: str |
         if number == 0:
             totals.write(_market_totals(ledger.write(booked(batch), number)), number)
             return
-        with computed_once(batch) as versions:
-            earlier = attach(ledger.read_all(before=number), versions.select("listingkey"), ["listingkey"], "left_semi")
-            entries = ledger.write(_net(booked(versions).union(earlier.withColumn("sign", -F.col("sign")))), number)
+        versions = checkpoint(batch).frame
+        earlier = attach(ledger.read_all(before=number), versions.select("listingkey"), ["listingkey"], "left_semi")
+        entries = ledger.write(_net(booked(versions).union(earlier.withColumn("sign", -F.col("sign")))), number)
         touched = lookup_table(entries.select(*MARKET).distinct())
         renewed = _market_totals(_net(attach(ledger.read_all(), touched, MARKET, "left_semi")))
         totals.write(attach(totals.read_last(before=number), touched, MARKET, "left_anti").union(renewed), number)

@@ -65,10 +65,10 @@ def test_repeat_sales_index(spark, data_dir):
         first = smallest_reached(months, list(zip(pairs.earlier, pairs.later)))
         for month, level, count in zip(months, levels - levels[0], np.abs(design).sum(axis=0)):
             counts[county, month] = count
-            indexes[county, month] = 100 * np.exp(level) if first[month] == months[0] else None
+            indexes[county, month] = 100 * np.exp(level) if first[month] == months[0] else 0
     found = repeat_sales_index(spark, data_dir).collect()
     assert {row[:2]: row.pair_count for row in found} == counts
-    assert {row[:2]: row.price_index for row in found} == pytest.approx(indexes, rel=1e-9)
+    assert {row[:2]: row.price_index or 0 for row in found} == pytest.approx(indexes, rel=1e-9)
 
 
 def test_the_price_model_beats_a_flat_price_per_square_foot(spark, sample_dir, output_dir):

@@ -46,6 +46,14 @@ def test_only_tables_read_by_too_few_tasks_are_spread(spark):
     assert (runtime.spread(lumped) is not lumped) == (slots > 2)
 
 
+def test_a_loop_that_joins_its_state_to_itself_stays_cheap_to_plan(spark, capsys):
+    state = spark.range(5)
+    for _ in range(4):
+        state = runtime.checkpoint_as_table(state.join(state, "id")).frame
+    state.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B", capsys.readouterr().out)
+
+
 def test_outputs_default_to_the_shared_folder(spark):
     first, second = (runtime.output_folder(spark, None, "job") for _ in range(2))
     assert first != second and first.startswith(runtime.shared_folder(spark))
