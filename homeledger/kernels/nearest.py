@@ -32,7 +32,7 @@ class _Tree:
     """A balanced k-d tree in heap order: node 1 is the root and node n has children 2n and 2n + 1."""
 
     def __init__(self, points: np.ndarray, days: np.ndarray, likeness: Likeness):
-        size = points.shape[1]
+        self.size = size = points.shape[1]
         self.depth = ((size - 1) // LEAF_SALES).bit_length()
         self.leaf_count = 1 << self.depth
         points = np.pad(points, ((0, 0), (0, -size % self.leaf_count)), constant_values=np.nan)
@@ -59,7 +59,7 @@ def _split_dimension(low: np.ndarray, high: np.ndarray, days: np.ndarray, likene
     return need.argmax(axis=0)
 
 
-def _best_scores(tree: _Tree, size: int, low: np.ndarray, high: np.ndarray, likeness: Likeness) -> np.ndarray:
+def _best_scores(tree: _Tree, low: np.ndarray, high: np.ndarray, reach_m: np.ndarray, likeness: Likeness) -> np.ndarray:
     """Each subject's lowest scores, ``metres * size + recency``. All subjects walk the tree in step."""
 
     def best_possible(subject: np.ndarray, box_low: np.ndarray, box_high: np.ndarray) -> np.ndarray:
@@ -68,11 +68,11 @@ def _best_scores(tree: _Tree, size: int, low: np.ndarray, high: np.ndarray, like
         diameter = 2 * likeness.earth_radius_m
         chord = np.sqrt(np.square(gap[SPACE]).sum(axis=0))
         metres = np.floor(diameter * np.arcsin(np.minimum(chord / diameter, 1)) + 0.5)
-        score = metres * size + np.maximum(box_low[RECENCY], wanted_low[RECENCY])
+        score = metres * tree.size + np.maximum(box_low[RECENCY], wanted_low[RECENCY])
         return np.where(gap[RECENCY:].any(axis=0), np.inf, score)
 
     count = low.shape[1]
-    best = np.full((count, likeness.count), (likeness.within_m + 1.0) * size)
+    best = np.repeat((reach_m[:, None] + 1.0) * tree.size, likeness.count, axis=1)
     nodes, bounds = np.ones((count, tree.depth + 2), dtype=int), np.zeros((count, tree.depth + 2))
     height = (low[RECENCY] <= high[RECENCY]).astype(int)
     while (subject := np.flatnonzero(height)).size:
@@ -95,7 +95,10 @@ def _best_scores(tree: _Tree, size: int, low: np.ndarray, high: np.ndarray, like
 
 
 def add_matches(subjects: pa.Table, candidates: pa.Table, likeness: Likeness) -> pa.Table:
-    """Add to each subject the list ``matches`` of its best candidates: nearest, then newest, then by key."""
+    """Add to each subject the list ``matches`` of its best candidates within its ``reach_m``.
+
+    Best means nearest in whole metres, then newest, then with the smallest key.
+    """
     candidates = candidates.sort_by([("day", "descending"), ("listingkey", "ascending")])
     size, days, subtypes = len(candidates), candidates["day"].to_numpy(), candidates["subtype"].unique()
 
@@ -105,14 +108,14 @@ def add_matches(subjects: pa.Table, candidates: pa.Table, likeness: Likeness) ->
         return np.array([*place, recency, sales["area"].to_numpy() * area_factor, subtype], dtype=float)
 
     tree = _Tree(corner(candidates, np.arange(size), 1.0), days, likeness)
-    age = -subjects["day"].to_numpy()
+    age, reach_m = -subjects["day"].to_numpy(), subjects["reach_m"].to_numpy()
     low = corner(subjects, np.searchsorted(-days, age, "right"), likeness.smallest_area)
     high = corner(subjects, np.searchsorted(-days, age + likeness.within_days, "right") - 1, likeness.largest_area)
     batches = (slice(start, start + SUBJECTS_AT_ONCE) for start in range(0, len(subjects) + 1, SUBJECTS_AT_ONCE))
-    scores = np.vstack([_best_scores(tree, size, low[:, batch], high[:, batch], likeness) for batch in batches])
+    scores = np.vstack([_best_scores(tree, low[:, some], high[:, some], reach_m[some], likeness) for some in batches])
 
     metres, recency = np.divmod(scores.astype(np.int64), size)
-    found = metres <= likeness.within_m
+    found = metres <= reach_m[:, None]
     matches = candidates.select(["day", "listingkey", "price_per_sqft"]).take(recency[found])
     matches = matches.add_column(0, "distance_m", pa.array(metres[found], pa.int32()))
     entries = pa.StructArray.from_arrays([column.combine_chunks() for column in matches.columns], matches.column_names)

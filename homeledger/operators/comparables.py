@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions import geo
@@ -21,7 +21,7 @@ from homeledger.runtime import checkpoint, task_rows
 SMALLEST_BLOCK_ROWS = 20_000
 
 _SALE = "listingkey bigint, subtype string, day int, area double, price_per_sqft double"
-_PLACE = "latitude double, longitude double, x double, y double, z double"
+_PLACE = "latitude double, longitude double, x double, y double, z double, reach_m int"
 _MATCHES = "matches array<struct<distance_m: int, day: int, listingkey: bigint, price_per_sqft: double>>"
 _RANGES = ("x", "y", "z", "day", "area")
 
@@ -52,11 +52,12 @@ def _visits(searched: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
     worst = f"get(matches, {likeness.count - 1})"
-    bounds = {"worst_m": f"coalesce({worst}.distance_m, {likeness.within_m})", "worst_day": f"{worst}.day"}
+    bounds = {"reach_m": f"coalesce({worst}.distance_m, {likeness.within_m})", "worst_day": f"{worst}.day"}
     seekers = searched.withColumns({name: F.expr(bound) for name, bound in bounds.items()}).drop("matches")
-    reach = f"(worst_m + 1) / {2 * (likeness.within_m + 1)}D"
+    reach = f"(reach_m + 1) / {2 * (likeness.within_m + 1)}D"
     for name, place in grid.items():
-        seekers = seekers.withColumn(name, F.expr(f"explode(sequence(floor({place} - {reach}), floor({place} + {reach})))"))
+        touched = f"sequence(floor({place} - {reach}), floor({place} + {reach}))"
+        seekers = seekers.withColumn(name, F.explode(F.expr(touched)))
 
     gaps = " + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0), 2)" for axis in "xyz")
     nearest_m = f"floor(sqrt({gaps}) + 0.499)"
@@ -64,7 +65,7 @@ def _visits(searched: DataFrame, likeness: Likeness) -> DataFrame:
         host != block
         AND min_day < day AND max_day >= day - {likeness.within_days}
         AND min_area <= area * {likeness.largest_area}D AND max_area >= area * {likeness.smallest_area}D
-        AND ({nearest_m} < worst_m OR {nearest_m} = worst_m AND coalesce(max_day >= worst_day, true))
+        AND ({nearest_m} < reach_m OR {nearest_m} = reach_m AND coalesce(max_day >= worst_day, true))
     """
     routed = attach(seekers, extents, ["subtype", *grid], "inner").filter(promising)
     return routed.select(*searched.columns[:-2], F.col("host").alias("block")).distinct()
@@ -78,14 +79,16 @@ def _search_other_blocks(searched: DataFrame, likeness: Likeness) -> DataFrame:
     visitors = attach(visits, copies, ["block"], "inner").withColumn("copy", F.expr("pmod(hash(listingkey), copy)"))
     hosts = attach(searched.drop("matches"), copies, ["block"], "inner")
     hosts = hosts.withColumn("copy", F.expr("explode(sequence(0, copy - 1))")).toDF(*visitors.columns)
-    return (
-        visitors.groupBy("block", "copy")
-        .cogroup(hosts.groupBy("block", "copy"))
-        .applyInArrow(
-            lambda subjects, candidates: add_matches(subjects, candidates, likeness),
-            f"{_SALE}, {_PLACE}, block int, copy int, {_MATCHES}",
-        )
-    )
+
+    def by_copy(sales: DataFrame) -> GroupedData:
+        # With partitions to spare, two searches seldom end up in one task.
+        return sales.repartition(4 * copies.rows + 1, "block", "copy").groupBy("block", "copy")
+
+    def search(subjects: pa.Table, candidates: pa.Table) -> pa.Table:
+        return add_matches(subjects, candidates, likeness)
+
+    columns = f"{_SALE}, {_PLACE}, block int, copy int, {_MATCHES}"
+    return by_copy(visitors).cogroup(by_copy(hosts)).applyInArrow(search, columns)
 
 
 def nearest_comparables(sales: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -98,7 +101,8 @@ def nearest_comparables(sales: DataFrame, likeness: Likeness = Likeness()) -> Da
     narrow = sales.selectExpr(
         "listingkey", "subtype", "unix_date(closedate) AS day", "area", "price_per_sqft", "latitude", "longitude"
     )
-    placed = checkpoint(narrow.withColumns({**geo.position(), "curve": _curve_position()}))
+    place = {**geo.position(), "reach_m": F.lit(likeness.within_m), "curve": _curve_position()}
+    placed = checkpoint(narrow.withColumns(place))
     block_count = max(
         math.ceil(placed.rows / task_rows(spark)),
         min(spark.sparkContext.defaultParallelism, placed.rows // SMALLEST_BLOCK_ROWS),
@@ -109,11 +113,12 @@ def nearest_comparables(sales: DataFrame, likeness: Likeness = Likeness()) -> Da
         searched = checkpoint(searched).frame
         searched = searched.union(_search_other_blocks(searched, likeness).drop("copy"))
 
-    matches = searched.selectExpr("listingkey", "inline(matches) AS (distance_m, day, comp_listingkey, comp_price_per_sqft)")
+    match = F.inline("matches").alias("distance_m", "day", "comp_listingkey", "comp_price_per_sqft")
+    matches = searched.select("listingkey", match)
     ranking = Window.partitionBy("listingkey").orderBy("distance_m", F.desc("day"), "comp_listingkey")
     best = matches.withColumn("comp_rank", F.row_number().over(ranking)).filter(F.col("comp_rank") <= likeness.count)
     return best.selectExpr(
-        *("listingkey", "comp_rank", "comp_listingkey", "distance_m"),
+        "listingkey", "comp_rank", "comp_listingkey", "distance_m",
         "date_from_unix_date(day) AS comp_closedate",
         "comp_price_per_sqft",
     )

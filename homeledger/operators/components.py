@@ -36,7 +36,8 @@ def _contract(edges: DataFrame, step: int) -> tuple[Checkpoint, Checkpoint]:
     order = F.xxhash64("other", F.lit(step)) if step else F.col("other")
     merges = lookup_table(around.groupBy("node").agg(F.min_by("other", order).alias("into")))
     for end in ("a", "b"):
-        edges = attach(edges.withColumnRenamed(end, "node"), merges, ["node"]).drop("node").withColumnRenamed("into", end)
+        moved = attach(edges.withColumnRenamed(end, "node"), merges, ["node"])
+        edges = moved.drop("node").withColumnRenamed("into", end)
     return merges, checkpoint_as_table(_tidy(edges))
 
 

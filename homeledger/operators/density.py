@@ -1,159 +1,80 @@
-"""Exact density-based clustering (DBSCAN) of points on the map.
+"""Exact density-based clustering (DBSCAN) of sales on the map.
 
-Points at one spot are merged, and the rest are sorted into squares small enough that all points of a
-square are neighbours. Crowded squares are subdivided until each part, a leaf, holds few points. A leaf
-is then compared with whole parts by their bounding boxes: a part wholly in reach counts with its
-weight, one wholly out of reach is skipped, and single points are compared only between leaves on
-the rim. The work per point therefore stays far below the number of its neighbours.
+All points of a grid square are neighbours, so its core points always share a cluster. Clusters are
+therefore connected components of squares, a far smaller graph than that of the points.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.operators.quality import COORDINATES
-from homeledger.functions import geo
-from homeledger.operators.columns import union_by_name
+from homeledger.operators import radius
 from homeledger.operators.components import label_groups
 from homeledger.operators.joins import attach, lookup_table
-from homeledger.runtime import Checkpoint, checkpoint, checkpoint_as_table
+from homeledger.runtime import checkpoint, run_together
 
 LEAF_POINTS = 128
-MOST_CUTS = 4
-
-_BOX = "struct(" + ", ".join(f"{bound}({axis}) AS {bound}_{axis}" for axis in "xyz" for bound in ("min", "max")) + ")"
-
-
-def _distinct_points(sales: DataFrame, radius_m: float) -> DataFrame:
-    """One row per spot, with its ``weight``, its smallest key as ``point``, and its grid ``square``."""
-    lat_step, lon_step = geo.degrees_covering(radius_m / 2)
-    spots = sales.groupBy("latitude", "longitude").agg(F.min("listingkey").alias("point"), F.count("*").alias("weight"))
-    square = f"shiftleft(floor((latitude + 90) / {lat_step}D), 32) + floor((longitude + 180) / {lon_step}D)"
-    return spots.withColumns({**geo.position(), "square": F.expr(square)})
-
-
-def _child_name(leaf_points: int) -> Column:
-    """A point's cell in a small grid over its crowded part's own extent, however tiny that is."""
-    cuts = f"least(ceil(sqrt(2 * size / {leaf_points})), {MOST_CUTS})"
-    row, column = (
-        f"least(floor({cuts} * coalesce(try_divide({axis} - min_{axis}, max_{axis} - min_{axis}), 0)), {cuts} - 1)"
-        for axis in COORDINATES
-    )
-    return F.expr(f"concat(leaf, '/', {row}, {column})")
-
-
-def _subdivide(points: DataFrame, leaf_points: int) -> tuple[list[DataFrame], DataFrame]:
-    """The parts of each level with their ``parent``, and the points with the ``leaf`` they end up in."""
-    summary = f"struct(leaf AS name, square, sum(weight) AS weight, count(*) <= {leaf_points} AS is_leaf, {_BOX} AS box)"
-    extent = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in COORDINATES for bound in ("min", "max")]
-    points = points.withColumns({"parent": F.lit(""), "leaf": F.col("square").cast("string")})
-    levels, settled = [], []
-    while True:
-        parts = points.groupBy("square", "parent", "leaf").agg(F.expr(summary).alias("part"), F.count("*").alias("size"), *extent)
-        parts = checkpoint(parts, crowded=F.expr("count_if(NOT part.is_leaf)"))
-        levels.append(parts.frame.select("parent", "part"))
-        if not parts.measured["crowded"]:
-            return levels, union_by_name([*settled, points])
-        crowded = parts.frame.filter("NOT part.is_leaf").drop("square", "parent", "part")
-        marked = attach(points, crowded, ["leaf"]).withColumn("child", F.when(F.col("size") > 0, _child_name(leaf_points)))
-        marked = checkpoint_as_table(marked.select(*points.columns, "child")).frame
-        settled.append(marked.filter("child IS NULL").drop("child"))
-        points = marked.filter("child IS NOT NULL").withColumns({"parent": F.col("leaf"), "leaf": F.col("child")}).drop("child")
-
-
-def _parts_in_reach(levels: list[DataFrame], radius_m: float) -> DataFrame:
-    """For each leaf, the parts wholly within the radius of it (``whole``) and the leaves partly so."""
-
-    def squared_distance(gap: str) -> str:
-        return " + ".join(f"pow({gap.format(axis)}, 2)" for axis in "xyz")
-
-    nearest = squared_distance("greatest(own.box.min_{0} - part.box.max_{0}, part.box.min_{0} - own.box.max_{0}, 0)")
-    farthest = squared_distance("greatest(own.box.max_{0} - part.box.min_{0}, part.box.max_{0} - own.box.min_{0})")
-    limit = geo.chord_m(radius_m)
-
-    # Two by two squares make a block as wide as the radius, so all neighbours lie in the nine blocks around.
-    block = "shiftleft(shiftright(part.square, 33), 32) + shiftright(part.square & 4294967295, 1)"
-    around = ", ".join(f"{block} + {(north << 32) + east}" for north in (-1, 0, 1) for east in (-1, 0, 1))
-    leaves = union_by_name(levels).filter("part.is_leaf")
-    seekers = leaves.selectExpr("part AS own", f"explode(array({around})) AS block")
-    pairs = attach(seekers, levels[0].selectExpr("part", f"{block} AS block"), ["block"], "inner")
-
-    found = []
-    for children in [*levels[1:], None]:
-        judged = pairs.filter(f"{nearest} <= {limit**2}D").selectExpr(
-            *("own", "part.name AS other", "part.square AS other_square", "part.weight AS other_weight"),
-            *("part.is_leaf", f"{farthest} <= {limit**2}D AS whole"),
-        )
-        kept = judged.selectExpr(
-            *("own.name AS leaf", "own.square", "own.weight AS leaf_weight", "other", "other_square"),
-            *("other_weight", "whole", "if(whole OR is_leaf, NULL, own) AS own"),
-        )
-        saved = checkpoint(kept).frame
-        found.append(saved.filter("own IS NULL").drop("own"))
-        if children is not None:
-            pairs = attach(saved.filter("own IS NOT NULL").selectExpr("own", "other AS parent"), children, ["parent"], "inner")
-    return union_by_name(found)
-
-
-def _packed(points: DataFrame) -> Checkpoint:
-    """Each leaf's few points in one row."""
-    return lookup_table(points.groupBy("leaf").agg(F.expr("collect_list(struct(point, weight, x, y, z)) AS points")))
-
-
-def _reached(pairs: DataFrame, own: Checkpoint, others: Checkpoint, radius_m: float) -> DataFrame:
-    """Per ``point`` of ``own``, a row with a ``weight`` for each whole part and each point of ``others`` in reach."""
-    renamed = Checkpoint(others.frame.toDF("other", "other_points"), others.rows, others.measured)
-    loaded = attach(attach(pairs, own, ["leaf"], "inner"), renamed, ["other"])
-    # A whole part stands in as one point of its weight at the seeker's own position.
-    stand_in = "array(struct(p.point, other_weight AS weight, p.x, p.y, p.z))"
-    distance = " + ".join(f"(p.{axis} - q.{axis}) * (p.{axis} - q.{axis})" for axis in "xyz")
-    return (
-        loaded.withColumn("p", F.explode("points"))
-        .withColumn("q", F.expr(f"explode(if(whole, {stand_in}, other_points))"))
-        .filter(f"{distance} <= {geo.chord_m(radius_m) ** 2}D")
-        .selectExpr("p.point", "q.weight", "square", "other_square", "other_weight", "other_points IS NOT NULL AS listed")
-    )
 
 
 def _core_squares_in_reach(
-    pairs: DataFrame, leaves: Checkpoint, counted: DataFrame, radius_m: float, min_neighbours: int
+    pairs: DataFrame, points: DataFrame, radius_m: float, min_neighbours: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Edges between the squares whose core points touch, and the squares that each other point reaches.
+    """Edges between the squares whose core points touch, and the core squares that each other point reaches.
 
     A part that weighs ``min_neighbours`` holds only core points, so two such parts wholly in reach
     link their squares, and nothing else between those squares needs looking at.
     """
     squares = ["square", "other_square"]
     heavy = pairs.filter(f"whole AND least(leaf_weight, other_weight) >= {min_neighbours}")
-    certain = lookup_table(heavy.select(*squares).distinct())
-    reached = _reached(attach(pairs, certain, squares, "left_anti"), leaves, _packed(counted.filter("is_core")), radius_m)
-    touching = reached.filter(f"listed OR other_weight >= {min_neighbours}").select("point", *squares).distinct()
-    touching = checkpoint(touching.join(counted.select("point", "is_core"), "point")).frame
-    edges = certain.frame.union(touching.filter("is_core").select(*squares)).toDF("a", "b")
-    return edges, touching.filter("NOT is_core").selectExpr("point", "other_square AS square")
+    # Core points lose their names, so that all those of a square collapse into one row per square reached.
+    certain, seekers, cores = run_together(
+        pairs.sparkSession,
+        partial(lookup_table, heavy.select(*squares).distinct()),
+        partial(radius.pack_leaves, points.withColumn("point", F.expr("if(is_core, NULL, point)"))),
+        partial(radius.pack_leaves, points.filter("is_core")),
+    )
+    reached = radius.points_in_reach(attach(pairs, certain, squares, "left_anti"), seekers, cores, radius_m)
+    reached_cores = reached.filter(f"is_sought OR other_weight >= {min_neighbours}")
+    touching = checkpoint(reached_cores.select("point", *squares).distinct()).frame
+    edges = certain.frame.union(touching.filter("point IS NULL").select(*squares)).toDF("a", "b")
+    return edges, touching.filter("point IS NOT NULL").selectExpr("point", "other_square AS square")
+
 
+def _clusters_of_squares(cores: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each square with core points and its ``cluster``: the smallest core point connected to it."""
+    squares = cores.groupBy("square").agg(F.min("point").alias("point"))
+    connected = checkpoint(label_groups(squares, "square", edges, "component")).frame
+    names = connected.groupBy("component").agg(F.min("point").alias("cluster"))
+    return attach(connected, names, ["component"]).select("square", "cluster")
 
-def density_clusters(sales: DataFrame, radius_m: float, min_neighbours: int, leaf_points: int = LEAF_POINTS) -> DataFrame:
+
+def density_clusters(
+    sales: DataFrame, radius_m: float, min_neighbours: int, leaf_points: int = LEAF_POINTS
+) -> DataFrame:
     """For each ``listingkey`` with coordinates in the region: ``neighbours``, ``is_core`` and ``cluster``.
 
     A sale is core if at least ``min_neighbours`` sales, itself included, lie within the radius. Core
     sales in reach of each other form a cluster, named by its smallest core key. Any other sale takes
     the smallest cluster in its reach, if there is one.
     """
-    sales = checkpoint(sales.select("listingkey", "latitude", "longitude")).frame
-    levels, points = _subdivide(checkpoint(_distinct_points(sales, radius_m)).frame, max(leaf_points, min_neighbours))
-    pairs, leaves = _parts_in_reach(levels, radius_m), _packed(points)
-
-    neighbours = _reached(pairs, leaves, leaves, radius_m).groupBy("point").agg(F.sum("weight").alias("neighbours"))
-    counted = points.join(neighbours, "point").withColumn("is_core", F.col("neighbours") >= min_neighbours)
-    counted = checkpoint(counted).frame
-    cores = counted.filter("is_core").select("point", "square")
-
-    edges, fringe = _core_squares_in_reach(pairs, leaves, counted, radius_m, min_neighbours)
-    core_squares = cores.groupBy("square").agg(F.min("point").alias("cluster"))
-    grouped = checkpoint(label_groups(core_squares, "square", edges, "component")).frame
-    names = grouped.groupBy("component").agg(F.min("cluster").alias("cluster"))
-    square_clusters = attach(grouped.drop("cluster"), names, ["component"]).drop("component")
-    clusters = attach(cores.union(fringe), square_clusters, ["square"]).groupBy("point").agg(F.min("cluster").alias("cluster"))
-
-    results = counted.join(clusters, "point", "left").select("latitude", "longitude", "neighbours", "is_core", "cluster")
-    return attach(sales, results, ["latitude", "longitude"]).drop("latitude", "longitude")
+    sales = checkpoint(sales.select("listingkey", *radius.COORDINATES)).frame
+    spots = checkpoint(radius.distinct_points(sales, radius_m)).frame
+    parts = radius.subdivide(spots, max(leaf_points, min_neighbours))
+    pairs, leaves = run_together(
+        sales.sparkSession,
+        partial(radius.parts_in_reach, parts, radius_m),
+        partial(radius.pack_leaves, parts.points),
+    )
+
+    reached = radius.points_in_reach(pairs, leaves, leaves, radius_m)
+    counted = parts.points.join(reached.groupBy("point").agg(F.sum("weight").alias("neighbours")), "point")
+    points = checkpoint(counted.withColumn("is_core", F.col("neighbours") >= min_neighbours)).frame
+    cores = points.filter("is_core").select("point", "square")
+
+    edges, fringe = _core_squares_in_reach(pairs, points, radius_m, min_neighbours)
+    candidates = attach(cores.union(fringe), _clusters_of_squares(cores, edges), ["square"])
+    clusters = candidates.groupBy("point").agg(F.min("cluster").alias("cluster"))
+
+    results = points.join(clusters, "point", "left").select(*radius.COORDINATES, "neighbours", "is_core", "cluster")
+    return attach(sales, results, radius.COORDINATES).drop(*radius.COORDINATES)

@@ -14,6 +14,14 @@ from homeledger.operators.joins import attach, crowded_groups
 from homeledger.runtime import Checkpoint, checkpoint, task_rows
 
 
+def with_row_ids(grouped: DataFrame, key: str, name: str) -> DataFrame:
+    """Give the rows of an aggregate unique numbers, in no particular order. Checkpoint the result before use.
+
+    Sorting by the grouping ``key`` first makes a recomputed partition number its rows the same way.
+    """
+    return grouped.sortWithinPartitions(key).withColumn(name, F.monotonically_increasing_id())
+
+
 def ordered_blocks(rows: DataFrame, order: Sequence[Column | str], blocks: int) -> DataFrame:
     """Add ``block``, which rises with ``order`` and splits the rows into parts of about equal size.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.operators.joins import attach, broadcast_if_small, lookup_table
+from homeledger.operators.ordering import with_row_ids
 from homeledger.runtime import Checkpoint, checkpoint, task_rows
 
 STEPS_PER_CHECKPOINT = 8
@@ -53,36 +54,43 @@ def _settle(walked: Checkpoint) -> tuple[DataFrame, float]:
     return walked.frame.select("node", "lanes", visits.alias("visits"), _mix(weights).alias("r0")), largest
 
 
+def _links(edges: DataFrame, nodes: Checkpoint, damping: float) -> DataFrame:
+    """The ``share`` that each numbered ``node`` passes to a ``target``, and an empty link from it to itself."""
+    targeted = attach(edges.withColumnRenamed("target", "name"), nodes, ["name"], "inner")
+    sourced = attach(targeted.selectExpr("source AS name", "node AS target", "weight"), nodes, ["name"], "inner")
+    share = f"{damping}D * weight / out_weight AS share"
+    outgoing = sourced.selectExpr("node", "pmod(hash(target), lanes) AS lane", "target", share)
+    return outgoing.union(nodes.frame.selectExpr("node", "0", "node", "0D"))
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Per ``node`` of the edges ``source``, ``target``, ``weight``: ``in_weight``, ``out_weight`` and ``score``.
+    """Per ``name`` on the edges ``source``, ``target``, ``weight``: ``in_weight``, ``out_weight`` and ``score``.
 
     Scores sum to 1 and are within twice ``tolerance`` of their limit, relatively. The links of a node
     with very many are salted into lanes, and inflows are summed before the shuffle, so hubs do no harm.
     """
+    limit = task_rows(edges.sparkSession)
     edges = checkpoint(edges).frame
-    ends = edges.selectExpr("inline(array(struct(source AS node, true AS leaves), struct(target AS node, false AS leaves)))", "weight")
-    totals = ends.groupBy("node").agg(
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (name, leaves)", "weight")
+    totals = ends.groupBy("name").agg(
         F.expr("sum(if(leaves, 0, weight)) AS in_weight"),
         F.expr("sum(if(leaves, weight, 0)) AS out_weight"),
-        F.expr(f"int(count_if(leaves) div {task_rows(edges.sparkSession)}) + 1 AS lanes"),
+        F.expr(f"int(count_if(leaves) div {limit}) + 1 AS lanes"),
     )
-    nodes = checkpoint(totals, most_lanes=F.max("lanes"))
+    nodes = lookup_table(with_row_ids(totals, "name", "node"))
     if not nodes.rows:
-        return nodes.frame.selectExpr("node", "in_weight", "out_weight", "double(NULL) AS score")
-
-    outgoing = attach(edges.withColumnRenamed("source", "node"), nodes.frame, ["node"], "inner").selectExpr(
-        "node", "pmod(hash(target), lanes) AS lane", "target", f"{damping}D * weight / out_weight AS share"
-    )
-    links = broadcast_if_small(lookup_table(outgoing.union(nodes.frame.selectExpr("node", "0", "node", "0D"))))
+        return nodes.frame.selectExpr("name", "in_weight", "out_weight", "double(NULL) AS score")
 
+    links = lookup_table(_links(edges, nodes, damping))
+    salted = links.rows > limit and not nodes.frame.filter("lanes > 1").isEmpty()
     state, largest_residual = nodes.frame.selectExpr("node", "lanes", "0D AS visits", "1D AS r0"), 1.0
+    steps = range(STEPS_PER_CHECKPOINT + 1)
+    products = {f"r{i}_r{j}": F.expr(f"sum(r{i} * r{j})") for i in steps for j in steps[i:]}
     while largest_residual > tolerance:
-        for step in range(STEPS_PER_CHECKPOINT):
-            state = _pass_on(state, links, step, salted=nodes.measured["most_lanes"] > 1)
-        steps = range(STEPS_PER_CHECKPOINT + 1)
-        products = {f"r{i}_r{j}": F.expr(f"sum(r{i} * r{j})") for i in steps for j in steps[i:]}
+        for step in steps[:-1]:
+            state = _pass_on(state, broadcast_if_small(links), step, salted)
         state, largest_residual = _settle(checkpoint(state, **products))
 
     all_visits = state.agg(F.sum("visits")).first()[0]
     scores = state.select("node", (F.col("visits") / all_visits).alias("score"))
-    return nodes.frame.drop("lanes").join(scores, "node")
+    return nodes.frame.join(scores, "node").select("name", "in_weight", "out_weight", "score")

@@ -1,12 +1,13 @@
 """Ridge regression with slopes and with effects for the levels of categories.
 
-One pass reduces the rows to the sparse normal equations, whose size depends on the levels and not on
+Spark reduces the rows to the sparse normal equations, whose size depends on the levels and not on
 the rows. A fitted model is a table of ``term``, ``level`` and ``coefficient``, so it can be stored,
 inspected and joined like any other, however many levels it has.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.operators.joins import attach, lookup_table
-from homeledger.runtime import Checkpoint, checkpoint, checkpoint_as_table, task_rows
+from homeledger.runtime import Checkpoint, checkpoint, checkpoint_as_table, run_together, task_rows
 
 CONSTANT = "constant"
 RELATIVE_RESIDUAL = 1e-12
@@ -53,22 +54,26 @@ def _features(terms: Terms) -> list[tuple[str, str, str, float]]:
 def fit(rows: DataFrame, target: str, terms: Terms) -> DataFrame:
     """The model that minimizes the squared errors plus the penalties. ``rows`` is read twice."""
     features = ", ".join(
-        f"struct({_unknown(term, level)} AS unknown, {value} AS value, {term} AS term, {level} AS level, {penalty}D AS penalty)"
+        f"struct({_unknown(term, level)} AS unknown, {value} AS value,"
+        f" {term} AS term, {level} AS level, {penalty}D AS penalty)"
         for term, level, value, penalty in _features(terms)
     )
     single = rows.selectExpr(target, f"array({features}) AS features").selectExpr("*", "inline_outer(features)")
     unknowns = single.groupBy("unknown", "term", "level", "penalty").agg(
         F.expr("greatest(sum(value * value) + penalty, 1e-300) AS diagonal"), F.expr(f"sum(value * {target}) AS goal")
     )
-    unknowns = checkpoint(unknowns).frame
-    products = single.selectExpr("unknown", "value", "explode_outer(features) AS other").filter("unknown < other.unknown")
-    entries = products.groupBy("unknown", F.col("other.unknown").alias("partner")).agg(F.expr("sum(value * other.value) AS entry"))
-    entries = checkpoint(entries)
+    products = single.selectExpr("unknown", "value", "explode_outer(features) AS other")
+    entries = (
+        products.filter("unknown < other.unknown")
+        .groupBy("unknown", F.col("other.unknown").alias("partner"))
+        .agg(F.expr("sum(value * other.value) AS entry"))
+    )
+    unknowns, entries = run_together(rows.sparkSession, partial(checkpoint, unknowns), partial(checkpoint, entries))
 
     fits_in_memory = entries.rows <= ENTRIES_PER_TASK_ROW * task_rows(rows.sparkSession)
     solve = _solve_in_memory if fits_in_memory else _solve_with_joins
-    solution = solve(unknowns.select("unknown", "diagonal", "goal"), entries.frame)
-    return unknowns.join(solution, "unknown").select("term", "level", "coefficient")
+    solution = solve(unknowns.frame.select("unknown", "diagonal", "goal"), entries.frame)
+    return unknowns.frame.join(solution, "unknown").select("term", "level", "coefficient")
 
 
 def _solve_in_memory(unknowns: DataFrame, entries: DataFrame) -> DataFrame:
@@ -98,13 +103,15 @@ def _solve_with_joins(unknowns: DataFrame, entries: DataFrame) -> DataFrame:
     def saved(state: DataFrame) -> Checkpoint:
         return checkpoint_as_table(state, size=F.expr("sum(residual * residual / diagonal)"))
 
-    state = saved(unknowns.selectExpr("unknown", "diagonal", "0D AS coefficient", "goal AS residual", "0D AS direction"))
+    start = "0D AS coefficient", "goal AS residual", "0D AS direction"
+    state = saved(unknowns.selectExpr("unknown", "diagonal", *start))
     previous_size = first_size = state.measured["size"]
     for _ in range(MOST_ITERATIONS):
         size = state.measured["size"]
         if size <= RELATIVE_RESIDUAL**2 * first_size:
             return state.frame.select("unknown", "coefficient")
-        aimed = state.frame.withColumn("direction", F.expr(f"residual / diagonal + {size / previous_size!r}D * direction"))
+        direction = F.expr(f"residual / diagonal + {size / previous_size!r}D * direction")
+        aimed = state.frame.withColumn("direction", direction)
         pulls = attach(matrix, aimed.selectExpr("unknown AS partner", "direction"), ["partner"], "inner")
         pulled = aimed.join(pulls.groupBy("unknown").agg(F.expr("sum(entry * direction) AS pull")), "unknown", "left")
         imaged = pulled.withColumn("image", F.expr("diagonal * direction + coalesce(pull, 0)"))

@@ -22,11 +22,13 @@ def clean_files_with_absent_columns(spark: SparkSession, data_dir: str) -> DataF
     """
     files = load_table(spark, data_dir, "extract_files").filter(F.col("feed_kind") == schema.SOLD)
     described = split_files(files).selectExpr(
-        *("file_id", "source_month", "header", "records"),
+        "file_id", "source_month", "header", "records",
         f"{_STATUS_COLUMN} AS status_column",
         "array_contains(header, 'latitude') AND array_contains(header, 'longitude') AS has_coordinates",
     )
-    status = "CASE status_column WHEN 'standardstatus' THEN standardstatus WHEN 'mlsstatus' THEN mlsstatus ELSE 'Closed' END"
+    status = """
+        CASE status_column WHEN 'standardstatus' THEN standardstatus WHEN 'mlsstatus' THEN mlsstatus ELSE 'Closed' END
+    """
     coordinates = {name: F.when(F.col("has_coordinates"), F.col(name)) for name in quality.COORDINATES}
     records = file_records(described, RULE_FIELDS).withColumns({"standardstatus": F.expr(status), **coordinates})
     counts = flag_sales(records.select("file_id", *RULE_FIELDS)).groupBy("file_id").agg(

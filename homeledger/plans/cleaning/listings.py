@@ -25,7 +25,8 @@ def flag_listings(listings: DataFrame, config: CleaningConfig = DEFAULT_CONFIG)
         **{flag: any_flag(normalized, [flag], config) for flag in SHARED_FLAGS},
     }
     defect = "invalid_list_price_flag OR invalid_living_area_flag OR negative_timeline_flag"
-    return normalized.withColumns(flags).withColumn("usable", F.expr(f"listingcontractdate IS NOT NULL AND NOT ({defect})"))
+    usable = F.expr(f"listingcontractdate IS NOT NULL AND NOT ({defect})")
+    return normalized.withColumns(flags).withColumn("usable", usable)
 
 
 def clean_listings(
@@ -41,6 +42,6 @@ def clean_listings(
     flagged = write_table(flag_listings(enriched, config), f"{folder}/flagged_listings")
     write_table(flagged.filter("usable").drop(*config.private), f"{folder}/usable_listings")
     return flagged.select(
-        *("listingkey", "mlsstatus", "countyorparish", "listingcontractdate", "listprice", "livingarea"),
-        *("listagentfullname", "year_month", schema.RATE, "invalid_list_price_flag", *SHARED_FLAGS, "usable"),
+        "listingkey", "mlsstatus", "countyorparish", "listingcontractdate", "listprice", "livingarea",
+        "listagentfullname", "year_month", schema.RATE, "invalid_list_price_flag", *SHARED_FLAGS, "usable",
     )

@@ -32,7 +32,6 @@ def write_quality_tiers(enriched: DataFrame, folder: str, config: CleaningConfig
         partial(write_cleaned_tiers, flagged, pruning.planned_columns(plan), f"{folder}/tiers"),
         partial(write_report, plan, f"{folder}/{DROP_PLAN}"),
     )
-    folders.mark_done(enriched.sparkSession, f"{folder}/tiers")
     return tiers
 
 
@@ -97,7 +96,8 @@ def refresh_published_tiers(
     folder = output_folder(spark, output_dir, "refresh")
     tier_folder = f"{folder}/tiers"
     enrich = partial(enrich_with_rates, series=load_rate_series(spark, data_dir), formats=config.date_formats)
-    if folders.is_done(spark, tier_folder):
+    parts = [DROP_PLAN, *(f"tiers/{name}" for name in Tiers._fields)]
+    if all(folders.is_done(spark, f"{folder}/{part}") for part in parts):
         published = read_months(spark, f"{tier_folder}/flagged")
     else:
         history = spread(load_table(spark, data_dir, "sold_history"), "source_month")
@@ -113,5 +113,5 @@ def refresh_published_tiers(
     return tier_counts_by_month(read_tiers(spark, tier_folder)).select(
         "source_month",
         F.col("source_month").isin(pulled_months).alias("refreshed"),
-        *("flagged_rows", "ready_rows", "geo_valid_rows", "rows_without_rate"),
+        "flagged_rows", "ready_rows", "geo_valid_rows", "rows_without_rate",
     )

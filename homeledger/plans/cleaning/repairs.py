@@ -35,7 +35,7 @@ def recover_lost_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     before = coerce_dates(quality.mark_ready(affected))
     after = before.withColumns({name: F.coalesce(name, column) for name, column in second.items()})
     return after.select(
-        *("listingkey", "pulled_at", *schema.DATE_FIELDS, "recovered_fields"),
+        "listingkey", "pulled_at", *schema.DATE_FIELDS, "recovered_fields",
         F.col("ready").alias("ready_before"),
         (~quality.any_flag(after, quality.BLOCKING_FLAGS)).alias("ready_after"),
     )
@@ -73,7 +73,9 @@ def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     centres = F.broadcast(zips.filter(F.col("points") >= FEWEST_POINTS_FOR_CENTRE))
 
     def point(source: str, latitude: Column, longitude: Column) -> Column:
-        return F.struct(F.lit(source).alias("coordinate_source"), latitude.alias("latitude"), longitude.alias("longitude"))
+        return F.struct(
+            F.lit(source).alias("coordinate_source"), latitude.alias("latitude"), longitude.alias("longitude")
+        )
 
     latitude, longitude = F.col("latitude"), F.col("longitude")
     centre = F.col("centre_lat"), F.col("centre_lon")

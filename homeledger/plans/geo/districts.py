@@ -24,7 +24,8 @@ def school_district_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"min(if(contained AND district_level = '{level}', district_id, NULL)) AS {level.lower()}_district_id")
         for level in DISTRICT_LEVELS
     )
-    return match_shapes(sales, districts).groupBy("listingkey").agg(*by_level, F.count_if("contained").alias("district_count"))
+    matched = match_shapes(sales, districts)
+    return matched.groupBy("listingkey").agg(*by_level, F.count_if("contained").alias("district_count"))
 
 
 def school_district_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +41,10 @@ def school_district_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     counties = summarize(sales.frame, ["county"], {"county_level": median("price_per_sqft")}, sales.rows)
     mapped = attach(sales.frame.filter(is_located()), counties, ["county"])
     inside = match_shapes(mapped, districts.select("district_id", "rings")).filter("contained")
-    inside = checkpoint(inside.selectExpr("district_id", "price", "try_divide(price_per_sqft, county_level) AS premium"))
+    premium = F.try_divide("price_per_sqft", "county_level").alias("premium")
+    inside = checkpoint(inside.select("district_id", "price", premium))
 
     measures = {"sale_count": F.count("*"), "median_price": median("price"), "median_premium": median("premium")}
     prices = summarize(inside.frame, ["district_id"], measures, inside.rows)
-    return districts.select("district_id", "district_name").join(prices, "district_id", "left").fillna({"sale_count": 0})
+    names = districts.select("district_id", "district_name")
+    return names.join(prices, "district_id", "left").fillna({"sale_count": 0})

@@ -45,7 +45,7 @@ def month_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0)
         .withColumn("source_month", months.source_month(months.first_day("month")))
         .selectExpr(
-            *("feed_kind", "source_month", "stored_rows", "pulled_rows", "listings"),
+            "feed_kind", "source_month", "stored_rows", "pulled_rows", "listings",
             "versions - listings AS extra_versions",
             "stored_rows + pulled_rows - versions AS repeated_rows",
             "versions = 0 AS gap",

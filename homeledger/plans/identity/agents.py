@@ -1,14 +1,16 @@
 """Telling which spellings of an agent are one person."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger import schema
 from homeledger.functions import cells, text
 from homeledger.operators.columns import project, union_by_name
 from homeledger.operators.components import label_groups
+from homeledger.operators.filters import keep_where
 from homeledger.operators.joins import attach
 from homeledger.operators.versions import latest
 from homeledger.plans.identity.offices import group_office_names
@@ -54,25 +56,25 @@ EVIDENCE = (
 
 
 def _mentions(sold: DataFrame, listings: DataFrame) -> DataFrame:
-    """One row per listing key and side with an agent. A sold row is preferred, as it may have an e-mail address."""
-    fields = ["listingkey", "pulled_at", "listingcontractdate", *sum(AGENT_FIELDS.values(), ())]
-    rows = union_by_name(project(table, fields).withColumn("is_sold", F.lit(table is sold)) for table in (sold, listings))
+    """How often each spelling occurs per side and quarter. Of a key's rows the sold one counts: it says more."""
+    fields = ["listingkey", "pulled_at", "listingcontractdate", *AGENT_FIELDS["listing"], *AGENT_FIELDS["buyer"]]
+    tables = (project(table, fields).withColumn("is_sold", F.lit(table is sold)) for table in (sold, listings))
+    deals = latest(union_by_name(tables), order=("is_sold", "pulled_at"))
 
-    def mention(side: str) -> Column:
-        parts = (F.nullif(cells.trimmed(field), F.lit("")).alias(part) for part, field in zip(SPELLING, AGENT_FIELDS[side]))
-        return F.struct(F.lit(side).alias("side"), *parts)
-
-    deals = latest(rows, order=("is_sold", "pulled_at"))
-    sides = deals.select(cells.date("listingcontractdate").alias("day"), F.inline(F.array(*map(mention, AGENT_FIELDS))))
-    return sides.dropna("all", subset=[part for part in SPELLING if part != "office"])
+    sides = ", ".join(f"'{side}', {', '.join(side_fields)}" for side, side_fields in AGENT_FIELDS.items())
+    quarter = F.trunc(cells.date("listingcontractdate"), "quarter").alias("quarter")
+    written = deals.select(quarter, F.expr(f"stack(2, {sides})").alias("side", *SPELLING))
+    counted = written.groupBy(*written.columns).count()
+    tidied = counted.withColumns({part: F.nullif(cells.trimmed(part), F.lit("")) for part in SPELLING})
+    return keep_where(tidied, F.coalesce(*(part for part in SPELLING if part != "office")).isNotNull())
 
 
 def _spellings(mentions: DataFrame) -> DataFrame:
     """One row per way an agent is written, with when it was used and its keys for matching."""
     used = mentions.groupBy(*SPELLING).agg(
-        *(F.count_if(F.col("side") == side).alias(f"{side}_mentions") for side in AGENT_FIELDS),
-        F.count("*").alias("mentions"),
-        F.collect_set(F.trunc("day", "quarter")).alias("quarters"),
+        *(F.expr(f"sum(if(side = '{side}', count, 0)) AS {side}_mentions") for side in AGENT_FIELDS),
+        F.sum("count").alias("mentions"),
+        F.collect_set("quarter").alias("quarters"),
     )
     repaired = used.withColumns({f"_{part}": text.repaired(part) for part in SPELLING})
     keys = {
@@ -100,12 +102,18 @@ def _names_in_parallel(spellings: DataFrame) -> DataFrame:
     return overlaps.join(offices, list(NAME)).filter("overlaps >= offices").selectExpr(*NAME, "true AS in_parallel")
 
 
+def _fingerprint(parts: Sequence[str]) -> str:
+    """SQL for a hash of some values, or null if any of them is."""
+    return f"if({' OR '.join(f'{part} IS NULL' for part in parts)}, NULL, xxhash64({', '.join(parts)}))"
+
+
 def _links(spellings: DataFrame) -> DataFrame:
     """Edges from each spelling to the first of those that a piece of evidence makes the same person."""
     traits = (*NAME, *IDENTIFIERS)
-    clues = ", ".join(f"array({', '.join(evidence.shared)})" for evidence in EVIDENCE)
-    held = spellings.selectExpr("spelling_id", *traits, f"posexplode(array({clues})) AS (evidence, clue)")
-    held = held.filter("size(array_compact(clue)) = size(clue)")
+    clues = ", ".join(_fingerprint(evidence.shared) for evidence in EVIDENCE)
+    hashed = (f"{_fingerprint([trait])} AS {trait}" for trait in traits)
+    held = checkpoint(spellings.selectExpr("spelling_id", *hashed, f"array({clues}) AS clues")).frame
+    held = held.select("*", F.posexplode("clues").alias("evidence", "clue")).filter("clue IS NOT NULL")
     groups = held.groupBy("evidence", "clue").agg(
         F.min("spelling_id").alias("b"),
         F.count("*").alias("spellings"),

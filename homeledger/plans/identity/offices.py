@@ -8,6 +8,7 @@ from homeledger.functions.text import office_stem
 from homeledger.operators.components import label_groups
 from homeledger.operators.homes import latest_rows
 from homeledger.operators.joins import attach
+from homeledger.operators.ordering import with_row_ids
 from homeledger.operators.spelling import link_one_edit_apart
 from homeledger.runtime import checkpoint
 from homeledger.sources.tables import load_table
@@ -18,14 +19,15 @@ SHORTEST_FUZZY_STEM = 8
 
 def group_office_names(names: DataFrame) -> DataFrame:
     """Add ``canonical_name`` and ``group_size`` to distinct folded ``office_name`` rows with ``mentions``."""
-    # A stem has at most three names: bare, with inc and with llc. Saving the stems fixes their numbers.
+    # A stem has at most three names: bare, with inc and with llc.
     stems = names.groupBy(office_stem("office_name").alias("stem")).agg(
         F.expr("collect_list(struct(office_name, mentions)) AS names")
     )
-    stems = checkpoint(stems.sortWithinPartitions("stem").withColumn("stem_id", F.monotonically_increasing_id())).frame
+    stems = checkpoint(with_row_ids(stems, "stem", "stem_id")).frame
     edges = link_one_edit_apart(stems.filter(F.length("stem") >= SHORTEST_FUZZY_STEM), "stem_id", "stem")
 
-    grouped = checkpoint(label_groups(stems, "stem_id", edges, "office_id").select("office_id", F.inline("names"))).frame
+    offices = label_groups(stems, "stem_id", edges, "office_id")
+    grouped = checkpoint(offices.select("office_id", F.inline("names"))).frame
     groups = grouped.groupBy("office_id").agg(
         F.expr("min(struct(-mentions, office_name)).office_name AS canonical_name"), F.count("*").alias("group_size")
     )

@@ -29,7 +29,7 @@ def property_identity(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(link_sharers, rows, "listingkey", ["address"]),
         partial(link_sharers, rows.filter(is_located()), "listingkey", FOOTPRINT),
     )
-    keys = label_groups(rows.select("listingkey").distinct(), "listingkey", by_address.union(by_footprint), "property_id")
-    keys = checkpoint(keys).frame
+    links = by_address.union(by_footprint)
+    keys = checkpoint(label_groups(rows.select("listingkey").distinct(), "listingkey", links, "property_id")).frame
     sizes = keys.groupBy("property_id").agg(F.count("*").alias("property_listings"))
     return attach(keys, sizes.filter("property_listings > 1"), ["property_id"]).fillna({"property_listings": 1})

@@ -55,7 +55,7 @@ def feed_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         _page_sequences(pages)
         .join(key_counts, "pull_id")
         .select(
-            *("pull_id", "saved_pages", "bad_pages", "repeated_pages", "record_count", "distinct_keys"),
+            "pull_id", "saved_pages", "bad_pages", "repeated_pages", "record_count", "distinct_keys",
             complete.alias("is_complete"),
             F.when(~complete, F.col("first_gap")).cast("int").alias("resume_page"),
         )

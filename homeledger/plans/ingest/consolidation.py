@@ -52,10 +52,12 @@ def _extra_columns(split: DataFrame, taken: Sequence[str]) -> list[str]:
     return [row.name for row in common.collect()]
 
 
-def consolidate_history(files: DataFrame, kind: str, folder: str, months: Sequence[str] | None = None) -> DataFrame:
-    """Write the records of one kind's files to ``folder/history``, with every column seen, and return them.
+def consolidate_history(
+    files: DataFrame, kind: str, history_path: str, quarantine_path: str, months: Sequence[str] | None = None
+) -> DataFrame:
+    """Write the records of one kind's files as a history with every column seen, and return it.
 
-    Records with more cells than their header cannot be aligned and go to ``folder/long_records``.
+    Records with more cells than their header cannot be aligned and are quarantined.
     """
     files = _files_of(files, kind, months)
     split = split_files(files.drop("feed_kind")).drop("text_encoding")
@@ -71,8 +73,8 @@ def consolidate_history(files: DataFrame, kind: str, folder: str, months: Sequen
         )
     history, _ = run_together(
         files.sparkSession,
-        partial(write_by_month, records, f"{folder}/history"),
-        partial(write_table, record_texts(inspected), f"{folder}/long_records"),
+        partial(write_by_month, records, history_path),
+        partial(write_table, record_texts(inspected), quarantine_path),
     )
     return history
 
@@ -81,7 +83,8 @@ def _consolidate(
     spark: SparkSession, data_dir: str, output_dir: str | None, kind: str, months: Sequence[str] | None
 ) -> DataFrame:
     folder = f"{output_folder(spark, output_dir, 'consolidate')}/{kind}"
-    history = consolidate_history(load_table(spark, data_dir, "extract_files"), kind, folder, months)
+    files = load_table(spark, data_dir, "extract_files")
+    history = consolidate_history(files, kind, f"{folder}/history", f"{folder}/long_records", months)
     return history.selectExpr("file_id", "source_month", *RETURNED_FIELDS[kind])
 
 
@@ -91,7 +94,7 @@ def consolidate_sold_history(
     """Combine the delivered sold files into one history, each read in its own encoding and by its own header.
 
     Cells stay as delivered and nothing is deduplicated. A month in ``months`` without a file is an
-    error. A rerun replaces the history.
+    error. The job writes ``sold/history`` and ``sold/long_records``, and a rerun replaces both.
     """
     return _consolidate(spark, data_dir, output_dir, schema.SOLD, months)
 

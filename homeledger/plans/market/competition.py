@@ -19,17 +19,24 @@ def top_agents(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """
     sold = load_table(spark, data_dir, "sold_history")
     sales = checkpoint(home_sales(sold, "county", "price", "listing_agent", "buyer_agent"))
-    sides = sales.frame.selectExpr("county", "price", "stack(2, 'listing', listing_agent, 'buyer', buyer_agent) AS (side, agent)")
-    measures = {"sale_count": F.count("*"), "volume": F.sum("price"), "median_price": median("price")}
-    agents = summarize(sides.filter(F.col("agent") != NAMELESS_AGENT), ["side", "county", "agent"], measures, sales.rows)
+    both_sides = "stack(2, 'listing', listing_agent, 'buyer', buyer_agent) AS (side, agent)"
+    sides = sales.frame.selectExpr("county", "price", both_sides).filter(F.col("agent") != NAMELESS_AGENT)
+    agent = ["side", "county", "agent"]
+    totals = sides.groupBy(*agent).agg(F.count("*").alias("sale_count"), F.sum("price").alias("volume"))
 
     # Spark applies the rank limit in each task before the shuffle, so a large county is no burden.
     ranking = Window.partitionBy("side", "county").orderBy(F.round("volume", 2).desc(), F.desc("sale_count"), "agent")
-    leaders = agents.withColumn("agent_rank", F.row_number().over(ranking)).filter(F.col("agent_rank") <= top)
+    leaders = totals.withColumn("agent_rank", F.row_number().over(ranking)).filter(F.col("agent_rank") <= top)
     counties = sales.frame.groupBy("county").agg(F.sum("price").alias("county_volume"))
-    return leaders.join(counties, "county").select(
-        "side", "county", "agent_rank", "agent", *measures, F.try_divide("volume", "county_volume").alias("volume_share")
-    )
+
+    leaders_sales = attach(sides, leaders.join(counties, "county"), agent, "inner")
+    measures = {
+        "sale_count": F.max("sale_count"),
+        "volume": F.max("volume"),
+        "median_price": median("price"),
+        "volume_share": F.try_divide(F.max("volume"), F.max("county_volume")),
+    }
+    return summarize(leaders_sales, ["side", "county", "agent_rank", "agent"], measures, sales.rows)
 
 
 def office_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +69,7 @@ def office_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("squares").over(whole).alias("squares"),
     )
     return attach(offices, standings, [*market, "sides"]).selectExpr(
-        *(*market, "office", "listing_sides", "sides - listing_sides AS buyer_sides", "in_house_sales", "volume"),
+        *market, "office", "listing_sides", "sides - listing_sides AS buyer_sides", "in_house_sales", "volume",
         "try_divide(volume, market_volume) AS market_share",
         "side_rank",
         "try_divide(squares, market_volume * market_volume) AS market_concentration",

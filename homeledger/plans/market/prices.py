@@ -23,7 +23,8 @@ class DuplicateKey(RuntimeError):
 
 def _priced_sales(spark: SparkSession, data_dir: str, *names: str) -> Checkpoint:
     sales = home_sales(load_table(spark, data_dir, "sold_history"), *names, "closedate", "price", "area")
-    return checkpoint(sales.withColumns({"year_month": months.year_month("closedate"), "price_per_sqft": price_per_sqft()}))
+    derived = {"year_month": months.year_month("closedate"), "price_per_sqft": price_per_sqft()}
+    return checkpoint(sales.withColumns(derived))
 
 
 def require_unique(frame: DataFrame, key: str) -> None:
@@ -36,12 +37,12 @@ def require_unique(frame: DataFrame, key: str) -> None:
 def home_sales_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish ``home_sales`` by closing month: one row per sale with its rate, price ratios and durations."""
     sales = _priced_sales(
-        *(spark, data_dir, "county", "city", "subtype", "zip"),
-        *("listprice", "originallistprice", "listingcontractdate", "purchasecontractdate"),
+        spark, data_dir, "county", "city", "subtype", "zip",
+        "listprice", "originallistprice", "listingcontractdate", "purchasecontractdate",
     ).frame
     require_unique(sales, "listingkey")
     metrics = sales.selectExpr(
-        *("listingkey", "county", "city", "subtype", "zip", "closedate", "year_month", "price", "area", "price_per_sqft"),
+        "listingkey", "county", "city", "subtype", "zip", "closedate", "year_month", "price", "area", "price_per_sqft",
         "if(listprice > 0, try_divide(price, listprice), NULL) AS close_to_list",
         "if(originallistprice > 0, try_divide(price, originallistprice), NULL) AS close_to_original",
         "datediff(purchasecontractdate, listingcontractdate) AS days_to_contract",

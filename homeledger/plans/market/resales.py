@@ -21,10 +21,12 @@ def double_posted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     sale = ["address", "closedate", "price"]
     sales = home_sales(load_table(spark, data_dir, "sold_history"), *sale, "listing_office")
     sales = checkpoint(sales.filter("address IS NOT NULL")).frame
-    groups = sales.groupBy(*sale).agg(F.expr("min(struct(listingkey, listing_office)) AS original"), F.count("*").alias("postings"))
+    groups = sales.groupBy(*sale).agg(
+        F.expr("min(struct(listingkey, listing_office)) AS original"), F.count("*").alias("postings")
+    )
     postings = attach(sales, groups.filter("postings > 1"), sale, "inner")
     return postings.filter("listingkey != original.listingkey").selectExpr(
-        *("listingkey", "original.listingkey AS original_listingkey", "closedate", "price", "postings"),
+        "listingkey", "original.listingkey AS original_listingkey", "closedate", "price", "postings",
         "listing_office = original.listing_office AS same_office",
     )
 

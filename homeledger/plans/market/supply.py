@@ -30,7 +30,10 @@ def monthly_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
     in_time = Window.partitionBy("county").orderBy("event_month")
     stocked = eventful.withColumns(
-        {"active_listings": F.sum(F.col("starts") - F.col("ends")).over(in_time), "next": F.lead("event_month").over(in_time)}
+        {
+            "active_listings": F.sum(F.col("starts") - F.col("ends")).over(in_time),
+            "next": F.lead("event_month").over(in_time),
+        }
     )
     until_next_event = "explode(sequence(event_month, if(active_listings > 0, next - 1, event_month)))"
     monthly = stocked.withColumn("month", F.expr(until_next_event)).select(
@@ -61,7 +64,10 @@ def listing_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cut_ratio = "if(0 < listprice AND listprice < originallistprice, try_divide(listprice, originallistprice), NULL)"
     followed = listings.join(sales, "listingkey", "left").select(
-        "county", months.year_month("start").alias("year_month"), outcome.alias("outcome"), F.expr(cut_ratio).alias("cut_ratio")
+        "county",
+        months.year_month("start").alias("year_month"),
+        outcome.alias("outcome"),
+        F.expr(cut_ratio).alias("cut_ratio"),
     )
     saved = checkpoint(followed)
     counts = {name: F.count_if(F.col("outcome") == name) for name in OUTCOMES}

@@ -24,11 +24,13 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     that no chain of resales ties to the first has no index.
     """
     pairs = repeat_sale_pairs(spark, data_dir).filter(F.col("price_ratio").between(*PLAUSIBLE_PRICE_RATIOS))
-    spans = pairs.withColumns({"earlier": months.month_number("previous_closedate"), "later": months.month_number("closedate")})
+    earlier, later = months.month_number("previous_closedate"), months.month_number("closedate")
+    spans = pairs.withColumns({"earlier": earlier, "later": later})
     links = spans.filter("earlier < later").groupBy("county", "earlier", "later").agg(
         F.count("*").alias("pairs"), F.sum(F.log("price_ratio")).alias("growth")
     )
-    levels = links.groupBy("county").applyInArrow(fit_month_levels, "county string, month int, pair_count bigint, level double")
+    columns = "county string, month int, pair_count bigint, level double"
+    levels = links.groupBy("county").applyInArrow(fit_month_levels, columns)
     year_month = months.year_month(months.first_day("month")).alias("year_month")
     return levels.select("county", year_month, "pair_count", (100 * F.exp("level")).alias("price_index"))
 
@@ -40,7 +42,7 @@ def hedonic_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     and zip. The index is the month effect.
     """
     sales = home_sales(
-        *(load_table(spark, data_dir, "sold_history"), "subtype", "zip"),
+        load_table(spark, data_dir, "sold_history"), "subtype", "zip",
         year_month=months.year_month("closedate"),
         log_price=F.log("closeprice"),
         log_area=F.log("livingarea"),

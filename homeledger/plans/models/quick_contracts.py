@@ -37,15 +37,18 @@ QUICK_TERMS = regression.Terms(
 def roc_area(scored: Checkpoint, score: str, outcome: str) -> DataFrame:
     """One row with the chance that a true ``outcome`` has a higher ``score`` than a false one; ties count half."""
     ranked = number_rows(scored, [F.col(score), F.col("listingkey")], "rank")
-    ties = ranked.groupBy(score).agg(F.avg("rank").alias("rank"), F.count_if(outcome).alias("hits"), F.count("*").alias("rows"))
+    ties = ranked.groupBy(score).agg(
+        F.avg("rank").alias("rank"), F.count_if(outcome).alias("hits"), F.count("*").alias("rows")
+    )
     hits, rows = F.sum("hits").cast("double"), F.sum("rows")
     wins = F.sum(F.col("rank") * F.col("hits")) - hits * (hits + 1) / 2
-    return ties.agg(F.coalesce(rows, F.lit(0)).alias("listing_count"), F.try_divide(wins, hits * (rows - hits)).alias("roc_area"))
+    area = F.try_divide(wins, hits * (rows - hits))
+    return ties.agg(F.coalesce(rows, F.lit(0)).alias("listing_count"), area.alias("roc_area"))
 
 
 def _described_listings(history: DataFrame, first_predicted_day: datetime.date) -> Checkpoint:
     listings = home_listings(
-        *(history, "county", "city", "zip", "subtype", "area", "originallistprice", "purchasecontractdate"),
+        history, "county", "city", "zip", "subtype", "area", "originallistprice", "purchasecontractdate",
         office=office_stem(cells.folded("listofficename")),
         seen=months.utc_day("pulled_at"),
     )
@@ -69,7 +72,7 @@ def quick_contract_model(
     """Learn from earlier listings the chance of an accepted offer within 30 days, and apply it to later ones.
 
     Only listings that were seen for those 30 days take part. The model is a logistic regression
-    fitted by one Newton step from the overall rate, which needs a single pass and is close to the
+    fitted by one Newton step from the overall rate, which needs no iterating over the rows and is near the
     full fit while effects are moderate. It is stored in ``quick_contract_model`` and predictions come
     from the stored copy; ``quick_contract_accuracy`` gives their area under the ROC curve.
     """

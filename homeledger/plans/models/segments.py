@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators.homes import located_home_sales
@@ -17,6 +17,10 @@ MOST_ATTEMPTS = 4
 SETTLED_SHIFT = 0.005
 
 
+def _mean_and_deviation(name: str) -> Column:
+    return F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0))
+
+
 def _best_fit(points: DataFrame, segments: int, total_spread: float) -> KMeansModel:
     attempts = []
     for seed in range(MOST_ATTEMPTS):
@@ -32,7 +36,7 @@ def market_segments(spark: SparkSession, data_dir: str, segments: int = 8) -> Da
     Log price, log area, latitude and longitude are standardized so that each counts alike.
     """
     sold = load_table(spark, data_dir, "sold_history")
-    moments = {name: F.expr(f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))") for name in TRAITS}
+    moments = {name: _mean_and_deviation(name) for name in TRAITS}
     sales = checkpoint(located_home_sales(sold, log_price=F.log("closeprice"), log_area=F.log("livingarea")), **moments)
     varying = {name: sales.measured[name] for name in TRAITS if sales.measured[name][1]}
     if not varying:

@@ -41,7 +41,7 @@ PRICE_TERMS = regression.Terms(
 def _described_sales(sold: DataFrame, first_predicted_day: datetime.date) -> Checkpoint:
     amenities = F.concat_ws("+", *(F.when(cells.boolean(name), name) for name in ("poolprivateyn", "viewyn")))
     sales = home_sales(
-        *(sold, "price", "area", "closedate", "county", "city", "zip", "subtype", "latitude", "longitude"),
+        sold, "price", "area", "closedate", "county", "city", "zip", "subtype", "latitude", "longitude",
         lot_class=features.lot_class(),
         decade_built=features.decade_built(),
         amenities=amenities,
@@ -75,7 +75,8 @@ def price_model(
     sales = _described_sales(load_table(spark, data_dir, "sold_history"), first_predicted_day)
     known = sales.frame.filter("known")
     plausible = F.abs(F.col("log_price_per_sqft") - F.lit(sales.measured["typical"])) < math.log(IMPLAUSIBLE_FACTOR)
-    model = write_table(regression.fit(known.filter(plausible), "log_price_per_sqft", PRICE_TERMS), f"{folder}/price_model")
+    fitted = regression.fit(known.filter(plausible), "log_price_per_sqft", PRICE_TERMS)
+    model = write_table(fitted, f"{folder}/price_model")
 
     estimated = regression.predict(sales.frame.filter("NOT known"), model, PRICE_TERMS, "estimate")
     price = F.exp(features.clamp(F.col("estimate") + F.log("area"), -700.0, 700.0))
@@ -83,8 +84,8 @@ def price_model(
 
     flat_rate = summarize(known, ["known"], {"rate": median("price_per_sqft")}, sales.rows).first()
     compared = predictions.frame.withColumn("baseline", F.col("area") * F.lit(flat_rate and flat_rate.rate))
-    errors = compared.selectExpr("price", "stack(2, 'model', predicted_price, 'baseline', baseline) AS (predictor, guess)")
-    errors = errors.withColumn("error", F.expr("abs(guess / price - 1)"))
+    guesses = "stack(2, 'model', predicted_price, 'baseline', baseline) AS (predictor, guess)"
+    errors = compared.selectExpr("price", guesses).withColumn("error", F.expr("abs(guess / price - 1)"))
     measures = {"sale_count": F.count("*"), "median_error": median("error")}
     write_report(summarize(errors, ["predictor"], measures, predictions.rows), f"{folder}/price_model_errors")
     return predictions.frame.drop("area")

@@ -41,7 +41,8 @@ def approx_numeric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every listings field, to tell keys, categories and constants apart."""
     fields = schema.LISTING_FIELDS
-    listings = spread(load_table(spark, data_dir, "listing_history")).withColumn("listingkey", F.expr("string(listingkey)"))
+    history = spread(load_table(spark, data_dir, "listing_history"))
+    listings = history.withColumn("listingkey", F.col("listingkey").cast("string"))
     values = stack_cells(listings, fields).withColumn("value", cells.cell("value"))
     every_field = spark.range(0, len(fields), 1, 1).selectExpr("int(id)", "string(NULL)")
     counts = values.union(every_field).groupBy("field").agg(
@@ -72,7 +73,8 @@ def approx_active_agents(spark: SparkSession, data_dir: str, output_dir: str | N
     One sketch per county and month is stored in ``agent_sketches``. The trailing year is the union of
     stored sketches, so an agent active in several months counts once and no sale is read again.
     """
-    sales = home_sales(load_table(spark, data_dir, "sold_history"), "county", "closedate", "listing_agent", "buyer_agent")
+    sold = load_table(spark, data_dir, "sold_history")
+    sales = home_sales(sold, "county", "closedate", "listing_agent", "buyer_agent")
     sides = stack_cells(sales, ["listing_agent", "buyer_agent"], ["county", "closedate"])
     named = F.nullif("value", F.lit(schema.NAMELESS_AGENT))
     monthly = sides.groupBy("county", F.trunc("closedate", "month").alias("month")).agg(
@@ -88,4 +90,5 @@ def approx_active_agents(spark: SparkSession, data_dir: str, output_dir: str | N
         F.hll_sketch_estimate(F.hll_union_agg("agents")).alias("trailing_agents"),
     )
     year_month = months.year_month(months.first_day("last_month")).alias("year_month")
-    return windows.filter("sale_count > 0").select("county", year_month, "sale_count", "month_agents", "trailing_agents")
+    with_sales = windows.filter("sale_count > 0")
+    return with_sales.select("county", year_month, "sale_count", "month_agents", "trailing_agents")

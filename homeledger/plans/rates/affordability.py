@@ -63,11 +63,13 @@ def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = load_table(spark, data_dir, "sold_history")
     sales = checkpoint(home_sales(sold, "county", "price", "area", month=months.month_number("closedate")))
     measures = {"sale_count": F.count("*"), "median_price_per_sqft": median("price_per_sqft")}
-    monthly = summarize(sales.frame.withColumn("price_per_sqft", price_per_sqft()), ["county", "month"], measures, sales.rows)
+    priced = sales.frame.withColumn("price_per_sqft", price_per_sqft())
+    monthly = summarize(priced, ["county", "month"], measures, sales.rows)
 
     lagged = monthly.withColumn("lag_months", F.expr(f"explode(sequence(0, {LONGEST_LAG_MONTHS}))"))
     rate_month = months.year_month(months.first_day(F.col("month") - F.col("lag_months")))
-    rated = join_monthly_rates(lagged.withColumn("year_month", rate_month), monthly_mean(load_rate_series(spark, data_dir)))
+    rates = monthly_mean(load_rate_series(spark, data_dir))
+    rated = join_monthly_rates(lagged.withColumn("year_month", rate_month), rates)
     return rated.groupBy("county", "lag_months").agg(
         F.count(RATE).alias("month_count"),
         _correlation_with_rate("sale_count").alias("sales_correlation"),

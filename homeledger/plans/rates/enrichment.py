@@ -39,8 +39,8 @@ def enrich_sales_with_rates(spark: SparkSession, data_dir: str, output_dir: str
     """
     sold, series = load_table(spark, data_dir, "sold_history"), load_rate_series(spark, data_dir)
     enriched = write_enriched_sales(sold, series, output_folder(spark, output_dir, "enrich"))
-    shown = ["propertytype", "closeprice"]
-    return blank_missing(enriched.select("listingkey", "pulled_at", *shown, "closedate", "year_month", schema.RATE), shown)
+    shown = ["listingkey", "pulled_at", "propertytype", "closeprice", "closedate", "year_month", schema.RATE]
+    return blank_missing(enriched.select(*shown))
 
 
 def rate_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

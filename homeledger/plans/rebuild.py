@@ -34,7 +34,7 @@ def _check_rows(stage: str, given: int, stored: int) -> None:
 
 @dataclass(frozen=True)
 class Rebuild:
-    """The stages of a rebuild. Each writes below its own folder and reads only what earlier ones stored."""
+    """The stages of a rebuild. Each reads only the sources or what earlier ones stored."""
 
     spark: SparkSession
     data_dir: str
@@ -58,50 +58,52 @@ class Rebuild:
     def _stored(self, path: str) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{path}")
 
-    def history(self, kind: str) -> Loads:
-        """One kind's history of delivered and extracted rows."""
-        return Loads(self.spark, f"{self.folder}/append/{kind}")
+    def _loads(self, kind: str) -> Loads:
+        return Loads(self.spark, f"{self.folder}/histories/{kind}")
+
+    def history(self, kind: str) -> DataFrame:
+        """One kind's delivered and extracted rows. Only the declared fields take part in later stages."""
+        return project(self._loads(kind).read(), [*schema.LINEAGE, *schema.STORED_FIELDS[kind]])
 
     def extract(self) -> None:
-        """Saved pages to monthly extracts."""
+        """Turn the saved pages into monthly extracts."""
         pages = load_table(self.spark, self.data_dir, "feed_pages")
         self._for_both_kinds(lambda kind: extract_months(pages, kind, f"{self.folder}/extract/{kind}"))
 
     def consolidate(self) -> None:
-        """Delivered files to one table per kind."""
+        """Start each history from the delivered files."""
         files = load_table(self.spark, self.data_dir, "extract_files")
-        self._for_both_kinds(lambda kind: consolidate_history(files, kind, f"{self.folder}/consolidate/{kind}"))
 
-    def append(self) -> None:
-        """Both of the above into the histories, limited to the declared fields."""
+        def start_history(kind: str) -> None:
+            quarantine = f"{self.folder}/consolidate/{kind}/long_records"
+            consolidate_history(files, kind, self._loads(kind).folder("delivered"), quarantine)
 
-        def append_kind(kind: str) -> None:
-            def load(name: str, path: str) -> int:
-                rows = self._stored(path)
-                self.history(kind).append(name, project(rows, [*schema.LINEAGE, *schema.STORED_FIELDS[kind]]))
-                return rows.count()
+        self._for_both_kinds(start_history)
+
+    def append(self) -> None:
+        """Add the extracts to the histories."""
 
-            given = run_together(
-                self.spark,
-                partial(load, "delivered", f"consolidate/{kind}/history"),
-                partial(load, "extracted", f"extract/{kind}/records"),
-            )
-            _check_rows("append", sum(given), self.history(kind).read().count())
+        def append_extracts(kind: str) -> None:
+            loads, extracted = self._loads(kind), self._stored(f"extract/{kind}/records")
+            loads.append("extracted", extracted)
+            delivered = self.spark.read.parquet(loads.folder("delivered"))
+            *given, stored = run_together(self.spark, delivered.count, extracted.count, loads.read().count)
+            _check_rows("append", sum(given), stored)
 
-        self._for_both_kinds(append_kind)
+        self._for_both_kinds(append_extracts)
 
     def profile(self) -> None:
-        """Reports on the raw sold history."""
-        profile_history(self.history(schema.SOLD).read(), f"{self.folder}/profile")
+        """Report on the raw sold history."""
+        profile_history(self.history(schema.SOLD), f"{self.folder}/profile")
 
     def enrich(self) -> None:
-        """The sold history with mortgage rates."""
-        sold, series = self.history(schema.SOLD).read(), load_rate_series(self.spark, self.data_dir)
+        """Give the sold history its mortgage rates."""
+        sold, series = self.history(schema.SOLD), load_rate_series(self.spark, self.data_dir)
         enriched = write_enriched_sales(sold, series, f"{self.folder}/enrich", self.config)
         _check_rows("enrich", *run_together(self.spark, sold.count, enriched.count))
 
     def clean(self) -> None:
-        """The three tiers and their reports."""
+        """Publish the three tiers and their reports."""
         enriched = self._stored("enrich/enriched_sales")
         summary = dict(publish_cleaned_sales(enriched, f"{self.folder}/clean", self.config).collect())
         tiers = read_tiers(self.spark, f"{self.folder}/clean/tiers")
@@ -122,7 +124,7 @@ def rebuild_from_sources(
     rebuild.run()
 
     tiers = read_tiers(spark, f"{rebuild.folder}/clean/tiers")
-    listings = rebuild.history(schema.LISTINGS).read().groupBy("source_month").agg(F.count("*").alias("listing_rows"))
+    listings = rebuild.history(schema.LISTINGS).groupBy("source_month").agg(F.count("*").alias("listing_rows"))
     volumes = tiers.analysis_ready.groupBy("source_month").agg(F.sum("closeprice").alias("ready_volume"))
     counts = listings.join(tier_counts_by_month(tiers), "source_month", "full").fillna(0)
     return counts.withColumnRenamed("flagged_rows", "sold_rows").join(volumes, "source_month", "left")

@@ -9,12 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from homeledger import folders
 from homeledger.operators.columns import union_by_name
 from homeledger.operators.versions import latest
-from homeledger.sinks.tables import write_table
+from homeledger.sinks.tables import MONTH_FOLDER, write_table
 
 
 def _finished(spark: SparkSession, path: str, label: str) -> list[str]:
@@ -29,16 +28,19 @@ class Loads:
     spark: SparkSession
     path: str
 
+    def folder(self, name: str) -> str:
+        """Where a load is stored."""
+        return f"{self.path}/load={name}"
+
     def append(self, name: str, frame: DataFrame) -> None:
         """Add the rows of ``frame``, unless a load of this name is there already."""
-        folder = f"{self.path}/load={name}"
-        if not folders.is_done(self.spark, folder):
-            write_table(frame, folder)
+        if not folders.is_done(self.spark, self.folder(name)):
+            write_table(frame, self.folder(name))
 
     def read(self) -> DataFrame:
         """The rows of all finished loads, aligned by column name."""
         names = _finished(self.spark, self.path, "load")
-        return union_by_name(self.spark.read.parquet(f"{self.path}/load={name}") for name in names)
+        return union_by_name(self.spark.read.parquet(self.folder(name)).drop(MONTH_FOLDER) for name in names)
 
 
 @dataclass(frozen=True)

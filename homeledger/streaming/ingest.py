@@ -24,7 +24,12 @@ def stream_feed_records(spark: SparkSession, data_dir: str, output_dir: str | No
     Failed and malformed pages go to ``bad_pages``.
     """
     folder = output_folder(spark, output_dir, "stream-feed")
-    table = KeyedTable(spark, f"{folder}/feed_records", ("pull_id", "listingkey"), ("pulled_at", "page_id", "record_no"))
+    table = KeyedTable(
+        spark,
+        f"{folder}/feed_records",
+        keys=("pull_id", "listingkey"),
+        precedence=("pulled_at", "page_id", "record_no"),
+    )
     quarantine = Steps(spark, f"{folder}/bad_pages")
 
     def store(pages: DataFrame, number: int) -> None:
@@ -39,8 +44,8 @@ def stream_feed_records(spark: SparkSession, data_dir: str, output_dir: str | No
 
     for_each_batch(stream_table(spark, data_dir, "feed_pages"), store, f"{folder}/progress/feed_records")
     shown = table.read().select(
-        *("pull_id", "listingkey", "page_id", "feed_kind", "source_month", "mlsstatus", "propertytype"),
-        *("listingcontractdate", "closedate", "listprice", "closeprice"),
+        "pull_id", "listingkey", "page_id", "feed_kind", "source_month", "mlsstatus", "propertytype",
+        "listingcontractdate", "closedate", "listprice", "closeprice",
     )
     return coerce_currency(coerce_dates(shown))
 

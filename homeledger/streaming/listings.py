@@ -23,7 +23,8 @@ def stream_listing_state(spark: SparkSession, data_dir: str, output_dir: str | N
     and upserts only the listings it mentions.
     """
     folder = output_folder(spark, output_dir, "stream-listings")
-    seen, states = Steps(spark, f"{folder}/seen_versions"), KeyedTable(spark, f"{folder}/listing_state", ("listingkey",))
+    seen = Steps(spark, f"{folder}/seen_versions")
+    states = KeyedTable(spark, f"{folder}/listing_state", keys=("listingkey",))
 
     def store(batch: DataFrame, number: int) -> None:
         versions = seen.write(batch.distinct(), number)
@@ -32,7 +33,8 @@ def stream_listing_state(spark: SparkSession, data_dir: str, output_dir: str | N
             versions = attach(seen.read_all(), mentioned, ["listingkey"], "left_semi").distinct()
         states.upsert(current_states(versions), number)
 
-    for_each_batch(listing_states(stream_table(spark, data_dir, "listing_history")), store, f"{folder}/progress/listing_state")
+    arrivals = listing_states(stream_table(spark, data_dir, "listing_history"))
+    for_each_batch(arrivals, store, f"{folder}/progress/listing_state")
     return states.read()
 
 
@@ -42,10 +44,11 @@ def _half_year(timestamp: str) -> Column:
 
 
 def stream_listing_sale_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append to ``listing_sale_matches`` each active listing version with each ready sale pulled within 180 days after it.
+    """Match each active listing version with each ready sale of its key that was pulled up to 180 days later.
 
-    Either side may arrive first. Both streams are cut down to distinct, narrow rows before they are
-    joined, and the join key includes the half year, so versions far apart are never compared.
+    Matches are appended to ``listing_sale_matches``, and either side may arrive first. Both streams are
+    cut down to distinct, narrow rows before they are joined, and the join key includes the half year,
+    so versions far apart are never compared.
     """
     folder = output_folder(spark, output_dir, "stream-matches")
     matches = Steps(spark, f"{folder}/listing_sale_matches")
@@ -53,7 +56,8 @@ def stream_listing_sale_match(spark: SparkSession, data_dir: str, output_dir: st
     active = listing_states(stream_table(spark, data_dir, "listing_history")).filter("status = 'active'")
     listings = active.drop("status").dropDuplicates(VERSION_KEY).toDF("listingkey", "listing_pulled_at", "asking_price")
     ready = keep_where(mark_ready(stream_table(spark, data_dir, "sold_history")), F.col("ready"))
-    sales = ready.select(*VERSION_KEY, "closeprice").dropDuplicates(VERSION_KEY).toDF("listingkey", "sold_pulled_at", "closeprice")
+    closings = ready.select(*VERSION_KEY, "closeprice").dropDuplicates(VERSION_KEY)
+    sales = closings.withColumnRenamed("pulled_at", "sold_pulled_at")
 
     this_or_last = F.array(_half_year("sold_pulled_at"), _half_year("sold_pulled_at") - LONGEST_WAIT_MICROS)
     pairs = listings.withColumn("half_year", _half_year("listing_pulled_at")).join(
@@ -61,7 +65,7 @@ def stream_listing_sale_match(spark: SparkSession, data_dir: str, output_dir: st
     )
     waited = F.unix_micros("sold_pulled_at") - F.unix_micros("listing_pulled_at")
     matched = pairs.filter(waited.between(0, LONGEST_WAIT_MICROS)).selectExpr(
-        *("listingkey", "listing_pulled_at", "sold_pulled_at", "asking_price", "closeprice"),
+        "listingkey", "listing_pulled_at", "sold_pulled_at", "asking_price", "closeprice",
         "if(asking_price > 0, try_divide(closeprice, asking_price), NULL) AS close_to_asking",
     )
     for_each_batch(matched, matches.write, f"{folder}/progress/listing_sale_match")

@@ -41,12 +41,15 @@ def stream_clean_sales(
     def store(sales: DataFrame, number: int) -> None:
         enriched = enrich_with_rates(sales, load_rate_series(sales.sparkSession, data_dir), formats=config.date_formats)
         tiers = derive_tiers(flagged.write(flag_sales(enriched, config), number), config.private)
-        run_together(spark, partial(ready.write, tiers.analysis_ready, number), partial(geo_valid.write, tiers.geo_valid, number))
+        run_together(
+            spark, partial(ready.write, tiers.analysis_ready, number), partial(geo_valid.write, tiers.geo_valid, number)
+        )
 
     new_sales = stream_table(spark, data_dir, "sold_history").dropDuplicates(VERSION_KEY)
     for_each_batch(new_sales, store, f"{folder}/progress/clean_sales")
     tier = F.when(~quality.is_ready(), "flagged").when(quality.is_located(), "geo_valid").otherwise("analysis_ready")
-    return flagged.read_all().select(*VERSION_KEY, tier.alias("tier"), "closedate", "closeprice", "year_month", schema.RATE)
+    stored = flagged.read_all().withColumn("tier", tier)
+    return stored.select(*VERSION_KEY, "tier", "closedate", "closeprice", "year_month", schema.RATE)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,7 +77,9 @@ def _net(entries: DataFrame) -> DataFrame:
 
 def _market_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*MARKET).agg(
-        F.count("*").alias("sale_count"), F.sum("price").alias("volume"), F.avg(price_per_sqft()).alias("mean_price_per_sqft")
+        F.count("*").alias("sale_count"),
+        F.sum("price").alias("volume"),
+        F.avg(price_per_sqft()).alias("mean_price_per_sqft"),
     )
 
 

@@ -13,24 +13,25 @@ from homeledger import schema
 from tests.support import delivery, instant, page, record
 
 TEXTS = [
-    *(None, "", " ", "\t", "\xa0", "NA", " NA", "nan", "#N/A N/A", "Unknown", "All", "#hash", "'", "\\", '\\"'),
-    *('"', '""', 'a "b", c', "two\nlines", "two\r\nlines", "lone\rreturn", "\n", "\r", " padded　", ".,"),
-    *("Peña", "PeÃ±a", "PeÃ\x83Â±a", "Ã", "í\xa0\x80", "東京", "\U0001f3e0", "～", "x" * 12_000),
+    None, "", " ", "\t", "\xa0", "NA", " NA", "nan", "#N/A N/A", "Unknown", "All", "#hash", "'", "\\", '\\"',
+    '"', '""', 'a "b", c', "two\nlines", "two\r\nlines", "lone\rreturn", "\n", "\r", " padded　", ".,",
+    "Peña", "PeÃ±a", "PeÃ\x83Â±a", "Ã", "í\xa0\x80", "東京", "\U0001f3e0", "～", "x" * 12_000,
 ]
 NUMBERS = [
-    *(None, "", " ", "nan", "inf", "Infinity", "1d", "2f", "0x10", "1_0", "(5)", "1e999", "-", ".", "1e", "٣"),
-    *("0", "-0.0", "-3", "+4", "2.", ".5", "1e3", "$ 1,250", "\xa07\t", "5\n", "1 2", "9223372036854775808"),
+    None, "", " ", "nan", "inf", "Infinity", "1d", "2f", "0x10", "1_0", "(5)", "1e999", "-", ".", "1e", "٣",
+    "0", "-0.0", "-3", "+4", "2.", ".5", "1e3", "$ 1,250", "\xa07\t", "5\n", "1 2", "9223372036854775808",
 ]
 DATES = [
-    *(None, "", " ", "NULL", "tbd", "2025", "2025-02-30", "2025-13-01", "0000-01-01", "25-1-1", "2025-03-05T00:00:00"),
-    *("2025-3-5", "\t2025-03-05\xa0", "2024-02-29", "1582-10-10", "3/5/2025", " 03/05/2025 ", "2/30/2025", "3/5/25"),
+    None, "", " ", "NULL", "tbd", "2025", "2025-02-30", "2025-13-01", "0000-01-01", "25-1-1", "2025-03-05T00:00:00",
+    "2025-3-5", "\t2025-03-05\xa0", "2024-02-29", "1582-10-10", "3/5/2025", " 03/05/2025 ", "2/30/2025", "3/5/25",
 ]
 YES_NO = [None, "True", "FALSE", " true ", "yes", "1", "t"]
-MONTHS = ["202503"] * 8 + ["202412", "202501", "202507", "202513", "000001", "", " 202503", "2025/03", "März", "0202503"]
+MONTHS = ["202503"] * 8 + ["202412", "202501", "202507"]
+MONTHS += ["202513", "000001", "", " 202503", "2025/03", "März", "0202503"]
 STATUSES = ["Closed", "SOLD", " closed\xa0", "Active", "active ", "Pending", "ActiveUnderContract", "Expired", None]
 OFFICES = [
-    *("Acorn Realty", "ACORN  REALTY, Inc.", "Acorn Realt", "Acorn Real", "Acorn Rea1", "Acorn Realty LLC Inc"),
-    *("Oak Co", "Oak Co LLC", "Oak Ca", "inc", "Elm Home", "Elm Hom", "Elm Homes", "Elm Hom\U0001f3e0", "Ash & Sons"),
+    "Acorn Realty", "ACORN  REALTY, Inc.", "Acorn Realt", "Acorn Real", "Acorn Rea1", "Acorn Realty LLC Inc",
+    "Oak Co", "Oak Co LLC", "Oak Ca", "inc", "Elm Home", "Elm Hom", "Elm Homes", "Elm Hom\U0001f3e0", "Ash & Sons",
 ]
 ADDRESSES = ["1 Main St.", "1  MAIN ST", "1 Main Street", *(f"{number} Side Road" for number in range(25))]
 HOT_KEY = 7
@@ -133,7 +134,9 @@ def _files(rng: random.Random) -> list[dict]:
             cells = [row.get(field, "x" if field not in schema.FEED_NAMES else None) for field in fields]
             writer.writerow(rng.choice([cells] * 8 + [cells[:-1] + ["last"], cells[:-9], cells + [""], [], [""]]))
         encoding = rng.choice(["UTF-8", "ISO-8859-1"])
-        content = text.getvalue().encode(rng.choice(["utf-8", "utf-8-sig"]) if encoding == "UTF-8" else encoding, "replace")
+        content = text.getvalue().encode(
+            rng.choice(["utf-8", "utf-8-sig"]) if encoding == "UTF-8" else encoding, "replace"
+        )
         content = rng.choice([content, content.rstrip(b"\r\n")])
         asked = {"feed_kind": rng.choice(["sold", "listings"]), "source_month": rng.choice(MONTHS)}
         files.append(delivery(file_id, content, encoding, **asked))

@@ -58,7 +58,9 @@ def test_dates(assert_reads):
 def test_further_date_formats(assert_reads):
     formats = [ISO_DATE, US_DATE, "dd.MM.yyyy", "yyyy-MM-ddTHH:mm:ss"]
     readable = dict.fromkeys(["2024-01-05", "1/5/2024", "05.01.2024", "2024-01-05T23:59:59"], date(2024, 1, 5))
-    assert_reads(lambda name: cells.date(name, formats), readable | dict.fromkeys(["13/1/2024", "5.1.2024", "05x01x2024"]))
+    assert_reads(
+        lambda name: cells.date(name, formats), readable | dict.fromkeys(["13/1/2024", "5.1.2024", "05x01x2024"])
+    )
 
 
 def test_a_date_format_needs_all_three_parts():

@@ -58,12 +58,18 @@ def test_absent_columns_give_each_rule_its_default(spark):
 
 
 def test_the_standard_status_has_no_fallback_per_row(spark):
-    statuses = spark.createDataFrame([(None, "Closed"), ("Closed", "Active")], "StandardStatus string, MlsStatus string")
-    assert rows(flag_sales(statuses), "mlsstatus", "sold_status_not_closed_flag") == [("Active", False), ("Closed", True)]
+    statuses = spark.createDataFrame(
+        [(None, "Closed"), ("Closed", "Active")], "StandardStatus string, MlsStatus string"
+    )
+    assert rows(
+        flag_sales(statuses), "mlsstatus", "sold_status_not_closed_flag"
+    ) == [("Active", False), ("Closed", True)]
 
 
 def test_typed_input_is_accepted(spark):
-    typed = spark.createDataFrame([(float("nan"), 1500, date(2025, 1, 2))], "closeprice double, livingarea int, closedate date")
+    typed = spark.createDataFrame(
+        [(float("nan"), 1500, date(2025, 1, 2))], "closeprice double, livingarea int, closedate date"
+    )
     assert rows(flag_sales(typed), *typed.columns, "invalid_close_price_flag") == [(None, 1500, date(2025, 1, 2), True)]
 
 
@@ -95,7 +101,9 @@ def test_the_drop_plan_is_strict_spares_core_fields_and_prefers_the_sparse_reaso
         "'x' AS listagentemail",
     )
     plan, sparse = pruning.drop_plan(table), "more than 90% missing and not a core field"
-    assert rows(plan) == [("businesstype", sparse, 1), ("listagentemail", pruning.PRIVATE_REASON, 0), ("waterfrontyn", sparse, 0.95)]
+    assert rows(plan) == [
+        ("businesstype", sparse, 1), ("listagentemail", pruning.PRIVATE_REASON, 0), ("waterfrontyn", sparse, 0.95)
+    ]
     assert rows(pruning.sparse_columns(table)) == [("businesstype", 1), ("waterfrontyn", 0.95)]
     assert pruning.drop_planned_columns(table, plan).columns == ["buildername", "lotsizeacres", "some_flag"]
 
@@ -115,14 +123,18 @@ def test_percentages_are_rounded_half_to_even(spark):
 def test_enrichment_keeps_every_sale_once(spark, sales):
     weeks = [(date(2025, 3, 6), 6.0), (date(2025, 3, 13), None), (date(2025, 3, 27), 7.0), (None, 9.0)]
     series = spark.createDataFrame(weeks, "date date, rate_30yr_fixed double")
-    enriched = enrich.enrich_with_rates(sales(record(1), record(2, closedate=None), record(3, closedate="2025-04-01")), series)
+    enriched = enrich.enrich_with_rates(
+        sales(record(1), record(2, closedate=None), record(3, closedate="2025-04-01")), series
+    )
     assert rows(enriched, "year_month", "rate_30yr_fixed") == [("2025-03", 6.5), ("2025-04", None), (None, None)]
     assert rows(enrich.unmatched_rate_count(enriched)) == [(3, 2)]
     assert enriched.columns[-2:] == ["year_month", "rate_30yr_fixed"]
 
 
 def test_periods_include_their_start_but_not_their_end(sales):
-    table = sales(record(1), record(2, closedate="2025-04-05"), record(3, mlsstatus="closed"), record(4, closedate="tbd"))
+    table = sales(
+        record(1), record(2, closedate="2025-04-05"), record(3, mlsstatus="closed"), record(4, closedate="tbd")
+    )
     assert rows(table.filter(filters.closed_in_period(date(2025, 3, 5), date(2025, 4, 5))), "listingkey") == [(1,)]
     assert table.filter(filters.listed_in_period(date(2025, 1, 10), date(2025, 1, 11))).count() == 4
 

@@ -35,8 +35,9 @@ def test_components_of_chains_stars_and_tangles(spark, any_limits):
     edges += [(2100, node) for node in range(2000, 2200)] + [(-(2**63), 2**63 - 1)] * 3
     edges += [(rng.randrange(3000, 3300), rng.randrange(3000, 3300)) for _ in range(150)]
     nodes = {node for edge in edges for node in edge} | {9999}
-    frames = spark.createDataFrame([(node,) for node in nodes], "id long"), spark.createDataFrame(edges, "a long, b long")
-    assert rows(label_groups(frames[0], "id", frames[1], "group")) == sorted(smallest_reached(nodes, edges).items())
+    table = spark.createDataFrame([(node,) for node in nodes], "id long")
+    labelled = label_groups(table, "id", spark.createDataFrame(edges, "a long, b long"), "group")
+    assert rows(labelled) == sorted(smallest_reached(nodes, edges).items())
 
 
 def test_one_edit_links_connect_what_all_pairs_would(spark):
@@ -51,15 +52,22 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
 
 def test_page_rank_with_hubs_cycles_chains_and_dead_ends(spark, any_limits):
     edges = [("hub", f"spoke {n}", n + 1) for n in range(60)] + [(f"spoke {n}", "hub", 1) for n in range(30)]
-    edges += [("a", "b", 1), ("b", "a", 5), ("spoke 1", "a", 2)] + [(f"step {n}", f"step {n + 1}", 1) for n in range(12)]
+    edges += [("a", "b", 1), ("b", "a", 5), ("spoke 1", "a", 2)]
+    edges += [(f"step {n}", f"step {n + 1}", 1) for n in range(12)]
     ranked = page_rank(spark.createDataFrame(edges, "source string, target string, weight long"))
-    assert dict(rows(ranked, "node", "score")) == pytest.approx(exact_page_rank(edges), rel=2e-9, abs=0)
+    assert dict(rows(ranked, "name", "score")) == pytest.approx(exact_page_rank(edges), rel=2e-9, abs=0)
 
 
 def test_agent_network_rank(spark, sample_dir):
     named = "buyer_agent <> listing_agent AND 'Unknown Unknown' NOT IN (buyer_agent, listing_agent)"
-    deals = [tuple(deal.values()) for deal in select(sample_dir, f"SELECT buyer_agent, listing_agent, 1 FROM home_sales WHERE {named}")]
+    deals = [
+        tuple(deal.values()) for deal in select(
+            sample_dir, f"SELECT buyer_agent, listing_agent, 1 FROM home_sales WHERE {named}"
+        )
+    ]
     ranked = agent_network_rank(spark, sample_dir).collect()
     assert {row.agent: row.score for row in ranked} == pytest.approx(exact_page_rank(deals), rel=2e-9, abs=0)
     buyers, listers, _ = zip(*deals)
-    assert all((row.sales_listed, row.sales_bought) == (listers.count(row.agent), buyers.count(row.agent)) for row in ranked)
+    assert all(
+        (row.sales_listed, row.sales_bought) == (listers.count(row.agent), buyers.count(row.agent)) for row in ranked
+    )

@@ -29,7 +29,9 @@ def test_extracts_hold_all_fields_as_received(spark, data_folder, output_dir):
 
     (written,) = csv_rows(f"{output_dir}/sold/extracts/month_folder=202503")
     assert list(written) == [schema.FEED_NAMES[field] for field in schema.SOLD_FIELDS]
-    assert [written[name] for name in ("ClosePrice", "City", "ViewYN", "Stories")] == ["17021321.0", ' A, "B" ', "true", ""]
+    assert [
+        written[name] for name in ("ClosePrice", "City", "ViewYN", "Stories")
+    ] == ["17021321.0", ' A, "B" ', "true", ""]
     problems = {row["page_id"]: row["problem"] for row in csv_rows(f"{output_dir}/sold/bad_pages")}
     assert problems == {"2": "malformed body", "3": "error response"}
     exported = [tuple(row.values()) for row in csv_rows(f"{output_dir}/sold/exported_records")]
@@ -67,7 +69,9 @@ def test_the_history_keeps_every_column_and_quarantines_long_records(spark, data
         ("2", None, None, {}),
         ("4", "Peña", None, {}),
     ]
-    assert rows(spark.read.parquet(f"{output_dir}/sold/long_records"), "file_name", "record_text") == [("file1.csv", "3,,,,,")]
+    assert rows(
+        spark.read.parquet(f"{output_dir}/sold/long_records"), "file_name", "record_text"
+    ) == [("file1.csv", "3,,,,,")]
 
 
 def test_names_beyond_the_column_limit_keep_their_cells(spark, data_folder, output_dir, monkeypatch):
@@ -78,7 +82,8 @@ def test_names_beyond_the_column_limit_keep_their_cells(spark, data_folder, outp
 
 def test_a_broken_file_leaves_the_others_alone(spark, data_folder):
     broken = [b'ListingKey,"City\n1,\xff\xfe', b'ListingKey,City\n2,5" pipe\n3,"open\n', bytes(range(256))]
-    files = [delivery(number, content) for number, content in enumerate(broken)] + [delivery(9, "ListingKey,City\n9,Brook")]
+    files = [delivery(number, content) for number, content in enumerate(broken)]
+    files.append(delivery(9, "ListingKey,City\n9,Brook"))
     history = consolidation.consolidate_sold_history(spark, data_folder(extract_files=files))
     assert rows(history.filter("file_id = 9"), "listingkey", "city") == [("9", "Brook")]
 
@@ -131,7 +136,9 @@ def test_imported_files_make_a_data_folder(spark, csv_folder, output_dir):
 
 def test_the_rate_series_is_read_by_position(spark, tmp_path):
     (tmp_path / "rates.csv").write_text("observation_date,ANY_NAME\n2025-03-06,6.63\n2025-03-13,.\n")
-    assert rows(read_rate_series(spark, str(tmp_path / "rates.csv"))) == [(date(2025, 3, 6), 6.63), (date(2025, 3, 13), None)]
+    assert rows(
+        read_rate_series(spark, str(tmp_path / "rates.csv"))
+    ) == [(date(2025, 3, 6), 6.63), (date(2025, 3, 13), None)]
 
 
 def test_another_csv_tool_reads_the_export_without_loss(spark, data_folder, output_dir):

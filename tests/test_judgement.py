@@ -14,14 +14,18 @@ def test_planted_typing_errors_rank_first_and_a_mansion_does_not(spark, data_fol
     def sale(key: int, area: float, price_factor: float = 1, area_factor: float = 1, **changes) -> dict:
         price = 500 * area * rng.uniform(0.85, 1.15)
         rooms = {"bedroomstotal": str(round(area / 550)), "bathroomstotalinteger": str(round(area / 800))}
-        amounts = {"closeprice": str(price * price_factor), "listprice": str(price), "livingarea": str(area * area_factor)}
+        amounts = {
+            "closeprice": str(price * price_factor), "listprice": str(price), "livingarea": str(area * area_factor)
+        }
         return record(key, **rooms | amounts | changes)
 
     ordinary = [sale(key, rng.uniform(900, 3200)) for key in range(100, 300)]
     rents = [sale(key, rng.uniform(900, 3200), 0.004, propertytype="ResidentialLease") for key in range(300, 340)]
     planted = [sale(1, 1700, 10), sale(2, 1700, 0.001), sale(3, 1700, 1, 10), sale(4, 1700, bedroomstotal="33")]
     corrected = [sale(5, 1700, 1000), sale(5, 1700, pulled=9)]
-    ranking = suspect_entry_ranking(spark, data_folder(sold_history=ordinary + rents + planted + corrected + [sale(6, 9000)]))
+    ranking = suspect_entry_ranking(
+        spark, data_folder(sold_history=ordinary + rents + planted + corrected + [sale(6, 9000)])
+    )
 
     assert rows(ranking, "suspect_rank") == [(rank,) for rank in range(1, 247)]
     leaders = rows(ranking.filter("suspect_rank <= 4"), "listingkey", "suspect_field")
@@ -31,9 +35,20 @@ def test_planted_typing_errors_rank_first_and_a_mansion_does_not(spark, data_fol
 def test_variants_and_moves_are_merged_and_namesakes_kept_apart(spark, data_folder):
     # The agents, addresses and garbled spellings are made up for the test. Each inner list is one person.
     persons = [
-        [("José", "Peña", "Acorn Realty", None, 1), ("JosÃ©", "PEÑA", "Acorn Realty, Inc.", None, 1), ("Jose", "Pena", "Acorn Realt", None, 4)],
-        [("Robin", "Moss", "Acorn Realty", None, 1), ("Robin", "Moss", "Birch Homes", None, 7), (None, "Moss", "Birch Homes", None, 7)],
-        [("Sam", "Reed", "Acorn Realty", "sam@mail.example", 1), ("Samuel", "Reed", "Cedar Group", "SAM@mail.example", 7)],
+        [
+            ("José", "Peña", "Acorn Realty", None, 1),
+            ("JosÃ©", "PEÑA", "Acorn Realty, Inc.", None, 1),
+            ("Jose", "Pena", "Acorn Realt", None, 4),
+        ],
+        [
+            ("Robin", "Moss", "Acorn Realty", None, 1),
+            ("Robin", "Moss", "Birch Homes", None, 7),
+            (None, "Moss", "Birch Homes", None, 7),
+        ],
+        [
+            ("Sam", "Reed", "Acorn Realty", "sam@mail.example", 1),
+            ("Samuel", "Reed", "Cedar Group", "SAM@mail.example", 7),
+        ],
         [("Sam", "Reed", "Acorn Realty", "reed@mail.example", 1)],
         [("Kim", "Lake", "Acorn Realty", None, month) for month in (1, 4, 7)],
         [("Kim", "Lake", "Birch Homes", None, month) for month in (1, 4, 7)],

@@ -33,7 +33,8 @@ def groups():
 
 @pytest.fixture
 def values(spark, groups):
-    pairs = [(key, value) for key, members in groups.items() for value in members] + [("blank", None), ("ties", None)] * 50
+    pairs = [(key, value) for key, members in groups.items() for value in members]
+    pairs += [("blank", None), ("ties", None)] * 50
     keys, numbers = zip(*pairs)
     return checkpoint(spark.createDataFrame(pa.table({"key": keys, "value": numbers})).repartition(7)).frame
 
@@ -61,7 +62,9 @@ def test_rows_are_numbered_across_blocks(spark, any_limits):
 
 def test_neighbouring_rows_are_found_across_blocks(spark, any_limits):
     members = {0: list(range(0, 400, 2)), 1: list(range(1, 121, 2)), 2: [5, 9], 3: [1]}
-    table = spark.createDataFrame([(key, time) for key, times in members.items() for time in times], "key long, time long")
+    table = spark.createDataFrame(
+        [(key, time) for key, times in members.items() for time in times], "key long, time long"
+    )
     walked = in_sequence(checkpoint(table), ["key"], "time", "time")
     assert rows(walked, "key", "time", "previous", "following", "rows_from_here") == [
         (key, *row)

@@ -38,14 +38,21 @@ def test_hedonic_price_index(spark, data_dir):
 
 @pytest.mark.parametrize("area", ["1", "1600"])
 def test_the_hedonic_index_needs_no_variation_in_area(spark, data_folder, area):
-    sales = [record(1, closeprice="100", livingarea=area), record(2, closeprice="400", livingarea=area, closedate="2025-04-01")]
-    assert [index for *_, index in rows(hedonic_price_index(spark, data_folder(sold_history=sales)))] == pytest.approx([100, 200])
+    sales = [
+        record(1, closeprice="100", livingarea=area),
+        record(2, closeprice="400", livingarea=area, closedate="2025-04-01"),
+    ]
+    assert [
+        index for *_, index in rows(hedonic_price_index(spark, data_folder(sold_history=sales)))
+    ] == pytest.approx([100, 200])
 
 
 def test_equations_too_large_for_memory_are_solved_with_joins(spark, configure):
     configure({TASK_ROWS: 1})
     rng = np.random.default_rng(2)
-    table = pd.DataFrame({"y": rng.normal(size=60), "x": rng.normal(size=60), "kind": rng.choice(["a", "b", "c", None], 60)})
+    table = pd.DataFrame(
+        {"y": rng.normal(size=60), "x": rng.normal(size=60), "kind": rng.choice(["a", "b", "c", None], 60)}
+    )
     model = regression.fit(spark.createDataFrame(table), "y", regression.Terms({"x": 0.0}, {"kind": 1.0}))
     expected = dense_ridge(table.y, table.x, table[["kind"]])
     assert sorted(row.coefficient for row in model.collect()) == pytest.approx(sorted(expected), rel=1e-8)
@@ -73,7 +80,8 @@ def test_repeat_sales_index(spark, data_dir):
 
 def test_the_price_model_beats_a_flat_price_per_square_foot(spark, sample_dir, output_dir):
     query = """
-        SELECT listingkey, abs(area * (SELECT median(price_per_sqft) FROM home_sales WHERE year(closed) < 2026) / price - 1) AS error
+        WITH flat AS (SELECT median(price_per_sqft) FROM home_sales WHERE year(closed) < 2026)
+        SELECT listingkey, abs(area * (FROM flat) / price - 1) AS error
         FROM home_sales WHERE year(closed) >= 2026
     """
     baseline = pd.DataFrame(select(sample_dir, query))
@@ -112,7 +120,9 @@ def test_the_quick_contract_model_ranks_and_is_calibrated(request, spark, output
         WHERE pull_date - listed >= 30 AND year(listed) >= 2026
     """
     predicted = quick_contract_model(spark, data_dir, output_dir).toPandas()
-    assert sorted(zip(predicted.listingkey, predicted.quick)) == sorted(tuple(row.values()) for row in select(data_dir, query))
+    assert sorted(zip(predicted.listingkey, predicted.quick)) == sorted(
+        tuple(row.values()) for row in select(data_dir, query)
+    )
 
     quick, slow = (predicted.probability[predicted.quick == outcome].to_numpy() for outcome in (True, False))
     area = (np.sign(quick[:, None] - slow).mean() + 1) / 2
@@ -121,7 +131,9 @@ def test_the_quick_contract_model_ranks_and_is_calibrated(request, spark, output
 
 
 def test_market_segments_are_tight_stable_and_numbered_by_size(spark, data_dir):
-    sales = pd.DataFrame(select(data_dir, "SELECT listingkey, ln(price), ln(area), lat, lon FROM home_sales WHERE located"))
+    sales = pd.DataFrame(
+        select(data_dir, "SELECT listingkey, ln(price), ln(area), lat, lon FROM home_sales WHERE located")
+    )
     points = sales.set_index("listingkey").sort_index()
     points = (points - points.mean()) / points.std(ddof=0)
     found = market_segments(spark, data_dir).toPandas().set_index("listingkey").sort_index()

@@ -25,17 +25,21 @@ def test_a_report_scans_its_table_once(spark, sample_dir, name):
 
 
 def test_only_needed_columns_are_read(spark, sample_dir):
-    assert "ReadSchema: struct<latitude:string,longitude:string>" in physical_plan(JOBS["geo_quality_report"](spark, sample_dir))
+    plan = physical_plan(JOBS["geo_quality_report"](spark, sample_dir))
+    assert "ReadSchema: struct<latitude:string,longitude:string>" in plan
 
 
 def test_a_filtered_cell_is_parsed_once(spark, sample_dir):
-    for result in (JOBS["sales_geo_valid"](spark, sample_dir), home_sales(load_table(spark, sample_dir, "sold_history"), "price")):
+    sold = load_table(spark, sample_dir, "sold_history")
+    for result in (JOBS["sales_geo_valid"](spark, sample_dir), home_sales(sold, "price")):
         assert physical_plan(result).count("replace(closeprice") == 1
 
 
 def test_enrichment_shuffles_only_the_rates(spark, sample_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    plan = physical_plan(enrich_with_rates(load_table(spark, sample_dir, "sold_history"), load_rate_series(spark, sample_dir)))
+    plan = physical_plan(
+        enrich_with_rates(load_table(spark, sample_dir, "sold_history"), load_rate_series(spark, sample_dir))
+    )
     assert "BroadcastHashJoin" in plan and plan.count("hashpartitioning") == 1
 
 

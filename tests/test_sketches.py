@@ -39,7 +39,10 @@ def test_percentiles(spark, data_dir):
 
 
 def test_cardinality(spark, data_dir):
-    query = f"SELECT column_name, count(as_cell(raw)) AS n, count(DISTINCT as_cell(raw)) AS different FROM {LISTING_CELLS} GROUP BY 1"
+    query = f"""
+        SELECT column_name, count(as_cell(raw)) AS n, count(DISTINCT as_cell(raw)) AS different
+        FROM {LISTING_CELLS} GROUP BY 1
+    """
     exact = {row["column_name"]: row for row in select(data_dir, query)}
     estimates = sketches.approx_column_cardinality(spark, data_dir).collect()
     assert len(estimates) == 70

@@ -62,8 +62,12 @@ def uneven_sales(request):
             "latitude": request.param + 0.001 + offsets[:, 0],
             "longitude": -120 + offsets[:, 1],
             "subtype": rng.choice(["Townhouse", "Condominium", "Cabin"], size, p=[0.8, 0.199, 0.001]),
-            "closedate": [datetime.date(2025, 1, 1) + datetime.timedelta(int(day)) for day in 20 * rng.integers(0, 25, size)],
-            "area": np.where(rng.random(size) < 0.5, rng.choice([1200.0, 1600, 2000], size), rng.lognormal(7.4, 0.5, size)),
+            "closedate": [
+                datetime.date(2025, 1, 1) + datetime.timedelta(int(day)) for day in 20 * rng.integers(0, 25, size)
+            ],
+            "area": np.where(
+                rng.random(size) < 0.5, rng.choice([1200.0, 1600, 2000], size), rng.lognormal(7.4, 0.5, size)
+            ),
             "price_per_sqft": rng.uniform(300, 900, size),
         }
     )
@@ -78,7 +82,9 @@ def test_density_clusters(spark, uneven_sales, leaf_points):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_sales_hot_spots(request, spark, any_limits, folder):
     data_dir = request.getfixturevalue(folder)
-    sales = pd.DataFrame(select(data_dir, "SELECT listingkey, lat AS latitude, lon AS longitude FROM home_sales WHERE located"))
+    sales = pd.DataFrame(
+        select(data_dir, "SELECT listingkey, lat AS latitude, lon AS longitude FROM home_sales WHERE located")
+    )
     assert rows(sales_hot_spots(spark, data_dir)) == brute_force_clusters(sales)
 
 
@@ -86,4 +92,6 @@ def test_sales_hot_spots(request, spark, any_limits, folder):
 def test_nearest_comparables(spark, uneven_sales, configure, block_rows):
     configure({TASK_ROWS: block_rows})
     found = nearest_comparables(spark.createDataFrame(uneven_sales))
-    assert rows(found, "listingkey", "comp_rank", "comp_listingkey", "distance_m") == brute_force_comparables(uneven_sales)
+    assert rows(
+        found, "listingkey", "comp_rank", "comp_listingkey", "distance_m"
+    ) == brute_force_comparables(uneven_sales)

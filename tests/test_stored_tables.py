@@ -38,13 +38,22 @@ def test_cleaning_publishes_tiers_that_match_its_reports(spark, sample_dir, outp
     summary = dict(clean_sales(spark, sample_dir, output_dir).collect())
 
     tiers = read_tiers(spark, f"{output_dir}/tiers")
-    assert [tier.count() for tier in tiers] == [summary[name] for name in ("initial_rows", "cleaned_rows", "geo_valid_rows")]
+    assert [tier.count() for tier in tiers] == [
+        summary[name] for name in ("initial_rows", "cleaned_rows", "geo_valid_rows")
+    ]
     assert [len(schema.fields_of(tier.columns)) for tier in tiers] == [106, *[summary["final_columns"]] * 2]
     assert not set(tiers.analysis_ready.columns) & set(schema.PRIVATE_FIELDS)
 
-    sizes = {"dropped_columns": summary["dropped_columns"], "flag_counts": 21, "column_types": summary["final_columns"], "geo_quality": 5}
+    sizes = {
+        "dropped_columns": summary["dropped_columns"],
+        "flag_counts": 21,
+        "column_types": summary["final_columns"],
+        "geo_quality": 5,
+    }
     for name, size in sizes.items():
-        assert (len(data_files(f"{output_dir}/reports/{name}")), len(csv_rows(f"{output_dir}/reports/{name}"))) == (1, size)
+        assert (
+            len(data_files(f"{output_dir}/reports/{name}")), len(csv_rows(f"{output_dir}/reports/{name}"))
+        ) == (1, size)
     (summary_file,) = data_files(f"{output_dir}/reports/summary")
     lines = summary_file.read_text().splitlines()
     assert f"Cleaned rows: {summary['cleaned_rows']}" in lines
@@ -58,7 +67,9 @@ def test_cleaning_accepts_a_csv_file_with_padded_and_absent_columns(spark, tmp_p
         '"$500,000",1000,3,2025-01-01,2025-02-01,4\n0,1000,3,2025-01-01,2025-02-01,5\n'
     )
     summary = dict(clean_sales(spark, empty_dir, output_dir, sales_path=str(sales)).collect())
-    assert [summary[name] for name in ("initial_rows", "cleaned_rows", "geo_valid_rows", "initial_columns")] == [2, 1, 0, 8]
+    assert [
+        summary[name] for name in ("initial_rows", "cleaned_rows", "geo_valid_rows", "initial_columns")
+    ] == [2, 1, 0, 8]
 
 
 def test_refreshing_replaces_pulled_months_in_all_tiers_and_keeps_the_columns(spark, data_folder, output_dir):
@@ -80,19 +91,25 @@ def test_refreshing_replaces_pulled_months_in_all_tiers_and_keeps_the_columns(sp
 def test_a_pull_is_appended_once(spark, data_folder, output_dir):
     data_dir = data_folder(sold_history=[record(1, listagentemail="kept")], sold_pulls=[record(1, 5)])
     for _ in range(2):
-        assert rows(append_new_extracts(spark, data_dir, output_dir), "listingkey", "listagentemail") == [(1, "kept"), (1, None)]
+        assert rows(
+            append_new_extracts(spark, data_dir, output_dir), "listingkey", "listagentemail"
+        ) == [(1, "kept"), (1, None)]
     next_month = data_folder("next", sold_pulls=[record(2, 35)])
     assert rows(append_new_extracts(spark, next_month, output_dir), "listingkey") == [(1,), (1,), (2,)]
 
 
 def test_loading_a_month_twice_equals_loading_it_once(spark, data_folder, output_dir):
-    data_dir = data_folder(listing_history=[record(1, source_month="202501"), record(2, 9)], listing_pulls=[record(3)] * 2)
+    data_dir = data_folder(
+        listing_history=[record(1, source_month="202501"), record(2, 9)], listing_pulls=[record(3)] * 2
+    )
     replace_pulled_months(spark, data_dir, output_dir)
     other_month = f"{output_dir}/listing_history.parquet/month_folder=202501"
     untouched = data_files(other_month)
     assert rows(replace_pulled_months(spark, data_dir, output_dir), "listingkey") == [(1,), (3,), (3,)]
     assert untouched and data_files(other_month) == untouched
-    assert load_table(spark, output_dir, "listing_history").dtypes == load_table(spark, data_dir, "listing_history").dtypes
+    assert load_table(
+        spark, output_dir, "listing_history"
+    ).dtypes == load_table(spark, data_dir, "listing_history").dtypes
 
 
 def test_merging_again_changes_no_field(spark, data_folder, output_dir):
@@ -104,7 +121,9 @@ def test_merging_again_changes_no_field(spark, data_folder, output_dir):
         ("stale", "800000.0", None),
         ("updated", None, "kept"),
     ]
-    assert [row["merge_action"] for row in csv_rows(f"{output_dir}/merge_actions")] == ["inserted", "kept", "stale", "updated"]
+    assert [
+        row["merge_action"] for row in csv_rows(f"{output_dir}/merge_actions")
+    ] == ["inserted", "kept", "stale", "updated"]
     assert rows(upsert_sold_pulls(spark, data_dir, output_dir).drop("merge_action")) == rows(first.drop("merge_action"))
 
 
@@ -165,13 +184,17 @@ def test_rejected_and_repaired_rows_keep_their_other_cells(spark, data_folder, o
     original = load_table(spark, data_dir, "sold_history").first().asDict()
     rejected_sales(spark, data_dir, output_dir)
     repair_garbled_text(spark, data_dir, output_dir)
-    rejected, repaired = (spark.read.parquet(f"{output_dir}/{name}").first() for name in ("rejected_sales", "repaired_history"))
+    rejected, repaired = (
+        spark.read.parquet(f"{output_dir}/{name}").first() for name in ("rejected_sales", "repaired_history")
+    )
     assert rejected.asDict() == original | {"reasons": ["invalid_close_price_flag"]}
     assert repaired.asDict() == original | {"city": "Peña"}
 
 
 def test_usable_listings_lose_their_private_fields(spark, data_folder, output_dir):
-    clean_listings(spark, data_folder(listing_history=[record(1, closedate=None), record(2, listprice="0")]), output_dir)
+    clean_listings(
+        spark, data_folder(listing_history=[record(1, closedate=None), record(2, listprice="0")]), output_dir
+    )
     usable = spark.read.parquet(f"{output_dir}/usable_listings")
     assert rows(usable, "listingkey") == [(1,)]
     assert not set(usable.columns) & set(schema.PRIVATE_FIELDS)
@@ -186,7 +209,9 @@ def test_fences_and_kept_rows_are_saved(spark, data_folder, output_dir):
 
 
 def test_home_sales_are_stored_by_closing_month_with_unique_keys(spark, data_folder, output_dir):
-    sales = home_sales_table(spark, data_folder(sold_history=[record(1), record(1, 9, closedate="2025-04-02")]), output_dir)
+    sales = home_sales_table(
+        spark, data_folder(sold_history=[record(1), record(1, 9, closedate="2025-04-02")]), output_dir
+    )
     assert {path.parent.name for path in data_files(output_dir)} == {"year_month=2025-04"}
     with pytest.raises(DuplicateKey):
         require_unique(sales.union(sales), "listingkey")

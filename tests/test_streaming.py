@@ -59,7 +59,11 @@ def test_corrections_leave_no_trace_in_the_totals(spark, data_folder, output_dir
 def test_streamed_tiers_are_nested_and_free_of_private_fields(spark, data_folder, output_dir):
     history = [record(1), record(2, latitude=None), record(3, closeprice=None)]
     sales.stream_clean_sales(spark, data_folder(sold_history=history), output_dir)
-    tiers = [Steps(spark, f"{output_dir}/streamed_tiers/{name}").read_all() for name in ("flagged", "analysis_ready", "geo_valid")]
+    tiers = [
+        Steps(
+            spark, f"{output_dir}/streamed_tiers/{name}"
+        ).read_all() for name in ("flagged", "analysis_ready", "geo_valid")
+    ]
     assert [(tier.count(), "unparsedaddress" in tier.columns) for tier in tiers] == [(3, True), (2, False), (1, False)]
 
 
