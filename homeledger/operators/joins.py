@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
@@ -33,10 +33,10 @@ def _bytes_of(value: str, dtype: DataType) -> str:
     return f"{SLOT_BYTES}L + coalesce({content}, 0)"
 
 
-def lookup_table(frame: DataFrame) -> Checkpoint:
+def lookup_table(frame: DataFrame, **measures: Column) -> Checkpoint:
     """Save a table and measure its size, for use in one or more calls of ``attach``."""
     row_bytes = " + ".join(_bytes_of(identifier(field.name), field.dataType) for field in frame.schema)
-    return checkpoint(frame, bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    return checkpoint(frame, bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"), **measures)
 
 
 def broadcast_if_small(lookup: Checkpoint) -> DataFrame:
@@ -85,3 +85,13 @@ def attach(rows: DataFrame, lookup: DataFrame | Checkpoint, keys: Sequence[str],
     spread = salted(rows, "spark_partition_id() % (coalesce(_last_salt, 0) + 1)")
     copies = salted(saved.frame, "explode(sequence(0, coalesce(_last_salt, 0)))")
     return _join(spread, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_keys_of(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose non-null ``key`` occurs in ``arrivals``.
+
+    The keys' range is pushed down to the scan, so Parquet skips the files that lie outside it.
+    """
+    wanted = lookup_table(arrivals.select(key).distinct(), lowest=F.min(key), highest=F.max(key))
+    in_range = F.col(key).between(wanted.measured["lowest"], wanted.measured["highest"])
+    return attach(stored.filter(in_range), wanted, [key], "left_semi")

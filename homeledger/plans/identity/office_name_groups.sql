@@ -1,7 +1,9 @@
 -- The most mentioned name that each office name reaches through equal or nearly equal stems.
 WITH RECURSIVE spellings AS (
     SELECT office_name, count(*) AS mentions, regexp_replace(office_name, ' (inc|llc)$', '') AS stem
-    FROM (SELECT unnest([as_folded(listofficename), as_folded(buyerofficename)]) AS office_name FROM sold WHERE is_latest)
+    FROM (
+        SELECT unnest([as_folded(listofficename), as_folded(buyerofficename)]) AS office_name FROM sold WHERE is_latest
+    )
     WHERE office_name IS NOT NULL GROUP BY 1
 ), splits AS (
     SELECT office_name, stem[:place] AS head, stem[place + unnest([1, 2]):] AS tail

@@ -14,7 +14,7 @@ from homeledger.runtime import checkpoint, output_folder, run_together, spread
 from homeledger.sinks.commits import KeyedTable, Steps
 from homeledger.sources.extracts import file_records, keep_long_records, record_texts, split_files
 from homeledger.sources.feed import PAGES_PER_TASK, bad_pages, page_records, requested_records
-from homeledger.streaming.runner import for_each_batch, stream_table
+from homeledger.streaming.runner import first_deliveries, for_each_batch, stream_table
 
 
 def stream_feed_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_extract_files(spark: SparkSession, data_dir: str, output_dir: str | N
         run_together(spark, *appends, partial(quarantine.write, record_texts(keep_long_records(split)), number))
 
     delivered = stream_table(spark, data_dir, "extract_files").withColumn("digest", F.sha2("file_bytes", 256))
-    new_files = delivered.dropDuplicates(["feed_kind", "source_month", "text_encoding", "digest"])
+    new_files = first_deliveries(delivered, ["feed_kind", "source_month", "text_encoding", "digest"])
     for_each_batch(new_files, store, f"{folder}/progress/extract_files")
     shown = """
         feed_kind source_month listingkey mlsstatus propertytype listingcontractdate closedate listprice

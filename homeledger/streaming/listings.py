@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from homeledger.functions.months import MICROS_PER_DAY
 from homeledger.operators.filters import keep_where
-from homeledger.operators.joins import attach
+from homeledger.operators.joins import with_keys_of
 from homeledger.operators.quality import mark_ready
 from homeledger.operators.timelines import VERSION_KEY, current_states, listing_states
 from homeledger.runtime import output_folder
 from homeledger.sinks.commits import KeyedTable, Steps
-from homeledger.streaming.runner import for_each_batch, stream_table
+from homeledger.streaming.runner import first_deliveries, for_each_batch, stream_table
 
 LONGEST_WAIT_MICROS = 180 * MICROS_PER_DAY
 
@@ -29,8 +29,7 @@ def stream_listing_state(spark: SparkSession, data_dir: str, output_dir: str | N
     def store(batch: DataFrame, number: int) -> None:
         versions = seen.write(batch.distinct(), number)
         if number > 0:
-            mentioned = versions.select("listingkey").distinct()
-            versions = attach(seen.read_all(), mentioned, ["listingkey"], "left_semi").distinct()
+            versions = with_keys_of(seen.read_all(), versions, "listingkey").distinct()
         states.upsert(current_states(versions), number)
 
     arrivals = listing_states(stream_table(spark, data_dir, "listing_history"))
@@ -54,9 +53,10 @@ def stream_listing_sale_match(spark: SparkSession, data_dir: str, output_dir: st
     matches = Steps(spark, f"{folder}/listing_sale_matches")
 
     active = listing_states(stream_table(spark, data_dir, "listing_history")).filter("status = 'active'")
-    listings = active.drop("status").dropDuplicates(VERSION_KEY).toDF("listingkey", "listing_pulled_at", "asking_price")
+    offers = first_deliveries(active.drop("status"), VERSION_KEY)
+    listings = offers.withColumnsRenamed({"pulled_at": "listing_pulled_at", "listprice": "asking_price"})
     ready = keep_where(mark_ready(stream_table(spark, data_dir, "sold_history")), F.col("ready"))
-    closings = ready.select(*VERSION_KEY, "closeprice").dropDuplicates(VERSION_KEY)
+    closings = first_deliveries(ready.select(*VERSION_KEY, "closeprice"), VERSION_KEY)
     sales = closings.withColumnRenamed("pulled_at", "sold_pulled_at")
 
     this_or_last = F.array(_half_year("sold_pulled_at"), _half_year("sold_pulled_at") - LONGEST_WAIT_MICROS)

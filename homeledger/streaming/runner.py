@@ -3,9 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from homeledger import folders
+from homeledger.kernels.copies import thin_copies
 from homeledger.session import limit_generated_methods
 
 BATCH_BYTES = "spark.homeledger.batchBytes"
@@ -14,8 +14,7 @@ BATCH_BYTES = "spark.homeledger.batchBytes"
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A data folder's Parquet table as a stream of the files added to it.
 
-    A micro-batch takes at most ``spark.homeledger.batchBytes`` of them, and always at least one. That
-    also bounds how many rows of one key can meet in a task.
+    A micro-batch takes at most ``spark.homeledger.batchBytes`` of them, and always at least one.
     """
     limit_generated_methods(spark)
     schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
@@ -24,17 +23,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(f"{folders.glob_escape(data_dir)}/{{{name}}}.parquet")
 
 
-def catch_up(writer: DataStreamWriter, progress_folder: str) -> None:
-    """Run a streaming query over all that has arrived, resuming from its progress folder."""
+def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Pass on each value of ``keys`` once, however late its copies come. The state holds only the keys.
+
+    Spark's streaming deduplication shuffles every row, so copies are thinned out where they are read.
+    A row delivered millions of times would otherwise swamp one task.
+    """
+    return stream.mapInArrow(lambda batches: thin_copies(batches, keys), stream.schema).dropDuplicates(keys)
+
+
+def for_each_batch(
+    stream: DataFrame, store: Callable[[DataFrame, int], object], progress_folder: str, mode: str = "append"
+) -> None:
+    """Hand each micro-batch and its number to ``store``, from where the last run stopped until all is read."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store)
     query = writer.option("checkpointLocation", progress_folder).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def for_each_batch(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], progress_folder: str, mode: str = "append"
-) -> None:
-    """Catch up with a stream, handing each micro-batch and its number to ``store``."""
-    catch_up(stream.writeStream.outputMode(mode).foreachBatch(store), progress_folder)

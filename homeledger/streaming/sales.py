@@ -11,7 +11,7 @@ from homeledger.functions import months
 from homeledger.operators import quality
 from homeledger.operators.enrich import enrich_with_rates
 from homeledger.operators.homes import price_per_sqft, sale_versions
-from homeledger.operators.joins import attach, lookup_table
+from homeledger.operators.joins import attach, lookup_table, with_keys_of
 from homeledger.operators.normalize import PARSE_FAILED
 from homeledger.operators.tiers import Tiers, derive_tiers, flag_sales
 from homeledger.operators.timelines import VERSION_KEY
@@ -20,7 +20,7 @@ from homeledger.plans.cleaning.sales import RULE_FIELDS
 from homeledger.runtime import checkpoint, output_folder, run_together
 from homeledger.sinks.commits import Steps
 from homeledger.sources.rates import load_rate_series
-from homeledger.streaming.runner import for_each_batch, stream_table
+from homeledger.streaming.runner import first_deliveries, for_each_batch, stream_table
 
 ALERT_SHARE = 0.25
 MARKET = ["county", "year_month"]
@@ -45,7 +45,7 @@ def stream_clean_sales(
             spark, partial(ready.write, tiers.analysis_ready, number), partial(geo_valid.write, tiers.geo_valid, number)
         )
 
-    new_sales = stream_table(spark, data_dir, "sold_history").dropDuplicates(VERSION_KEY)
+    new_sales = first_deliveries(stream_table(spark, data_dir, "sold_history"), VERSION_KEY)
     for_each_batch(new_sales, store, f"{folder}/progress/clean_sales")
     tier = F.when(~quality.is_ready(), "flagged").when(quality.is_located(), "geo_valid").otherwise("analysis_ready")
     stored = flagged.read_all().withColumn("tier", tier)
@@ -101,10 +101,11 @@ def stream_monthly_market(spark: SparkSession, data_dir: str, output_dir: str |
             totals.write(_market_totals(ledger.write(booked(batch), number)), number)
             return
         versions = checkpoint(batch).frame
-        earlier = attach(ledger.read_all(before=number), versions.select("listingkey"), ["listingkey"], "left_semi")
+        earlier = with_keys_of(ledger.read_all(before=number), versions, "listingkey")
         entries = ledger.write(_net(booked(versions).union(earlier.withColumn("sign", -F.col("sign")))), number)
         touched = lookup_table(entries.select(*MARKET).distinct())
-        renewed = _market_totals(_net(attach(ledger.read_all(), touched, MARKET, "left_semi")))
+        in_touched_months = with_keys_of(ledger.read_all(), touched.frame, "year_month")
+        renewed = _market_totals(_net(attach(in_touched_months, touched, MARKET, "left_semi")))
         totals.write(attach(totals.read_last(before=number), touched, MARKET, "left_anti").union(renewed), number)
 
     sales = stream_table(spark, data_dir, "sold_history")

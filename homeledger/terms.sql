@@ -42,7 +42,10 @@ file_texts AS (
 ),
 file_tokens AS (
     SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS token_no
-    FROM (SELECT file_id, regexp_extract_all(content || chr(10), '("([^"]|"")*"\r?|[^,\n]*)[,\n]') AS tokens FROM file_texts)
+    FROM (
+        SELECT file_id, regexp_extract_all(content || chr(10), '("([^"]|"")*"\r?|[^,\n]*)[,\n]') AS tokens
+        FROM file_texts
+    )
 ),
 file_cells AS (
     SELECT file_id, dense_rank() OVER (PARTITION BY file_id ORDER BY line_no) - 1 AS record_no, place,
@@ -58,7 +61,8 @@ file_cells AS (
     WHERE NOT (place = 1 AND regexp_full_match(token, '\r?\n'))
 ),
 file_names AS (
-    SELECT file_id, place, lower(regexp_replace(replace(content, chr(65279), ''), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS name
+    SELECT file_id, place,
+           lower(regexp_replace(replace(content, chr(65279), ''), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS name
     FROM file_cells WHERE record_no = 0
 ),
 file_headers AS (
@@ -68,7 +72,8 @@ file_headers AS (
 file_lines AS (
     SELECT file_id, record_no, count(*) AS width,
            map_from_entries(list((name, as_cell(content))) FILTER (name IS NOT NULL)) AS cells
-    FROM file_cells LEFT JOIN (SELECT file_id, name, min(place) AS place FROM file_names GROUP BY ALL) USING (file_id, place)
+    FROM file_cells
+    LEFT JOIN (SELECT file_id, name, min(place) AS place FROM file_names GROUP BY ALL) USING (file_id, place)
     WHERE record_no > 0 GROUP BY file_id, record_no
 ),
 file_records AS (
@@ -132,7 +137,8 @@ dropped_columns AS (
                 THEN 'not needed for aggregate market analysis or privacy/metadata field' END AS reason
     FROM history_columns LEFT JOIN (
         SELECT column_name,
-               count(*) FILTER (if(column_name = 'lotsizearea', as_amount(cell) IS NULL, cell IS NULL)) / count(*) AS missing_pct
+               count(*) FILTER (if(column_name = 'lotsizearea', as_amount(cell) IS NULL, cell IS NULL)) / count(*)
+                   AS missing_pct
         FROM sold_cells GROUP BY 1
     ) USING (column_name)
     WHERE reason IS NOT NULL
@@ -141,7 +147,8 @@ sold_flags AS (
     SELECT *, false AS closedate_parse_failed_flag,
            as_cell(purchasecontractdate) IS NOT NULL AND accepted IS NULL AS purchasecontractdate_parse_failed_flag,
            as_cell(listingcontractdate) IS NOT NULL AND listed IS NULL AS listingcontractdate_parse_failed_flag,
-           as_cell(contractstatuschangedate) IS NOT NULL AND changed IS NULL AS contractstatuschangedate_parse_failed_flag,
+           as_cell(contractstatuschangedate) IS NOT NULL AND changed IS NULL
+               AS contractstatuschangedate_parse_failed_flag,
            (price > 0) IS NOT TRUE AS invalid_close_price_flag,
            (area > 0) IS NOT TRUE AS invalid_living_area_flag,
            (days >= 0) IS NOT TRUE AS invalid_days_on_market_flag,
@@ -171,7 +178,10 @@ flag_totals AS (
 resales AS (
     SELECT listingkey, county, closed AS closedate, price, lag(listingkey) OVER home AS previous_listingkey,
            lag(closed) OVER home AS previous_closedate, lag(price) OVER home AS previous_price
-    FROM (FROM home_sales WHERE address IS NOT NULL QUALIFY listingkey = min(listingkey) OVER (PARTITION BY address, closed))
+    FROM (
+        FROM home_sales WHERE address IS NOT NULL
+        QUALIFY listingkey = min(listingkey) OVER (PARTITION BY address, closed)
+    )
     WINDOW home AS (PARTITION BY address ORDER BY closed)
     QUALIFY previous_listingkey IS NOT NULL
 ),
