@@ -1,12 +1,13 @@
 """Profiles from fixed-size sketches, which need one pass and shuffle next to nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger import schema
 from homeledger.functions import cells, months
 from homeledger.operators.columns import field_name, stack_cells
 from homeledger.operators.homes import home_sales
+from homeledger.operators.normalize import coerce_currency
 from homeledger.operators.profile import PERCENTILE_RANKS
 from homeledger.runtime import output_folder, spread
 from homeledger.sinks.tables import write_table
@@ -25,16 +26,20 @@ FREQUENT_SHARE = 0.0075
 
 def approx_numeric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate seven percentiles of every measure per property type. Each estimate is a real value."""
-    sold = load_table(spark, data_dir, "sold_history").withColumn("propertytype", cells.label("propertytype"))
-    values = stack_cells(sold, schema.MEASURES, ["propertytype"]).withColumn("value", cells.amount("value"))
-    fractions = [rank / 100 for rank in PERCENTILE_RANKS]
-    sketched = values.groupBy("propertytype", "field").agg(
-        F.count("value").alias("value_count"),
-        F.percentile_approx("value", fractions, PERCENTILE_ACCURACY).alias("estimates"),
-    )
+    sold = coerce_currency(load_table(spark, data_dir, "sold_history").select("propertytype", *schema.MEASURES))
+    fractions = F.lit([rank / 100 for rank in PERCENTILE_RANKS])
+
+    def sketch(name: str) -> Column:
+        estimates = F.percentile_approx(name, fractions, PERCENTILE_ACCURACY).alias("estimates")
+        return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("value_count"), estimates)
+
+    by_type = sold.groupBy(cells.label("propertytype").alias("propertytype"))
+    sketched = by_type.agg(F.array(*map(sketch, schema.MEASURES)).alias("measures"))
     ranked = F.arrays_zip(F.lit(list(PERCENTILE_RANKS)), "estimates")
-    return sketched.select("*", F.inline(ranked).alias("percentile_rank", "estimate")).select(
-        "propertytype", field_name(schema.MEASURES), "percentile_rank", "value_count", "estimate"
+    return (
+        sketched.select("propertytype", F.inline("measures"))
+        .select("*", F.inline(ranked).alias("percentile_rank", "estimate"))
+        .select("propertytype", "column_name", "percentile_rank", "value_count", "estimate")
     )
 
 

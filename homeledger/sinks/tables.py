@@ -3,11 +3,13 @@
 import hashlib
 import re
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger import folders
+from homeledger.runtime import run_together
 
 MONTH_FOLDER = "month_folder"
 
@@ -70,13 +72,15 @@ def replace_months(
 
     Spark stages the new files and swaps each month's folder only once all are written, so running
     this again after a stop gives each month exactly its new rows. Any of ``months`` for which
-    ``frame`` has no row is emptied, as it would otherwise keep its old ones.
+    ``frame`` has no row is written empty, as it would otherwise keep its old ones.
     """
     written = Observation()
     rows = frame.withColumn(MONTH_FOLDER, _month_folder())
     observed = rows.observe(written, F.collect_set(MONTH_FOLDER).alias("folders"))
-    writer(observed).option("partitionOverwriteMode", "dynamic").save(path, None, "overwrite", MONTH_FOLDER)
-    for name in set(map(_folder_of, months)) - set(written.get["folders"]):
-        folder = f"{path}/{MONTH_FOLDER}={name}"
-        if folders.exists(frame.sparkSession, folder):
-            writer(frame.limit(0)).save(folder, mode="overwrite")
+    writer(observed).save(path, mode="overwrite", partitionBy=MONTH_FOLDER, partitionOverwriteMode="dynamic")
+
+    def write_empty(name: str) -> None:
+        writer(frame.limit(0)).save(f"{path}/{MONTH_FOLDER}={name}", mode="overwrite")
+
+    without_rows = set(map(_folder_of, months)) - set(written.get["folders"])
+    run_together(frame.sparkSession, *(partial(write_empty, name) for name in without_rows))

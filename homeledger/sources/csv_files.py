@@ -37,14 +37,17 @@ def read_csv_table(
 ) -> DataFrame:
     """Read CSV files that share one header as text columns, with missing cells as null.
 
-    Of a repeated header name the first column counts. Pass ``header`` if it is known, to save
-    reading it, and ``line_end`` to keep line breaks inside quoted cells exactly as they are.
+    Of a repeated header name the first column counts, and a column without a name is named by its
+    position. Pass ``header`` if it is known, to save reading it, and ``line_end`` to keep line breaks
+    inside quoted cells exactly as they are.
     """
     if header is None:
         header = read_header(spark, path if isinstance(path, str) else path[0], encoding)
-    by_position = StructType([StructField(f"_{index}", StringType()) for index in range(len(header))])
+    names = [name if name and header.index(name) == place else f"_c{place}" for place, name in enumerate(header)]
+    by_position = StructType([StructField(name, StringType()) for name in names])
     rows = _reader(spark, encoding, line_end).csv(path, schema=by_position, header=True)
-    return rows.select(*(cells.cell(f"_{header.index(name)}").alias(name) for name in dict.fromkeys(header)))
+    kept = [name for name, written in zip(names, header) if written in (name, "")]
+    return rows.select(*(cells.cell(name).alias(name) for name in kept))
 
 
 def read_monthly_extracts(

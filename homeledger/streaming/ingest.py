@@ -10,7 +10,7 @@ from homeledger.functions import cells
 from homeledger.operators.columns import union_by_name
 from homeledger.operators.normalize import coerce_currency, coerce_dates
 from homeledger.operators.versions import latest
-from homeledger.runtime import checkpoint, output_folder, run_together, spread
+from homeledger.runtime import output_folder, run_together, spread
 from homeledger.sinks.commits import KeyedTable, Steps
 from homeledger.sources.extracts import file_records, keep_long_records, record_texts, split_files
 from homeledger.sources.feed import PAGES_PER_TASK, bad_pages, page_records, requested_records
@@ -53,15 +53,17 @@ def stream_feed_records(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_extract_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append delivered CSV files to ``delivered_sold`` and ``delivered_listings``, each distinct file once.
 
-    The state holds one digest per file. Cells under undeclared header names are kept in ``other_cells``,
-    so a changed header never stops the stream. Records longer than their header go to ``long_records``.
+    The state holds one digest per file, and new files are archived in ``distinct_files`` before they are
+    read. Cells under undeclared header names are kept in ``other_cells``, so a changed header never
+    stops the stream. Records longer than their header go to ``long_records``.
     """
     folder = output_folder(spark, output_dir, "stream-files")
     histories = {kind: Steps(spark, f"{folder}/delivered_{kind}") for kind in schema.STORED_FIELDS}
-    quarantine = Steps(spark, f"{folder}/long_records")
+    archive, quarantine = Steps(spark, f"{folder}/distinct_files"), Steps(spark, f"{folder}/long_records")
 
     def store(batch: DataFrame, number: int) -> None:
-        split = split_files(checkpoint(batch.drop("digest")).frame)
+        archive.write(batch.drop("digest"), number)
+        split = split_files(archive.read_last())
 
         def append(kind: str) -> None:
             of_kind = split.filter((F.col("feed_kind") == schema.SOLD) == (kind == schema.SOLD))

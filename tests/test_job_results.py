@@ -1,5 +1,7 @@
 """Every job against its DuckDB statement, on realistic, hostile and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from homeledger.catalog import JOBS
@@ -22,14 +24,17 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_same_rows(JOBS[name](spark, data_dir), duckdb_over(data_dir).sql(STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module", params=STATEMENTS)
+def checks(request, spark, sample_dir, awkward_dir, empty_dir):
+    """One job's comparisons on all three kinds of tables. They run side by side, as each is too small to fill Spark."""
+    data_dirs = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    with ThreadPoolExecutor() as pool:
+        return {kind: pool.submit(check, spark, request.param, data_dir) for kind, data_dir in data_dirs.items()}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_the_job_returns_what_its_statement_does(checks, tables):
+    checks[tables].result()
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
@@ -37,11 +42,6 @@ def test_large_table_paths(spark, awkward_dir, tight_limits, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
-
-
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
