@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["config"] = dataclasses.replace(DEFAULT_CONFIG, date_formats=tuple(options.pop("date_formats")))
 
     spark = build_session(options.pop("master", None))
-    result = job(spark, **options)
+    result = job(spark, options.pop("data_dir"), **options)
     if result_path:
         result.write.parquet(result_path)
         result = spark.read.parquet(result_path)

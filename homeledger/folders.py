@@ -18,15 +18,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def is_done(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{DONE_MARKER}")
 
 
 def mark_done(spark: SparkSession, folder: str) -> None:
-    """Leave the marker that ``is_done`` looks for, unless Spark's writer already has."""
-    file_system, location = _locate(spark, f"{folder}/{DONE_MARKER}")
-    file_system.createNewFile(location)
+    """Leave the marker that ``is_done`` looks for, which Spark's writer can be configured to omit."""
+    touch(spark, f"{folder}/{DONE_MARKER}")
 
 
 def glob_escape(path: str) -> str:

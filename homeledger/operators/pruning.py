@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger import schema
@@ -26,7 +26,7 @@ def _droppable(columns: list[str], config: CleaningConfig) -> list[str]:
     return [name for name in columns if name in unprotected or name in config.private]
 
 
-def _is_one_of(names: Sequence[str]):
+def _is_one_of(names: Sequence[str]) -> Column:
     return F.expr(f"column_name IN ({literals(names)})" if names else "false")
 
 

@@ -14,6 +14,7 @@ from homeledger.config import DEFAULT_CONFIG, CleaningConfig
 from homeledger.functions.quoting import literals
 from homeledger.operators.filters import keep_where
 from homeledger.operators.normalize import coerce_currency, coerce_dates, fill_categories
+from homeledger.schema import DATE_FIELDS
 
 FLAG_SUFFIX = "_flag"
 
@@ -23,7 +24,9 @@ STATUS_COLUMNS = ("standardstatus", "mlsstatus")
 # The columns that decide whether a row is analysis-ready.
 READY_AMOUNTS = ("closeprice", "livingarea", "daysonmarket", "bedroomstotal", "bathroomstotalinteger")
 READY_DATES = ("listingcontractdate", "purchasecontractdate", "closedate")
+
 COORDINATES = ("latitude", "longitude")
+RULE_FIELDS = (*DATE_FIELDS, *READY_AMOUNTS, *COORDINATES, *STATUS_COLUMNS)
 
 TIMELINE_FLAGS = ("listing_after_close_flag", "purchase_after_close_flag", "purchase_before_listing_flag")
 COORDINATE_FLAGS = (

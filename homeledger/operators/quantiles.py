@@ -52,6 +52,8 @@ class _Bracket(NamedTuple):
         """An aggregate of the bounds, the counts that locate a rank among them, and ``content``."""
         return (
             f"struct(count({self.column}) AS n, count_if({self.column} <= {self.low}) AS under,"
+            f" count_if({self.column} < {self.low}) AS too_low,"
+            f" count_if({self.column} > {self.high} AND {self.high} < {_HIGHEST}) AS too_high,"
             f" max({self.low}) AS low, max({self.high}) AS high, {content})"
         )
 
@@ -101,7 +103,15 @@ def _interpolate(state: str, fraction: float) -> str:
     position = _position(state, fraction)
     below, above, weight = at(f"floor({position})"), at(f"ceil({position})"), f"({position} % 1)"
     blended = f"{below} * (1 - {weight}) + {above} * {weight}"
-    return f"CASE WHEN {state}.n = 0 THEN NULL WHEN {below} = {above} THEN {below} ELSE {blended} END"
+    return f"""
+        CASE
+            WHEN {state}.n = 0 THEN NULL
+            WHEN {position} NOT BETWEEN {state}.too_low AND {state}.n - 1 - {state}.too_high
+                THEN raise_error('A sketch missed its error bound, so a quantile would not be exact.')
+            WHEN {below} = {above} THEN {below}
+            ELSE {blended}
+        END
+    """
 
 
 def _stored_brackets(quantiles: Sequence[Quantile]) -> dict[Quantile, _Bracket]:

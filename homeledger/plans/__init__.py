@@ -1,4 +1,4 @@
-"""The jobs. Each takes a session and a data folder and returns a DataFrame.
+"""The jobs. Each takes a session and its input tables, usually a data folder, and returns a DataFrame.
 
 Jobs that store something also take ``output_dir``. They write to named folders below it, or below a
 new folder in ``spark.checkpoint.dir`` if none is given. A ``.sql`` file beside a job states the same

@@ -6,21 +6,21 @@ from pyspark.sql import functions as F
 from homeledger import schema
 from homeledger.functions.quoting import literals
 from homeledger.operators import quality
+from homeledger.operators.quality import RULE_FIELDS
 from homeledger.operators.tiers import flag_sales
-from homeledger.plans.cleaning.sales import RULE_FIELDS
 from homeledger.sources.extracts import file_headers, file_records, split_files
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 _STATUS_COLUMN = f"get(filter(array({literals(quality.STATUS_COLUMNS)}), name -> array_contains(header, name)), 0)"
 
 
-def clean_files_with_absent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_files_with_absent_columns(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count what cleaning would make of each sold file if it were the whole input.
 
     A file's own header decides which column holds the status, and a file with neither status column
     passes that rule. A file that lacks one coordinate has no usable coordinates at all.
     """
-    files = load_table(spark, data_dir, "extract_files").filter(F.col("feed_kind") == schema.SOLD)
+    files = load_table(spark, tables, "extract_files").filter(F.col("feed_kind") == schema.SOLD)
     described = split_files(files).selectExpr(
         "file_id", "source_month", "header", "records",
         f"{_STATUS_COLUMN} AS status_column",

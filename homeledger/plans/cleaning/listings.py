@@ -12,7 +12,7 @@ from homeledger.operators.versions import latest
 from homeledger.runtime import output_folder
 from homeledger.sinks.tables import write_table
 from homeledger.sources.rates import load_rate_series
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 SHARED_FLAGS = ("invalid_living_area_flag", "negative_timeline_flag", "invalid_coordinates_flag")
 
@@ -30,15 +30,15 @@ def flag_listings(listings: DataFrame, config: CleaningConfig = DEFAULT_CONFIG)
 
 
 def clean_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: CleaningConfig = DEFAULT_CONFIG
+    spark: SparkSession, tables: Tables, output_dir: str | None = None, config: CleaningConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Flag each listing's latest row, open or failed ones included, with the rate of the month it was listed.
 
     Writes ``flagged_listings``, and ``usable_listings`` without the private fields.
     """
     folder = output_folder(spark, output_dir, "listings")
-    current = latest(load_table(spark, data_dir, "listing_history"))
-    enriched = enrich_with_rates(current, load_rate_series(spark, data_dir), "listingcontractdate", config.date_formats)
+    current = latest(load_table(spark, tables, "listing_history"))
+    enriched = enrich_with_rates(current, load_rate_series(spark, tables), "listingcontractdate", config.date_formats)
     flagged = write_table(flag_listings(enriched, config), f"{folder}/flagged_listings")
     write_table(flagged.filter("usable").drop(*config.private), f"{folder}/usable_listings")
     return flagged.select(

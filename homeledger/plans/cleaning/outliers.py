@@ -12,7 +12,7 @@ from homeledger.operators.quantiles import Quantile, summarize
 from homeledger.plans.cleaning.sales import ROW_KEY, flag_history
 from homeledger.runtime import Checkpoint, checkpoint, output_folder, run_together
 from homeledger.sinks.tables import write_table
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 OUTLIER_FLAGS = {"closeprice": "price_outlier", "livingarea": "area_outlier", "daysonmarket": "days_outlier"}
 FENCE_WIDTH = 1.5
@@ -32,14 +32,14 @@ def interquartile_fences(sales: Checkpoint) -> DataFrame:
     return by_type.selectExpr("propertytype", *map(fences, OUTLIER_FLAGS))
 
 
-def iqr_outlier_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def iqr_outlier_filter(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Flag ready sales whose price, area or days on market lie beyond the interquartile fences.
 
     Fences are set per property type, so that rents are not judged against sale prices, and are
     saved to ``outlier_fences``. The rows inside all fences go to ``sales_without_outliers``.
     """
     folder = output_folder(spark, output_dir, "outliers")
-    flagged = flag_history(load_table(spark, data_dir, "sold_history"), *schema.LINEAGE, *schema.CORE_COLUMNS)
+    flagged = flag_history(load_table(spark, tables, "sold_history"), *schema.LINEAGE, *schema.CORE_COLUMNS)
     sales = checkpoint(quality.analysis_ready(flagged).drop(*quality.flag_columns(flagged)))
     fences = lookup_table(interquartile_fences(sales))
     fence_columns = fences.frame.columns[1:]

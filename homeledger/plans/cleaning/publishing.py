@@ -17,7 +17,7 @@ from homeledger.sinks.csv_files import write_report, write_reports, write_text
 from homeledger.sinks.tables import read_months, source_months
 from homeledger.sinks.tiers import read_tiers, replace_tier_months, write_cleaned_tiers, write_flagged_tier
 from homeledger.sources.rates import load_rate_series
-from homeledger.sources.tables import load_table, read_table
+from homeledger.sources.tables import Tables, load_table, read_table
 
 DROP_PLAN = "reports/dropped_columns"
 DROP_PLAN_SCHEMA = "column_name string, reason string, missing_pct double"
@@ -67,26 +67,26 @@ def publish_cleaned_sales(enriched: DataFrame, folder: str, config: CleaningConf
 
 def clean_sales(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     output_dir: str | None = None,
     sales_path: str | None = None,
     config: CleaningConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Run the whole cleaning job: normalize, flag, prune columns, and publish three tiers and five reports.
 
-    The input is the data folder's sold history, or the Parquet or CSV table at ``sales_path``, which
+    The input is the table ``sold_history``, or the Parquet or CSV table at ``sales_path``, which
     may lack any column. It is enriched first unless it has rates already. Returns the row and column
     counts before and after. A rerun overwrites all outputs.
     """
-    sales = read_table(spark, sales_path) if sales_path else load_table(spark, data_dir, "sold_history")
+    sales = read_table(spark, sales_path) if sales_path else load_table(spark, tables, "sold_history")
     sales = spread(sales, *{"source_month"}.intersection(sales.columns))
     if schema.RATE not in sales.columns:
-        sales = enrich_with_rates(sales, load_rate_series(spark, data_dir), formats=config.date_formats)
+        sales = enrich_with_rates(sales, load_rate_series(spark, tables), formats=config.date_formats)
     return publish_cleaned_sales(sales, output_folder(spark, output_dir, "clean"), config)
 
 
 def refresh_published_tiers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: CleaningConfig = DEFAULT_CONFIG
+    spark: SparkSession, tables: Tables, output_dir: str | None = None, config: CleaningConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Replace the pulled months in the published tiers, and return each month's rows per tier.
 
@@ -95,15 +95,15 @@ def refresh_published_tiers(
     """
     folder = output_folder(spark, output_dir, "refresh")
     tier_folder = f"{folder}/tiers"
-    enrich = partial(enrich_with_rates, series=load_rate_series(spark, data_dir), formats=config.date_formats)
+    enrich = partial(enrich_with_rates, series=load_rate_series(spark, tables), formats=config.date_formats)
     parts = [DROP_PLAN, *(f"tiers/{name}" for name in Tiers._fields)]
     if all(folders.is_done(spark, f"{folder}/{part}") for part in parts):
         published = read_months(spark, f"{tier_folder}/flagged")
     else:
-        history = spread(load_table(spark, data_dir, "sold_history"), "source_month")
+        history = spread(load_table(spark, tables, "sold_history"), "source_month")
         published = write_quality_tiers(enrich(history), folder, config).flagged
 
-    pulls = load_table(spark, data_dir, "sold_pulls")
+    pulls = load_table(spark, tables, "sold_pulls")
     plan = spark.read.csv(f"{folder}/{DROP_PLAN}", DROP_PLAN_SCHEMA, header=True, escape='"', multiLine=True)
     pulled_months, dropped = run_together(spark, partial(source_months, pulls), partial(pruning.planned_columns, plan))
     conformed = project(pulls, published.drop(*quality.flag_columns(published)).columns)

@@ -14,18 +14,18 @@ from homeledger.operators.normalize import coerce_dates
 from homeledger.operators.quantiles import median, summarize
 from homeledger.runtime import checkpoint, output_folder, spread
 from homeledger.sinks.tables import write_table
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 FEWEST_POINTS_FOR_CENTRE = 3
 MISPLACED_BEYOND_M = 25_000
 
 
-def recover_lost_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_lost_dates(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the sold rows with dates written ``M/d/yyyy``, and show whether reading those makes them ready.
 
     To clean with both formats, add the second to ``CleaningConfig.date_formats``.
     """
-    sold = load_table(spark, data_dir, "sold_history")
+    sold = load_table(spark, tables, "sold_history")
     slashed = sold.filter(" OR ".join(f"contains({name}, '/')" for name in schema.DATE_FIELDS))
     second = {name: f"_second_{name}" for name in schema.DATE_FIELDS}
     recovered = " + ".join(f"int({column} IS NOT NULL)" for column in second.values())
@@ -41,12 +41,12 @@ def recover_lost_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_garbled_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def repair_garbled_text(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Repair sold cells whose UTF-8 was loaded as Latin-1, and list each distinct repair with its count.
 
     The history is written to ``repaired_history`` with those cells decoded once and nothing else changed.
     """
-    sold = load_table(spark, data_dir, "sold_history")
+    sold = load_table(spark, tables, "sold_history")
     fields = schema.text_fields_of(sold.columns)
     repaired = spread(sold).withColumns({name: text.repaired(name) for name in fields})
     write_table(repaired, f"{output_folder(spark, output_dir, 'repair-text')}/repaired_history")
@@ -60,13 +60,13 @@ def repair_garbled_text(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_coordinates(spark: SparkSession, tables: Tables) -> DataFrame:
     """Place each sale's latest row: as given, with its longitude's sign restored, or at its zip's centre.
 
     A zip's centre is the median of its well-placed rows. Points far from it are marked ``misplaced``
     but not moved, since the zip may be what is wrong.
     """
-    rows = checkpoint(latest_rows(load_table(spark, data_dir, "sold_history"), "zip", *quality.COORDINATES))
+    rows = checkpoint(latest_rows(load_table(spark, tables, "sold_history"), "zip", *quality.COORDINATES))
     measures = {"points": F.count("*"), "centre_lat": median("latitude"), "centre_lon": median("longitude")}
     zips = summarize(rows.frame.filter(is_located() & F.col("zip").isNotNull()), ["zip"], measures, rows.rows)
     # Five digits allow at most 100,000 centres.

@@ -5,24 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from homeledger.operators import pruning, reports
 from homeledger.operators.profile import column_type_report
 from homeledger.plans.cleaning.sales import analysis_ready_tier, flag_history
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 
-def dropped_columns_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropped_columns_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """Name the sparse and the private columns that the cleaned tiers lose, each with its reason."""
-    return pruning.drop_plan_for_raw(load_table(spark, data_dir, "sold_history"))
+    return pruning.drop_plan_for_raw(load_table(spark, tables, "sold_history"))
 
 
-def flag_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_counts_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count how often each quality flag fires, most frequent first, with its line of the text summary."""
-    return reports.flag_counts(flag_history(load_table(spark, data_dir, "sold_history")))
+    return reports.flag_counts(flag_history(load_table(spark, tables, "sold_history")))
 
 
-def geo_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_quality_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count the sold rows with missing, zero, unsigned or implausible coordinates."""
-    return reports.geo_quality_report(flag_history(load_table(spark, data_dir, "sold_history")))
+    return reports.geo_quality_report(flag_history(load_table(spark, tables, "sold_history")))
 
 
-def cleaned_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_column_types(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the columns of the analysis-ready tier with their types and numbers of values."""
-    return column_type_report(analysis_ready_tier(spark, data_dir))
+    return column_type_report(analysis_ready_tier(spark, tables))

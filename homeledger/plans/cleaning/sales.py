@@ -9,14 +9,14 @@ from homeledger.operators import pruning, quality
 from homeledger.operators.enrich import enrich_with_rates
 from homeledger.operators.filters import keep_where
 from homeledger.operators.normalize import blank_missing, coerce_dates, normalize
+from homeledger.operators.quality import RULE_FIELDS
 from homeledger.operators.tiers import derive_tiers, flag_sales
 from homeledger.runtime import output_folder, spread
 from homeledger.sinks.tables import write_table
 from homeledger.sources.rates import load_rate_series
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 ROW_KEY = ("listingkey", "pulled_at")
-RULE_FIELDS = (*schema.DATE_FIELDS, *quality.READY_AMOUNTS, *quality.COORDINATES, *quality.STATUS_COLUMNS)
 
 
 def flag_history(sold: DataFrame, *carried: str) -> DataFrame:
@@ -30,49 +30,49 @@ def flag_history(sold: DataFrame, *carried: str) -> DataFrame:
     return flag_sales(coerce_dates(narrow, ["closedate"]))
 
 
-def analysis_ready_tier(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The whole analysis-ready tier of a data folder's sold history, without storing anything."""
-    sold = load_table(spark, data_dir, "sold_history")
+def analysis_ready_tier(spark: SparkSession, tables: Tables, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The whole analysis-ready tier of the sold history, without storing anything."""
+    sold = load_table(spark, tables, "sold_history")
     dropped = pruning.planned_columns(pruning.drop_plan_for_raw(sold, config))
-    enriched = enrich_with_rates(spread(sold), load_rate_series(spark, data_dir), formats=config.date_formats)
+    enriched = enrich_with_rates(spread(sold), load_rate_series(spark, tables), formats=config.date_formats)
     return derive_tiers(flag_sales(enriched, config), dropped).analysis_ready
 
 
-def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_sales(spark: SparkSession, tables: Tables) -> DataFrame:
     """Convert sold cells to dates, numbers, filled labels and agents' full names. Nothing is imputed."""
     fields = (*ROW_KEY, *schema.DATE_FIELDS, *schema.MEASURES, *schema.CATEGORIES)
-    sold = spread(load_table(spark, data_dir, "sold_history")).selectExpr(*fields)
+    sold = spread(load_table(spark, tables, "sold_history")).selectExpr(*fields)
     return normalize(sold).selectExpr(*fields, *schema.AGENT_NAMES)
 
 
-def sales_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_flagged(spark: SparkSession, tables: Tables) -> DataFrame:
     """Give every sold row its 21 flags for parsing, values, timeline, coordinates and status."""
-    flagged = flag_history(load_table(spark, data_dir, "sold_history"), *ROW_KEY)
+    flagged = flag_history(load_table(spark, tables, "sold_history"), *ROW_KEY)
     return flagged.selectExpr(*ROW_KEY, *quality.flag_columns(flagged))
 
 
-def sales_analysis_ready(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_analysis_ready(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Write the analysis-ready tier on its own, to ``ready_sales``, and return its core columns.
 
     The tier holds the typed, enriched rows without a blocking defect, less sparse and private columns.
     """
-    tier = write_table(analysis_ready_tier(spark, data_dir), f"{output_folder(spark, output_dir, 'ready')}/ready_sales")
+    tier = write_table(analysis_ready_tier(spark, tables), f"{output_folder(spark, output_dir, 'ready')}/ready_sales")
     return tier.selectExpr(*ROW_KEY, *schema.CORE_COLUMNS[1:])
 
 
-def sales_geo_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_geo_valid(spark: SparkSession, tables: Tables) -> DataFrame:
     """Select the analysis-ready sales whose coordinates are usable as they are, with what maps show."""
     shown = "propertytype countyorparish city closedate closeprice livingarea latitude longitude".split()
-    flagged = flag_history(load_table(spark, data_dir, "sold_history"), *ROW_KEY, *shown)
+    flagged = flag_history(load_table(spark, tables, "sold_history"), *ROW_KEY, *shown)
     return keep_where(flagged, quality.is_ready() & quality.is_located()).select(*ROW_KEY, *shown)
 
 
-def rejected_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_sales(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that cleaning removes, with their raw cells and every blocking reason.
 
     They are written to ``rejected_sales`` so that they can be corrected at the source.
     """
-    sold = load_table(spark, data_dir, "sold_history")
+    sold = load_table(spark, tables, "sold_history")
     raw_names = {f"_raw_{name}": name for name in sold.columns if name in RULE_FIELDS}
     marked = quality.mark_ready(sold.withColumns({copy: F.col(name) for copy, name in raw_names.items()}))
     explained = quality.add_flags(keep_where(marked, ~F.col("ready")).drop(*quality.COORDINATES))

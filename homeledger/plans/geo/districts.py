@@ -8,18 +8,18 @@ from homeledger.operators.joins import attach
 from homeledger.operators.polygons import match_shapes
 from homeledger.operators.quantiles import median, summarize
 from homeledger.runtime import checkpoint
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 DISTRICT_LEVELS = ("Unified", "High", "Elementary")
 
 
-def school_district_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_district_join(spark: SparkSession, tables: Tables) -> DataFrame:
     """Give each mapped sale the district of each level that contains it, the smallest id if several do.
 
     Sales on unmapped land stay, with no district.
     """
-    sales = located_home_sales(load_table(spark, data_dir, "sold_history"))
-    districts = load_table(spark, data_dir, "school_districts").select("district_id", "district_level", "rings")
+    sales = located_home_sales(load_table(spark, tables, "sold_history"))
+    districts = load_table(spark, tables, "school_districts").select("district_id", "district_level", "rings")
     by_level = (
         F.expr(f"min(if(contained AND district_level = '{level}', district_id, NULL)) AS {level.lower()}_district_id")
         for level in DISTRICT_LEVELS
@@ -28,15 +28,15 @@ def school_district_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.groupBy("listingkey").agg(*by_level, F.count_if("contained").alias("district_count"))
 
 
-def school_district_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_district_prices(spark: SparkSession, tables: Tables) -> DataFrame:
     """Compare prices across all school districts, including those without a sale.
 
     A sale's premium is its price per square foot over the median of its county, which keeps districts
     in dear and in cheap counties comparable.
     """
-    sales = home_sales(load_table(spark, data_dir, "sold_history"), "county", "price", "area", "latitude", "longitude")
+    sales = home_sales(load_table(spark, tables, "sold_history"), "county", "price", "area", "latitude", "longitude")
     sales = checkpoint(sales.withColumn("price_per_sqft", price_per_sqft()))
-    districts = load_table(spark, data_dir, "school_districts")
+    districts = load_table(spark, tables, "school_districts")
 
     counties = summarize(sales.frame, ["county"], {"county_level": median("price_per_sqft")}, sales.rows)
     mapped = attach(sales.frame.filter(is_located()), counties, ["county"])

@@ -8,14 +8,14 @@ from homeledger.operators.density import density_clusters
 from homeledger.operators.homes import located_home_sales, price_per_sqft
 from homeledger.operators.quantiles import median, summarize
 from homeledger.runtime import checkpoint
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 CELLS_PER_DEGREE = [4, 32, 256]
 
 
-def map_grid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_grid_prices(spark: SparkSession, tables: Tables) -> DataFrame:
     """Summarize the mapped home sales on square grids at three zoom levels."""
-    sales = checkpoint(located_home_sales(load_table(spark, data_dir, "sold_history"), "price", "area"))
+    sales = checkpoint(located_home_sales(load_table(spark, tables, "sold_history"), "price", "area"))
     zoomed = sales.frame.withColumn("cells_per_degree", F.explode(F.lit(CELLS_PER_DEGREE)))
     square = {
         "grid_row": F.expr("floor(latitude * cells_per_degree)"),
@@ -32,20 +32,22 @@ def map_grid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(placed, ["cells_per_degree", *square], measures, sales.rows)
 
 
-def sales_hot_spots(spark: SparkSession, data_dir: str, radius_m: float = 150.0, min_neighbours: int = 10) -> DataFrame:
+def sales_hot_spots(
+    spark: SparkSession, tables: Tables, radius_m: float = 150.0, min_neighbours: int = 10
+) -> DataFrame:
     """Find connected pockets of dense sales, whatever the postal and city borders.
 
     A sale with ten sales within 150 m is a core sale. Core sales that near each other form a hot spot,
     and other sales join the hot spot with the smallest id within that distance.
     """
-    sales = located_home_sales(load_table(spark, data_dir, "sold_history"))
+    sales = located_home_sales(load_table(spark, tables, "sold_history"))
     return density_clusters(sales, radius_m, min_neighbours).withColumnRenamed("cluster", "hot_spot_id")
 
 
-def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparable_sales(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find for each mapped sale the five nearest similar homes that sold in the 180 days before it.
 
     Similar means the same subtype, an area within a quarter of the sale's, and at most 1 km away.
     """
-    sales = located_home_sales(load_table(spark, data_dir, "sold_history"), "subtype", "closedate", "price", "area")
+    sales = located_home_sales(load_table(spark, tables, "sold_history"), "subtype", "closedate", "price", "area")
     return nearest_comparables(sales.withColumn("price_per_sqft", price_per_sqft()))

@@ -1,5 +1,7 @@
 """Checks of the histories against the pulls and against each other."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,24 +12,21 @@ from homeledger.operators.homes import latest_rows
 from homeledger.operators.joins import attach
 from homeledger.operators.versions import latest
 from homeledger.runtime import checkpoint
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 
-def month_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_coverage_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """List every month in each feed's range, to show those never loaded and those loaded twice.
 
     A month's rows are split into distinct listings, further versions of them, and exact repeats.
     """
 
     def rows_of(kind: str, table: str, pulled: bool) -> DataFrame:
-        rows = load_table(spark, data_dir, table).withColumn("month", months.month_number(months.source_month_start()))
+        rows = load_table(spark, tables, table).withColumn("month", months.month_number(months.source_month_start()))
         return rows.selectExpr(f"'{kind}' AS feed_kind", "month", "listingkey", "pulled_at", f"{pulled} AS pulled")
 
-    rows = union_by_name(
-        rows_of(kind, tables[kind], tables is schema.PULL_TABLES)
-        for tables in (schema.HISTORY_TABLES, schema.PULL_TABLES)
-        for kind in tables
-    )
+    stored = [rows_of(kind, table, pulled=False) for kind, table in schema.HISTORY_TABLES.items()]
+    rows = union_by_name(stored + [rows_of(kind, table, pulled=True) for kind, table in schema.PULL_TABLES.items()])
     versions = rows.groupBy("feed_kind", "month", "listingkey", "pulled_at").agg(
         F.expr("count_if(NOT pulled) AS stored_rows"), F.expr("count_if(pulled) AS pulled_rows")
     )
@@ -56,7 +55,7 @@ def month_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _same_meaning() -> Column:
     """Whether ``old_value`` and ``new_value`` read alike as the type of the field in ``column_name``."""
 
-    def alike(read) -> Column:
+    def alike(read: Callable[[str], Column]) -> Column:
         return read("old_value").eqNullSafe(read("new_value"))
 
     name = F.col("column_name")
@@ -68,12 +67,12 @@ def _same_meaning() -> Column:
     )
 
 
-def pull_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pull_field_changes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show field by field what the feed corrected in sales that were pulled again later.
 
     Cells are compared by what they mean, so another spelling of the same price or date is no change.
     """
-    history, pulls = (load_table(spark, data_dir, name) for name in ("sold_history", "sold_pulls"))
+    history, pulls = (load_table(spark, tables, name) for name in ("sold_history", "sold_pulls"))
     fields = [name for name in schema.text_fields_of(pulls.columns) if name in history.columns]
 
     def latest_cells(table: DataFrame, side: str) -> DataFrame:
@@ -91,12 +90,12 @@ def pull_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.withColumns({name: cells.cell(name) for name in ("old_value", "new_value")})
 
 
-def reconcile_sold_with_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_sold_with_listings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Compare each closing's latest sold row and latest listing row, and give the first disagreement."""
 
     def closings(table: str, side: str) -> DataFrame:
         closed = cells.status().isin(*schema.CLOSED_STATUSES)
-        rows = latest_rows(load_table(spark, data_dir, table), "price", "closedate", closed=closed)
+        rows = latest_rows(load_table(spark, tables, table), "price", "closedate", closed=closed)
         return rows.toDF("listingkey", f"{side}_price", f"{side}_date", f"{side}_closed")
 
     verdict = """

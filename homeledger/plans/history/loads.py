@@ -1,6 +1,6 @@
 """Three ways to bring pulled rows into a stored history: append, replace by month, and merge by key.
 
-Each job first stores the data folder's history, unless ``output_dir`` holds it from an earlier run,
+Each job first stores the history it is given, unless ``output_dir`` holds it from an earlier run,
 and then applies the pulls. Running one again with the same pulls changes nothing.
 """
 
@@ -19,7 +19,7 @@ from homeledger.runtime import output_folder, run_together, spread
 from homeledger.sinks.commits import Loads, Steps
 from homeledger.sinks.csv_files import write_report
 from homeledger.sinks.tables import read_months, replace_months, source_months, write_by_month
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 IDENTITY = ("listingkey", *schema.LINEAGE)
 
@@ -31,7 +31,7 @@ def pull_name(pull: DataFrame) -> str:
     return f"pull-{rows}-{int(total or 0) % 2**64:016x}"
 
 
-def append_new_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def append_new_extracts(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Append the pulls to both stored histories by column name, and return what is then stored.
 
     Only the pulled rows are written. Nothing is deduplicated, even for a month that is there already.
@@ -40,10 +40,10 @@ def append_new_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def append(kind: str) -> DataFrame:
         history = Loads(spark, f"{folder}/{kind}_loads")
-        pull = load_table(spark, data_dir, schema.PULL_TABLES[kind])
+        pull = load_table(spark, tables, schema.PULL_TABLES[kind])
         run_together(
             spark,
-            lambda: history.append("initial", spread(load_table(spark, data_dir, schema.HISTORY_TABLES[kind]))),
+            lambda: history.append("initial", spread(load_table(spark, tables, schema.HISTORY_TABLES[kind]))),
             lambda: history.append(pull_name(pull), pull),
         )
         return history.read().withColumn("feed_kind", F.lit(kind))
@@ -56,15 +56,15 @@ def append_new_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
     return blank_missing(stored.select("feed_kind", *IDENTITY, *shown), shown)
 
 
-def replace_pulled_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def replace_pulled_months(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Load pulled listings so that each pulled month has exactly its pulled rows; other months stay as stored.
 
     Returns the stored history, with ``origin`` telling the replaced months from the rest.
     """
     path = f"{output_folder(spark, output_dir, 'replace')}/listing_history.parquet"
-    pulls = load_table(spark, data_dir, "listing_pulls")
+    pulls = load_table(spark, tables, "listing_pulls")
     if not folders.is_done(spark, path):
-        write_by_month(spread(load_table(spark, data_dir, "listing_history"), "source_month"), path)
+        write_by_month(spread(load_table(spark, tables, "listing_history"), "source_month"), path)
     pulled_months, _ = run_together(spark, partial(source_months, pulls), partial(replace_months, pulls, path))
 
     origin = F.when(F.col("source_month").isin(pulled_months), "pull").otherwise("history")
@@ -96,7 +96,7 @@ def merge_pulls(stored: DataFrame, pulls: DataFrame) -> DataFrame:
     return union_by_name([kept, changed])
 
 
-def upsert_sold_pulls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_sold_pulls(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Merge the pulled sales into the stored table of current sales, which has one row per listing.
 
     The merged table is a new snapshot in ``current_sales``, so a stop leaves the old table whole.
@@ -107,8 +107,8 @@ def upsert_sold_pulls(spark: SparkSession, data_dir: str, output_dir: str | None
     if snapshots.numbers():
         stored = snapshots.read_last().drop("merge_action")
     else:
-        stored = snapshots.write(latest(load_table(spark, data_dir, "sold_history")))
-    merged = snapshots.write(merge_pulls(stored, load_table(spark, data_dir, "sold_pulls")))
+        stored = snapshots.write(latest(load_table(spark, tables, "sold_history")))
+    merged = snapshots.write(merge_pulls(stored, load_table(spark, tables, "sold_pulls")))
 
     actions = merged.groupBy("merge_action").agg(F.count("*").alias("row_count"))
     write_report(actions, f"{folder}/merge_actions", "merge_action")

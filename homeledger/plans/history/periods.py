@@ -8,10 +8,10 @@ from homeledger.operators.joins import attach, lookup_table
 from homeledger.operators.timelines import VERSION_KEY, listing_states, status_periods
 from homeledger.runtime import output_folder, run_together
 from homeledger.sinks.commits import Steps
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 
-def listing_status_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def listing_status_periods(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Merge the pulled listings into the stored validity periods of status and price, and return those.
 
     A version that arrives late can split a stored period, so the distinct versions are stored too
@@ -25,10 +25,10 @@ def listing_status_periods(spark: SparkSession, data_dir: str, output_dir: str |
     def stored_tables() -> tuple[DataFrame, DataFrame]:
         if period_steps.numbers():
             return version_steps.read_last(before=step + 1), period_steps.read_last()
-        first = version_steps.write(listing_states(load_table(spark, data_dir, "listing_history")).distinct(), step)
+        first = version_steps.write(listing_states(load_table(spark, tables, "listing_history")).distinct(), step)
         return first, period_steps.write(status_periods(first), step)
 
-    pulls = listing_states(load_table(spark, data_dir, "listing_pulls"))
+    pulls = listing_states(load_table(spark, tables, "listing_pulls"))
     (versions, periods), pulled, pulled_keys = run_together(
         spark,
         stored_tables,

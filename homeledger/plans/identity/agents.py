@@ -15,7 +15,7 @@ from homeledger.operators.joins import attach
 from homeledger.operators.versions import latest
 from homeledger.plans.identity.offices import group_office_names
 from homeledger.runtime import checkpoint
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 SPELLING = ("first_name", "last_name", "office", "email", "member_id")
 
@@ -58,8 +58,8 @@ EVIDENCE = (
 def _mentions(sold: DataFrame, listings: DataFrame) -> DataFrame:
     """How often each spelling occurs per side and quarter. Of a key's rows the sold one counts: it says more."""
     fields = ["listingkey", "pulled_at", "listingcontractdate", *AGENT_FIELDS["listing"], *AGENT_FIELDS["buyer"]]
-    tables = (project(table, fields).withColumn("is_sold", F.lit(table is sold)) for table in (sold, listings))
-    deals = latest(union_by_name(tables), order=("is_sold", "pulled_at"))
+    marked = (project(table, fields).withColumn("is_sold", F.lit(table is sold)) for table in (sold, listings))
+    deals = latest(union_by_name(marked), order=("is_sold", "pulled_at"))
 
     sides = ", ".join(f"'{side}', {', '.join(side_fields)}" for side, side_fields in AGENT_FIELDS.items())
     quarter = F.trunc(cells.date("listingcontractdate"), "quarter").alias("quarter")
@@ -127,7 +127,7 @@ def _links(spellings: DataFrame) -> DataFrame:
     return attach(held, accepted, ["evidence", "clue"], "inner").selectExpr("spelling_id AS a", "b")
 
 
-def agent_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_identity_resolution(spark: SparkSession, tables: Tables) -> DataFrame:
     """Resolve the listing and buyer agents of both histories into persons.
 
     Returns one row per spelling (trimmed names, office, e-mail address and member id) with its
@@ -135,7 +135,7 @@ def agent_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     unified first. Namesakes stay apart if their identifiers differ or they work at two offices at once;
     an agent who moves stays one person.
     """
-    histories = (load_table(spark, data_dir, name) for name in schema.HISTORY_TABLES.values())
+    histories = (load_table(spark, tables, name) for name in schema.HISTORY_TABLES.values())
     spellings = _spellings(_mentions(*histories))
     edges = _links(attach(spellings, _names_in_parallel(spellings), NAME))
     resolved = checkpoint(label_groups(spellings, "spelling_id", edges, "person_id")).frame

@@ -11,7 +11,7 @@ from homeledger.operators.joins import attach
 from homeledger.operators.ordering import with_row_ids
 from homeledger.operators.spelling import link_one_edit_apart
 from homeledger.runtime import checkpoint
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 # Shorter names that differ by a letter are more often different firms than typing errors.
 SHORTEST_FUZZY_STEM = 8
@@ -34,13 +34,13 @@ def group_office_names(names: DataFrame) -> DataFrame:
     return attach(grouped, groups, ["office_id"]).drop("office_id")
 
 
-def office_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def office_name_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Group the spellings of each brokerage's name under the most used one, so that rankings do not split.
 
     Names belong together if they are equal but for a closing ``inc`` or ``llc``, or one typing error
     apart, directly or through other names.
     """
     offices = F.array(cells.folded("listofficename"), cells.folded("buyerofficename"))
-    sales = latest_rows(load_table(spark, data_dir, "sold_history"), offices=offices)
+    sales = latest_rows(load_table(spark, tables, "sold_history"), offices=offices)
     mentions = sales.select(F.explode("offices").alias("office_name")).dropna()
     return group_office_names(mentions.groupBy("office_name").agg(F.count("*").alias("mentions")))

@@ -11,18 +11,18 @@ from homeledger.operators.components import label_groups, link_sharers
 from homeledger.operators.homes import is_located, latest_rows
 from homeledger.operators.joins import attach
 from homeledger.runtime import checkpoint, run_together
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 FOOTPRINT = ["latitude", "longitude", "area"]
 
 
-def property_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_identity(spark: SparkSession, tables: Tables) -> DataFrame:
     """Give all listing keys of one property its smallest key as ``property_id``.
 
     Keys are linked by an equal address, or by equal usable coordinates and living area. Links chain,
     so a misspelled address is rescued by its coordinates and a missing coordinate by its address.
     """
-    histories = (load_table(spark, data_dir, name) for name in schema.HISTORY_TABLES.values())
+    histories = (load_table(spark, tables, name) for name in schema.HISTORY_TABLES.values())
     rows = checkpoint(union_by_name(latest_rows(history, "address", *FOOTPRINT) for history in histories)).frame
     by_address, by_footprint = run_together(
         spark,

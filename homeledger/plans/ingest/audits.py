@@ -10,7 +10,7 @@ from homeledger.operators.joins import attach
 from homeledger.runtime import checkpoint
 from homeledger.sources.extracts import cell_count, split_files
 from homeledger.sources.feed import check_pages, records_of_page
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 
 def _page_sequences(pages: DataFrame) -> DataFrame:
@@ -39,13 +39,13 @@ def _page_sequences(pages: DataFrame) -> DataFrame:
     )
 
 
-def feed_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_pull_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Tell for each pull whether all its pages arrived, what came twice, and where to resume.
 
     A pull is complete if good pages run from 1 to one without a next link. A failed page that was
     retried successfully does no harm.
     """
-    checked = check_pages(load_table(spark, data_dir, "feed_pages"))
+    checked = check_pages(load_table(spark, tables, "feed_pages"))
     good, records = F.col("problem").isNull().alias("good"), records_of_page(["listingkey"]).alias("records")
     pages = checkpoint(checked.select("pull_id", "page_no", "has_next_page", good, records)).frame
     keys = pages.select("pull_id", F.inline_outer("records").alias("listingkey"))
@@ -62,12 +62,12 @@ def feed_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_file_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Check each delivered CSV file for header drift, short and long records, and double delivery.
 
     ``copy_of`` is the first file with the same bytes, which are compared by their SHA-256 digest.
     """
-    files = load_table(spark, data_dir, "extract_files").withColumn("digest", F.sha2("file_bytes", 256))
+    files = load_table(spark, tables, "extract_files").withColumn("digest", F.sha2("file_bytes", 256))
     sold, listings = literals(schema.SOLD_FIELDS), literals(schema.LISTING_FIELDS)
     measured = split_files(files).withColumns(
         {

@@ -12,7 +12,7 @@ from homeledger.plans.ingest import extraction
 from homeledger.runtime import checkpoint, output_folder, run_together
 from homeledger.sinks.tables import MONTH_FOLDER, source_months, write_by_month, write_table
 from homeledger.sources.extracts import OTHER_CELLS, file_records, keep_long_records, record_texts, split_files
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 MOST_EXTRA_COLUMNS = 300
 
@@ -80,27 +80,27 @@ def consolidate_history(
 
 
 def _consolidate(
-    spark: SparkSession, data_dir: str, output_dir: str | None, kind: str, months: Sequence[str] | None
+    spark: SparkSession, tables: Tables, output_dir: str | None, kind: str, months: Sequence[str] | None
 ) -> DataFrame:
     folder = f"{output_folder(spark, output_dir, 'consolidate')}/{kind}"
-    files = load_table(spark, data_dir, "extract_files")
+    files = load_table(spark, tables, "extract_files")
     history = consolidate_history(files, kind, f"{folder}/history", f"{folder}/long_records", months)
     return history.selectExpr("file_id", "source_month", *RETURNED_FIELDS[kind])
 
 
 def consolidate_sold_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[str] | None = None
+    spark: SparkSession, tables: Tables, output_dir: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:
     """Combine the delivered sold files into one history, each read in its own encoding and by its own header.
 
     Cells stay as delivered and nothing is deduplicated. A month in ``months`` without a file is an
     error. The job writes ``sold/history`` and ``sold/long_records``, and a rerun replaces both.
     """
-    return _consolidate(spark, data_dir, output_dir, schema.SOLD, months)
+    return _consolidate(spark, tables, output_dir, schema.SOLD, months)
 
 
 def consolidate_listing_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[str] | None = None
+    spark: SparkSession, tables: Tables, output_dir: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:
     """Combine the delivered listings files into one history; of a repeated header name the leftmost counts."""
-    return _consolidate(spark, data_dir, output_dir, schema.LISTINGS, months)
+    return _consolidate(spark, tables, output_dir, schema.LISTINGS, months)

@@ -15,10 +15,10 @@ from homeledger.runtime import output_folder, run_together, spread
 from homeledger.sinks.csv_files import write_csv_table
 from homeledger.sinks.tables import write_table
 from homeledger.sources.csv_files import LATIN_1, read_csv_table
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 
-def export_history_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_history_csv(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Write the sold history as Latin-1 CSV that reads back without loss, and return what is read back.
 
     The export goes to ``sold_history.csv``. Rows with a character that Latin-1 lacks go to
@@ -26,7 +26,7 @@ def export_history_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = output_folder(spark, output_dir, "export")
     export = f"{folder}/sold_history.csv"
-    history = project(spread(load_table(spark, data_dir, "sold_history")), [*schema.HISTORY_FIELDS, *schema.LINEAGE])
+    history = project(spread(load_table(spark, tables, "sold_history")), [*schema.HISTORY_FIELDS, *schema.LINEAGE])
     all_text = f"concat_ws('', {', '.join(schema.HISTORY_FIELDS)})"
     unencodable = F.expr(f"{all_text} RLIKE {literal(BEYOND_LATIN_1)}")
     writable = blank_missing(history.filter(~unencodable).drop(*schema.LINEAGE))

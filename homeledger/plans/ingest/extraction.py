@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger import schema
@@ -13,7 +13,7 @@ from homeledger.runtime import output_folder, run_together, spread
 from homeledger.sinks.csv_files import csv_writer, write_csv_table, write_report
 from homeledger.sinks.tables import replace_months, source_months, write_table
 from homeledger.sources.feed import PAGES_PER_TASK, bad_pages, page_records, requested_records
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 # The fields that the jobs return. The written extracts hold all of them.
 RETURNED_FIELDS = {
@@ -56,7 +56,7 @@ def extract_months(pages: DataFrame, kind: str, folder: str, months: Sequence[st
         partial(write_csv_table, bad_pages(pages).drop("page_json"), f"{folder}/bad_pages"),
     )
 
-    def extract_writer(rows: DataFrame):
+    def extract_writer(rows: DataFrame) -> DataFrameWriter:
         return csv_writer(with_feed_names(rows.drop("page_id", *schema.LINEAGE)))
 
     tallies = records.selectExpr("source_month", "1 AS records").union(pages.selectExpr("source_month", "0"))
@@ -70,29 +70,29 @@ def extract_months(pages: DataFrame, kind: str, folder: str, months: Sequence[st
 
 
 def _extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None, kind: str, months: Sequence[str] | None
+    spark: SparkSession, tables: Tables, output_dir: str | None, kind: str, months: Sequence[str] | None
 ) -> DataFrame:
     folder = f"{output_folder(spark, output_dir, 'extract')}/{kind}"
-    records = extract_months(load_table(spark, data_dir, "feed_pages"), kind, folder, months)
+    records = extract_months(load_table(spark, tables, "feed_pages"), kind, folder, months)
     return records.select("page_id", "source_month", *(cells.typed(n).alias(n) for n in RETURNED_FIELDS[kind]))
 
 
 def extract_sold_months(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[str] | None = None
+    spark: SparkSession, tables: Tables, output_dir: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:
     """Write each month's extract of closed sales from the saved feed pages, and return the records typed.
 
     A record counts if its status is exactly ``Closed`` and it closed in the month that its page asked
     for. Failed and malformed pages are reported and give no rows; repeated records stay.
     """
-    return _extract(spark, data_dir, output_dir, schema.SOLD, months)
+    return _extract(spark, tables, output_dir, schema.SOLD, months)
 
 
 def extract_listing_months(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[str] | None = None
+    spark: SparkSession, tables: Tables, output_dir: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:
     """Write each month's extract of new listings from the saved feed pages, and return the records typed.
 
     A record of any status counts if it was listed in the month that its page asked for.
     """
-    return _extract(spark, data_dir, output_dir, schema.LISTINGS, months)
+    return _extract(spark, tables, output_dir, schema.LISTINGS, months)

@@ -9,15 +9,15 @@ from homeledger.operators.joins import attach
 from homeledger.operators.quantiles import median, summarize
 from homeledger.runtime import checkpoint
 from homeledger.schema import NAMELESS_AGENT
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 
-def top_agents(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_agents(spark: SparkSession, tables: Tables, top: int = 10) -> DataFrame:
     """Rank each county's leading listing agents and buyer agents by the volume they closed.
 
     Nameless agents are not ranked, but their sales count in the county's volume.
     """
-    sold = load_table(spark, data_dir, "sold_history")
+    sold = load_table(spark, tables, "sold_history")
     sales = checkpoint(home_sales(sold, "county", "price", "listing_agent", "buyer_agent"))
     both_sides = "stack(2, 'listing', listing_agent, 'buyer', buyer_agent) AS (side, agent)"
     sides = sales.frame.selectExpr("county", "price", both_sides).filter(F.col("agent") != NAMELESS_AGENT)
@@ -39,50 +39,48 @@ def top_agents(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     return summarize(leaders_sales, ["side", "county", "agent_rank", "agent"], measures, sales.rows)
 
 
-def office_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def office_market_share(spark: SparkSession, tables: Tables) -> DataFrame:
     """Measure each brokerage's sides and share of volume per county and year, and the market's concentration.
 
     Every sale has a listing side and a buyer side. Concentration is the sum of the squared shares.
     """
-    sold = load_table(spark, data_dir, "sold_history")
+    sold = load_table(spark, tables, "sold_history")
     sales = home_sales(sold, "county", "price", "listing_office", "buyer_office", close_year=F.year("closedate"))
     market = ["county", "close_year"]
     sides = sales.selectExpr("*", "stack(2, true, listing_office, false, buyer_office) AS (listed, office)")
     offices = sides.groupBy(*market, "office").agg(
         F.count("*").alias("sides"),
         F.count_if("listed").alias("listing_sides"),
+        F.count_if(~F.col("listed")).alias("buyer_sides"),
         F.expr("count_if(listed AND listing_office = buyer_office) AS in_house_sales"),
         F.sum("price").alias("volume"),
     )
     offices = checkpoint(offices).frame
+    markets = offices.groupBy(*market).agg(F.sum("volume").alias("market_volume"))
+    shares = attach(offices, markets, market).withColumn("market_share", F.try_divide("volume", "market_volume"))
 
     # Windows run over a market's distinct side counts, which are few however many offices it has.
-    sizes = offices.groupBy(*market, "sides").agg(
-        F.count("*").alias("offices"), F.sum("volume").alias("volume"), F.expr("sum(volume * volume) AS squares")
+    sizes = shares.groupBy(*market, "sides").agg(
+        F.count("*").alias("offices"), F.sum(F.pow("market_share", 2)).alias("squares")
     )
     whole = Window.partitionBy(*market)
+    larger_offices = F.sum("offices").over(whole.orderBy(F.desc("sides"))) - F.col("offices")
     standings = sizes.select(
         *market,
         "sides",
-        (F.sum("offices").over(whole.orderBy(F.desc("sides"))) - F.col("offices") + 1).cast("int").alias("side_rank"),
-        F.sum("volume").over(whole).alias("market_volume"),
-        F.sum("squares").over(whole).alias("squares"),
-    )
-    return attach(offices, standings, [*market, "sides"]).selectExpr(
-        *market, "office", "listing_sides", "sides - listing_sides AS buyer_sides", "in_house_sales", "volume",
-        "try_divide(volume, market_volume) AS market_share",
-        "side_rank",
-        "try_divide(squares, market_volume * market_volume) AS market_concentration",
+        (larger_offices + 1).cast("int").alias("side_rank"),
+        F.sum("squares").over(whole).alias("market_concentration"),
     )
+    return attach(shares, standings, [*market, "sides"]).drop("sides", "market_volume")
 
 
-def agent_office_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_office_moves(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count listing agents who moved from one brokerage to another, and the listings they then brought.
 
     An agent's office in a quarter is the one on most of their new listings. A move is a change of that
     office from one quarter with listings to their next.
     """
-    history = load_table(spark, data_dir, "listing_history")
+    history = load_table(spark, tables, "listing_history")
     listings = home_listings(history, "listing_agent", office=cells.folded("listofficename"))
     named = listings.filter((F.col("listing_agent") != NAMELESS_AGENT) & F.col("office").isNotNull())
     per_office = named.groupBy("listing_agent", F.trunc("start", "quarter").alias("quarter"), "office").count()

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from homeledger.operators.homes import home_sales
 from homeledger.operators.pagerank import page_rank
 from homeledger.schema import NAMELESS_AGENT
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 
-def agent_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_network_rank(spark: SparkSession, tables: Tables) -> DataFrame:
     """Score agents by PageRank, with each sale pointing from its buyer agent to its listing agent.
 
     An agent ranks high if well-ranked colleagues bring buyers to their listings. Sales with a nameless
     agent, or with one agent on both sides, say nothing about that and are left out.
     """
-    sales = home_sales(load_table(spark, data_dir, "sold_history"), "buyer_agent", "listing_agent")
+    sales = home_sales(load_table(spark, tables, "sold_history"), "buyer_agent", "listing_agent")
     deals = sales.selectExpr("buyer_agent AS source", "listing_agent AS target")
     between_two = deals.filter(f"source != target AND '{NAMELESS_AGENT}' NOT IN (source, target)")
     edges = between_two.groupBy("source", "target").agg(F.count("*").alias("weight"))

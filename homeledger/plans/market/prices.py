@@ -10,7 +10,7 @@ from homeledger.operators.quantiles import median, summarize
 from homeledger.runtime import Checkpoint, checkpoint, output_folder
 from homeledger.sinks.tables import write_table
 from homeledger.sources.rates import load_rate_series
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 # Each dimension of the dashboard with what it adds to rollup_level when it is summed over.
 CUBE_DIMENSIONS = {"county": 4, "subtype": 2, "year_month": 1}
@@ -21,8 +21,8 @@ class DuplicateKey(RuntimeError):
     """A table that must have one row per key has more."""
 
 
-def _priced_sales(spark: SparkSession, data_dir: str, *names: str) -> Checkpoint:
-    sales = home_sales(load_table(spark, data_dir, "sold_history"), *names, "closedate", "price", "area")
+def _priced_sales(spark: SparkSession, tables: Tables, *names: str) -> Checkpoint:
+    sales = home_sales(load_table(spark, tables, "sold_history"), *names, "closedate", "price", "area")
     derived = {"year_month": months.year_month("closedate"), "price_per_sqft": price_per_sqft()}
     return checkpoint(sales.withColumns(derived))
 
@@ -34,12 +34,10 @@ def require_unique(frame: DataFrame, key: str) -> None:
         raise DuplicateKey(f"{key} {repeated[key]} occurs {repeated['count']} times.")
 
 
-def home_sales_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def home_sales_table(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Publish ``home_sales`` by closing month: one row per sale with its rate, price ratios and durations."""
-    sales = _priced_sales(
-        spark, data_dir, "county", "city", "subtype", "zip",
-        "listprice", "originallistprice", "listingcontractdate", "purchasecontractdate",
-    ).frame
+    before_closing = ["listprice", "originallistprice", "listingcontractdate", "purchasecontractdate"]
+    sales = _priced_sales(spark, tables, "county", "city", "subtype", "zip", *before_closing).frame
     require_unique(sales, "listingkey")
     metrics = sales.selectExpr(
         "listingkey", "county", "city", "subtype", "zip", "closedate", "year_month", "price", "area", "price_per_sqft",
@@ -48,14 +46,14 @@ def home_sales_table(spark: SparkSession, data_dir: str, output_dir: str | None
         "datediff(purchasecontractdate, listingcontractdate) AS days_to_contract",
         "datediff(closedate, purchasecontractdate) AS days_to_close",
     )
-    table = join_monthly_rates(metrics, monthly_mean(load_rate_series(spark, data_dir)))
+    table = join_monthly_rates(metrics, monthly_mean(load_rate_series(spark, tables)))
     path = f"{output_folder(spark, output_dir, 'home-sales')}/home_sales"
     return write_table(table.hint("rebalance", "year_month"), path, "year_month")
 
 
-def monthly_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_market_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Report for each month how many homes sold, at what prices, how fast, and at what mortgage rate."""
-    sales = _priced_sales(spark, data_dir, "daysonmarket", "listprice")
+    sales = _priced_sales(spark, tables, "daysonmarket", "listprice")
     measures = {
         "sale_count": F.count("*"),
         "volume": F.sum("price"),
@@ -65,15 +63,15 @@ def monthly_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "above_list_share": F.expr("avg(if(listprice > 0, int(price > listprice), NULL))"),
     }
     monthly = summarize(sales.frame, ["year_month"], measures, sales.rows)
-    return join_monthly_rates(monthly, monthly_mean(load_rate_series(spark, data_dir)))
+    return join_monthly_rates(monthly, monthly_mean(load_rate_series(spark, tables)))
 
 
-def market_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_dashboard_cube(spark: SparkSession, tables: Tables) -> DataFrame:
     """Precompute dashboard figures for every combination of the county, subtype and month filters.
 
     A dimension that is summed over shows ``All``. Medians come from each group's own sales.
     """
-    sales = _priced_sales(spark, data_dir, "county", "subtype", "daysonmarket")
+    sales = _priced_sales(spark, tables, "county", "subtype", "daysonmarket")
     levels = sales.frame.withColumn("rollup_level", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
     shown = {name: F.expr(f"if(rollup_level & {bit} > 0, 'All', {name})") for name, bit in CUBE_DIMENSIONS.items()}
     measures = {
@@ -86,9 +84,9 @@ def market_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(levels.withColumns(shown), ["rollup_level", *shown], measures, sales.rows)
 
 
-def city_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_price_trends(spark: SparkSession, tables: Tables) -> DataFrame:
     """Track each city's median price against the month and the year before, and over a rolling quarter."""
-    sold = load_table(spark, data_dir, "sold_history")
+    sold = load_table(spark, tables, "sold_history")
     sales = checkpoint(home_sales(sold, "city", "price", closed=months.month_number("closedate")))
     pooled = sales.frame.withColumn("month", F.expr(f"explode(sequence(closed, closed + {ROLLING_MONTHS - 1}))"))
     pooled = pooled.withColumn("own_price", F.expr("if(month = closed, price, NULL)"))

@@ -8,20 +8,20 @@ from homeledger.operators.homes import latest_rows
 from homeledger.operators.quality import mark_ready
 from homeledger.operators.quantiles import median, summarize
 from homeledger.runtime import checkpoint
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 MOST_BEDROOMS = 5
 FEWEST_OF_EACH = 3
 
 
-def rental_yield_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+def rental_yield_by_zip(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate the gross rental yield per zip and bedroom count: a year's median rent over the median price.
 
     A lease's closing price is its monthly rent. Five bedrooms stand for five or more, and a group
     needs three sales and three leases.
     """
     closings = latest_rows(
-        mark_ready(load_table(spark, data_dir, "sold_history")),
+        mark_ready(load_table(spark, tables, "sold_history")),
         "zip",
         bedrooms=F.expr(f"if(bedroomstotal >= 0, int(floor(least(bedroomstotal, {MOST_BEDROOMS}))), NULL)"),
         price=F.expr(f"if(ready AND propertytype = '{schema.RESIDENTIAL}', closeprice, NULL)"),

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from homeledger.operators.homes import home_listings, home_sales
 from homeledger.operators.joins import attach
 from homeledger.runtime import checkpoint
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 QUICK_RESALE_DAYS = 180
 LONGEST_PAUSE_DAYS = 30
 
 
-def double_posted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_posted_sales(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find sales entered again under another key: same address, closing day and price as a smaller key."""
     sale = ["address", "closedate", "price"]
-    sales = home_sales(load_table(spark, data_dir, "sold_history"), *sale, "listing_office")
+    sales = home_sales(load_table(spark, tables, "sold_history"), *sale, "listing_office")
     sales = checkpoint(sales.filter("address IS NOT NULL")).frame
     groups = sales.groupBy(*sale).agg(
         F.expr("min(struct(listingkey, listing_office)) AS original"), F.count("*").alias("postings")
@@ -31,12 +31,12 @@ def double_posted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_sale_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Pair each resale with the previous sale at its address, to measure gains and spot quick resales.
 
     Of the sales at one address on one day only the smallest key counts; the rest are double postings.
     """
-    sales = home_sales(load_table(spark, data_dir, "sold_history"), "address", "county", "closedate", "price")
+    sales = home_sales(load_table(spark, tables, "sold_history"), "address", "county", "closedate", "price")
     closings = sales.filter("address IS NOT NULL").groupBy("address", "closedate").agg(
         F.expr("min(struct(listingkey, county, closedate, price)) AS sale")
     )
@@ -51,12 +51,12 @@ def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def relisting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def relisting_chains(spark: SparkSession, tables: Tables) -> DataFrame:
     """Chain a home's listings that follow within 30 days, to show its true time on the market.
 
     Relisting resets the feed's day count. Here overlaps count once and pauses not at all.
     """
-    listings = home_listings(load_table(spark, data_dir, "listing_history"), "address", "status")
+    listings = home_listings(load_table(spark, tables, "listing_history"), "address", "status")
     days = listings.filter("address IS NOT NULL").groupBy("address", "start").agg(
         F.min("listingkey").alias("first_key"),
         F.expr("max(struct(listingkey, status)) AS last"),

@@ -8,20 +8,20 @@ from homeledger.operators.homes import home_listings, home_sales
 from homeledger.operators.quantiles import median, summarize
 from homeledger.runtime import checkpoint
 from homeledger.schema import CLOSED_STATUSES
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 UNDER_CONTRACT_STATUSES = ("pending", "activeundercontract")
 OUTCOMES = ("sold", "under_contract", "still_active", "off_market")
 
 
-def monthly_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_inventory(spark: SparkSession, tables: Tables) -> DataFrame:
     """Report per county and month the new listings, those active at month end, the sales and months of supply.
 
     Active listings are a running total of starts less ends, so a listing costs two rows however
     long it stays on the market.
     """
-    listings = home_listings(load_table(spark, data_dir, "listing_history"), "county")
-    sales = home_sales(load_table(spark, data_dir, "sold_history"), "county", "closedate")
+    listings = home_listings(load_table(spark, tables, "listing_history"), "county")
+    sales = home_sales(load_table(spark, tables, "sold_history"), "county", "closedate")
     events = listings.selectExpr("county", "stack(2, 'start', start, 'end', end) AS (event, day)")
     events = events.union(sales.selectExpr("county", "'sale'", "closedate"))
     eventful = events.groupBy("county", months.month_number("day").alias("event_month")).agg(
@@ -47,14 +47,14 @@ def monthly_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.filter("new_listings + active_listings + closed_sales > 0").withColumn("months_of_supply", supply)
 
 
-def listing_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_cohort_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Follow each county's new listings of a month to their outcome, with sell-through and price cuts.
 
     A listing counts as sold if either history says so, since the listings feed can lag behind.
     """
-    history = load_table(spark, data_dir, "listing_history")
+    history = load_table(spark, tables, "listing_history")
     listings = home_listings(history, "county", "status", "listprice", "originallistprice")
-    sales = home_sales(load_table(spark, data_dir, "sold_history")).withColumn("has_sale", F.lit(True))
+    sales = home_sales(load_table(spark, tables, "sold_history")).withColumn("has_sale", F.lit(True))
     status = F.col("status")
     outcome = (
         F.when(F.col("has_sale") | status.isin(*CLOSED_STATUSES), "sold")
@@ -81,13 +81,13 @@ def listing_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(saved.frame, ["county", "year_month"], measures, saved.rows)
 
 
-def time_to_contract_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_contract_curve(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate per county the share of homes still waiting for an accepted offer after so many days.
 
     This is the Kaplan-Meier curve: a listing that never got an offer counts for as long as it was seen.
     """
     contracted = F.col("purchasecontractdate").isNotNull()
-    listings = home_listings(load_table(spark, data_dir, "listing_history"), "county", contracted=contracted)
+    listings = home_listings(load_table(spark, tables, "listing_history"), "county", contracted=contracted)
     by_duration = listings.groupBy("county", F.datediff("end", "start").alias("duration_days")).agg(
         F.count("*").alias("ended"), F.count_if("contracted").alias("contracts")
     )

@@ -9,7 +9,7 @@ from homeledger.operators import regression
 from homeledger.operators.homes import home_sales
 from homeledger.plans.market.resales import repeat_sale_pairs
 from homeledger.runtime import checkpoint
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 # A resale beyond these price ratios is more likely a rebuilt home or a typing error than the market.
 PLAUSIBLE_PRICE_RATIOS = (0.5, 2.0)
@@ -17,13 +17,13 @@ PLAUSIBLE_PRICE_RATIOS = (0.5, 2.0)
 HEDONIC_TERMS = regression.Terms(slopes={"log_area": 0.0}, effects={"year_month": 1.0, "subtype": 1.0, "zip": 1.0})
 
 
-def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_sales_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """Fit each county's monthly price index, starting at 100, to the gains of homes that sold twice.
 
     Resales are summed per pair of months first, so a county's fit is as small as its calendar. A month
     that no chain of resales ties to the first has no index.
     """
-    pairs = repeat_sale_pairs(spark, data_dir).filter(F.col("price_ratio").between(*PLAUSIBLE_PRICE_RATIOS))
+    pairs = repeat_sale_pairs(spark, tables).filter(F.col("price_ratio").between(*PLAUSIBLE_PRICE_RATIOS))
     earlier, later = months.month_number("previous_closedate"), months.month_number("closedate")
     spans = pairs.withColumns({"earlier": earlier, "later": later})
     links = spans.filter("earlier < later").groupBy("county", "earlier", "later").agg(
@@ -35,14 +35,14 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.select("county", year_month, "pair_count", (100 * F.exp("level")).alias("price_index"))
 
 
-def hedonic_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def hedonic_price_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """Fit one monthly price index, starting at 100, to all home sales, holding size, subtype and zip constant.
 
     The log price is explained by the log area and by a ridge-penalized effect for each month, subtype
     and zip. The index is the month effect.
     """
     sales = home_sales(
-        load_table(spark, data_dir, "sold_history"), "subtype", "zip",
+        load_table(spark, tables, "sold_history"), "subtype", "zip",
         year_month=months.year_month("closedate"),
         log_price=F.log("closeprice"),
         log_area=F.log("livingarea"),

@@ -15,7 +15,7 @@ from homeledger.plans.models.valuation import FIRST_PREDICTED_DAY
 from homeledger.runtime import Checkpoint, checkpoint, output_folder
 from homeledger.sinks.csv_files import write_report
 from homeledger.sinks.tables import write_table
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 QUICK_DAYS = 30
 
@@ -65,7 +65,7 @@ def _described_listings(history: DataFrame, first_predicted_day: datetime.date)
 
 def quick_contract_model(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     output_dir: str | None = None,
     first_predicted_day: datetime.date = FIRST_PREDICTED_DAY,
 ) -> DataFrame:
@@ -77,7 +77,7 @@ def quick_contract_model(
     from the stored copy; ``quick_contract_accuracy`` gives their area under the ROC curve.
     """
     folder = output_folder(spark, output_dir, "quick-contracts")
-    listings = _described_listings(load_table(spark, data_dir, "listing_history"), first_predicted_day)
+    listings = _described_listings(load_table(spark, tables, "listing_history"), first_predicted_day)
     rate = F.lit(listings.measured["base_rate"])
     working_log_odds = F.log(rate / (1 - rate)) + (F.col("quick").cast("double") - rate) / (rate * (1 - rate))
     training = listings.frame.filter("known").withColumn("log_odds", working_log_odds)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homeledger.operators.homes import located_home_sales
 from homeledger.runtime import checkpoint
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 TRAITS = ("log_price", "log_area", "latitude", "longitude")
 
@@ -30,12 +30,12 @@ def _best_fit(points: DataFrame, segments: int, total_spread: float) -> KMeansMo
     return min(attempts, key=lambda model: model.summary.trainingCost)
 
 
-def market_segments(spark: SparkSession, data_dir: str, segments: int = 8) -> DataFrame:
+def market_segments(spark: SparkSession, tables: Tables, segments: int = 8) -> DataFrame:
     """Group the mapped home sales into segments by k-means, numbered from the largest.
 
     Log price, log area, latitude and longitude are standardized so that each counts alike.
     """
-    sold = load_table(spark, data_dir, "sold_history")
+    sold = load_table(spark, tables, "sold_history")
     moments = {name: _mean_and_deviation(name) for name in TRAITS}
     sales = checkpoint(located_home_sales(sold, log_price=F.log("closeprice"), log_area=F.log("livingarea")), **moments)
     varying = {name: sales.measured[name] for name in TRAITS if sales.measured[name][1]}

@@ -14,7 +14,7 @@ from homeledger.plans.models import features
 from homeledger.runtime import Checkpoint, checkpoint, output_folder
 from homeledger.sinks.csv_files import write_report
 from homeledger.sinks.tables import write_table
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 FIRST_PREDICTED_DAY = datetime.date(2026, 1, 1)
 
@@ -61,7 +61,7 @@ def _described_sales(sold: DataFrame, first_predicted_day: datetime.date) -> Che
 
 def price_model(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     output_dir: str | None = None,
     first_predicted_day: datetime.date = FIRST_PREDICTED_DAY,
 ) -> DataFrame:
@@ -72,7 +72,7 @@ def price_model(
     its median relative error beside that of simply pricing every square foot alike.
     """
     folder = output_folder(spark, output_dir, "price-model")
-    sales = _described_sales(load_table(spark, data_dir, "sold_history"), first_predicted_day)
+    sales = _described_sales(load_table(spark, tables, "sold_history"), first_predicted_day)
     known = sales.frame.filter("known")
     plausible = F.abs(F.col("log_price_per_sqft") - F.lit(sales.measured["typical"])) < math.log(IMPLAUSIBLE_FACTOR)
     fitted = regression.fit(known.filter(plausible), "log_price_per_sqft", PRICE_TERMS)

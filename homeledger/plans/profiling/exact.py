@@ -10,13 +10,13 @@ from homeledger.operators import profile
 from homeledger.operators.filters import filter_property_type
 from homeledger.runtime import checkpoint, output_folder, run_together, spread
 from homeledger.sinks.csv_files import write_csv_table, write_report
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 
-def residential_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def residential_row_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count the rows of both histories before and after the Residential filter."""
-    tables = {kind: load_table(spark, data_dir, name) for kind, name in schema.HISTORY_TABLES.items()}
-    counts = profile.filter_row_counts(tables, F.col("propertytype") == schema.RESIDENTIAL)
+    histories = {kind: load_table(spark, tables, name) for kind, name in schema.HISTORY_TABLES.items()}
+    counts = profile.filter_row_counts(histories, F.col("propertytype") == schema.RESIDENTIAL)
     return counts.toDF("feed_kind", "unfiltered_rows", "residential_rows")
 
 
@@ -53,39 +53,39 @@ def profile_history(history: DataFrame, folder: str) -> DataFrame:
     return missing_report
 
 
-def profile_sold_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_sold_history(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Save the five profile reports of the sold history, and return the one on missing values."""
     folder = f"{output_folder(spark, output_dir, 'profile')}/sold_profile"
-    return profile_history(load_table(spark, data_dir, "sold_history"), folder)
+    return profile_history(load_table(spark, tables, "sold_history"), folder)
 
 
-def profile_listing_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_listing_history(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Save the five profile reports of the listings history, and return the one on missing values."""
     folder = f"{output_folder(spark, output_dir, 'profile')}/listing_profile"
-    return profile_history(load_table(spark, data_dir, "listing_history"), folder)
+    return profile_history(load_table(spark, tables, "listing_history"), folder)
 
 
-def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Give exact statistics of price, living area and days on market over Residential sold rows.
 
     Cells are read as plain numbers, and zero, negative and extreme values count: the point is to see them.
     """
-    return profile.numeric_summary(filter_property_type(load_table(spark, data_dir, "sold_history")))
+    return profile.numeric_summary(filter_property_type(load_table(spark, tables, "sold_history")))
 
 
-def property_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_type_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count sold rows by property type exactly as spelled, missing included, largest first."""
-    return profile.value_counts(load_table(spark, data_dir, "sold_history"), "propertytype")
+    return profile.value_counts(load_table(spark, tables, "sold_history"), "propertytype")
 
 
-def raw_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_column_types(spark: SparkSession, tables: Tables) -> DataFrame:
     """Infer each sold field's type from all its cells, and count the cells of each kind."""
-    return profile.infer_column_types(spread(load_table(spark, data_dir, "sold_history")))
+    return profile.infer_column_types(spread(load_table(spark, tables, "sold_history")))
 
 
-def missing_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_share_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """Track each sold field's missing share by source month, marking where it vanished or appeared."""
-    sold = load_table(spark, data_dir, "sold_history")
+    sold = load_table(spark, tables, "sold_history")
     counts = profile.count_values(sold, schema.text_fields_of(sold.columns), raw=True, by=["source_month"])
     previous = F.lag("missing_pct").over(Window.partitionBy("column_name").orderBy("source_month"))
     drift = """

@@ -11,7 +11,7 @@ from homeledger.operators.normalize import coerce_currency
 from homeledger.operators.profile import PERCENTILE_RANKS
 from homeledger.runtime import output_folder, spread
 from homeledger.sinks.tables import write_table
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 # A percentile's rank is off by at most 1 / PERCENTILE_ACCURACY of the values.
 PERCENTILE_ACCURACY = 4000
@@ -24,9 +24,9 @@ TRACKED_LABELS = 4096
 FREQUENT_SHARE = 0.0075
 
 
-def approx_numeric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_numeric_percentiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate seven percentiles of every measure per property type. Each estimate is a real value."""
-    sold = coerce_currency(load_table(spark, data_dir, "sold_history").select("propertytype", *schema.MEASURES))
+    sold = coerce_currency(load_table(spark, tables, "sold_history").select("propertytype", *schema.MEASURES))
     fractions = F.lit([rank / 100 for rank in PERCENTILE_RANKS])
 
     def sketch(name: str) -> Column:
@@ -43,10 +43,10 @@ def approx_numeric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_cardinality(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate the distinct values of every listings field, to tell keys, categories and constants apart."""
     fields = schema.LISTING_FIELDS
-    history = spread(load_table(spark, data_dir, "listing_history"))
+    history = spread(load_table(spark, tables, "listing_history"))
     listings = history.withColumn("listingkey", F.col("listingkey").cast("string"))
     values = stack_cells(listings, fields).withColumn("value", cells.cell("value"))
     every_field = spark.range(0, len(fields), 1, 1).selectExpr("int(id)", "string(NULL)")
@@ -58,9 +58,9 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(field_name(fields), "value_count", estimate)
 
 
-def approx_frequent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_labels(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find each category's dominant labels: all that hold 1% of the listings and none below half of that."""
-    labels = stack_cells(load_table(spark, data_dir, "listing_history"), schema.CATEGORIES)
+    labels = stack_cells(load_table(spark, tables, "listing_history"), schema.CATEGORIES)
     most_reported = round(1.5 / FREQUENT_SHARE)
     sketched = labels.withColumn("value", cells.label("value")).groupBy("field").agg(
         F.expr(f"approx_top_k(value, {most_reported}, {TRACKED_LABELS}) AS leaders"),
@@ -72,13 +72,13 @@ def approx_frequent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.filter(F.col("count_estimate") >= FREQUENT_SHARE * F.col("total_rows"))
 
 
-def approx_active_agents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_active_agents(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Estimate the agents who closed a sale per county, in each month and in the twelve ending with it.
 
     One sketch per county and month is stored in ``agent_sketches``. The trailing year is the union of
     stored sketches, so an agent active in several months counts once and no sale is read again.
     """
-    sold = load_table(spark, data_dir, "sold_history")
+    sold = load_table(spark, tables, "sold_history")
     sales = home_sales(sold, "county", "closedate", "listing_agent", "buyer_agent")
     sides = stack_cells(sales, ["listing_agent", "buyer_agent"], ["county", "closedate"])
     named = F.nullif("value", F.lit(schema.NAMELESS_AGENT))

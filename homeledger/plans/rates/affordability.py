@@ -11,7 +11,7 @@ from homeledger.operators.quantiles import median, summarize
 from homeledger.runtime import checkpoint
 from homeledger.schema import RATE
 from homeledger.sources.rates import load_rate_series
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 RATE_VALID_DAYS = 14
 LOAN_SHARE = 0.8
@@ -32,16 +32,16 @@ def rates_in_force(series: DataFrame) -> DataFrame:
     )
 
 
-def payment_at_contract_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_at_contract_rate(spark: SparkSession, tables: Tables) -> DataFrame:
     """Give each home sale the rate known when its offer was accepted, and the monthly payment at that rate.
 
     The loan is 80% of the price over 30 years. Without an acceptance date the closing date is used.
     """
     lock_date = F.coalesce("purchasecontractdate", "closedate")
-    sales = home_sales(load_table(spark, data_dir, "sold_history"), "price", lock_date=lock_date)
+    sales = home_sales(load_table(spark, tables, "sold_history"), "price", lock_date=lock_date)
     rate = F.col("weekly_rate") / 1200
     payment = F.try_divide(LOAN_SHARE * F.col("price") * rate, -F.expm1(-LOAN_MONTHS * F.log1p(rate)))
-    rated = attach(sales, rates_in_force(load_rate_series(spark, data_dir)), ["lock_date"])
+    rated = attach(sales, rates_in_force(load_rate_series(spark, tables)), ["lock_date"])
     return rated.withColumn("monthly_payment", F.when(rate > 0, payment))
 
 
@@ -58,9 +58,9 @@ def _correlation_with_rate(name: str) -> Column:
     return F.when((F.count(rate) >= 3) & varies(rate) & varies(value), correlation)
 
 
-def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_sensitivity(spark: SparkSession, tables: Tables) -> DataFrame:
     """Correlate each county's monthly sales and price per square foot with the rate 0 to 3 months earlier."""
-    sold = load_table(spark, data_dir, "sold_history")
+    sold = load_table(spark, tables, "sold_history")
     sales = checkpoint(home_sales(sold, "county", "price", "area", month=months.month_number("closedate")))
     measures = {"sale_count": F.count("*"), "median_price_per_sqft": median("price_per_sqft")}
     priced = sales.frame.withColumn("price_per_sqft", price_per_sqft())
@@ -68,7 +68,7 @@ def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lagged = monthly.withColumn("lag_months", F.expr(f"explode(sequence(0, {LONGEST_LAG_MONTHS}))"))
     rate_month = months.year_month(months.first_day(F.col("month") - F.col("lag_months")))
-    rates = monthly_mean(load_rate_series(spark, data_dir))
+    rates = monthly_mean(load_rate_series(spark, tables))
     rated = join_monthly_rates(lagged.withColumn("year_month", rate_month), rates)
     return rated.groupBy("county", "lag_months").agg(
         F.count(RATE).alias("month_count"),

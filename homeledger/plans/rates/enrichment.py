@@ -13,12 +13,12 @@ from homeledger.runtime import output_folder, spread
 from homeledger.sinks.csv_files import write_report
 from homeledger.sinks.tables import write_table
 from homeledger.sources.rates import load_rate_series
-from homeledger.sources.tables import load_table
+from homeledger.sources.tables import Tables, load_table
 
 
-def monthly_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_mortgage_rates(spark: SparkSession, tables: Tables) -> DataFrame:
     """Reduce the weekly rate series to one mean per month; a month without a readable rate has null."""
-    return monthly_mean(load_rate_series(spark, data_dir))
+    return monthly_mean(load_rate_series(spark, tables))
 
 
 def write_enriched_sales(
@@ -31,27 +31,27 @@ def write_enriched_sales(
     return enriched
 
 
-def enrich_sales_with_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrich_sales_with_rates(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Store the sold history with each row's closing month and that month's mean 30-year rate.
 
     Every row is kept exactly once, with a null rate if it has no readable closing date or its month
     has no rate.
     """
-    sold, series = load_table(spark, data_dir, "sold_history"), load_rate_series(spark, data_dir)
+    sold, series = load_table(spark, tables, "sold_history"), load_rate_series(spark, tables)
     enriched = write_enriched_sales(sold, series, output_folder(spark, output_dir, "enrich"))
     shown = ["listingkey", "pulled_at", "propertytype", "closeprice", "closedate", "year_month", schema.RATE]
     return blank_missing(enriched.select(*shown))
 
 
-def rate_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_coverage_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Explain per source month why stored and pulled sales get no rate.
 
     Either the sale has no closing date, or the series does not cover its month, or it does but
     without a readable rate.
     """
-    sales = append_month(*(load_table(spark, data_dir, name) for name in ("sold_history", "sold_pulls")))
+    sales = append_month(*(load_table(spark, tables, name) for name in ("sold_history", "sold_pulls")))
     dated = sales.select("source_month", months.year_month(cells.date("closedate")).alias("year_month"))
-    rated = join_monthly_rates(dated, monthly_mortgage_rates(spark, data_dir).withColumn("covered", F.lit(True)))
+    rated = join_monthly_rates(dated, monthly_mortgage_rates(spark, tables).withColumn("covered", F.lit(True)))
     return rated.groupBy("source_month").agg(
         F.count("*").alias("sale_rows"),
         F.expr("count_if(year_month IS NULL) AS no_close_date_rows"),

@@ -20,7 +20,7 @@ from homeledger.runtime import output_folder, run_together
 from homeledger.sinks.commits import Loads
 from homeledger.sinks.tiers import read_tiers
 from homeledger.sources.rates import load_rate_series
-from homeledger.sources.tables import load_table, read_table
+from homeledger.sources.tables import Tables, load_table, read_table
 
 
 class RowCountMismatch(RuntimeError):
@@ -37,7 +37,7 @@ class Rebuild:
     """The stages of a rebuild. Each reads only the sources or what earlier ones stored."""
 
     spark: SparkSession
-    data_dir: str
+    tables: Tables
     folder: str
     config: CleaningConfig = DEFAULT_CONFIG
 
@@ -67,12 +67,12 @@ class Rebuild:
 
     def extract(self) -> None:
         """Turn the saved pages into monthly extracts."""
-        pages = load_table(self.spark, self.data_dir, "feed_pages")
+        pages = load_table(self.spark, self.tables, "feed_pages")
         self._for_both_kinds(lambda kind: extract_months(pages, kind, f"{self.folder}/extract/{kind}"))
 
     def consolidate(self) -> None:
         """Start each history from the delivered files."""
-        files = load_table(self.spark, self.data_dir, "extract_files")
+        files = load_table(self.spark, self.tables, "extract_files")
 
         def start_history(kind: str) -> None:
             quarantine = f"{self.folder}/consolidate/{kind}/long_records"
@@ -98,7 +98,7 @@ class Rebuild:
 
     def enrich(self) -> None:
         """Give the sold history its mortgage rates."""
-        sold, series = self.history(schema.SOLD), load_rate_series(self.spark, self.data_dir)
+        sold, series = self.history(schema.SOLD), load_rate_series(self.spark, self.tables)
         enriched = write_enriched_sales(sold, series, f"{self.folder}/enrich", self.config)
         _check_rows("enrich", *run_together(self.spark, sold.count, enriched.count))
 
@@ -113,14 +113,14 @@ class Rebuild:
 
 
 def rebuild_from_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: CleaningConfig = DEFAULT_CONFIG
+    spark: SparkSession, tables: Tables, output_dir: str | None = None, config: CleaningConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Extract, consolidate, append, profile, enrich and clean, and return each source month's row counts.
 
     A stage is marked done once its rows are accounted for. Given the same ``output_dir`` again, the job
     resumes at the first stage without that mark; use a new folder to rebuild from new sources.
     """
-    rebuild = Rebuild(spark, data_dir, output_folder(spark, output_dir, "rebuild"), config)
+    rebuild = Rebuild(spark, tables, output_folder(spark, output_dir, "rebuild"), config)
     rebuild.run()
 
     tiers = read_tiers(spark, f"{rebuild.folder}/clean/tiers")

@@ -11,8 +11,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger import folders
+
 TASK_ROWS = "spark.homeledger.taskRows"
 BROADCAST_BYTES = "spark.homeledger.broadcastBytes"
+OWNER_MARKER = "_HOMELEDGER"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -39,10 +42,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """The folder a job writes under: the caller's, or else a new one in the shared folder."""
-    if output_dir is not None:
-        return str(output_dir).rstrip("/")
-    return f"{shared_folder(spark)}/homeledger/{job}-{uuid.uuid4().hex}"
+    """The folder a job writes under: the caller's, or else a new one in the shared folder.
+
+    A rerun overwrites a job's earlier outputs. So that it can never overwrite anything else, the
+    caller's folder must be new, empty or one that these jobs started.
+    """
+    if output_dir is None:
+        return f"{shared_folder(spark)}/homeledger/{job}-{uuid.uuid4().hex}"
+    folder = str(output_dir).rstrip("/")
+    if not folders.exists(spark, f"{folder}/{OWNER_MARKER}"):
+        if folders.find(spark, folder, "*") not in ([], [OWNER_MARKER]):
+            raise FileExistsError(f"{output_dir} holds files that these jobs did not write. Name another folder.")
+        folders.touch(spark, f"{folder}/{OWNER_MARKER}")
+    return folder
 
 
 @dataclass(frozen=True)

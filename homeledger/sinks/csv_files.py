@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger import folders
 from homeledger.runtime import run_together
 
 
@@ -24,6 +25,7 @@ def csv_writer(frame: DataFrame, encoding: str = "UTF-8") -> DataFrameWriter:
 def write_csv_table(frame: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Write a table as CSV files, one per task, in place of any earlier ones."""
     csv_writer(frame, encoding).save(path, mode="overwrite")
+    folders.mark_done(frame.sparkSession, path)
 
 
 def write_report(report: DataFrame, path: str, order_by: str | None = None) -> None:

@@ -5,18 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from homeledger.functions import cells
 from homeledger.operators.columns import rename_columns
 from homeledger.schema import RATE
-from homeledger.sources.tables import read_table, table_path
+from homeledger.sources.tables import Tables, load_table, read_table
 
 
-def read_rate_series(spark: SparkSession, path: str) -> DataFrame:
-    """Read a two-column table as ``date`` and ``rate_30yr_fixed``; unreadable cells become null.
-
-    Publishers name the value column after the series, so the columns are taken by position.
-    """
-    series = rename_columns(read_table(spark, path), ["date", RATE])
+def _as_series(table: DataFrame) -> DataFrame:
+    """Publishers name the value column after the series, so the two columns are taken by position."""
+    series = rename_columns(table, ["date", RATE])
     return series.select(cells.date("date").alias("date"), cells.number(RATE).alias(RATE))
 
 
-def load_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rate series of a data folder."""
-    return read_rate_series(spark, table_path(spark, data_dir, "mortgage_rates"))
+def read_rate_series(spark: SparkSession, path: str) -> DataFrame:
+    """Read a two-column file as ``date`` and ``rate_30yr_fixed``; unreadable cells become null."""
+    return _as_series(read_table(spark, path))
+
+
+def load_rate_series(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The same for the input table ``mortgage_rates``."""
+    return _as_series(load_table(spark, tables, "mortgage_rates"))

@@ -1,4 +1,6 @@
-"""The named tables of a data folder."""
+"""The named tables that jobs read."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,9 @@ from homeledger.session import limit_generated_methods
 from homeledger.sinks.tables import MONTH_FOLDER
 from homeledger.sources.csv_files import read_csv_table
 
+# A job's input: the path of a data folder, or DataFrames by table name.
+Tables = str | Mapping[str, DataFrame]
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, or a UTF-8 CSV table if the path ends in ``.csv``, with tidy column names."""
@@ -17,12 +22,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return normalize_headers(spark.read.parquet(path).drop(MONTH_FOLDER))
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table: ``<name>.parquet``, or ``<name>.csv`` if only that exists."""
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    return csv if not folders.exists(spark, parquet) and folders.exists(spark, csv) else parquet
-
-
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table called ``name`` in a data folder."""
-    return read_table(spark, table_path(spark, data_dir, name))
+def load_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """The input table called ``name``. In a data folder that is ``<name>.parquet``, or else ``<name>.csv``."""
+    if isinstance(tables, Mapping):
+        limit_generated_methods(spark)
+        return normalize_headers(tables[name])
+    parquet, csv = f"{tables}/{name}.parquet", f"{tables}/{name}.csv"
+    only_csv = not folders.exists(spark, parquet) and folders.exists(spark, csv)
+    return read_table(spark, csv if only_csv else parquet)

@@ -13,10 +13,10 @@ from homeledger.operators.enrich import enrich_with_rates
 from homeledger.operators.homes import price_per_sqft, sale_versions
 from homeledger.operators.joins import attach, lookup_table, with_keys_of
 from homeledger.operators.normalize import PARSE_FAILED
+from homeledger.operators.quality import RULE_FIELDS
 from homeledger.operators.tiers import Tiers, derive_tiers, flag_sales
 from homeledger.operators.timelines import VERSION_KEY
 from homeledger.operators.versions import latest
-from homeledger.plans.cleaning.sales import RULE_FIELDS
 from homeledger.runtime import checkpoint, output_folder, run_together
 from homeledger.sinks.commits import Steps
 from homeledger.sources.rates import load_rate_series

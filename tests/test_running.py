@@ -7,11 +7,12 @@ import pytest
 
 from homeledger import cli, runtime
 from homeledger.catalog import JOBS
+from homeledger.operators.columns import with_feed_names
 from homeledger.operators.enrich import enrich_with_rates
 from homeledger.operators.homes import home_sales
 from homeledger.sources.rates import load_rate_series
 from homeledger.sources.tables import load_table
-from tests.support import physical_plan, record
+from tests.support import physical_plan, record, rows
 
 
 @pytest.mark.parametrize("name", ["normalize_sales", "sales_flagged", "sales_geo_valid", "recover_lost_dates"])
@@ -63,6 +64,18 @@ def test_outputs_default_to_the_shared_folder(spark):
     assert first != second and first.startswith(runtime.shared_folder(spark))
 
 
+def test_a_folder_with_foreign_files_is_refused_as_output(spark, tmp_path, output_dir):
+    assert runtime.output_folder(spark, output_dir, "job") == runtime.output_folder(spark, output_dir, "job")
+    with pytest.raises(FileExistsError):
+        runtime.output_folder(spark, str(tmp_path), "job")
+
+
+def test_jobs_take_dataframes_in_place_of_a_folder(spark, sample_dir):
+    sold = load_table(spark, sample_dir, "sold_history")
+    job = JOBS["repeat_sale_pairs"]
+    assert rows(job(spark, {"sold_history": with_feed_names(sold)})) == rows(job(spark, sample_dir))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
