@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from homeledger.functions import geo
 from homeledger.kernels.nearest import Likeness, add_matches
-from homeledger.operators.joins import attach, lookup_table
+from homeledger.operators.joins import attach, crowded_groups, lookup_table
 from homeledger.operators.ordering import ordered_blocks
-from homeledger.runtime import checkpoint, task_rows
+from homeledger.runtime import Checkpoint, checkpoint, task_rows
 
 SMALLEST_BLOCK_ROWS = 20_000
 
@@ -24,6 +24,7 @@ _SALE = "listingkey bigint, subtype string, day int, area double, price_per_sqft
 _PLACE = "latitude double, longitude double, x double, y double, z double, reach_m int"
 _MATCHES = "matches array<struct<distance_m: int, day: int, listingkey: bigint, price_per_sqft: double>>"
 _RANGES = ("x", "y", "z", "day", "area")
+_TWIN = ("subtype", "latitude", "longitude", "day", "area")
 
 
 def _curve_position() -> Column:
@@ -68,7 +69,7 @@ def _visits(searched: DataFrame, likeness: Likeness) -> DataFrame:
         AND ({nearest_m} < reach_m OR {nearest_m} = reach_m AND coalesce(max_day >= worst_day, true))
     """
     routed = attach(seekers, extents, ["subtype", *grid], "inner").filter(promising)
-    return routed.select(*searched.columns[:-2], F.col("host").alias("block")).distinct()
+    return routed.withColumn("block", F.col("host")).select(searched.drop("matches").columns).distinct()
 
 
 def _search_other_blocks(searched: DataFrame, likeness: Likeness) -> DataFrame:
@@ -91,23 +92,13 @@ def _search_other_blocks(searched: DataFrame, likeness: Likeness) -> DataFrame:
     return by_copy(visitors).cogroup(by_copy(hosts)).applyInArrow(search, columns)
 
 
-def nearest_comparables(sales: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row per sale and comparable, ranked by whole metres, then the later closing, then the smaller key.
-
-    ``sales`` has a unique ``listingkey``, ``subtype``, ``closedate``, ``area``, ``price_per_sqft`` and
-    coordinates within the region.
-    """
-    spark = sales.sparkSession
-    narrow = sales.selectExpr(
-        "listingkey", "subtype", "unix_date(closedate) AS day", "area", "price_per_sqft", "latitude", "longitude"
-    )
-    place = {**geo.position(), "reach_m": F.lit(likeness.within_m), "curve": _curve_position()}
-    placed = checkpoint(narrow.withColumns(place))
+def _ranked_matches(sales: Checkpoint, likeness: Likeness) -> DataFrame:
+    spark = sales.frame.sparkSession
     block_count = max(
-        math.ceil(placed.rows / task_rows(spark)),
-        min(spark.sparkContext.defaultParallelism, placed.rows // SMALLEST_BLOCK_ROWS),
+        math.ceil(sales.rows / task_rows(spark)),
+        min(spark.sparkContext.defaultParallelism, sales.rows // SMALLEST_BLOCK_ROWS),
     )
-    blocks = ordered_blocks(placed.frame, ["subtype", "curve", "day", "listingkey"], block_count).drop("curve")
+    blocks = ordered_blocks(sales.frame, ["subtype", "curve", "day", "listingkey"], block_count).drop("curve")
     searched = _search_own_blocks(blocks, likeness)
     if block_count > 1:
         searched = checkpoint(searched).frame
@@ -122,3 +113,26 @@ def nearest_comparables(sales: DataFrame, likeness: Likeness = Likeness()) -> Da
         "date_from_unix_date(day) AS comp_closedate",
         "comp_price_per_sqft",
     )
+
+
+def nearest_comparables(sales: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """One row per sale and comparable, ranked by whole metres, then the later closing, then the smaller key.
+
+    ``sales`` has a unique ``listingkey``, ``subtype``, ``closedate``, ``area``, ``price_per_sqft`` and
+    coordinates within the region. Twins, which are equal in all that the search looks at, have the same
+    comparables, and only the first few of them can be anyone's. If some point is crowded, the search
+    therefore runs on those few and the others share their result.
+    """
+    narrow = sales.selectExpr(
+        "listingkey", "subtype", "unix_date(closedate) AS day", "area", "price_per_sqft", "latitude", "longitude"
+    )
+    place = {**geo.position(), "reach_m": F.lit(likeness.within_m), "curve": _curve_position()}
+    placed = checkpoint(narrow.withColumns(place))
+    if crowded_groups(placed.frame, ["latitude", "longitude"], placed.rows) is None:
+        return _ranked_matches(placed, likeness)
+
+    twin_number = F.row_number().over(Window.partitionBy(*_TWIN).orderBy("listingkey"))
+    few = checkpoint(placed.frame.withColumn("twin", twin_number).filter(F.col("twin") <= likeness.count).drop("twin"))
+    firsts = few.frame.groupBy(*_TWIN).agg(F.min("listingkey").alias("listingkey"))
+    shared = firsts.join(_ranked_matches(few, likeness), "listingkey").drop("listingkey")
+    return attach(placed.frame.select("listingkey", *_TWIN), shared, _TWIN, "inner").drop(*_TWIN)

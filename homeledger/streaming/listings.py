@@ -13,6 +13,7 @@ from homeledger.sinks.commits import KeyedTable, Steps
 from homeledger.streaming.runner import first_deliveries, for_each_batch, stream_table
 
 LONGEST_WAIT_MICROS = 180 * MICROS_PER_DAY
+PERIOD_MICROS = LONGEST_WAIT_MICROS // 3
 
 
 def stream_listing_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,17 +38,17 @@ def stream_listing_state(spark: SparkSession, data_dir: str, output_dir: str | N
     return states.read()
 
 
-def _half_year(timestamp: str) -> Column:
+def _period_start(timestamp: str) -> Column:
     micros = F.unix_micros(timestamp)
-    return micros - F.pmod(micros, F.lit(LONGEST_WAIT_MICROS))
+    return micros - F.pmod(micros, F.lit(PERIOD_MICROS))
 
 
 def stream_listing_sale_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match each active listing version with each ready sale of its key that was pulled up to 180 days later.
 
     Matches are appended to ``listing_sale_matches``, and either side may arrive first. Both streams are
-    cut down to distinct, narrow rows before they are joined, and the join key includes the half year,
-    so versions far apart are never compared.
+    cut down to distinct, narrow rows before they are joined, and the join key includes a 60-day
+    period, so a key with many versions is split over tasks and versions far apart are never compared.
     """
     folder = output_folder(spark, output_dir, "stream-matches")
     matches = Steps(spark, f"{folder}/listing_sale_matches")
@@ -59,9 +60,10 @@ def stream_listing_sale_match(spark: SparkSession, data_dir: str, output_dir: st
     closings = first_deliveries(ready.select(*VERSION_KEY, "closeprice"), VERSION_KEY)
     sales = closings.withColumnRenamed("pulled_at", "sold_pulled_at")
 
-    this_or_last = F.array(_half_year("sold_pulled_at"), _half_year("sold_pulled_at") - LONGEST_WAIT_MICROS)
-    pairs = listings.withColumn("half_year", _half_year("listing_pulled_at")).join(
-        sales.withColumn("half_year", F.explode(this_or_last)), ["listingkey", "half_year"]
+    first_period = _period_start("listing_pulled_at")
+    open_periods = F.sequence(first_period, first_period + LONGEST_WAIT_MICROS, F.lit(PERIOD_MICROS))
+    pairs = listings.withColumn("period", F.explode(open_periods)).join(
+        sales.withColumn("period", _period_start("sold_pulled_at")), ["listingkey", "period"]
     )
     waited = F.unix_micros("sold_pulled_at") - F.unix_micros("listing_pulled_at")
     matched = pairs.filter(waited.between(0, LONGEST_WAIT_MICROS)).selectExpr(

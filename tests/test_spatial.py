@@ -88,7 +88,7 @@ def test_sales_hot_spots(request, spark, any_limits, folder):
     assert rows(sales_hot_spots(spark, data_dir)) == brute_force_clusters(sales)
 
 
-@pytest.mark.parametrize("block_rows", [60, 700, 10_000])
+@pytest.mark.parametrize("block_rows", [60, 400, 700, 10_000])
 def test_nearest_comparables(spark, uneven_sales, configure, block_rows):
     configure({TASK_ROWS: block_rows})
     found = nearest_comparables(spark.createDataFrame(uneven_sales))
