@@ -56,37 +56,36 @@ EVIDENCE = (
 
 
 def _mentions(sold: DataFrame, listings: DataFrame) -> DataFrame:
-    """How often each spelling occurs per side and quarter. Of a key's rows the sold one counts: it says more."""
+    """Each listing key's two agents as they are written. Of a key's rows the sold one counts: it says more."""
     fields = ["listingkey", "pulled_at", "listingcontractdate", *AGENT_FIELDS["listing"], *AGENT_FIELDS["buyer"]]
     marked = (project(table, fields).withColumn("is_sold", F.lit(table is sold)) for table in (sold, listings))
     deals = latest(union_by_name(marked), order=("is_sold", "pulled_at"))
 
     sides = ", ".join(f"'{side}', {', '.join(side_fields)}" for side, side_fields in AGENT_FIELDS.items())
     quarter = F.trunc(cells.date("listingcontractdate"), "quarter").alias("quarter")
-    written = deals.select(quarter, F.expr(f"stack(2, {sides})").alias("side", *SPELLING))
-    counted = written.groupBy(*written.columns).count()
-    tidied = counted.withColumns({part: F.nullif(cells.trimmed(part), F.lit("")) for part in SPELLING})
-    return keep_where(tidied, F.coalesce(*(part for part in SPELLING if part != "office")).isNotNull())
+    written = deals.select("listingkey", quarter, F.expr(f"stack(2, {sides})").alias("side", *SPELLING))
+    filled = written.dropna("all", subset=SPELLING).fillna("", SPELLING)
+    return filled.withColumn("spelling_id", F.xxhash64(*SPELLING))
 
 
 def _spellings(mentions: DataFrame) -> DataFrame:
-    """One row per way an agent is written, with when it was used and its keys for matching."""
-    used = mentions.groupBy(*SPELLING).agg(
-        *(F.expr(f"sum(if(side = '{side}', count, 0)) AS {side}_mentions") for side in AGENT_FIELDS),
-        F.sum("count").alias("mentions"),
-        F.collect_set("quarter").alias("quarters"),
+    """One row per spelling that has a name or an identifier, with when it was used and its keys for matching."""
+    quarterly = mentions.groupBy("spelling_id", *SPELLING, "quarter").count()
+    used = quarterly.groupBy("spelling_id", *SPELLING).agg(
+        F.sum("count").alias("mentions"), F.collect_list("quarter").alias("quarters")
     )
-    repaired = used.withColumns({f"_{part}": text.repaired(part) for part in SPELLING})
+    repaired = used.withColumns({part: text.repaired(part) for part in SPELLING})
+    tidied = repaired.withColumns({part: F.nullif(cells.trimmed(part), F.lit("")) for part in SPELLING})
     keys = {
-        "spelling_id": F.xxhash64(F.to_json(F.struct(*SPELLING))),
-        "full_name": F.concat_ws(" ", cells.trimmed("_first_name"), cells.trimmed("_last_name")),
-        "first_key": text.name_key(F.col("_first_name")),
-        "last_key": text.name_key(F.col("_last_name")),
-        "email_key": F.lower(cells.trimmed("_email")),
-        "member_key": F.lower(cells.trimmed("_member_id")),
-        "office_name": cells.folded("_office"),
+        "full_name": F.concat_ws(" ", "first_name", "last_name"),
+        "first_key": text.name_key(F.col("first_name")),
+        "last_key": text.name_key(F.col("last_name")),
+        "email_key": F.lower("email"),
+        "member_key": F.lower("member_id"),
+        "office_name": cells.folded("office"),
     }
-    keyed = checkpoint(repaired.withColumns(keys).select(*used.columns, *keys)).frame
+    of_someone = keep_where(tidied.withColumns(keys), F.coalesce(*NAME, *IDENTIFIERS).isNotNull())
+    keyed = checkpoint(of_someone.drop(*SPELLING)).frame
     office_names = keyed.groupBy("office_name").agg(F.sum("mentions").alias("mentions")).dropna()
     offices = group_office_names(office_names).selectExpr("office_name", "canonical_name AS office_key")
     return attach(keyed, offices, ["office_name"])
@@ -130,13 +129,14 @@ def _links(spellings: DataFrame) -> DataFrame:
 def agent_identity_resolution(spark: SparkSession, tables: Tables) -> DataFrame:
     """Resolve the listing and buyer agents of both histories into persons.
 
-    Returns one row per spelling (trimmed names, office, e-mail address and member id) with its
+    Returns one row per listing key and side that names an agent, with the name as written, the
     ``person_id`` and that person's most used full name. Garbled accents are repaired and office names
     unified first. Namesakes stay apart if their identifiers differ or they work at two offices at once;
     an agent who moves stays one person.
     """
     histories = (load_table(spark, tables, name) for name in schema.HISTORY_TABLES.values())
-    spellings = _spellings(_mentions(*histories))
+    mentions = checkpoint(_mentions(*histories)).frame
+    spellings = _spellings(mentions)
     edges = _links(attach(spellings, _names_in_parallel(spellings), NAME))
     resolved = checkpoint(label_groups(spellings, "spelling_id", edges, "person_id")).frame
 
@@ -145,8 +145,8 @@ def agent_identity_resolution(spark: SparkSession, tables: Tables) -> DataFrame:
     )
     persons = names.groupBy("person_id").agg(
         F.expr("nullif(min(struct(partial, -uses, full_name)).full_name, '') AS person_name"),
-        F.sum("uses").alias("person_mentions"),
-    )
-    return attach(resolved, persons, ["person_id"]).select(
-        "person_id", "person_name", "person_mentions", *SPELLING, *(f"{side}_mentions" for side in AGENT_FIELDS)
+        F.sum("uses").alias("person_sides"),
     )
+    known = attach(resolved.selectExpr("spelling_id", "office_key AS brokerage", "person_id"), persons, ["person_id"])
+    sides = mentions.select("listingkey", "side", cells.agent("first_name", "last_name").alias("agent"), "spelling_id")
+    return attach(sides, known, ["spelling_id"], "inner").drop("spelling_id")

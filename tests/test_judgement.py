@@ -1,11 +1,10 @@
 """The jobs that have no single right answer, scored against truth that they cannot see."""
 
 import random
-import re
 
 from homeledger.plans.cleaning.suspects import suspect_entry_ranking
 from homeledger.plans.identity.agents import agent_identity_resolution
-from tests.support import record, rows
+from tests.support import record, rows, select
 
 
 def test_planted_typing_errors_rank_first_and_a_mansion_does_not(spark, data_folder, any_limits):
@@ -37,7 +36,7 @@ def test_variants_and_moves_are_merged_and_namesakes_kept_apart(spark, data_fold
     persons = [
         [
             ("José", "Peña", "Acorn Realty", None, 1),
-            ("JosÃ©", "PEÑA", "Acorn Realty, Inc.", None, 1),
+            ("JosÃ©Â\xa0", "PEÑA", "Acorn Realty, Inc.", None, 1),
             ("Jose", "Pena", "Acorn Realt", None, 4),
         ],
         [
@@ -57,28 +56,33 @@ def test_variants_and_moves_are_merged_and_namesakes_kept_apart(spark, data_fold
     ]
     fields = ("listagentfirstname", "listagentlastname", "listofficename", "listagentemail")
     sales = [
-        record(key, listingcontractdate=f"2024-{month}-1", **dict(zip(fields, spelling)))
-        for key, (*spelling, month) in enumerate(sum(persons, []))
+        record(10 * person + deal, listingcontractdate=f"2024-{month}-1", **dict(zip(fields, spelling)))
+        for person, deals in enumerate(persons)
+        for deal, (*spelling, month) in enumerate(deals)
     ]
     resolved = agent_identity_resolution(spark, data_folder(sold_history=sales, listing_history=sales)).collect()
 
-    found = {row.person_id: set() for row in resolved}
-    for row in resolved:
-        found[row.person_id].add((row.first_name, row.last_name, row.office, row.email))
-    assert set(map(frozenset, found.values())) == {frozenset(deal[:4] for deal in person) for person in persons}
-    assert sum(row.listing_mentions for row in resolved) == len(sales)
+    assert sorted(row[:2] for row in resolved) == [(sale["listingkey"], "listing") for sale in sales]
+    matches = {(row.listingkey // 10, row.person_id) for row in resolved}
+    assert len(matches) == len({row.person_id for row in resolved}) == len(persons)
 
 
 def test_listing_and_buyer_sides_are_matched_accurately(spark, large_sample_dir):
     """In the sample tables an agent's e-mail address and member id end in the same number, which the job ignores."""
+    query = r"""
+        SELECT listingkey, unnest(['listing', 'buyer']) AS side, try_cast(unnest([
+            regexp_extract(listagentemail, 'agent(\d+)@', 1), regexp_extract(upper(buyeragentmlsid), 'AG1(\d+)', 1)
+        ]) AS INT) AS number
+        FROM sold WHERE is_latest
+    """
+    truth = {(row["listingkey"], row["side"]): row["number"] for row in select(large_sample_dir, query)}
     resolved = agent_identity_resolution(spark, large_sample_dir).collect()
-
-    def persons_by_number(column: str, pattern: str) -> set[tuple[int, int]]:
-        matches = ((row.person_id, re.fullmatch(pattern, row[column] or "", re.IGNORECASE)) for row in resolved)
-        return {(person, int(match[1])) for person, match in matches if match}
-
-    listers, buyers = persons_by_number("email", r"agent(\d+)@.*"), persons_by_number("member_id", r"AG1(\d+)")
+    assert len({row[:2] for row in resolved}) == len(resolved)
+    listers, buyers = (
+        {(row.person_id, truth[row[:2]]) for row in resolved if row.side == side and truth.get(row[:2])}
+        for side in ("listing", "buyer")
+    )
     merged = sum(person == other for person, _ in listers for other, _ in buyers)
     same = sum(number == other for _, number in listers for _, other in buyers)
     right = len(listers & buyers)
-    assert same > 500 and right / merged > 0.98 and right / same > 0.95
+    assert same > 500 and right / merged > 0.99 and right / same > 0.99
