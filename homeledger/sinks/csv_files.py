@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from homeledger import folders
 from homeledger.runtime import run_together
 
+# Quotes inside a cell are doubled. Spark would then give NUL a special meaning, so a noncharacter takes its place.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": chr(0xFFFF)}
+
 
 def csv_writer(frame: DataFrame, encoding: str = "UTF-8") -> DataFrameWriter:
     """A writer of headed CSV with doubled quotes that keeps padding and leaves missing cells empty."""
     return frame.write.format("csv").options(
         header=True,
         encoding=encoding,
-        escape='"',
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        **QUOTING,
     )
 
 

@@ -12,13 +12,14 @@ from homeledger import folders
 from homeledger.functions import cells
 from homeledger.operators.columns import header_name, union_by_name
 from homeledger.runtime import run_together
+from homeledger.sinks.csv_files import QUOTING
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
 
 def _reader(spark: SparkSession, encoding: str, line_end: str | None) -> DataFrameReader:
-    reader = spark.read.options(encoding=encoding, escape='"', multiLine=True)
+    reader = spark.read.options(encoding=encoding, multiLine=True, **QUOTING)
     return reader.option("lineSep", line_end) if line_end else reader
 
 

@@ -1,6 +1,11 @@
 """Reading pages and CSV files, and what the ingest jobs leave on storage. All content is made up."""
 
+import csv
+import io
+import itertools
 import json
+import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -12,7 +17,7 @@ from homeledger.plans.ingest.extraction import extract_sold_months
 from homeledger.plans.ingest.importing import import_monthly_extracts
 from homeledger.plans.profiling.exact import property_type_counts
 from homeledger.sources.csv_files import read_monthly_extracts
-from homeledger.sources.feed import read_feed_pages
+from homeledger.sources.feed import page_records, read_feed_pages
 from homeledger.sources.rates import read_rate_series
 from tests.awkward_data import TEXTS
 from tests.support import csv_rows, delivery, page, record, rows
@@ -38,7 +43,7 @@ def test_extracts_hold_all_fields_as_received(spark, data_folder, output_dir):
     assert exported == [("202503", "1"), ("202504", "0")]
 
 
-def test_extracting_again_replaces_only_the_named_months(spark, tmp_path, data_folder, output_dir):
+def test_extracting_again_replaces_only_the_named_months(spark, data_folder, output_dir):
     def month_page(key: int, month: int) -> dict:
         return page(key, sold_page(str(key), f"2025-0{month}-01"), source_month=f"20250{month}")
 
@@ -151,3 +156,35 @@ def test_another_csv_tool_reads_the_export_without_loss(spark, data_folder, outp
     assert {row["ListingKey"]: (row["BuyerAgentAOR"], row["BuyerAgencyCompensation"]) for row in exported} == expected
     assert {row.listingkey: (row.buyeragentaor, row.buyeragencycompensation) for row in read_back.collect()} == expected
     assert spark.read.parquet(f"{output_dir}/unencodable_rows").count() == len(texts) - len(expected)
+
+
+def random_texts(seed: int, count: int) -> list[str]:
+    """Short runs of the characters that CSV readers and writers trip over."""
+    rng = random.Random(seed)
+    return ["".join(rng.choices('",\r\n\\ \t#a\0\x1a\x85\xff', k=rng.randrange(1, 6))) for _ in range(count)]
+
+
+def test_random_cells_survive_the_export(spark, data_folder):
+    fields = ("buyeragentaor", "city", "buyeragencycompensation")
+    cells = list(zip(*(random_texts(seed, 4000) for seed in range(3))))
+    history = [record(key, **dict(zip(fields, row))) for key, row in enumerate(cells)]
+    assert rows(export_history_csv(spark, data_folder(sold_history=history)), *fields) == sorted(cells)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_random_cells_survive_consolidation(spark, data_folder, line_end):
+    fields = ("flooring", "city", "closeprice")
+    cells = list(zip(*(random_texts(seed, 4000) for seed in range(3))))
+    content = io.StringIO()
+    csv.writer(content, lineterminator=line_end).writerows([fields, *cells])
+    data_dir = data_folder(extract_files=[delivery(1, content.getvalue(), "ISO-8859-1")])
+    assert rows(consolidation.consolidate_sold_history(spark, data_dir), *fields) == sorted(cells)
+
+
+def test_only_the_objects_in_a_page_are_records(spark):
+    items = [{"City": "a"}, {"City": "b", "value": [{"City": "nested"}]}, {}, None, 5, "", "{}", [], [{"City": "c"}]]
+    values = list(itertools.product(items, repeat=3))
+    bodies = [(200, json.dumps({"value": value, "after": {"value": [{"City": "d"}]}})) for value in values]
+    records = page_records(spark.createDataFrame(bodies, "http_status int, page_json string"), ["city"])
+    expected = Counter(item.get("City") for value in values for item in value if isinstance(item, dict))
+    assert Counter(row.city for row in records.collect()) == expected
