@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from homeledger import schema
 from homeledger.functions import cells, geo, months
 from homeledger.operators import quality
+from homeledger.operators.columns import union_by_name
+from homeledger.operators.filters import filter_property_type
 from homeledger.operators.normalize import coerce_dates
 from homeledger.operators.versions import latest
 
@@ -51,21 +53,25 @@ def attributes(frame: DataFrame, names: Sequence[str], others: Mapping[str, Colu
     return [column.alias(name) for name, column in ({name: read(name) for name in names} | others).items()]
 
 
-def _is_residential() -> Column:
-    return F.col("propertytype").eqNullSafe(schema.RESIDENTIAL)
+def _versions(history: DataFrame, names: Sequence[str], others: Mapping[str, Column]) -> DataFrame:
+    return history.select("listingkey", "pulled_at", *attributes(history, names, others))
+
+
+def _with_other_types(residential: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the versions that are not Residential. They can only supersede a home, so no other cell is read."""
+    other_types = history.filter(~F.col("propertytype").eqNullSafe(schema.RESIDENTIAL))
+    return union_by_name([residential, other_types.select("listingkey", "pulled_at")])
 
 
 def latest_rows(history: DataFrame, *names: str, **others: Column) -> DataFrame:
     """``listingkey`` and the named attributes of each key's latest row, of any type and status."""
-    versions = history.select("listingkey", "pulled_at", *attributes(history, names, others))
-    return latest(versions).drop("pulled_at")
+    return latest(_versions(history, names, others)).drop("pulled_at")
 
 
 def sale_versions(sold: DataFrame, *names: str, **others: Column) -> DataFrame:
-    """The named attributes of every row, with ``is_home_sale``: whether it is ready and Residential."""
-    marked = quality.mark_ready(sold)
-    qualifies = (F.col("ready") & _is_residential()).alias("is_home_sale")
-    return marked.select("listingkey", "pulled_at", qualifies, *attributes(marked, names, others))
+    """Every row's key and time. The ready Residential ones have ``is_home_sale`` true and the named attributes."""
+    marked = quality.mark_ready(filter_property_type(sold))
+    return _with_other_types(_versions(marked, names, {**others, "is_home_sale": F.col("ready")}), sold)
 
 
 def home_sales(sold: DataFrame, *names: str, **others: Column) -> DataFrame:
@@ -90,13 +96,14 @@ def home_listings(listings: DataFrame, *names: str, **others: Column) -> DataFra
     A listing ends when an offer is accepted. Without one it ends at its last status change, unless
     it is still active or that date is unknown; then it is known to have lasted until it was pulled.
     """
-    dated = coerce_dates(listings)
+    dated = coerce_dates(filter_property_type(listings))
     withdrawn_on = F.when(cells.status() != "active", F.col("contractstatuschangedate"))
     span = {
-        "start": F.when(_is_residential(), F.col("listingcontractdate")),
+        "start": F.col("listingcontractdate"),
         "end": F.coalesce("purchasecontractdate", withdrawn_on, months.utc_day("pulled_at")),
     }
-    return latest_rows(dated, *names, **others, **span).filter(F.col("start") <= F.col("end"))
+    versions = _with_other_types(_versions(dated, names, {**others, **span}), listings)
+    return latest(versions).drop("pulled_at").filter(F.col("start") <= F.col("end"))
 
 
 def price_per_sqft() -> Column:

@@ -79,7 +79,7 @@ def clean_sales(
     counts before and after. A rerun overwrites all outputs.
     """
     sales = read_table(spark, sales_path) if sales_path else load_table(spark, tables, "sold_history")
-    sales = spread(sales, *{"source_month"}.intersection(sales.columns))
+    sales = spread(sales, "source_month") if "source_month" in sales.columns else spread(sales)
     if schema.RATE not in sales.columns:
         sales = enrich_with_rates(sales, load_rate_series(spark, tables), formats=config.date_formats)
     return publish_cleaned_sales(sales, output_folder(spark, output_dir, "clean"), config)

@@ -18,6 +18,7 @@ from homeledger.plans.profiling.exact import profile_history
 from homeledger.plans.rates.enrichment import write_enriched_sales
 from homeledger.runtime import output_folder, run_together
 from homeledger.sinks.commits import Loads
+from homeledger.sinks.tables import write_table
 from homeledger.sinks.tiers import read_tiers
 from homeledger.sources.rates import load_rate_series
 from homeledger.sources.tables import Tables, load_table, read_table
@@ -42,15 +43,19 @@ class Rebuild:
     config: CleaningConfig = DEFAULT_CONFIG
 
     def run(self) -> None:
-        """Run the stages that are not marked done. Those in one step do not depend on each other."""
+        """Run the first stage that is not marked done and all that follow. Stages of one step run side by side."""
+        input_changed = False
         for step in ([self.extract, self.consolidate], [self.append], [self.profile, self.enrich], [self.clean]):
-            run_together(self.spark, *(partial(self._run_stage, stage) for stage in step))
+            due = [stage for stage in step if input_changed or not folders.is_done(self.spark, self._folder_of(stage))]
+            run_together(self.spark, *(partial(self._run_stage, stage) for stage in due))
+            input_changed = bool(due)
+
+    def _folder_of(self, stage: Callable[[], None]) -> str:
+        return f"{self.folder}/{stage.__name__}"
 
     def _run_stage(self, stage: Callable[[], None]) -> None:
-        stage_folder = f"{self.folder}/{stage.__name__}"
-        if not folders.is_done(self.spark, stage_folder):
-            stage()
-            folders.mark_done(self.spark, stage_folder)
+        stage()
+        folders.mark_done(self.spark, self._folder_of(stage))
 
     def _for_both_kinds(self, action: Callable[[str], object]) -> None:
         run_together(self.spark, *(partial(action, kind) for kind in (schema.SOLD, schema.LISTINGS)))
@@ -85,7 +90,7 @@ class Rebuild:
 
         def append_extracts(kind: str) -> None:
             loads, extracted = self._loads(kind), self._stored(f"extract/{kind}/records")
-            loads.append("extracted", extracted)
+            write_table(extracted, loads.folder("extracted"))
             delivered = self.spark.read.parquet(loads.folder("delivered"))
             *given, stored = run_together(self.spark, delivered.count, extracted.count, loads.read().count)
             _check_rows("append", sum(given), stored)
