@@ -32,7 +32,7 @@ def export_history_csv(spark: SparkSession, tables: Tables, output_dir: str | No
     writable = blank_missing(history.filter(~unencodable).drop(*schema.LINEAGE))
     run_together(
         spark,
-        partial(write_csv_table, with_feed_names(writable), export, LATIN_1),
+        partial(write_csv_table, with_feed_names(writable), export, LATIN_1, overwrite=True),
         partial(write_table, history.filter(unencodable), f"{folder}/unencodable_rows"),
     )
     read_back = read_csv_table(spark, export, LATIN_1, schema.HISTORY_FIELDS, line_end="\n")

@@ -53,7 +53,7 @@ def extract_months(pages: DataFrame, kind: str, folder: str, months: Sequence[st
         pages.sparkSession,
         partial(write_table, requested, f"{folder}/records"),
         lambda: source_months(pages) if months is None else months,
-        partial(write_csv_table, bad_pages(pages).drop("page_json"), f"{folder}/bad_pages"),
+        partial(write_csv_table, bad_pages(pages).drop("page_json"), f"{folder}/bad_pages", overwrite=True),
     )
 
     def extract_writer(rows: DataFrame) -> DataFrameWriter:

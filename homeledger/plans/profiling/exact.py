@@ -42,11 +42,15 @@ def profile_history(history: DataFrame, folder: str) -> DataFrame:
         write_report(report, f"{folder}/missing_report")
         return report
 
+    def save_property_types() -> None:
+        counts = profile.value_counts(history, "propertytype")
+        write_csv_table(counts, f"{folder}/property_type_counts", overwrite=True)
+
     missing_report, *_ = run_together(
         history.sparkSession,
         save_missing_report,
         lambda: write_report(profile.numeric_summary(homes), f"{folder}/numeric_summary"),
-        lambda: write_csv_table(profile.value_counts(history, "propertytype"), f"{folder}/property_type_counts"),
+        save_property_types,
         lambda: write_report(_column_types(history), f"{folder}/column_types", "column_name"),
         partial(write_report, profile.table_shape(history), f"{folder}/shape"),
     )

@@ -25,16 +25,16 @@ def csv_writer(frame: DataFrame, encoding: str = "UTF-8") -> DataFrameWriter:
     )
 
 
-def write_csv_table(frame: DataFrame, path: str, encoding: str = "UTF-8") -> None:
-    """Write a table as CSV files, one per task, in place of any earlier ones."""
-    csv_writer(frame, encoding).save(path, mode="overwrite")
+def write_csv_table(frame: DataFrame, path: str, encoding: str = "UTF-8", overwrite: bool = False) -> None:
+    """Write a table as CSV files, one per task. An existing ``path`` is an error unless ``overwrite`` is set."""
+    csv_writer(frame, encoding).save(path, mode="overwrite" if overwrite else "error")
     folders.mark_done(frame.sparkSession, path)
 
 
 def write_report(report: DataFrame, path: str, order_by: str | None = None) -> None:
     """Write a report as one CSV file. Only for results with a row per column, flag or month."""
     single = report.coalesce(1)
-    write_csv_table(single.sortWithinPartitions(order_by) if order_by else single, path)
+    write_csv_table(single.sortWithinPartitions(order_by) if order_by else single, path, overwrite=True)
 
 
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:

@@ -149,6 +149,7 @@ def test_the_rate_series_is_read_by_position(spark, tmp_path):
 def test_another_csv_tool_reads_the_export_without_loss(spark, data_folder, output_dir):
     texts = dict(enumerate(text for text in TEXTS if text not in (None, "", "NA", "nan", "#N/A N/A")))
     history = [record(key, buyeragentaor=text, buyeragencycompensation=text) for key, text in texts.items()]
+    export_history_csv(spark, data_folder("earlier", sold_history=[record(999)]), output_dir)
     read_back = export_history_csv(spark, data_folder(sold_history=history), output_dir)
 
     expected = {str(key): (text, text) for key, text in texts.items() if max(text) <= "\xff"}

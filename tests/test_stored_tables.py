@@ -171,7 +171,8 @@ def test_a_rebuild_resumes_at_the_first_unfinished_stage(spark, data_folder, out
 
 
 def test_the_profile_saves_its_reports(spark, data_folder, output_dir):
-    profile_sold_history(spark, data_folder(sold_history=[record(1), record(2, propertytype="Land")]), output_dir)
+    profile_sold_history(spark, data_folder(sold_history=[record(1)]), output_dir)
+    profile_sold_history(spark, data_folder(sold_history=[record(2, propertytype="Land")]), output_dir)
     saved = {path.name: csv_rows(str(path)) for path in Path(output_dir, "sold_profile").iterdir()}
     assert saved.pop("shape") == [{"row_count": "2", "field_count": "82"}]
     sizes = {"missing_report": 82, "column_types": 82, "numeric_summary": 12, "property_type_counts": 2}
