@@ -24,6 +24,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder. The caller must have named and made it in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def is_done(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{DONE_MARKER}")

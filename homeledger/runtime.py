@@ -83,14 +83,14 @@ def checkpoint(frame: DataFrame, **measures: Column) -> Checkpoint:
     return _measured(frame, lambda rows: rows.checkpoint(), measures)
 
 
-def checkpoint_as_table(frame: DataFrame, **measures: Column) -> Checkpoint:
+def checkpoint_as_table(frame: DataFrame, path: str | None = None, /, **measures: Column) -> Checkpoint:
     """Like ``checkpoint``, but through a Parquet table, for loops that join their state to itself.
 
     An ordinary checkpoint inherits its plan's size estimate. Such a loop squares that number on every
     turn, and after some twenty turns Spark does nothing but multiply. A table has its true size.
     """
     spark = frame.sparkSession
-    path = output_folder(spark, None, "step")
+    path = path or output_folder(spark, None, "step")
 
     def save(rows: DataFrame) -> DataFrame:
         rows.write.parquet(path)
