@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from homeledger.kernels.graphs import smallest_connected
 from homeledger.llm.arrays import sliced_udf, to_matrix
 from homeledger.llm.components import smallest_reachable
-from homeledger.llm.frames import ROW_KEY, Scratch, row_key
+from homeledger.llm.frames import ROW_KEY, Scratch, per_key, row_key
 from homeledger.llm.tiles import into_tiles
 from homeledger.llm.vectors import is_finite
 from homeledger.runtime import checkpoint
@@ -87,7 +87,7 @@ def _link_buckets(distinct: DataFrame, planes: Hyperplanes, threshold: float, bl
 
     hashed = sliced_udf(codes, "array<bigint>", _HASHING_COMPONENTS)(F.col("embedding"))
     members = distinct.select(*ROW_KEY, F.posexplode(hashed).alias("table", "code"))
-    buckets = members.groupBy("table", "code").count().filter("count > 1")
+    buckets = per_key(members, ["table", "code"], F.count("*").alias("count")).filter("count > 1")
     shared = members.join(buckets, ["table", "code"]).withColumn("blocks", F.ceil(F.col("count") / block_rows))
     tiles = into_tiles(shared.withColumn("block", F.pmod("row_tag", "blocks")), F.col("blocks"))
     filled = tiles.drop("count", "blocks").join(distinct, ROW_KEY).groupBy("table", "code", "low", "high")
@@ -125,7 +125,7 @@ def find_similar_embeddings(
 
         links = linked.select("row_id", "reached").union(classed.select("vec_id", "row_id")).toDF("a", "b")
         components = smallest_reachable(links, scratch).toDF("vec_id", "component")
-        counted = classed.join(linked.groupBy(*ROW_KEY).agg(F.sum("links").alias("links")), ROW_KEY, "left")
+        counted = classed.join(per_key(linked, ROW_KEY, F.sum("links").alias("links")), ROW_KEY, "left")
         result = counted.join(components, "vec_id", "left").selectExpr(
             "vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",

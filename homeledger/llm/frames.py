@@ -30,6 +30,16 @@ def with_results(rows: DataFrame, key: list[Column], results: DataFrame) -> Data
     return rows.select(*key, *own).join(results, ROW_KEY, "left").drop(*ROW_KEY).toDF(*rows.columns, *added)
 
 
+def per_key(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """``aggregates`` for each value of the numeric ``keys``, fit to be joined back to rows with a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The keys are
+    therefore returned as aggregates too, which has Spark shuffle this small side once more.
+    """
+    grouped = rows.groupBy(*(F.col(key).alias(f"_{key}") for key in keys))
+    return grouped.agg(*(F.min(key).alias(key) for key in keys), *aggregates).drop(*(f"_{key}" for key in keys))
+
+
 def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
     """Enough tasks to keep each near ``work_per_task`` and every core busy."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
