@@ -41,8 +41,8 @@ def _members(chosen: bytes | set[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(chosen))
 
 
-def safe_cuts(data: np.ndarray, added: list[str]) -> np.ndarray:
-    """For each gap between two bytes, whether a text can be cut there without changing its pre-tokens.
+def safe_cuts(data: np.ndarray, edges: np.ndarray, added: list[str]) -> np.ndarray:
+    """For each gap in the texts between ``edges``, whether a cut there leaves their pre-tokens as they are.
 
     That holds before the last white space of a run, after it unless it is a space, which joins the next
     word, and between an ASCII letter and a mark. No cut touches what may be an added string.
@@ -55,6 +55,7 @@ def safe_cuts(data: np.ndarray, added: list[str]) -> np.ndarray:
     run_ends = np.outer(_members(_ASCII_SPACES), solid)
     between = np.outer(letter, mark) | np.outer(_members(_ASCII_SPACES[1:]), solid)
     verdicts = (between + 2 * run_ends).astype(np.uint8).ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    verdicts[edges[(edges > 0) & (edges < len(data))] - 1] = 0
     cuts = (verdicts & 1).view(bool)
     cuts[:-1] |= verdicts[1:] > 1
     return cuts
@@ -85,7 +86,7 @@ class ByteBpeEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text, followed by ``end_id``. A null text is empty."""
         data, edges = flat_bytes(texts)
-        ids = join_lists(*self._memo.look_up(data, edges, safe_cuts(data, self._added)))
+        ids = join_lists(*self._memo.look_up(data, edges, safe_cuts(data, edges, self._added)))
         id_edges = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy(), id_edges[1:], end_id)
         return pa.ListArray.from_arrays(id_edges + np.arange(len(id_edges)), ended)

@@ -89,7 +89,7 @@ def similar_in_tile(packed: pa.ChunkedArray, percent: int) -> tuple[np.ndarray,
     order, sizes = np.argsort(shingles), np.diff(edges)
     holder, heads = owners(edges)[order], run_heads(shingles[order])
     is_shared = ~(heads & np.append(heads[1:], True))
-    hopeful = 100 * np.bincount(holder[is_shared], minlength=len(sizes)) >= percent * sizes
+    hopeful = 100 * np.bincount(holder[is_shared], minlength=len(sizes)) >= np.maximum(percent * sizes, 1)
     used, members = is_shared & hopeful[holder], np.flatnonzero(hopeful)
     rows, columns = np.searchsorted(members, holder[used]), np.cumsum(run_heads(shingles[order[used]])) - 1
 

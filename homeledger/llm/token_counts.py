@@ -45,7 +45,7 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text. A null text has none."""
         data, edges = flat_bytes(texts)
-        counts, count_edges = self._memo.look_up(data, edges, safe_cuts(data, self._added))
+        counts, count_edges = self._memo.look_up(data, edges, safe_cuts(data, edges, self._added))
         return pa.array(np.diff(edges_of(counts.to_numpy())[count_edges]))
 
 
