@@ -1,6 +1,7 @@
 """Looking into folders on whatever file system Spark is set up for."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are spelt."""
+    located = _locate(spark, path), _locate(spark, folder)
+    inner, outer = (file_system.makeQualified(location).toString() for file_system, location in located)
+    return f"{inner}/".startswith(f"{outer}/")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     file_system, location = _locate(spark, path)
@@ -51,3 +59,23 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     depth = pattern.count("/") + 1
     matches = file_system.globStatus(location) or []
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file without starting a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()

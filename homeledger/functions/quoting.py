@@ -13,8 +13,8 @@ def identifier(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """A string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string constant, in which Spark substitutes no variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

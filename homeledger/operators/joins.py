@@ -64,15 +64,18 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, lookup: DataFrame | Checkpoint, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame | Checkpoint, keys: Sequence[str], how: str = "left", largest: int | None = None
+) -> DataFrame:
     """Join ``rows`` to a lookup with few rows per key. Null keys match each other.
 
     A lookup that measures small is broadcast, and ``rows`` are not shuffled at all. Otherwise both
     sides are shuffled, and each crowded key of ``rows`` is salted over as many tasks as it needs.
+    ``largest`` is a known bound on the rows of any key, 1 if keys are unique; it saves looking for crowds.
     """
     saved = lookup if isinstance(lookup, Checkpoint) else lookup_table(lookup)
     small = saved.measured["bytes"] <= broadcast_bytes(rows.sparkSession)
-    crowded = None if small else crowded_groups(rows, keys)
+    crowded = None if small else crowded_groups(rows, keys, largest)
     if crowded is None:
         return _join(rows, broadcast_if_small(saved), keys, how)
 

@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeledger import schema
 from homeledger.functions.quoting import identifier
 
 
-def latest(
-    frame: DataFrame, keys: Sequence[str] = ("listingkey",), order: Sequence[str] = ("pulled_at",)
-) -> DataFrame:
-    """Each key's row with the greatest ``order``, once.
+def latest(frame: DataFrame, keys: Sequence[str] = ("listingkey",), order: Sequence[str] = ()) -> DataFrame:
+    """Each key's row with the greatest ``order``, by default the one pulled last, once.
 
     This is an aggregate, so a key's versions are reduced before the shuffle however many there are.
     Every column of ``frame`` is shuffled: select the needed ones first.
     """
+    order = order or schema.version_order(frame.columns)
     others = [identifier(name) for name in frame.columns if name not in keys]
     ranking = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     newest = frame.groupBy(*keys).agg(F.expr(f"max_by(struct({', '.join(others)}), {ranking}) AS _row"))

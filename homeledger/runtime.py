@@ -1,6 +1,6 @@
 """What jobs need from the cluster: a shared folder, reliable checkpoints and size limits."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -15,7 +15,10 @@ from homeledger import folders
 
 TASK_ROWS = "spark.homeledger.taskRows"
 BROADCAST_BYTES = "spark.homeledger.broadcastBytes"
+LOCAL_FOLDER_VARIABLE = "HOMELEDGER_LOCAL_FOLDER"
 OWNER_MARKER = "_HOMELEDGER"
+# Fewer rows than this are not worth a task or a file of their own.
+FEWEST_TASK_ROWS = 2500
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -29,13 +32,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then uses ``HOMELEDGER_LOCAL_FOLDER``, or else its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="homeledger-")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -99,7 +105,22 @@ def checkpoint_as_table(frame: DataFrame, path: str | None = None, /, **measures
     return _measured(frame, save, measures)
 
 
-def spread(table: DataFrame, *by: str, rows_per_task: int = 2500) -> DataFrame:
+def write_and_total(
+    frame: DataFrame, write: Callable[[DataFrame], DataFrame], *aggregates: Column
+) -> tuple[DataFrame, DataFrame]:
+    """``write(frame)``, and a one-row table of the named ``aggregates``, which are taken in that same pass."""
+    saved = _measured(frame, write, {"totals": F.to_json(F.struct(*aggregates))})
+    totals = F.from_json(F.lit(saved.measured["totals"]), frame.agg(*aggregates).schema)
+    return saved.frame, frame.sparkSession.range(0, 1, 1, 1).select(totals.alias("totals")).select("totals.*")
+
+
+def more_tasks(spark: SparkSession, rows: int, tasks: int, rows_per_task: int = FEWEST_TASK_ROWS) -> int | None:
+    """Over how many tasks to deal ``rows`` that now lie in ``tasks``; None if that would gain little."""
+    wanted = min(spark.sparkContext.defaultParallelism, rows // rows_per_task)
+    return wanted if wanted > 2 * tasks else None
+
+
+def spread(table: DataFrame, *by: str, rows_per_task: int = FEWEST_TASK_ROWS) -> DataFrame:
     """Repartition a freshly read table if its scan would leave most of the cluster idle.
 
     A Parquet row group is read by one task, and so is all the parsing and writing that follows it.
@@ -110,8 +131,8 @@ def spread(table: DataFrame, *by: str, rows_per_task: int = 2500) -> DataFrame:
     if readers.rdd.getNumPartitions() > 2 * slots:
         return table
     loads = [task["count"] for task in readers.groupBy("task").count().collect()]
-    wanted = min(slots, sum(loads) // rows_per_task)
-    return table.repartition(wanted, *by) if wanted > 2 * len(loads) else table
+    wanted = more_tasks(table.sparkSession, sum(loads), len(loads), rows_per_task)
+    return table.repartition(wanted, *by) if wanted else table
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -49,6 +49,8 @@ PULL_TABLES = {SOLD: "sold_pulls", LISTINGS: "listing_pulls"}
 
 # Columns that say where a row came from. They travel with the row but are not fields.
 LINEAGE = ("source_month", "pulled_at")
+# Tables made from pages and files say more exactly. Of two versions pulled at once, the greater in these is later.
+ORIGIN = ("page_id", "file_id", "record_no")
 
 RATE = "rate_30yr_fixed"
 RESIDENTIAL = "Residential"
@@ -111,7 +113,12 @@ PRIVATE_FIELDS = _fields("""
 
 def fields_of(columns: list[str]) -> list[str]:
     """The columns that are data rather than lineage."""
-    return [name for name in columns if name not in LINEAGE]
+    return [name for name in columns if name not in LINEAGE + ORIGIN]
+
+
+def version_order(columns: list[str]) -> list[str]:
+    """Those of ``columns`` by which one version of a listing is later than another."""
+    return ["pulled_at", *(name for name in ORIGIN if name in columns)]
 
 
 def text_fields_of(columns: list[str]) -> list[str]:

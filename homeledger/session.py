@@ -12,6 +12,8 @@ SETTINGS = {
     # Spark describes a plan anew after every stage, which is slow for plans a hundred columns wide.
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Parsing dozens of columns otherwise makes one method so long that the JVM interprets it, at half the speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams remember every key they have seen, which is too much for the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,9 +21,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-LONGEST_COMPILED_METHOD = 8000
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session for the jobs. Any other session works too."""
@@ -43,12 +42,3 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-def limit_generated_methods(spark: SparkSession) -> None:
-    """Have Spark split generated code that the JVM would not compile, unless the session sets its own limit.
-
-    Parsing dozens of columns otherwise makes one method so long that it is interpreted, at half the speed.
-    """
-    if spark.conf.get(METHOD_LIMIT, None) is None:
-        spark.conf.set(METHOD_LIMIT, LONGEST_COMPILED_METHOD)

@@ -66,4 +66,5 @@ def complete(query: str) -> str:
 
 def duckdb_statements() -> dict[str, str]:
     """The complete statement of every job that has one, by the job's name."""
-    return {path.stem: complete(path.read_text("utf-8")) for path in sorted(_PACKAGE.glob("*/**/*.sql"))}
+    paths = sorted(path for folder in ("plans", "streaming") for path in (_PACKAGE / folder).rglob("*.sql"))
+    return {path.stem: complete(path.read_text("utf-8")) for path in paths}
