@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger import schema
-from homeledger.functions.quoting import identifier, literal, literals
 from homeledger.plans.ingest import extraction
-from homeledger.runtime import checkpoint, output_folder, run_together
+from homeledger.runtime import output_folder, run_together
 from homeledger.sinks.tables import MONTH_FOLDER, source_months, write_by_month, write_table
-from homeledger.sources.extracts import OTHER_CELLS, file_records, keep_long_records, record_texts, split_files
+from homeledger.sources import extracts
+from homeledger.sources.extracts import OTHER_CELLS, SavedChunks
 from homeledger.sources.tables import Tables, load_table
 
-MOST_EXTRA_COLUMNS = 300
+_RESERVED_NAMES = (*schema.LINEAGE, *schema.ORIGIN, MONTH_FOLDER, OTHER_CELLS)
 
 # The fields that the jobs return. The written histories hold every column.
 RETURNED_FIELDS = {
@@ -41,15 +41,12 @@ def _files_of(files: DataFrame, kind: str, months: Sequence[str] | None) -> Data
     return files
 
 
-def _extra_columns(split: DataFrame, taken: Sequence[str]) -> list[str]:
-    """The undeclared header names that get a column of their own, the most common first.
-
-    A broken file can have thousands of names or unusable ones. Those stay in ``other_cells``.
-    """
-    names = split.selectExpr(f"explode(array_except(header, array({literals(taken)}))) AS name")
-    usable = names.filter(F.col("name").rlike(r"^\p{L}[\p{L}\p{N}_ /#%-]{0,99}\z"))
-    common = usable.groupBy("name").count().orderBy(F.desc("count"), "name").limit(MOST_EXTRA_COLUMNS)
-    return [row.name for row in common.collect()]
+def history_rows(chunks: SavedChunks, kind: str) -> DataFrame:
+    """The records with all declared fields of their kind, and a column for every other name in any header."""
+    fields = list(dict.fromkeys([*schema.STORED_FIELDS[kind], *chunks.header_names]))
+    lineage = [name for name in chunks.frame.columns if name in _RESERVED_NAMES]
+    needed = chunks.frame.select(*lineage, "first_record", "header", "records")
+    return extracts.chunk_records(needed, fields, extracts.column_names(fields, _RESERVED_NAMES)).drop(OTHER_CELLS)
 
 
 def consolidate_history(
@@ -57,24 +54,15 @@ def consolidate_history(
 ) -> DataFrame:
     """Write the records of one kind's files as a history with every column seen, and return it.
 
-    Records with more cells than their header cannot be aligned and are quarantined.
+    Each file is decoded and cut once. Records with more cells than their header cannot be aligned and are
+    quarantined.
     """
-    files = _files_of(files, kind, months)
-    split = split_files(files.drop("feed_kind")).drop("text_encoding")
-    inspected = checkpoint(keep_long_records(split)).frame
-
-    records = file_records(split.drop("file_name"), schema.STORED_FIELDS[kind])
-    extras = _extra_columns(inspected, [*records.columns, MONTH_FOLDER])
-    if extras:
-        records = records.selectExpr(
-            *records.columns[:-1],
-            *(f"try_element_at({OTHER_CELLS}, {literal(name)}) AS {identifier(name)}" for name in extras),
-            f"map_filter({OTHER_CELLS}, (_name, _text) -> _name NOT IN ({literals(extras)})) AS {OTHER_CELLS}",
-        )
+    split = extracts.split_files(_files_of(files, kind, months).drop("feed_kind")).drop("text_encoding")
+    chunks = extracts.save_chunks(split, "source_month")
     history, _ = run_together(
         files.sparkSession,
-        partial(write_by_month, records, history_path),
-        partial(write_table, record_texts(inspected), quarantine_path),
+        partial(write_by_month, history_rows(chunks, kind), history_path),
+        partial(write_table, extracts.long_records(chunks.frame), quarantine_path),
     )
     return history
 
@@ -82,9 +70,9 @@ def consolidate_history(
 def _consolidate(
     spark: SparkSession, tables: Tables, output_dir: str | None, kind: str, months: Sequence[str] | None
 ) -> DataFrame:
-    folder = f"{output_folder(spark, output_dir, 'consolidate')}/{kind}"
-    files = load_table(spark, tables, "extract_files")
-    history = consolidate_history(files, kind, f"{folder}/history", f"{folder}/long_records", months)
+    folder, files = output_folder(spark, output_dir, "consolidate"), load_table(spark, tables, "extract_files")
+    history_path = f"{folder}/{schema.HISTORY_TABLES[kind]}.parquet"
+    history = consolidate_history(files, kind, history_path, f"{folder}/{kind}/long_records", months)
     return history.selectExpr("file_id", "source_month", *RETURNED_FIELDS[kind])
 
 
@@ -94,7 +82,7 @@ def consolidate_sold_history(
     """Combine the delivered sold files into one history, each read in its own encoding and by its own header.
 
     Cells stay as delivered and nothing is deduplicated. A month in ``months`` without a file is an
-    error. The job writes ``sold/history`` and ``sold/long_records``, and a rerun replaces both.
+    error. The job writes the table ``sold_history`` and ``sold/long_records``, and a rerun replaces both.
     """
     return _consolidate(spark, tables, output_dir, schema.SOLD, months)
 

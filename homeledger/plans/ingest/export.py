@@ -1,39 +1,79 @@
-"""Handing histories to tools that read Latin-1 CSV."""
+"""Handing histories to tools that read Latin-1 CSV, and carrying such a history forward."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger import schema
-from homeledger.functions.quoting import literal
+from homeledger import folders, schema
+from homeledger.functions.quoting import identifier, literal
 from homeledger.functions.text import BEYOND_LATIN_1
-from homeledger.operators.columns import project, with_feed_names
+from homeledger.operators.columns import append_month, project, with_feed_names
 from homeledger.operators.normalize import blank_missing
 from homeledger.plans.ingest.consolidation import RETURNED_FIELDS
 from homeledger.runtime import output_folder, run_together, spread
 from homeledger.sinks.csv_files import write_csv_table
 from homeledger.sinks.tables import write_table
-from homeledger.sources.csv_files import LATIN_1, read_csv_table
+from homeledger.sources.csv_files import read_csv_table
+from homeledger.sources.extracts import LATIN_1, UTF_8
 from homeledger.sources.tables import Tables, load_table
 
 
-def export_history_csv(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
-    """Write the sold history as Latin-1 CSV that reads back without loss, and return what is read back.
+def _write_latin_1(history: DataFrame, kind: str, folder: str) -> str:
+    """Write a history's fields as Latin-1 CSV below ``folder`` and return its path.
 
-    The export goes to ``sold_history.csv``. Rows with a character that Latin-1 lacks go to
-    ``unencodable_rows`` instead of being written with a question mark in its place.
+    Rows with a character that Latin-1 lacks go to ``<kind>/unencodable_rows`` instead of being written
+    with a question mark in its place.
     """
-    folder = output_folder(spark, output_dir, "export")
-    export = f"{folder}/sold_history.csv"
-    history = project(spread(load_table(spark, tables, "sold_history")), [*schema.HISTORY_FIELDS, *schema.LINEAGE])
-    all_text = f"concat_ws('', {', '.join(schema.HISTORY_FIELDS)})"
-    unencodable = F.expr(f"{all_text} RLIKE {literal(BEYOND_LATIN_1)}")
-    writable = blank_missing(history.filter(~unencodable).drop(*schema.LINEAGE))
+    path = f"{folder}/{schema.HISTORY_TABLES[kind]}.csv"
+    fields = [identifier(name) for name in schema.fields_of(history.columns)]
+    unencodable = F.expr(f"concat_ws('', {', '.join(fields)}) RLIKE {literal(BEYOND_LATIN_1)}")
+    writable = blank_missing(history.filter(~unencodable).selectExpr(*fields))
     run_together(
+        history.sparkSession,
+        partial(write_csv_table, with_feed_names(writable), path, LATIN_1, overwrite=True),
+        partial(write_table, history.filter(unencodable), f"{folder}/{kind}/unencodable_rows"),
+    )
+    return path
+
+
+def write_history_csv(spark: SparkSession, tables: Tables, kind: str, folder: str) -> str:
+    """Export all declared fields of one kind's history, in order, below ``folder``; return the export's path."""
+    history = spread(load_table(spark, tables, schema.HISTORY_TABLES[kind]))
+    return _write_latin_1(project(history, [*schema.STORED_FIELDS[kind], *schema.LINEAGE]), kind, folder)
+
+
+def export_history_csv(
+    spark: SparkSession, tables: Tables, output_dir: str | None = None, kind: str = schema.SOLD
+) -> DataFrame:
+    """Write the sold or listings history as Latin-1 CSV that reads back without loss; return what is read back.
+
+    The export is ``sold_history.csv`` or ``listing_history.csv``. Rows with a character that Latin-1 lacks
+    go to ``<kind>/unencodable_rows``.
+    """
+    export = write_history_csv(spark, tables, kind, output_folder(spark, output_dir, "export"))
+    return read_csv_table(spark, export, LATIN_1).selectExpr(*RETURNED_FIELDS[kind])
+
+
+def extend_listings_csv(
+    spark: SparkSession,
+    history_csv: str,
+    extract_csv: str,
+    output_dir: str | None = None,
+    history_encoding: str = LATIN_1,
+    extract_encoding: str = UTF_8,
+) -> DataFrame:
+    """Append a CSV extract to a CSV listings history, each in its own encoding; return the result as read back.
+
+    Columns are matched by name and no row is deduplicated. The extended ``listing_history.csv`` is Latin-1,
+    and rows that it cannot hold go to ``listings/unencodable_rows``. A rerun replaces both.
+    """
+    folder = output_folder(spark, output_dir, "extend")
+    if any(folders.is_within(spark, path, f"{folder}/listing_history.csv") for path in (history_csv, extract_csv)):
+        raise ValueError("The extended history would replace its own input. Name another output folder.")
+    history, extract = run_together(
         spark,
-        partial(write_csv_table, with_feed_names(writable), export, LATIN_1, overwrite=True),
-        partial(write_table, history.filter(unencodable), f"{folder}/unencodable_rows"),
+        partial(read_csv_table, spark, history_csv, history_encoding),
+        partial(read_csv_table, spark, extract_csv, extract_encoding),
     )
-    read_back = read_csv_table(spark, export, LATIN_1, schema.HISTORY_FIELDS, line_end="\n")
-    return read_back.selectExpr(*RETURNED_FIELDS[schema.SOLD])
+    return read_csv_table(spark, _write_latin_1(append_month(history, extract), schema.LISTINGS, folder), LATIN_1)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from homeledger import schema
 from homeledger.functions import cells
 from homeledger.operators.columns import with_feed_names
-from homeledger.runtime import output_folder, run_together, spread
+from homeledger.runtime import checkpoint, output_folder, run_together, spread
 from homeledger.sinks.csv_files import csv_writer, write_csv_table, write_report
-from homeledger.sinks.tables import replace_months, source_months, write_table
-from homeledger.sources.feed import PAGES_PER_TASK, bad_pages, page_records, requested_records
+from homeledger.sinks.tables import replace_months, write_table
+from homeledger.sources.feed import PAGES_PER_TASK, bad_pages, parse_pages, parsed_records, requested_records
 from homeledger.sources.tables import Tables, load_table
 
+_PLACE = ("page_id", "record_no", *schema.LINEAGE)
+
 # The fields that the jobs return. The written extracts hold all of them.
 RETURNED_FIELDS = {
     schema.SOLD: """
@@ -39,25 +41,28 @@ RETURNED_FIELDS = {
 def extract_months(pages: DataFrame, kind: str, folder: str, months: Sequence[str] | None = None) -> DataFrame:
     """Extract one kind's records for ``months``, by default all, and return them with their fields as text.
 
-    Below ``folder`` this writes ``extracts`` (UTF-8 CSV by month, values as received; other months
-    are left alone), ``records`` (this run's rows as Parquet), ``bad_pages`` and ``exported_records``.
+    This run's records become the kind's table of pulls in ``folder``, ready to be appended or merged. Below
+    ``<folder>/<kind>`` go ``extracts`` (UTF-8 CSV by month, values as received; other months are left
+    alone), ``bad_pages`` and ``exported_records``.
     """
     fields = schema.EXTRACT_FIELDS[kind]
+    pulls, folder = f"{folder}/{schema.PULL_TABLES[kind]}.parquet", f"{folder}/{kind}"
     pages = pages.filter(F.col("feed_kind") == kind)
     if months is not None:
         pages = pages.filter(F.col("source_month").isin(list(months)))
 
-    received = page_records(spread(pages, rows_per_task=PAGES_PER_TASK), fields)
-    requested = requested_records(received).selectExpr("page_id", *schema.LINEAGE, *fields)
-    records, asked_months, _ = run_together(
+    parsed = parse_pages(spread(pages, rows_per_task=PAGES_PER_TASK), fields).drop("page_json")
+    saved = checkpoint(parsed, months=F.collect_set("source_month"))
+    asked_months = saved.measured["months"] if months is None else months
+    requested = requested_records(parsed_records(saved.frame, fields))
+    records, _ = run_together(
         pages.sparkSession,
-        partial(write_table, requested, f"{folder}/records"),
-        lambda: source_months(pages) if months is None else months,
-        partial(write_csv_table, bad_pages(pages).drop("page_json"), f"{folder}/bad_pages", overwrite=True),
+        partial(write_table, requested.selectExpr(*_PLACE, *fields), pulls),
+        partial(write_csv_table, bad_pages(saved.frame), f"{folder}/bad_pages", overwrite=True),
     )
 
     def extract_writer(rows: DataFrame) -> DataFrameWriter:
-        return csv_writer(with_feed_names(rows.drop("page_id", *schema.LINEAGE)))
+        return csv_writer(with_feed_names(rows.drop(*_PLACE)))
 
     tallies = records.selectExpr("source_month", "1 AS records").union(pages.selectExpr("source_month", "0"))
     exported = tallies.groupBy("source_month").agg(F.sum("records").alias("record_count"))
@@ -72,7 +77,7 @@ def extract_months(pages: DataFrame, kind: str, folder: str, months: Sequence[st
 def _extract(
     spark: SparkSession, tables: Tables, output_dir: str | None, kind: str, months: Sequence[str] | None
 ) -> DataFrame:
-    folder = f"{output_folder(spark, output_dir, 'extract')}/{kind}"
+    folder = output_folder(spark, output_dir, "extract")
     records = extract_months(load_table(spark, tables, "feed_pages"), kind, folder, months)
     return records.select("page_id", "source_month", *(cells.typed(n).alias(n) for n in RETURNED_FIELDS[kind]))
 

@@ -1,40 +1,91 @@
 """Starting a data folder from monthly CSV files that lie on storage."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeledger import schema
+from homeledger import folders, schema
 from homeledger.functions import cells
-from homeledger.operators.columns import project
-from homeledger.runtime import checkpoint, output_folder
+from homeledger.functions.months import MICROS_PER_DAY, source_month_start
+from homeledger.operators.joins import attach
+from homeledger.plans.ingest.consolidation import history_rows
+from homeledger.runtime import checkpoint, output_folder, run_together
 from homeledger.sinks.tables import write_table
-from homeledger.sources.csv_files import LATIN_1, read_monthly_extracts
+from homeledger.sources.csv_files import split_stored_files
+from homeledger.sources.extracts import LATIN_1, SavedChunks, long_records, save_chunks
+
+PREFIXES = {schema.SOLD: "Sold", schema.LISTINGS: "Listing"}
+
+
+def read_monthly_extracts(
+    spark: SparkSession, folder: str, prefix: str, months: Sequence[str] | None = None, encoding: str = LATIN_1
+) -> SavedChunks:
+    """Cut the files ``<prefix><yyyyMM>.csv`` and ``<prefix><yyyyMM>_<any>.csv`` into records with a ``source_month``.
+
+    Without ``months`` all files present are read. A named month without a file is an error, and so is
+    a file whose six digits are no month.
+    """
+
+    def names(months_glob: str) -> str:
+        return f"{folders.glob_escape(prefix)}{months_glob}{{.csv,_*.csv}}"
+
+    present = {name[len(prefix) :][:6] for name in folders.find(spark, folder, names("[0-9]" * 6))}
+    months = sorted(present if months is None else set(months))
+    absent = [month for month in months if month not in present]
+    if absent or not months:
+        raise FileNotFoundError(f"No {prefix} extract in {folder} for {', '.join(absent) or 'any month'}")
+    unreal = [month for month in months if month < "0001" or not "01" <= month[4:] <= "12"]
+    if unreal:
+        raise ValueError(f"{folder} has {prefix} extracts for {', '.join(unreal)}, which are no months.")
+
+    pattern = f"{folders.glob_escape(folder)}/{names('{' + ','.join(months) + '}')}"
+    month = F.regexp_extract("path", rf"/\Q{prefix}\E([0-9]{{6}})(_[^/]*)?\.csv(/|\z)", 1)
+    return save_chunks(split_stored_files(spark, pattern, encoding).withColumn("source_month", month), "source_month")
+
+
+def _with_pull_times(chunks: DataFrame) -> DataFrame:
+    """Set ``pulled_at`` to the end of the month, and count ``first_record`` through all files of the month."""
+    place = ["path", "first_record"]
+    name = F.regexp_extract("path", r"[^/]*\.csv(/.*)?\z", 0)
+    in_month = Window.partitionBy("source_month").orderBy(F.length(name), name, "first_record")
+    before = F.sum(F.size("records")).over(in_month) - F.size("records")
+    filled = chunks.filter(F.size("records") > 0)
+    month_end = F.timestamp_micros(F.unix_date(F.add_months(source_month_start(), 1)) * MICROS_PER_DAY)
+    numbered = attach(filled, filled.select(*place, before.alias("before")), place, largest=1)
+    return numbered.withColumns({"first_record": F.col("before"), "pulled_at": month_end})
 
 
 def import_monthly_extracts(
     spark: SparkSession,
-    data_dir: str,
+    csv_dir: str,
     output_dir: str | None = None,
     kind: str = schema.SOLD,
-    prefix: str = "Sold",
+    prefix: str | None = None,
     months: Sequence[str] | None = None,
     encoding: str = LATIN_1,
 ) -> DataFrame:
-    """Turn a folder of ``<prefix><yyyyMM>.csv`` files into the history table that the other jobs read.
+    """Turn a folder of ``Sold<yyyyMM>.csv`` or ``Listing<yyyyMM>.csv`` files into the history that other jobs read.
 
-    The table is written to ``output_dir``, which thereby becomes a data folder. It has all declared
-    fields and any others that a file has. A file's modification time stands in for ``pulled_at``. Rows
-    without a whole-number listing key go to ``<kind>_rows_without_key``.
+    The table is written to ``output_dir``, which thereby becomes a data folder. It has all declared fields
+    and any others that a file has. Files do not say when they were pulled, so ``pulled_at`` is the end of
+    the month plus a microsecond for each earlier record of that month: a later month, file or record is a
+    later version. Files of one month, told apart by ``_<number>``, go by that number. Rows without a
+    whole-number key go to ``<kind>/rows_without_key``, and records with too many cells to ``<kind>/long_records``.
     """
     folder = output_folder(spark, output_dir, "import")
-    rows = read_monthly_extracts(spark, data_dir, prefix, months, encoding)
-    columns = dict.fromkeys(["listingkey", *schema.LINEAGE, *schema.STORED_FIELDS[kind], *rows.columns])
-    # A CSV file with quoted line breaks is read by one task, so the rest of the work is spread first.
-    saved = checkpoint(project(rows, list(columns)).hint("rebalance")).frame
+    chunks = read_monthly_extracts(spark, csv_dir, PREFIXES[kind] if prefix is None else prefix, months, encoding)
+    rows = history_rows(chunks._replace(frame=_with_pull_times(chunks.frame)), kind)
+    pulled_at = F.timestamp_micros(F.unix_micros("pulled_at") + F.col("record_no"))
+    saved = checkpoint(rows.withColumn("pulled_at", pulled_at).drop("record_no")).frame
 
     key = cells.integer("listingkey")
-    write_table(saved.filter(key.isNull()), f"{folder}/{kind}_rows_without_key")
-    keyed = saved.withColumn("listingkey", key).filter(F.col("listingkey").isNotNull())
-    return write_table(keyed, f"{folder}/{schema.HISTORY_TABLES[kind]}.parquet")
+    keyed = saved.filter(key.isNotNull()).withColumn("listingkey", key)
+    history, *_ = run_together(
+        spark,
+        partial(write_table, keyed, f"{folder}/{schema.HISTORY_TABLES[kind]}.parquet"),
+        partial(write_table, saved.filter(key.isNull()), f"{folder}/{kind}/rows_without_key"),
+        partial(write_table, long_records(chunks.frame), f"{folder}/{kind}/long_records"),
+    )
+    return history

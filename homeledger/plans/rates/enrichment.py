@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from homeledger import schema
 from homeledger.config import DEFAULT_CONFIG, CleaningConfig
 from homeledger.functions import cells, months
-from homeledger.operators.columns import append_month
+from homeledger.operators.columns import append_month, project
 from homeledger.operators.enrich import enrich_with_rates, join_monthly_rates, monthly_mean, unmatched_rate_count
 from homeledger.operators.normalize import blank_missing
 from homeledger.runtime import output_folder, spread
@@ -31,16 +31,18 @@ def write_enriched_sales(
     return enriched
 
 
-def enrich_sales_with_rates(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
+def enrich_sales_with_rates(
+    spark: SparkSession, tables: Tables, output_dir: str | None = None, encoding: str | None = None
+) -> DataFrame:
     """Store the sold history with each row's closing month and that month's mean 30-year rate.
 
     Every row is kept exactly once, with a null rate if it has no readable closing date or its month
-    has no rate.
+    has no rate. The history may lack any column, and may be CSV in ``encoding``.
     """
-    sold, series = load_table(spark, tables, "sold_history"), load_rate_series(spark, tables)
+    sold, series = load_table(spark, tables, "sold_history", encoding), load_rate_series(spark, tables)
     enriched = write_enriched_sales(sold, series, output_folder(spark, output_dir, "enrich"))
     shown = ["listingkey", "pulled_at", "propertytype", "closeprice", "closedate", "year_month", schema.RATE]
-    return blank_missing(enriched.select(*shown))
+    return blank_missing(project(enriched, shown))
 
 
 def rate_coverage_audit(spark: SparkSession, tables: Tables) -> DataFrame:

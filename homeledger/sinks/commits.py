@@ -9,12 +9,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homeledger import folders
 from homeledger.operators.columns import union_by_name
 from homeledger.operators.versions import latest
 from homeledger.sinks.tables import MONTH_FOLDER, write_table
 
+# The load that holds a history as it was before anything was appended.
+INITIAL_LOAD = "initial"
+
 
 def _finished(spark: SparkSession, path: str, label: str) -> list[str]:
     markers = folders.find(spark, path, f"{label}=*/{folders.DONE_MARKER}")
@@ -32,6 +36,10 @@ class Loads:
         """Where a load is stored."""
         return f"{self.path}/load={name}"
 
+    def names(self) -> list[str]:
+        """The finished loads."""
+        return _finished(self.spark, self.path, "load")
+
     def append(self, name: str, frame: DataFrame) -> None:
         """Add the rows of ``frame``, unless a load of this name is there already."""
         if not folders.is_done(self.spark, self.folder(name)):
@@ -39,8 +47,7 @@ class Loads:
 
     def read(self) -> DataFrame:
         """The rows of all finished loads, aligned by column name."""
-        names = _finished(self.spark, self.path, "load")
-        return union_by_name(self.spark.read.parquet(self.folder(name)).drop(MONTH_FOLDER) for name in names)
+        return union_by_name(self.spark.read.parquet(self.folder(name)).drop(MONTH_FOLDER) for name in self.names())
 
 
 @dataclass(frozen=True)
@@ -81,40 +88,49 @@ class Steps:
 class KeyedTable:
     """One row per key, kept current by writing only the rows that change.
 
-    Of a key's rows the one that is greatest in ``precedence`` counts, and among equals the one
-    written last. Every ``compact_every`` steps the changes are folded into a snapshot, which bounds
-    the number of folders that a reader has to merge.
+    Of a key's rows the one that is greatest in ``precedence`` counts, and among equals the one written
+    last. Each step is a run of its own. Once ``merge_width`` or more of the newest runs are together twice
+    the size of their oldest, they become one. So a row is rewritten, and a reader opens a run, only about as
+    often as the table has doubled.
     """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...]
     precedence: tuple[str, ...] = ()
-    compact_every: int = 20
-
-    @property
-    def _changes(self) -> Steps:
-        return Steps(self.spark, f"{self.path}/changes")
-
-    @property
-    def _snapshots(self) -> Steps:
-        return Steps(self.spark, f"{self.path}/snapshots")
+    merge_width: int = 6
+
+    def _folder(self, run: range) -> str:
+        return f"{self.path}/steps={run[0]}-{run[-1]}"
+
+    def _runs(self) -> list[range]:
+        """The finished runs that no longer run contains, oldest first."""
+        bounds = [tuple(map(int, name.split("-"))) for name in _finished(self.spark, self.path, "steps")]
+        runs: list[range] = []
+        for first, last in sorted(bounds, key=lambda bound: (bound[0], -bound[1])):
+            if not runs or first >= runs[-1].stop:
+                runs.append(range(first, last + 1))
+        return runs
+
+    def _merged(self, runs: Sequence[range]) -> DataFrame:
+        if not runs:
+            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
+        tables = [self.spark.read.parquet(self._folder(run)) for run in runs]
+        if len(tables) == 1:
+            return tables[0]
+        rows = union_by_name(table.withColumn("step", F.lit(run[-1])) for run, table in zip(runs, tables))
+        return latest(rows, self.keys, (*self.precedence, "step")).drop("step")
 
     def upsert(self, changed: DataFrame, number: int) -> None:
         """Store step ``number``; ``changed`` holds at most one row per key."""
-        self._changes.write(changed, number)
-        if (number + 1) % self.compact_every == 0 and number not in self._snapshots.numbers():
-            self._snapshots.write(self.read(), number)
+        write_table(changed, self._folder(range(number, number + 1)))
+        runs = self._runs()
+        sizes = [folders.size_of(self.spark, self._folder(run)) for run in runs]
+        for oldest in range(len(runs) - self.merge_width + 1):
+            if sum(sizes[oldest:]) >= 2 * sizes[oldest]:
+                write_table(self._merged(runs[oldest:]), self._folder(range(runs[oldest].start, runs[-1].stop)))
+                return
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot = self._snapshots.numbers()[-1:]
-        changes = [number for number in self._changes.numbers() if [number] > snapshot]
-        if not changes:
-            return self._snapshots.read_last()
-        rows = self._changes.read(changes)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
-        if len(snapshot + changes) > 1:
-            rows = latest(rows, self.keys, (*self.precedence, "step"))
-        return rows.drop("step")
+        return self._merged(self._runs())

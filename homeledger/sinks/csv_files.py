@@ -11,6 +11,7 @@ from homeledger.runtime import run_together
 
 # Quotes inside a cell are doubled. Spark would then give NUL a special meaning, so a noncharacter takes its place.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": chr(0xFFFF)}
+ENCODING_NOTE = "_ENCODING"
 
 
 def csv_writer(frame: DataFrame, encoding: str = "UTF-8") -> DataFrameWriter:
@@ -28,9 +29,17 @@ def csv_writer(frame: DataFrame, encoding: str = "UTF-8") -> DataFrameWriter:
 def write_csv_table(frame: DataFrame, path: str, encoding: str = "UTF-8", overwrite: bool = False) -> None:
     """Write a table as CSV files, one per task. An existing ``path`` is an error unless ``overwrite`` is set."""
     csv_writer(frame, encoding).save(path, mode="overwrite" if overwrite else "error")
+    if encoding != "UTF-8":
+        folders.write_note(frame.sparkSession, f"{path}/{ENCODING_NOTE}", encoding)
     folders.mark_done(frame.sparkSession, path)
 
 
+def stored_encoding(spark: SparkSession, path: str) -> str:
+    """The encoding that ``write_csv_table`` used for ``path``; UTF-8 if it did not write it."""
+    note = f"{path}/{ENCODING_NOTE}"
+    return folders.read_note(spark, note) if folders.find(spark, path, f"{ENCODING_NOTE}*") else "UTF-8"
+
+
 def write_report(report: DataFrame, path: str, order_by: str | None = None) -> None:
     """Write a report as one CSV file. Only for results with a row per column, flag or month."""
     single = report.coalesce(1)

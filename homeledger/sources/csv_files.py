@@ -1,86 +1,89 @@
-"""CSV files on storage, read with Spark's CSV source."""
+"""CSV files on storage. Their bytes go through the same reader as delivered files, so both give the same cells."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from homeledger import folders
-from homeledger.functions import cells
-from homeledger.operators.columns import header_name, union_by_name
-from homeledger.runtime import run_together
-from homeledger.sinks.csv_files import QUOTING
+from homeledger.functions.cells import MISSING_TOKENS
+from homeledger.operators.joins import attach
+from homeledger.runtime import checkpoint
+from homeledger.sources import extracts
+from homeledger.sources.extracts import LATIN_1, OTHER_CELLS, RECORDS_PER_CHUNK, UTF_8
 
-UTF_8 = "UTF-8"
-LATIN_1 = "ISO-8859-1"
+WHOLE_FILE_BYTES = "spark.homeledger.wholeFileBytes"
 
 
-def _reader(spark: SparkSession, encoding: str, line_end: str | None) -> DataFrameReader:
-    reader = spark.read.options(encoding=encoding, multiLine=True, **QUOTING)
-    return reader.option("lineSep", line_end) if line_end else reader
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of large files, read block by block, each with the number of the ``record`` that it is part of.
 
+    A line ends a record if an even number of quotes comes before its end. Each block is counted for both
+    cases, and one summary row per block then tells which case holds.
+    """
+    lines = spark.read.option("lineSep", "\n").text([folders.glob_escape(path) for path in paths]).selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        f"decode(binary(value), '{LATIN_1}') AS bytes",
+    )
+    lines = lines.withColumn("quotes", F.octet_length("bytes") - F.octet_length(F.replace("bytes", F.lit('"'))))
+    in_block, in_file = Window.partitionBy("path", "block").orderBy("line"), Window.partitionBy("path").orderBy("block")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    counts = {"even_ends": F.count_if(~F.col("odd")).over(earlier), "odd_ends": F.count_if("odd").over(earlier)}
+    lines = checkpoint(lines.withColumn("odd", F.sum("quotes").over(in_block) % 2 == 1).withColumns(counts)).frame
+
+    ends = F.expr("if(starts_quoted, odd_ends, even_ends)")
+    blocks = lines.groupBy("path", "block").agg(
+        F.sum("quotes").alias("quotes"), F.expr("count_if(NOT odd) AS even_ends"), F.expr("count_if(odd) AS odd_ends")
+    )
+    blocks = blocks.withColumn("starts_quoted", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1)
+    starts = blocks.select("path", "block", "starts_quoted", (F.sum(ends).over(in_file) - ends).alias("record"))
+    return attach(lines, starts, ["path", "block"]).withColumn("record", F.col("record") + ends)
 
-def read_header(spark: SparkSession, path: str, encoding: str = UTF_8) -> tuple[str, ...]:
-    """A file's header names in order, repeats included. An empty file has none."""
-    first = _reader(spark, encoding, None).csv(path).head()
-    return tuple(header_name(name or "") for name in first or ())
 
+def _split_large_files(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
+    """What ``split_files`` gives, but with a row for every few thousand records of a file."""
+    first_record = (F.col("record") - F.col("record") % RECORDS_PER_CHUNK).alias("first_record")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "bytes")))["bytes"]
+    content = F.encode(F.concat(F.array_join(in_order, "\n"), F.lit("\n")), LATIN_1)
+    pieces = _numbered_lines(spark, paths).groupBy("path", first_record).agg(content.alias("file_bytes"))
+    pieces = checkpoint(pieces.withColumn("text_encoding", F.lit(encoding))).frame
+
+    openings = extracts.file_headers(pieces).filter("size(header) > 0").groupBy("path")
+    headers = openings.agg(F.min("first_record").alias("opening"), F.min_by("header", "first_record").alias("header"))
+    cut = attach(pieces, headers, ["path"], "inner").withColumn("records", extracts.all_records())
+    records = F.expr("slice(records, if(first_record = opening, 2, 1), size(records)) AS records")
+    return cut.select("path", "first_record", "header", records)
 
-def read_csv_table(
-    spark: SparkSession,
-    path: str | list[str],
-    encoding: str = UTF_8,
-    header: Sequence[str] | None = None,
-    line_end: str | None = None,
-) -> DataFrame:
-    """Read CSV files that share one header as text columns, with missing cells as null.
 
-    Of a repeated header name the first column counts, and a column without a name is named by its
-    position. Pass ``header`` if it is known, to save reading it, and ``line_end`` to keep line breaks
-    inside quoted cells exactly as they are.
+def split_stored_files(spark: SparkSession, pattern: str, encoding: str) -> DataFrame:
+    """The ``path``, ``header`` and ``records`` of the files that a glob matches or whose folder it matches.
+
+    A file over ``spark.homeledger.wholeFileBytes`` is read by many tasks and gives many rows, whose
+    ``first_record`` rises with their place in the file. Such a file must not have stray quotes.
     """
-    if header is None:
-        header = read_header(spark, path if isinstance(path, str) else path[0], encoding)
-    names = [name if name and header.index(name) == place else f"_c{place}" for place, name in enumerate(header)]
-    by_position = StructType([StructField(name, StringType()) for name in names])
-    rows = _reader(spark, encoding, line_end).csv(path, schema=by_position, header=True)
-    kept = [name for name, written in zip(names, header) if written in (name, "")]
-    return rows.select(*(cells.cell(name).alias(name) for name in kept))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    is_large = F.col("length") > int(spark.conf.get(WHOLE_FILE_BYTES, str(32 << 20)))
+    contents = files.filter(~is_large).selectExpr("path", "0L AS first_record", "content AS file_bytes")
+    split = extracts.split_files(contents.withColumn("text_encoding", F.lit(encoding))).drop("text_encoding")
+    large = [file.path for file in files.filter(is_large).select("path").collect()]
+    return split.unionByName(_split_large_files(spark, large, encoding)) if large else split
 
 
-def read_monthly_extracts(
-    spark: SparkSession, folder: str, prefix: str, months: Sequence[str] | None = None, encoding: str = LATIN_1
+def read_csv_table(
+    spark: SparkSession, path: str, encoding: str = UTF_8, missing: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
-    """Read ``<prefix><yyyyMM>.csv`` for each month into one table, with ``source_month`` and ``pulled_at``.
+    """Read a CSV file, or a folder of them, as text columns that are aligned by header name.
 
-    Spark aligns the files of one scan by position, which would shift values when a header drifts.
-    Files are therefore scanned in groups of equal header and the groups aligned by name. Without
-    ``months`` all files present are read; a named month that has no file is an error.
+    Cells in ``missing`` are null, short records are padded, and of a repeated name the first column counts.
+    A record with more cells than its header cannot be aligned and is an error.
     """
-    present = {name[-10:-4]: f"{folder}/{name}" for name in folders.find(spark, folder, _pattern(prefix))}
-    months = list(present if months is None else dict.fromkeys(months))
-    absent = [month for month in months if month not in present]
-    if absent or not months:
-        raise FileNotFoundError(f"No {prefix} extract in {folder} for {', '.join(absent) or 'any month'}")
-
-    paths = [present[month] for month in months]
-    headers = run_together(spark, *(partial(read_header, spark, path, encoding) for path in paths))
-    paths_by_header = defaultdict(list)
-    for path, header in zip(paths, headers):
-        paths_by_header[header].append(path)
-
-    lineage = {
-        "source_month": F.regexp_extract("_metadata.file_path", r"([0-9]{6})\.csv(/[^/]*)?\z", 1),
-        "pulled_at": F.col("_metadata.file_modification_time"),
-    }
-    return union_by_name(
-        read_csv_table(spark, alike, encoding, header).withColumns(lineage)
-        for header, alike in paths_by_header.items()
-    )
-
-
-def _pattern(prefix: str) -> str:
-    return prefix + "[0-9]" * 6 + ".csv"
+    chunks = extracts.save_chunks(split_stored_files(spark, folders.glob_escape(path), encoding), "path")
+    if chunks.long_records:
+        example = extracts.long_records(chunks.frame).first()
+        raise ValueError(f"{example.path} has a record with more cells than its header: {example.record_text[:200]}")
+    names = extracts.column_names(chunks.header_names, ())
+    by_place = [f"cell_{place}" for place in range(len(names))]
+    records = extracts.chunk_records(chunks.frame.drop("path"), chunks.header_names, by_place, missing)
+    return records.drop("record_no", OTHER_CELLS).toDF(*names)

@@ -4,18 +4,21 @@ Each file has its own header and encoding, so a single CSV scan cannot read them
 records and cells with Spark's string functions instead, and cells are found by header name.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions.cells import MISSING_TOKENS, WHITE_SPACE
-from homeledger.functions.quoting import identifier, literals
+from homeledger.functions.quoting import literals
 from homeledger.operators.columns import BYTE_ORDER_MARK
 from homeledger.operators.filters import keep_where
-from homeledger.operators.normalize import blank_missing
-from homeledger.sources.csv_files import LATIN_1, UTF_8
+from homeledger.runtime import checkpoint
 
+UTF_8 = "UTF-8"
+LATIN_1 = "ISO-8859-1"
 OTHER_CELLS = "other_cells"
 RECORDS_PER_CHUNK = 5_000
 
@@ -63,53 +66,111 @@ def file_headers(files: DataFrame) -> DataFrame:
     return first.withColumn("header", _header(F.col("_first"))).drop("file_bytes", "_first")
 
 
+def all_records() -> Column:
+    """The texts of a file's records, the header included."""
+    return F.regexp_extract_all(_decoded(), F.lit(_RECORD), 0)
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``header`` and by ``records``, the list of the data records' texts."""
     lines = F.col("_lines")
     parts = {"header": _header(F.get(lines, 0)), "records": F.slice(lines, 2, F.size(lines))}
-    with_lines = files.withColumn("_lines", F.regexp_extract_all(_decoded(), F.lit(_RECORD), 0))
+    with_lines = files.withColumn("_lines", all_records())
     return with_lines.withColumns(parts).drop("file_bytes", "_lines")
 
 
-def keep_long_records(split: DataFrame) -> DataFrame:
-    """Reduce the ``records`` of split files to those with more cells than the header."""
-    return split.withColumn("records", F.filter("records", lambda text: cell_count(text) > F.size("header")))
+def _is_long(record: Column) -> Column:
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return (commas >= F.size("header")) & (cell_count(record) > F.size("header"))
 
 
-def record_texts(split: DataFrame) -> DataFrame:
-    """One row per record of split files: the file's columns and ``record_text``."""
-    return split.withColumn("record_text", F.explode(F.array_compact("records"))).drop("header", "records")
+def long_records(split: DataFrame) -> DataFrame:
+    """One row for each record with more cells than its header: the file's columns and ``record_text``."""
+    found = split.withColumn("record_text", F.explode(F.filter("records", _is_long)))
+    return found.drop("header", "records", "first_record")
 
 
-def file_records(split: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per record of split files: the file's columns, then ``fields`` as cells.
+def in_chunks(split: DataFrame, *gather_by: str) -> DataFrame:
+    """Shuffle split files in chunks of records, which gathers small files in few tasks and spreads large ones.
 
-    Short records are padded with nulls and long ones left out. Cells under any other header name
-    are kept in the map ``other_cells``. Records are shuffled in chunks, which gathers a month's
-    small files in few tasks and spreads a large file over many.
+    ``first_record`` is the number of a chunk's first record in its file.
     """
-    file_columns = [name for name in split.columns if name not in ("header", "records")]
-    starts = F.sequence(F.lit(1), F.size("records") + 1, F.lit(RECORDS_PER_CHUNK))
-    pieces = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_CHUNK))
-    chunks = split.select(*file_columns, "header", F.posexplode(pieces).alias("_chunk", "records"))
+    file_columns = [name for name in split.columns if name not in ("records", "first_record")]
+    offset = F.col("first_record") if "first_record" in split.columns else F.lit(0).cast("bigint")
 
-    wanted = f"array({literals(fields)})"
-    layouts = chunks.hint("rebalance", "source_month", "_chunk").selectExpr(
-        *file_columns,
-        "header",
-        "records",
+    def chunk(start: Column) -> Column:
+        records = F.slice("records", start + 1, RECORDS_PER_CHUNK)
+        return F.struct((offset + start).alias("first_record"), records.alias("records"))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), F.lit(RECORDS_PER_CHUNK))
+    chunks = split.select(*file_columns, F.inline(F.transform(starts, chunk)))
+    return chunks.hint("rebalance", *gather_by, "first_record")
+
+
+class SavedChunks(NamedTuple):
+    """Files cut into records once, with all their header names and the number of their long records."""
+
+    frame: DataFrame
+    header_names: list[str]
+    long_records: int
+
+
+def save_chunks(split: DataFrame, *gather_by: str) -> SavedChunks:
+    """Checkpoint ``in_chunks``. The names come in the order of the widest header, then of the next widest."""
+    saved = checkpoint(
+        in_chunks(split, *gather_by),
+        headers=F.to_json(F.collect_set("header")),
+        long_records=F.sum(F.size(F.filter("records", _is_long))),
+    )
+    headers = sorted(json.loads(saved.measured["headers"]), key=lambda header: (-len(header), header))
+    names = dict.fromkeys(name for header in headers for name in header)
+    return SavedChunks(saved.frame, list(names), saved.measured["long_records"] or 0)
+
+
+def column_names(header_names: Sequence[str], reserved: Collection[str]) -> list[str]:
+    """A distinct column name for each header name: itself, or with ``csv_`` in front if it is empty or reserved."""
+    taken, names = {"", *reserved, *header_names}, []
+    for name in header_names:
+        if not name or name in reserved:
+            while name in taken:
+                name = f"csv_{name}"
+            taken.add(name)
+        names.append(name)
+    return names
+
+
+def chunk_records(
+    chunks: DataFrame, fields: Sequence[str], names: Sequence[str] = (), missing: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
+    """One row per record of ``in_chunks``: the file's columns, ``record_no``, then ``fields`` as cells.
+
+    Short records are padded with nulls and long ones left out. Cells in ``missing`` are null. The columns
+    are called ``names``, by default like the fields. Cells under any other header name are kept in the
+    map ``other_cells``.
+    """
+    file_columns = [name for name in chunks.columns if name not in ("header", "records", "first_record")]
+    wanted = f"cast(array({literals(fields)}) AS array<string>)"
+    layouts = chunks.selectExpr(
+        "*",
         "size(header) AS _width",
         f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS _positions",
         f"transform(array_except(header, {wanted}),"
         " name -> named_struct('name', name, 'position', int(array_position(header, name)) - 1)) AS _others",
     )
-    records = record_texts(layouts).withColumn("_cells", _cells(F.col("record_text")))
-    fitting = keep_where(records, F.size("_cells") <= F.col("_width"))
+    records = layouts.select("*", F.posexplode("records").alias("_index", "_text"))
+    cells = F.transform(_cells(F.col("_text")), lambda cell: F.when(~cell.isin(*missing), cell))
+    fitting = keep_where(records.withColumn("_cells", cells), F.size("_cells") <= F.col("_width"))
 
     others = "map_from_entries(transform(_others, other -> struct(other.name, get(_cells, other.position))))"
     aligned = fitting.selectExpr(
         *file_columns,
-        *(f"get(_cells, get(_positions, {index})) AS {identifier(name)}" for index, name in enumerate(fields)),
-        f"map_filter({others}, (name, text) -> text NOT IN ({literals(MISSING_TOKENS)})) AS {OTHER_CELLS}",
+        "first_record + _index",
+        *(f"get(_cells, get(_positions, {index})) AS _{index}" for index in range(len(fields))),
+        f"map_filter({others}, (name, text) -> text IS NOT NULL)",
     )
-    return blank_missing(aligned, fields)
+    return aligned.toDF(*file_columns, "record_no", *(names or fields), OTHER_CELLS)
+
+
+def file_records(split: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ``chunk_records`` of split files, with each source month's small files gathered."""
+    return chunk_records(in_chunks(split, "source_month"), fields)

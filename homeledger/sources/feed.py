@@ -15,8 +15,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NEXT_LINK = "@odata.nextLink"
 _ENVELOPE = f"items array<struct<`{_NEXT_LINK}`: string, `end of page`: string>>, error string"
 
-# The colon after a member's name, followed by a number that has a fraction or an exponent.
-_DECIMAL_MEMBER = r':(?=\s*+-?[0-9]++[.eE])(?<=\w" ?:)\s*+([0-9.eE+-]++)'
+# The end of a member's name, followed by a number that Spark would not print as it is written.
+_DECIMAL_MEMBER = r'"(?<=\w")\s*+:\s*+(?=-?[0-9]++[.eE]|-0)([0-9.eE+-]++)'
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
@@ -24,12 +24,14 @@ def check_pages(pages: DataFrame) -> DataFrame:
 
     A page is good if its status is 200 and its body is exactly one well-formed JSON object. Spark
     stops reading at the end of the first value, so the body is parsed inside a list with a closing
-    item, which is reached only if nothing else follows the object.
+    item, which comes second only if nothing else follows the object. That item holds the body's hash,
+    so no body can imitate it.
     """
-    wrapped = F.concat(F.lit('{"items":['), "page_json", F.lit(',{"end of page":""}]}'))
+    seal = F.xxhash64("page_json").cast("string")
+    wrapped = F.concat(F.lit('{"items":['), "page_json", F.lit(',{"end of page":"'), seal, F.lit('"}]}'))
     envelope = F.from_json(wrapped, _ENVELOPE, {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"})
     body, closing = F.get("_envelope.items", 0), F.get("_envelope.items", 1)
-    well_formed = F.col("_envelope.error").isNull() & body.isNotNull() & closing["end of page"].isNotNull()
+    well_formed = F.col("_envelope.error").isNull() & body.isNotNull() & closing["end of page"].eqNullSafe(seal)
     problem = (
         F.when(F.col("http_status").isNull(), "no response")
         .when(F.col("http_status") != 200, "error response")
@@ -39,16 +41,11 @@ def check_pages(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_envelope", envelope).withColumns(checked).drop("_envelope")
 
 
-def bad_pages(pages: DataFrame) -> DataFrame:
-    """The failed and malformed pages, each with its ``problem``."""
-    return keep_where(check_pages(pages), F.col("problem").isNotNull()).drop("has_next_page")
-
-
 def records_of_page(fields: Sequence[str]) -> Column:
     """The objects in a checked page's ``value`` as structs of text; null unless the page is good."""
     record = "struct<" + ", ".join(f"{schema.FEED_NAMES[name]}: string" for name in fields) + ">"
     # Quoting keeps a number's digits: Spark would print 17021321.0 as 1.7021321E7.
-    body = F.regexp_replace("page_json", _DECIMAL_MEMBER, ':"$1"')
+    body = F.regexp_replace("page_json", _DECIMAL_MEMBER, '":"$1"')
 
     def value(text: Column, element: str) -> Column:
         return F.from_json(text, f"value array<{element}>", _STRICT_JSON)["value"]
@@ -63,17 +60,33 @@ def records_of_page(fields: Sequence[str]) -> Column:
     return F.when(F.col("problem").isNull(), F.array_compact(F.coalesce(value(body, record), one_by_one)))
 
 
-def page_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per record of each good page: the page's columns, ``record_no`` and ``fields`` as text.
+def parse_pages(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add each page's ``problem`` and ``records``. Only a page with a problem keeps its body.
 
-    Absent and JSON-null fields are null, and members that are not in ``fields`` are discarded.
+    Save the result if both the records and the bad pages are wanted, so that each body is checked once.
     """
-    page_columns = [name for name in pages.columns if name != "page_json"]
-    records = check_pages(pages).select(
-        *page_columns, F.posexplode(records_of_page(fields)).alias("record_no", "record")
-    )
+    body_if_bad = F.when(F.col("problem").isNotNull(), F.col("page_json"))
+    parsed = check_pages(pages).withColumns({"records": records_of_page(fields), "page_json": body_if_bad})
+    return parsed.drop("has_next_page")
+
+
+def bad_pages(parsed: DataFrame) -> DataFrame:
+    """The failed and malformed ones of parsed pages, each with its ``problem``."""
+    return keep_where(parsed.drop("records"), F.col("problem").isNotNull())
+
+
+def parsed_records(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per record of parsed pages: the page's columns, ``record_no`` and ``fields`` as text."""
+    page_columns = [name for name in parsed.columns if name not in ("page_json", "problem", "records")]
+    # Spark would parse each page once more to test for an empty list, but not for an outer explode.
+    records = parsed.select(*page_columns, F.posexplode_outer("records").alias("record_no", "record"))
     members = (f"record.{schema.FEED_NAMES[name]} AS {name}" for name in fields)
-    return records.selectExpr(*page_columns, "record_no", *members)
+    return records.filter("record_no IS NOT NULL").selectExpr(*page_columns, "record_no", *members)
+
+
+def page_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The records of all good pages. Absent and JSON-null fields are null, and other members are discarded."""
+    return parsed_records(parse_pages(pages, fields), fields)
 
 
 def requested_records(records: DataFrame) -> DataFrame:

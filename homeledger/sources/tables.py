@@ -1,32 +1,65 @@
 """The named tables that jobs read."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homeledger import folders
+from homeledger.functions import cells
 from homeledger.operators.columns import normalize_headers
-from homeledger.session import limit_generated_methods
+from homeledger.sinks.commits import INITIAL_LOAD, Loads
+from homeledger.sinks.csv_files import stored_encoding
 from homeledger.sinks.tables import MONTH_FOLDER
 from homeledger.sources.csv_files import read_csv_table
 
-# A job's input: the path of a data folder, or DataFrames by table name.
-Tables = str | Mapping[str, DataFrame]
+# A job's input: a data folder, several of which the first with a table supplies it, or DataFrames by table name.
+Tables = str | Sequence[str] | Mapping[str, DataFrame]
 
+# Outputs of later stages that hold every row of a table, and so stand in for it where it is absent.
+STAND_INS = {"sold_history": ("enriched_sales", "tiers/flagged")}
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table, or a UTF-8 CSV table if the path ends in ``.csv``, with tidy column names."""
-    limit_generated_methods(spark)
+
+def read_table(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
+    """A Parquet table, or by its path's ending a ``.csv`` table or appended ``.loads``, with tidy column names.
+
+    CSV is read in ``encoding``; by default in the one that these jobs wrote it in, and otherwise as UTF-8.
+    """
+    path = path.rstrip("/")
     if path.endswith(".csv"):
-        return read_csv_table(spark, path)
+        return read_csv_table(spark, path, encoding or stored_encoding(spark, path))
+    if path.endswith(".loads"):
+        return Loads(spark, path).read()
     return normalize_headers(spark.read.parquet(path).drop(MONTH_FOLDER))
 
 
-def load_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    """The input table called ``name``. In a data folder that is ``<name>.parquet``, or else ``<name>.csv``."""
+def _is_table(spark: SparkSession, path: str) -> bool:
+    return INITIAL_LOAD in Loads(spark, path).names() if path.endswith(".loads") else folders.exists(spark, path)
+
+
+def _find_table(spark: SparkSession, tables: Tables, name: str) -> str | None:
+    entries = [f"{name}.loads", f"{name}.parquet", f"{name}.csv", *STAND_INS.get(name, ())]
+    data_dirs = tables if isinstance(tables, (list, tuple)) else [tables]
+    paths = (f"{data_dir}/{entry}" for data_dir in data_dirs for entry in entries)
+    return next((path for path in paths if _is_table(spark, path)), None)
+
+
+def has_table(spark: SparkSession, tables: Tables, name: str) -> bool:
+    """Whether ``load_table`` would find a table of this name."""
+    return name in tables if isinstance(tables, Mapping) else _find_table(spark, tables, name) is not None
+
+
+def load_table(spark: SparkSession, tables: Tables, name: str, encoding: str | None = None) -> DataFrame:
+    """The input table called ``name``. A ``listingkey`` stored as text is read as a whole number, or else null."""
     if isinstance(tables, Mapping):
-        limit_generated_methods(spark)
-        return normalize_headers(tables[name])
-    parquet, csv = f"{tables}/{name}.parquet", f"{tables}/{name}.csv"
-    only_csv = not folders.exists(spark, parquet) and folders.exists(spark, csv)
-    return read_table(spark, csv if only_csv else parquet)
+        table = normalize_headers(tables[name])
+    elif path := _find_table(spark, tables, name):
+        table = read_table(spark, path, encoding)
+    else:
+        raise FileNotFoundError(f"There is no table {name} in {tables}.")
+    has_text_key = ("listingkey", "string") in table.dtypes
+    return table.withColumn("listingkey", cells.integer("listingkey")) if has_text_key else table
+
+
+def load_versions(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """The rows of a history or of pulls that have a listing key. The others are versions of no listing."""
+    return load_table(spark, tables, name).filter("listingkey IS NOT NULL")

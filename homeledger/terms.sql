@@ -77,7 +77,7 @@ file_lines AS (
     WHERE record_no > 0 GROUP BY file_id, record_no
 ),
 file_records AS (
-    SELECT file_id, feed_kind, source_month, header, cells
+    SELECT file_id, feed_kind, source_month, pulled_at, record_no, header, cells
     FROM file_lines JOIN file_headers USING (file_id) WHERE width <= len(header)
 ),
 
