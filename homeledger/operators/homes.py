@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from homeledger import schema
 from homeledger.functions import cells, geo, months
 from homeledger.operators import quality
-from homeledger.operators.columns import union_by_name
-from homeledger.operators.filters import filter_property_type
 from homeledger.operators.normalize import coerce_dates
 from homeledger.operators.versions import latest
 
@@ -53,31 +51,44 @@ def attributes(frame: DataFrame, names: Sequence[str], others: Mapping[str, Colu
     return [column.alias(name) for name, column in ({name: read(name) for name in names} | others).items()]
 
 
-def _versions(history: DataFrame, names: Sequence[str], others: Mapping[str, Column]) -> DataFrame:
-    return history.select("listingkey", "pulled_at", *attributes(history, names, others))
+def _versions(history: DataFrame, *columns: Column) -> DataFrame:
+    """Each row's key and place among the key's versions, and ``columns``. A row without a key is no version."""
+    keyed = history.filter("listingkey IS NOT NULL")
+    return keyed.select("listingkey", *schema.version_order(history.columns), *columns)
 
 
-def _with_other_types(residential: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the versions that are not Residential. They can only supersede a home, so no other cell is read."""
-    other_types = history.filter(~F.col("propertytype").eqNullSafe(schema.RESIDENTIAL))
-    return union_by_name([residential, other_types.select("listingkey", "pulled_at")])
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return latest(versions).drop(*schema.version_order(versions.columns))
+
+
+def _only_for_homes(history: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Blank ``fields`` in the rows that are not Residential. These can only supersede a home, so nothing is parsed."""
+    kept = f"if(propertytype = '{schema.RESIDENTIAL}', {{}}, NULL)"
+    return history.withColumns({name: F.expr(kept.format(name)) for name in fields if name in history.columns})
+
+
+def _attributes_where(
+    condition: Column, frame: DataFrame, names: Sequence[str], others: Mapping[str, Column]
+) -> list[Column]:
+    columns = zip(dict.fromkeys([*names, *others]), attributes(frame, names, others))
+    return [F.when(condition, column).alias(name) for name, column in columns]
 
 
 def latest_rows(history: DataFrame, *names: str, **others: Column) -> DataFrame:
     """``listingkey`` and the named attributes of each key's latest row, of any type and status."""
-    return latest(_versions(history, names, others)).drop("pulled_at")
+    return _latest_versions(_versions(history, *attributes(history, names, others)))
 
 
 def sale_versions(sold: DataFrame, *names: str, **others: Column) -> DataFrame:
     """Every row's key and time. The ready Residential ones have ``is_home_sale`` true and the named attributes."""
-    marked = quality.mark_ready(filter_property_type(sold))
-    return _with_other_types(_versions(marked, names, {**others, "is_home_sale": F.col("ready")}), sold)
+    marked = quality.mark_ready(_only_for_homes(sold, (*quality.READY_AMOUNTS, *quality.READY_DATES)))
+    ready = F.col("ready")
+    return _versions(marked, *_attributes_where(ready, marked, names, others), ready.alias("is_home_sale"))
 
 
 def home_sales(sold: DataFrame, *names: str, **others: Column) -> DataFrame:
     """``listingkey`` and the named attributes of the latest sold rows that are ready and Residential."""
-    versions = sale_versions(sold, *names, **others)
-    return latest(versions).filter("is_home_sale").drop("pulled_at", "is_home_sale")
+    return _latest_versions(sale_versions(sold, *names, **others)).filter("is_home_sale").drop("is_home_sale")
 
 
 def is_located() -> Column:
@@ -96,14 +107,12 @@ def home_listings(listings: DataFrame, *names: str, **others: Column) -> DataFra
     A listing ends when an offer is accepted. Without one it ends at its last status change, unless
     it is still active or that date is unknown; then it is known to have lasted until it was pulled.
     """
-    dated = coerce_dates(filter_property_type(listings))
+    dated = coerce_dates(_only_for_homes(listings, schema.DATE_FIELDS))
     withdrawn_on = F.when(cells.status() != "active", F.col("contractstatuschangedate"))
-    span = {
-        "start": F.col("listingcontractdate"),
-        "end": F.coalesce("purchasecontractdate", withdrawn_on, months.utc_day("pulled_at")),
-    }
-    versions = _with_other_types(_versions(dated, names, {**others, **span}), listings)
-    return latest(versions).drop("pulled_at").filter(F.col("start") <= F.col("end"))
+    start = F.col("listingcontractdate")
+    end = F.coalesce("purchasecontractdate", withdrawn_on, months.utc_day("pulled_at"))
+    columns = _attributes_where(start.isNotNull(), dated, names, {**others, "start": start, "end": end})
+    return _latest_versions(_versions(dated, *columns)).filter(F.col("start") <= F.col("end"))
 
 
 def price_per_sqft() -> Column:

@@ -39,11 +39,8 @@ def value_counts(frame: DataFrame, name: str) -> DataFrame:
     )
 
 
-def count_values(frame: DataFrame, names: Sequence[str], raw: bool = False, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and named column: ``column_name``, ``dtype``, ``value_count`` and the group's ``row_count``.
-
-    With ``raw`` the missing tokens in text columns do not count as values.
-    """
+def value_totals(frame: DataFrame, names: Sequence[str], raw: bool = False) -> list[Column]:
+    """The aggregates behind ``count_values``: ``row_count``, and ``entries`` with each named column's values."""
     types = dict(frame.dtypes)
 
     def entry(name: str) -> str:
@@ -54,8 +51,15 @@ def count_values(frame: DataFrame, names: Sequence[str], raw: bool = False, by:
 
     entry_type = "struct<column_name: string, dtype: string, value_count: bigint>"
     entries = F.expr(f"cast(array({', '.join(map(entry, names))}) AS array<{entry_type}>)")
-    totals = frame.groupBy(*by).agg(entries.alias("entries"), F.count("*").alias("row_count"))
-    return totals.select(*by, F.inline("entries"), "row_count")
+    return [entries.alias("entries"), F.count("*").alias("row_count")]
+
+
+def count_values(frame: DataFrame, names: Sequence[str], raw: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and named column: ``column_name``, ``dtype``, ``value_count`` and the group's ``row_count``.
+
+    With ``raw`` the missing tokens in text columns do not count as values.
+    """
+    return frame.groupBy(*by).agg(*value_totals(frame, names, raw)).select(*by, F.inline("entries"), "row_count")
 
 
 def missing_shares(counts: DataFrame) -> DataFrame:
@@ -73,10 +77,15 @@ def missing_report(frame: DataFrame, threshold: float = 0.90) -> DataFrame:
     )
 
 
+def column_types_from(totals: DataFrame) -> DataFrame:
+    """The ``column_type_report`` for ``value_totals`` that were taken already."""
+    counts = totals.select(F.inline("entries"))
+    return counts.selectExpr("column_name", "dtype AS dtype_after_cleaning", "value_count AS non_null_count")
+
+
 def column_type_report(frame: DataFrame) -> DataFrame:
     """Each field of a typed table with its type and its number of values."""
-    counts = count_values(frame, schema.fields_of(frame.columns))
-    return counts.selectExpr("column_name", "dtype AS dtype_after_cleaning", "value_count AS non_null_count")
+    return column_types_from(frame.agg(*value_totals(frame, schema.fields_of(frame.columns))))
 
 
 def infer_column_types(frame: DataFrame) -> DataFrame:

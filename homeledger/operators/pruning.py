@@ -9,7 +9,7 @@ from homeledger import schema
 from homeledger.config import DEFAULT_CONFIG, CleaningConfig
 from homeledger.functions.quoting import identifier, literals
 from homeledger.operators.normalize import normalize
-from homeledger.operators.profile import count_values, missing_shares
+from homeledger.operators.profile import missing_shares, value_totals
 from homeledger.operators.quality import FLAG_SUFFIX
 
 SPARSE_REASON = "more than {:.0%} missing and not a core field"
@@ -30,14 +30,24 @@ def _is_one_of(names: Sequence[str]) -> Column:
     return F.expr(f"column_name IN ({literals(names)})" if names else "false")
 
 
+def sparseness_totals(normalized: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> list[Column]:
+    """The aggregates that a drop plan is made from."""
+    return value_totals(normalized, _droppable(normalized.columns, config))
+
+
 def drop_plan(normalized: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per column to drop: ``column_name``, ``reason`` and ``missing_pct``.
 
     A column goes if it is too sparse and not protected, or else if it is private. Shares are taken
     over all rows, before any is removed.
     """
-    shares = missing_shares(count_values(normalized, _droppable(normalized.columns, config)))
-    sparse = _is_one_of(_unprotected(normalized.columns, config)) & (F.col("missing_pct") > config.sparse_share)
+    return drop_plan_from(normalized.agg(*sparseness_totals(normalized, config)), normalized.columns, config)
+
+
+def drop_plan_from(totals: DataFrame, columns: list[str], config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ``drop_plan`` of a table with these ``columns``, whose ``sparseness_totals`` were taken already."""
+    shares = missing_shares(totals.select(F.inline("entries"), "row_count"))
+    sparse = _is_one_of(_unprotected(columns, config)) & (F.col("missing_pct") > config.sparse_share)
     reason = F.when(sparse, SPARSE_REASON.format(config.sparse_share))
     reason = reason.when(_is_one_of(config.private), PRIVATE_REASON)
     return shares.select("column_name", reason.alias("reason"), "missing_pct").filter("reason IS NOT NULL")

@@ -1,4 +1,7 @@
-"""Reports on flagged sales. All count rows before any is removed."""
+"""Reports on flagged sales. All count rows before any is removed.
+
+Every report is made from the one row of ``flag_totals``, so a job that wants them all needs a single pass.
+"""
 
 from collections.abc import Sequence
 
@@ -12,9 +15,23 @@ from homeledger.operators import quality
 GEO_CHECKS = (*quality.COORDINATE_FLAGS, "invalid_coordinates_flag")
 
 
-def _flag_totals(flagged: DataFrame, flags: Sequence[str]) -> DataFrame:
+def _flag_entries(flags: Sequence[str]) -> Column:
     entries = (f"struct({literal(flag)} AS flag, count_if({identifier(flag)}) AS true_count)" for flag in flags)
-    return flagged.selectExpr(f"array({', '.join(entries)}) AS entries", "count(*) AS row_count")
+    return F.expr(f"array({', '.join(entries)})")
+
+
+def flag_totals(flagged: DataFrame) -> list[Column]:
+    """The aggregates that the reports need besides ``row_count``."""
+    return [
+        _flag_entries(quality.flag_columns(flagged)).alias("flags"),
+        _flag_entries(GEO_CHECKS).alias("geo_checks"),
+        F.count_if(quality.is_ready()).alias("ready_rows"),
+        F.count_if(quality.is_ready() & quality.is_located()).alias("geo_valid_rows"),
+    ]
+
+
+def _totals(flagged: DataFrame) -> DataFrame:
+    return flagged.agg(F.count("*").alias("row_count"), *flag_totals(flagged))
 
 
 def _numbered(totals: DataFrame, entries: Column) -> DataFrame:
@@ -44,37 +61,46 @@ def flag_line(flag: str = "flag", count: str = "true_count", total: str = "row_c
     return F.expr(f"concat('- ', {flag}, ': ', {count}, ' (', {percent}, '%)')")
 
 
+def flag_counts_from(totals: DataFrame) -> DataFrame:
+    """The ``flag_counts`` for totals that were taken already."""
+    return _numbered(totals, _most_frequent_first("flags")).withColumn("summary_line", flag_line()).drop("row_count")
+
+
 def flag_counts(flagged: DataFrame) -> DataFrame:
     """How often each flag fires, most frequent first and ties by name, each with its summary line."""
-    totals = _flag_totals(flagged, quality.flag_columns(flagged))
-    report = _numbered(totals, _most_frequent_first("entries"))
-    return report.withColumn("summary_line", flag_line()).drop("row_count")
+    return flag_counts_from(_totals(flagged))
 
 
-def geo_quality_report(flagged: DataFrame) -> DataFrame:
-    """How many rows fail each coordinate check, and how many fail any."""
-    return _numbered(_flag_totals(flagged, GEO_CHECKS), F.col("entries")).selectExpr(
+def geo_quality_from(totals: DataFrame) -> DataFrame:
+    """The ``geo_quality_report`` for totals that were taken already."""
+    return _numbered(totals, F.col("geo_checks")).selectExpr(
         "flag AS geo_check", "report_position", "true_count AS issue_count", "true_pct AS issue_pct"
     )
 
 
-def cleaning_summary(flagged: DataFrame, input_columns: list[str], dropped: Sequence[str]) -> DataFrame:
+def geo_quality_report(flagged: DataFrame) -> DataFrame:
+    """How many rows fail each coordinate check, and how many fail any."""
+    return geo_quality_from(_totals(flagged))
+
+
+def cleaning_summary(
+    totals: DataFrame, input_columns: list[str], flagged_columns: list[str], dropped: Sequence[str]
+) -> DataFrame:
     """Rows and columns before and after cleaning, as ``metric`` and ``metric_value``."""
-    ready = quality.is_ready()
     metrics = {
-        "initial_rows": F.count("*"),
-        "removed_rows": F.count_if(~ready),
-        "cleaned_rows": F.count_if(ready),
-        "geo_valid_rows": F.count_if(ready & quality.is_located()),
+        "initial_rows": F.col("row_count"),
+        "removed_rows": F.col("row_count") - F.col("ready_rows"),
+        "cleaned_rows": F.col("ready_rows"),
+        "geo_valid_rows": F.col("geo_valid_rows"),
         "initial_columns": F.lit(len(schema.fields_of(input_columns))),
         "dropped_columns": F.lit(len(dropped)),
-        "final_columns": F.lit(len(set(schema.fields_of(flagged.columns)) - set(dropped))),
+        "final_columns": F.lit(len(set(schema.fields_of(flagged_columns)) - set(dropped))),
     }
     entries = (
         F.struct(F.lit(name).alias("metric"), value.cast("bigint").alias("metric_value"))
         for name, value in metrics.items()
     )
-    return flagged.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return totals.select(F.inline(F.array(*entries)))
 
 
 def summary_text(summary: DataFrame, flag_report: DataFrame) -> str:

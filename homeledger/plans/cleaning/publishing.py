@@ -10,11 +10,11 @@ from homeledger.config import DEFAULT_CONFIG, CleaningConfig
 from homeledger.operators import pruning, quality, reports
 from homeledger.operators.columns import project
 from homeledger.operators.enrich import enrich_with_rates
-from homeledger.operators.profile import column_type_report
+from homeledger.operators.profile import column_types_from
 from homeledger.operators.tiers import Tiers, flag_sales, tier_counts_by_month
-from homeledger.runtime import checkpoint, output_folder, run_together, spread
+from homeledger.runtime import output_folder, run_together
 from homeledger.sinks.csv_files import write_report, write_reports, write_text
-from homeledger.sinks.tables import read_months, source_months
+from homeledger.sinks.tables import gather_months, read_months, source_months
 from homeledger.sinks.tiers import read_tiers, replace_tier_months, write_cleaned_tiers, write_flagged_tier
 from homeledger.sources.rates import load_rate_series
 from homeledger.sources.tables import Tables, load_table, read_table
@@ -23,45 +23,30 @@ DROP_PLAN = "reports/dropped_columns"
 DROP_PLAN_SCHEMA = "column_name string, reason string, missing_pct double"
 
 
-def write_quality_tiers(enriched: DataFrame, folder: str, config: CleaningConfig = DEFAULT_CONFIG) -> Tiers:
-    """Clean enriched sales and store ``tiers`` and their drop plan below ``folder``."""
-    flagged = write_flagged_tier(flag_sales(enriched, config), f"{folder}/tiers")
-    plan = checkpoint(pruning.drop_plan(flagged, config)).frame
-    tiers, _ = run_together(
-        enriched.sparkSession,
-        partial(write_cleaned_tiers, flagged, pruning.planned_columns(plan), f"{folder}/tiers"),
-        partial(write_report, plan, f"{folder}/{DROP_PLAN}"),
-    )
-    return tiers
-
-
 def publish_cleaned_sales(enriched: DataFrame, folder: str, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Store the tiers and all five ``reports`` below ``folder``, and return the summary.
+    """Clean enriched sales, store ``tiers`` and all five ``reports`` below ``folder``, and return the summary.
 
-    The reports are taken from the stored tiers, so they describe exactly what was published.
+    All statistics are taken while the tiers are written, so they cost no pass of their own and describe
+    exactly what was published.
     """
-    spark = enriched.sparkSession
-    tiers = write_quality_tiers(enriched, folder, config)
-    dropped = [name for name in tiers.flagged.columns if name not in tiers.analysis_ready.columns]
-
-    def save_counts() -> DataFrame:
-        summary, flag_report = run_together(
-            spark,
-            lambda: checkpoint(reports.cleaning_summary(tiers.flagged, enriched.columns, dropped)).frame,
-            lambda: checkpoint(reports.flag_counts(tiers.flagged)).frame,
-        )
-        run_together(
-            spark,
-            partial(write_report, flag_report, f"{folder}/reports/flag_counts"),
-            lambda: write_text(spark, reports.summary_text(summary, flag_report), f"{folder}/reports/summary"),
-        )
-        return summary
-
-    descriptions = {
-        "column_types": column_type_report(tiers.analysis_ready),
-        "geo_quality": reports.geo_quality_report(tiers.flagged),
-    }
-    summary, _ = run_together(spark, save_counts, partial(write_reports, descriptions, f"{folder}/reports"))
+    spark, flagged = enriched.sparkSession, flag_sales(enriched, config)
+    aggregates = *pruning.sparseness_totals(flagged, config), *reports.flag_totals(flagged)
+    stored, totals = write_flagged_tier(flagged, f"{folder}/tiers", *aggregates)
+    plan, flag_report = pruning.drop_plan_from(totals, flagged.columns, config), reports.flag_counts_from(totals)
+    dropped = pruning.planned_columns(plan)
+    summary = reports.cleaning_summary(totals, enriched.columns, flagged.columns, dropped)
+
+    def save_cleaned_tiers() -> None:
+        ready_totals = write_cleaned_tiers(stored, dropped, f"{folder}/tiers")
+        write_report(column_types_from(ready_totals), f"{folder}/reports/column_types")
+
+    tables = {"dropped_columns": plan, "flag_counts": flag_report, "geo_quality": reports.geo_quality_from(totals)}
+    run_together(
+        spark,
+        save_cleaned_tiers,
+        partial(write_reports, tables, f"{folder}/reports"),
+        lambda: write_text(spark, reports.summary_text(summary, flag_report), f"{folder}/reports/summary"),
+    )
     return summary
 
 
@@ -71,15 +56,18 @@ def clean_sales(
     output_dir: str | None = None,
     sales_path: str | None = None,
     config: CleaningConfig = DEFAULT_CONFIG,
+    encoding: str | None = None,
 ) -> DataFrame:
     """Run the whole cleaning job: normalize, flag, prune columns, and publish three tiers and five reports.
 
-    The input is the table ``sold_history``, or the Parquet or CSV table at ``sales_path``, which
-    may lack any column. It is enriched first unless it has rates already. Returns the row and column
-    counts before and after. A rerun overwrites all outputs.
+    The input is the table ``sold_history``, or the Parquet or CSV table at ``sales_path``, which may
+    lack any column; ``encoding`` is that of CSV. It is enriched first unless it has rates already.
+    Returns the row and column counts before and after. A rerun overwrites all outputs.
     """
-    sales = read_table(spark, sales_path) if sales_path else load_table(spark, tables, "sold_history")
-    sales = spread(sales, "source_month") if "source_month" in sales.columns else spread(sales)
+    if sales_path:
+        sales = gather_months(read_table(spark, sales_path, encoding))
+    else:
+        sales = gather_months(load_table(spark, tables, "sold_history", encoding))
     if schema.RATE not in sales.columns:
         sales = enrich_with_rates(sales, load_rate_series(spark, tables), formats=config.date_formats)
     return publish_cleaned_sales(sales, output_folder(spark, output_dir, "clean"), config)
@@ -97,11 +85,9 @@ def refresh_published_tiers(
     tier_folder = f"{folder}/tiers"
     enrich = partial(enrich_with_rates, series=load_rate_series(spark, tables), formats=config.date_formats)
     parts = [DROP_PLAN, *(f"tiers/{name}" for name in Tiers._fields)]
-    if all(folders.is_done(spark, f"{folder}/{part}") for part in parts):
-        published = read_months(spark, f"{tier_folder}/flagged")
-    else:
-        history = spread(load_table(spark, tables, "sold_history"), "source_month")
-        published = write_quality_tiers(enrich(history), folder, config).flagged
+    if not all(folders.is_done(spark, f"{folder}/{part}") for part in parts):
+        publish_cleaned_sales(enrich(gather_months(load_table(spark, tables, "sold_history"))), folder, config)
+    published = read_months(spark, f"{tier_folder}/flagged")
 
     pulls = load_table(spark, tables, "sold_pulls")
     plan = spark.read.csv(f"{folder}/{DROP_PLAN}", DROP_PLAN_SCHEMA, header=True, escape='"', multiLine=True)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from homeledger import folders
-from homeledger.runtime import run_together
+from homeledger.runtime import more_tasks, run_together, spread
 
 MONTH_FOLDER = "month_folder"
 
@@ -37,6 +37,22 @@ def _folder_of(month: str) -> str:
     return month if re.fullmatch("[0-9]{6}", month) else "other-" + hashlib.sha256(month.encode()).hexdigest()
 
 
+def gather_months(table: DataFrame) -> DataFrame:
+    """Prepare a freshly read table for ``write_by_month``, where each task writes a file for each of its months.
+
+    A table that is roughly in month order is not shuffled. One whose months are mixed all through is.
+    """
+    if "source_month" not in table.columns:
+        return spread(table)
+    files = table.groupBy(F.spark_partition_id().alias("task"), "source_month").count()
+    file_count, tasks, months, rows = files.selectExpr(
+        "count(*)", "size(collect_set(task))", "size(collect_set(source_month))", "coalesce(sum(count), 0)"
+    ).first()
+    if wanted := more_tasks(table.sparkSession, rows, tasks):
+        return table.repartition(wanted, "source_month")
+    return table.hint("rebalance", "source_month") if file_count > 2 * (tasks + months) else table
+
+
 def write_by_month(frame: DataFrame, path: str) -> DataFrame:
     """Write a whole table with one folder per source month and return the stored copy.
 

@@ -3,27 +3,30 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from homeledger import schema
+from homeledger.operators.profile import value_totals
 from homeledger.operators.tiers import Tiers, derive_tiers
-from homeledger.runtime import run_together
+from homeledger.runtime import run_together, write_and_total
 from homeledger.sinks.tables import read_months, replace_months, write_by_month
 
 
-def write_flagged_tier(flagged: DataFrame, folder: str) -> DataFrame:
-    """Store flagged sales before any row or column is dropped, and return the stored copy."""
-    return write_by_month(flagged, f"{folder}/flagged")
+def write_flagged_tier(flagged: DataFrame, folder: str, *aggregates: Column) -> tuple[DataFrame, DataFrame]:
+    """Store flagged sales before any row or column is dropped; return the stored copy and its ``aggregates``."""
+    return write_and_total(flagged, partial(write_by_month, path=f"{folder}/flagged"), *aggregates)
 
 
-def write_cleaned_tiers(stored_flagged: DataFrame, dropped: Sequence[str], folder: str) -> Tiers:
-    """Derive and store the two cleaned tiers. Starting from the stored copy, no cell is parsed twice."""
-    tiers = derive_tiers(stored_flagged, dropped)
-    ready, geo_valid = run_together(
+def write_cleaned_tiers(stored_flagged: DataFrame, dropped: Sequence[str], folder: str) -> DataFrame:
+    """Derive and store the two cleaned tiers, and return the ``value_totals`` of the analysis-ready one."""
+    _, ready, geo_valid = derive_tiers(stored_flagged, dropped)
+    write_ready = partial(write_by_month, path=f"{folder}/analysis_ready")
+    (_, totals), _ = run_together(
         stored_flagged.sparkSession,
-        partial(write_by_month, tiers.analysis_ready, f"{folder}/analysis_ready"),
-        partial(write_by_month, tiers.geo_valid, f"{folder}/geo_valid"),
+        partial(write_and_total, ready, write_ready, *value_totals(ready, schema.fields_of(ready.columns))),
+        partial(write_by_month, geo_valid, f"{folder}/geo_valid"),
     )
-    return Tiers(stored_flagged, ready, geo_valid)
+    return totals
 
 
 def replace_tier_months(flagged: DataFrame, months: Sequence[str], dropped: Sequence[str], folder: str) -> None:
