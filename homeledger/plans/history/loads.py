@@ -4,6 +4,7 @@ Each job first stores the history it is given, unless ``output_dir`` holds it fr
 and then applies the pulls. Running one again with the same pulls changes nothing.
 """
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,49 +12,72 @@ from pyspark.sql import functions as F
 
 from homeledger import folders, schema
 from homeledger.functions.quoting import identifier
-from homeledger.operators.columns import union_by_name
+from homeledger.operators.columns import project, union_by_name
 from homeledger.operators.joins import attach, lookup_table
 from homeledger.operators.normalize import blank_missing
 from homeledger.operators.versions import latest
-from homeledger.runtime import output_folder, run_together, spread
-from homeledger.sinks.commits import Loads, Steps
+from homeledger.runtime import Checkpoint, output_folder, run_together, spread
+from homeledger.sinks.commits import INITIAL_LOAD, Loads
 from homeledger.sinks.csv_files import write_report
-from homeledger.sinks.tables import read_months, replace_months, source_months, write_by_month
-from homeledger.sources.tables import Tables, load_table
+from homeledger.sinks.key_ranges import KeyRanges
+from homeledger.sinks.tables import gather_months, read_months, replace_months, source_months, write_by_month
+from homeledger.sources.tables import Tables, has_table, load_table, load_versions
 
 IDENTITY = ("listingkey", *schema.LINEAGE)
 
 
-def pull_name(pull: DataFrame) -> str:
-    """A name made from a pull's rows, so that the same pull is recognized when it is offered again."""
-    row_hash = F.xxhash64(*IDENTITY).cast("decimal(38, 0)")
-    rows, total = pull.agg(F.count("*"), F.sum(row_hash)).first()
-    return f"pull-{rows}-{int(total or 0) % 2**64:016x}"
+def pull_names(pulls: DataFrame) -> dict[str, str]:
+    """For each file of a table, a name made from its rows, so that it is recognized under any other path.
+
+    A table that is not read from files is one pull.
+    """
+    hashed = pulls.select(F.input_file_name().alias("file"), F.xxhash64(*IDENTITY).cast("decimal(38, 0)").alias("hash"))
+    files = hashed.groupBy("file").agg(F.count("*"), F.sum("hash")).collect()
+    return {file: f"{rows}-{int(total) % 2**64:016x}" for file, rows, total in files}
+
+
+def append_unseen_pulls(history: Loads, pulls: DataFrame) -> None:
+    """Append, as one load, the files of ``pulls`` that no finished load has taken yet."""
+    spark, notes = history.spark, f"{history.path}/pulls"
+    noted = set(history.names()) & set(folders.find(spark, notes, "pull-*"))
+    taken = {name for load in noted for name in folders.read_note(spark, f"{notes}/{load}").split()}
+    offered = pull_names(pulls)
+    unseen = {file: name for file, name in offered.items() if name not in taken}
+    if unseen:
+        note = "\n".join(sorted(unseen.values()))
+        load = f"pull-{hashlib.sha256(note.encode()).hexdigest()[:32]}"
+        folders.write_note(spark, f"{notes}/{load}", note)
+        history.append(load, pulls if unseen == offered else pulls.filter(F.input_file_name().isin(list(unseen))))
 
 
 def append_new_extracts(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
-    """Append the pulls to both stored histories by column name, and return what is then stored.
+    """Append the pulls to the stored histories by column name, and return what is then stored.
 
-    Only the pulled rows are written. Nothing is deduplicated, even for a month that is there already.
+    Each file of pulls is appended once, however often it is offered, and only its rows are written. Nothing
+    is deduplicated, even for a month that is there already. A kind without a table of pulls is skipped. The
+    output folder is a data folder with the appended ``sold_history`` and ``listing_history``.
     """
     folder = output_folder(spark, output_dir, "append")
+    kinds = [kind for kind, name in schema.PULL_TABLES.items() if has_table(spark, tables, name)]
+    if not kinds:
+        raise FileNotFoundError(f"There is no table of pulls in {tables}.")
 
     def append(kind: str) -> DataFrame:
-        history = Loads(spark, f"{folder}/{kind}_loads")
-        pull = load_table(spark, tables, schema.PULL_TABLES[kind])
-        run_together(
-            spark,
-            lambda: history.append("initial", spread(load_table(spark, tables, schema.HISTORY_TABLES[kind]))),
-            lambda: history.append(pull_name(pull), pull),
-        )
+        name = schema.HISTORY_TABLES[kind]
+        history = Loads(spark, f"{folder}/{name}.loads")
+        writes = [partial(append_unseen_pulls, history, load_table(spark, tables, schema.PULL_TABLES[kind]))]
+        if INITIAL_LOAD not in history.names():
+            initial = load_table(spark, tables, name)
+            writes.append(lambda: history.append(INITIAL_LOAD, spread(initial)))
+        run_together(spark, *writes)
         return history.read().withColumn("feed_kind", F.lit(kind))
 
-    stored = union_by_name(run_together(spark, *(partial(append, kind) for kind in schema.HISTORY_TABLES)))
+    stored = union_by_name(run_together(spark, *(partial(append, kind) for kind in kinds)))
     shown = """
         mlsstatus listingcontractdate closedate listprice closeprice unparsedaddress listagentemail
         originatingsystemname
     """.split()
-    return blank_missing(stored.select("feed_kind", *IDENTITY, *shown), shown)
+    return blank_missing(project(stored, ["feed_kind", *IDENTITY, *shown]), shown)
 
 
 def replace_pulled_months(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +88,7 @@ def replace_pulled_months(spark: SparkSession, tables: Tables, output_dir: str |
     path = f"{output_folder(spark, output_dir, 'replace')}/listing_history.parquet"
     pulls = load_table(spark, tables, "listing_pulls")
     if not folders.is_done(spark, path):
-        write_by_month(spread(load_table(spark, tables, "listing_history"), "source_month"), path)
+        write_by_month(gather_months(load_table(spark, tables, "listing_history")), path)
     pulled_months, _ = run_together(spark, partial(source_months, pulls), partial(replace_months, pulls, path))
 
     origin = F.when(F.col("source_month").isin(pulled_months), "pull").otherwise("history")
@@ -72,7 +96,7 @@ def replace_pulled_months(spark: SparkSession, tables: Tables, output_dir: str |
     return blank_missing(read_months(spark, path).select(origin.alias("origin"), *IDENTITY, *shown), shown)
 
 
-def merge_pulls(stored: DataFrame, pulls: DataFrame) -> DataFrame:
+def merge_pulls(stored: DataFrame, pulls: DataFrame, pulled_keys: Checkpoint) -> DataFrame:
     """Merge each key's latest pulled row into a table with one row per key, and record the ``merge_action``.
 
     A pulled row wins only if it was fetched strictly later, so a replay cannot undo a correction.
@@ -88,9 +112,8 @@ def merge_pulls(stored: DataFrame, pulls: DataFrame) -> DataFrame:
         old = f"stored.{column}" if name in stored.columns else "NULL"
         return f"if({pull_wins}, pulled.{column}, {old}) AS {column}" if name in pulled.columns else old
 
-    pulled_keys = lookup_table(pulls.select("listingkey").distinct())
-    kept = attach(stored, pulled_keys, ["listingkey"], "left_anti").withColumn("merge_action", F.lit("kept"))
-    touched = attach(stored, pulled_keys, ["listingkey"], "left_semi").alias("stored")
+    kept = attach(stored, pulled_keys, ["listingkey"], "left_anti", largest=1).withColumn("merge_action", F.lit("kept"))
+    touched = attach(stored, pulled_keys, ["listingkey"], "left_semi", largest=1).alias("stored")
     pairs = pulled.alias("pulled").join(touched, F.expr("stored.listingkey = pulled.listingkey"), "left")
     changed = pairs.selectExpr(*map(merged, dict.fromkeys(stored.columns + pulled.columns)), action)
     return union_by_name([kept, changed])
@@ -99,18 +122,29 @@ def merge_pulls(stored: DataFrame, pulls: DataFrame) -> DataFrame:
 def upsert_sold_pulls(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Merge the pulled sales into the stored table of current sales, which has one row per listing.
 
-    The merged table is a new snapshot in ``current_sales``, so a stop leaves the old table whole.
-    The rows per action are reported in ``merge_actions``.
+    ``current_sales`` is stored by key range. Only the ranges with a pulled key are read and rewritten, and
+    a stop leaves the old table whole. The rows per action are reported in ``merge_actions``.
     """
     folder = output_folder(spark, output_dir, "upsert")
-    snapshots = Steps(spark, f"{folder}/current_sales")
-    if snapshots.numbers():
-        stored = snapshots.read_last().drop("merge_action")
-    else:
-        stored = snapshots.write(latest(load_table(spark, tables, "sold_history")))
-    merged = snapshots.write(merge_pulls(stored, load_table(spark, tables, "sold_pulls")))
-
-    actions = merged.groupBy("merge_action").agg(F.count("*").alias("row_count"))
+    path, pulls = f"{folder}/current_sales", load_versions(spark, tables, "sold_pulls")
+
+    def store_history() -> KeyRanges:
+        history = load_versions(spark, tables, "sold_history")
+        return KeyRanges.create(latest(history), path, "listingkey", history.count())
+
+    stored, keys = run_together(
+        spark,
+        lambda: KeyRanges.open(spark, path) or store_history(),
+        partial(lookup_table, pulls.select("listingkey").distinct()),
+    )
+    table = stored.rework(keys.frame, lambda rows: merge_pulls(rows.drop("merge_action"), pulls, keys), keys.rows)
+    reworked = table.only(lambda part: part.version == table.version).read()
+    untouched = table.only(lambda part: part.version < table.version)
+    merged = reworked.union(untouched.read().withColumn("merge_action", F.lit("kept")))
+
+    kept = spark.range(0, 1, 1, 1).select(F.lit("kept"), F.lit(sum(part.rows for part in untouched.ranges)))
+    tallies = reworked.selectExpr("merge_action", "1L AS rows").union(kept).filter("rows > 0")
+    actions = tallies.groupBy("merge_action").agg(F.sum("rows").alias("row_count"))
     write_report(actions, f"{folder}/merge_actions", "merge_action")
     shown = ["mlsstatus", "closedate", "closeprice", "livingarea", "listagentemail"]
     return blank_missing(merged.select("listingkey", "merge_action", *schema.LINEAGE, *shown), shown)

@@ -7,35 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from homeledger.operators.joins import attach, lookup_table
 from homeledger.operators.timelines import VERSION_KEY, listing_states, status_periods
 from homeledger.runtime import output_folder, run_together
-from homeledger.sinks.commits import Steps
-from homeledger.sources.tables import Tables, load_table
+from homeledger.sinks.key_ranges import KeyRanges
+from homeledger.sources.tables import Tables, load_versions
 
 
 def listing_status_periods(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Merge the pulled listings into the stored validity periods of status and price, and return those.
 
     A version that arrives late can split a stored period, so the distinct versions are stored too
-    (``listing_versions`` beside ``status_periods``). Only pulled listings are worked out again. Where
-    a pull repeats a stored version, the pulled row counts.
+    (``listing_versions`` beside ``status_periods``). Only pulled listings are worked out again, and only
+    their key ranges are rewritten. Where a pull repeats a stored version, the pulled row counts.
     """
     folder = output_folder(spark, output_dir, "periods")
-    version_steps, period_steps = Steps(spark, f"{folder}/listing_versions"), Steps(spark, f"{folder}/status_periods")
-    step = max(period_steps.numbers(), default=0)
-
-    def stored_tables() -> tuple[DataFrame, DataFrame]:
-        if period_steps.numbers():
-            return version_steps.read_last(before=step + 1), period_steps.read_last()
-        first = version_steps.write(listing_states(load_table(spark, tables, "listing_history")).distinct(), step)
-        return first, period_steps.write(status_periods(first), step)
-
-    pulls = listing_states(load_table(spark, tables, "listing_pulls"))
-    (versions, periods), pulled, pulled_keys = run_together(
+    versions_path, periods_path = f"{folder}/listing_versions", f"{folder}/status_periods"
+
+    def stored_tables() -> tuple[KeyRanges, KeyRanges]:
+        if stored := KeyRanges.open(spark, periods_path):
+            return KeyRanges.open(spark, versions_path, stored.version), stored
+        history = load_versions(spark, tables, "listing_history")
+        rows = history.count()
+        first = KeyRanges.create(listing_states(history).distinct(), versions_path, "listingkey", rows)
+        return first, KeyRanges.create(status_periods(first.read()), periods_path, "listingkey", rows)
+
+    pulls = listing_states(load_versions(spark, tables, "listing_pulls"))
+    (versions, periods), pulled, keys = run_together(
         spark,
         stored_tables,
         partial(lookup_table, pulls.distinct()),
         partial(lookup_table, pulls.select("listingkey").distinct()),
     )
-    versions = version_steps.write(attach(versions, pulled, VERSION_KEY, "left_anti").union(pulled.frame), step + 1)
-    untouched = attach(periods, pulled_keys, ["listingkey"], "left_anti")
-    reworked = status_periods(attach(versions, pulled_keys, ["listingkey"], "left_semi"))
-    return period_steps.write(untouched.union(reworked), step + 1)
+
+    def merge_versions(stored: DataFrame) -> DataFrame:
+        return attach(stored, pulled, VERSION_KEY, "left_anti", largest=1).union(pulled.frame)
+
+    nearby = versions.rework(keys.frame, merge_versions, pulled.rows).only(lambda part: part.version > versions.version)
+    reworked = status_periods(attach(nearby.read(), keys, ["listingkey"], "left_semi"))
+
+    def merge_periods(stored: DataFrame) -> DataFrame:
+        return attach(stored, keys, ["listingkey"], "left_anti").union(reworked)
+
+    return periods.rework(keys.frame, merge_periods, pulled.rows).read()
