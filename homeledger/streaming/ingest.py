@@ -10,11 +10,11 @@ from homeledger.functions import cells
 from homeledger.operators.columns import union_by_name
 from homeledger.operators.normalize import coerce_currency, coerce_dates
 from homeledger.operators.versions import latest
-from homeledger.runtime import output_folder, run_together, spread
+from homeledger.runtime import checkpoint, output_folder, run_together, spread
 from homeledger.sinks.commits import KeyedTable, Steps
-from homeledger.sources.extracts import file_records, keep_long_records, record_texts, split_files
-from homeledger.sources.feed import PAGES_PER_TASK, bad_pages, page_records, requested_records
-from homeledger.streaming.runner import first_deliveries, for_each_batch, stream_table
+from homeledger.sources.extracts import chunk_records, in_chunks, long_records, split_files
+from homeledger.sources.feed import PAGES_PER_TASK, bad_pages, parse_pages, parsed_records, requested_records
+from homeledger.streaming.runner import for_each_batch, for_each_first_delivery, stream_table
 
 
 def stream_feed_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,13 +33,13 @@ def stream_feed_records(spark: SparkSession, data_dir: str, output_dir: str | No
     quarantine = Steps(spark, f"{folder}/bad_pages")
 
     def store(pages: DataFrame, number: int) -> None:
-        received = page_records(spread(pages, rows_per_task=PAGES_PER_TASK), schema.SOLD_FIELDS)
-        records = requested_records(received).drop("http_status")
+        parsed = checkpoint(parse_pages(spread(pages, rows_per_task=PAGES_PER_TASK), schema.SOLD_FIELDS)).frame
+        records = requested_records(parsed_records(parsed, schema.SOLD_FIELDS)).drop("http_status")
         keyed = records.withColumn("listingkey", cells.integer("listingkey")).filter("listingkey IS NOT NULL")
         run_together(
             spark,
             partial(table.upsert, latest(keyed, table.keys, table.precedence), number),
-            partial(quarantine.write, bad_pages(pages), number),
+            partial(quarantine.write, bad_pages(parsed), number),
         )
 
     for_each_batch(stream_table(spark, data_dir, "feed_pages"), store, f"{folder}/progress/feed_records")
@@ -53,29 +53,26 @@ def stream_feed_records(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_extract_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append delivered CSV files to ``delivered_sold`` and ``delivered_listings``, each distinct file once.
 
-    The state holds one digest per file, and new files are archived in ``distinct_files`` before they are
-    read. Cells under undeclared header names are kept in ``other_cells``, so a changed header never
-    stops the stream. Records longer than their header go to ``long_records``.
+    The state holds one digest per file. Cells under undeclared header names are kept in ``other_cells``,
+    so a changed header never stops the stream. Records longer than their header go to ``long_records``.
     """
     folder = output_folder(spark, output_dir, "stream-files")
     histories = {kind: Steps(spark, f"{folder}/delivered_{kind}") for kind in schema.STORED_FIELDS}
-    archive, quarantine = Steps(spark, f"{folder}/distinct_files"), Steps(spark, f"{folder}/long_records")
+    quarantine = Steps(spark, f"{folder}/long_records")
 
-    def store(batch: DataFrame, number: int) -> None:
-        archive.write(batch.drop("digest"), number)
-        split = split_files(archive.read_last())
+    def store(files: DataFrame, number: int) -> None:
+        chunks = checkpoint(in_chunks(split_files(files), "source_month")).frame
 
         def append(kind: str) -> None:
-            of_kind = split.filter((F.col("feed_kind") == schema.SOLD) == (kind == schema.SOLD))
-            records = file_records(of_kind.drop("file_name", "text_encoding"), schema.STORED_FIELDS[kind])
+            of_kind = chunks.filter((F.col("feed_kind") == schema.SOLD) == (kind == schema.SOLD))
+            records = chunk_records(of_kind.drop("file_name", "text_encoding"), schema.STORED_FIELDS[kind])
             histories[kind].write(records, number)
 
         appends = (partial(append, kind) for kind in histories)
-        run_together(spark, *appends, partial(quarantine.write, record_texts(keep_long_records(split)), number))
+        run_together(spark, *appends, partial(quarantine.write, long_records(chunks), number))
 
-    delivered = stream_table(spark, data_dir, "extract_files").withColumn("digest", F.sha2("file_bytes", 256))
-    new_files = first_deliveries(delivered, ["feed_kind", "source_month", "text_encoding", "digest"])
-    for_each_batch(new_files, store, f"{folder}/progress/extract_files")
+    same_file = ["feed_kind", "source_month", "text_encoding", F.sha2("file_bytes", 256).alias("digest")]
+    for_each_first_delivery(spark, data_dir, "extract_files", same_file, store, f"{folder}/progress/extract_files")
     shown = """
         feed_kind source_month listingkey mlsstatus propertytype listingcontractdate closedate listprice
         closeprice latitude unparsedaddress listagentlastname

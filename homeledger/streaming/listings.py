@@ -1,70 +1,95 @@
 """Following listings as their versions and their closings arrive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.functions.months import MICROS_PER_DAY
+from homeledger.kernels.copies import thin_copies
 from homeledger.operators.filters import keep_where
-from homeledger.operators.joins import with_keys_of
+from homeledger.operators.joins import attach, lookup_table, with_keys_of
 from homeledger.operators.quality import mark_ready
 from homeledger.operators.timelines import VERSION_KEY, current_states, listing_states
-from homeledger.runtime import output_folder
+from homeledger.runtime import checkpoint, output_folder
 from homeledger.sinks.commits import KeyedTable, Steps
-from homeledger.streaming.runner import first_deliveries, for_each_batch, stream_table
+from homeledger.streaming.runner import for_each_batch, for_each_key_history, stream_table
 
 LONGEST_WAIT_MICROS = 180 * MICROS_PER_DAY
-PERIOD_MICROS = LONGEST_WAIT_MICROS // 3
+# Over how many tasks the listing versions of one key and period are spread. Stored join state depends on it.
+MATCH_SALTS = 4
 
 
-def stream_listing_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_listing_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, busy_versions: int = 100
+) -> DataFrame:
     """Keep ``listing_state`` current: each listing's status, price and price cuts, whatever order versions come in.
 
-    A late version can fall between any two earlier ones, so all versions are kept, in the table
-    ``seen_versions`` rather than in per-key state that a busy key would overflow. Each batch works out
-    and upserts only the listings it mentions.
+    A late version can fall between any two earlier ones, so the state store keeps each listing's versions,
+    and a batch works out and upserts only the listings it mentions. If one batch brings more than
+    ``busy_versions`` of a listing, they would overflow its state. They go to the table ``busy_versions``
+    instead, the state gets an empty version as a reminder, and that listing is worked out by many tasks.
     """
     folder = output_folder(spark, output_dir, "stream-listings")
-    seen = Steps(spark, f"{folder}/seen_versions")
+    overflow = Steps(spark, f"{folder}/busy_versions")
     states = KeyedTable(spark, f"{folder}/listing_state", keys=("listingkey",))
 
-    def store(batch: DataFrame, number: int) -> None:
-        versions = seen.write(batch.distinct(), number)
-        if number > 0:
-            versions = with_keys_of(seen.read_all(), versions, "listingkey").distinct()
+    def divert_busy(batch: DataFrame, number: int) -> DataFrame:
+        versions = checkpoint(batch.distinct()).frame
+        busy = lookup_table(versions.groupBy("listingkey").count().filter(F.col("count") > busy_versions).drop("count"))
+        if not busy.rows:
+            return versions
+        overflow.write(attach(versions, busy, ["listingkey"], "left_semi").sortWithinPartitions("listingkey"), number)
+        return attach(versions, busy, ["listingkey"], "left_anti").unionByName(busy.frame, allowMissingColumns=True)
+
+    def store(listings: DataFrame, number: int) -> None:
+        is_reminder = F.col("pulled_at").isNull()
+        held = checkpoint(listings.selectExpr("listingkey", "inline(array_distinct(entries))"), busy=F.max(is_reminder))
+        versions = held.frame.filter(~is_reminder)
+        if held.measured["busy"]:
+            diverted = with_keys_of(overflow.read_all(), held.frame.filter(is_reminder), "listingkey")
+            versions = versions.unionByName(diverted).distinct()
         states.upsert(current_states(versions), number)
 
     arrivals = listing_states(stream_table(spark, data_dir, "listing_history"))
-    for_each_batch(arrivals, store, f"{folder}/progress/listing_state")
+    for_each_key_history(arrivals, "listingkey", divert_busy, store, f"{folder}/progress/listing_state")
     return states.read()
 
 
+def _distinct_versions(stream: DataFrame) -> DataFrame:
+    """Pass on each version once. Copies are thinned out where they are read, so that they cannot swamp a task."""
+    return stream.mapInArrow(partial(thin_copies, keys=VERSION_KEY), stream.schema).dropDuplicates(VERSION_KEY)
+
+
 def _period_start(timestamp: str) -> Column:
     micros = F.unix_micros(timestamp)
-    return micros - F.pmod(micros, F.lit(PERIOD_MICROS))
+    return micros - F.pmod(micros, F.lit(LONGEST_WAIT_MICROS))
 
 
 def stream_listing_sale_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match each active listing version with each ready sale of its key that was pulled up to 180 days later.
 
     Matches are appended to ``listing_sale_matches``, and either side may arrive first. Both streams are
-    cut down to distinct, narrow rows before they are joined, and the join key includes a 60-day
-    period, so a key with many versions is split over tasks and versions far apart are never compared.
+    cut down to distinct, narrow rows before they are joined. The join key includes a 180-day period, so
+    versions far apart are never compared, and a salt, so one key's versions of a period reach several tasks.
+    A listing version is held once; a sale is repeated for each salt of its own period and the one before.
     """
     folder = output_folder(spark, output_dir, "stream-matches")
     matches = Steps(spark, f"{folder}/listing_sale_matches")
 
     active = listing_states(stream_table(spark, data_dir, "listing_history")).filter("status = 'active'")
-    offers = first_deliveries(active.drop("status"), VERSION_KEY)
+    offers = _distinct_versions(active.drop("status"))
     listings = offers.withColumnsRenamed({"pulled_at": "listing_pulled_at", "listprice": "asking_price"})
     ready = keep_where(mark_ready(stream_table(spark, data_dir, "sold_history")), F.col("ready"))
-    closings = first_deliveries(ready.select(*VERSION_KEY, "closeprice"), VERSION_KEY)
+    closings = _distinct_versions(ready.select(*VERSION_KEY, "closeprice"))
     sales = closings.withColumnRenamed("pulled_at", "sold_pulled_at")
 
-    first_period = _period_start("listing_pulled_at")
-    open_periods = F.sequence(first_period, first_period + LONGEST_WAIT_MICROS, F.lit(PERIOD_MICROS))
-    pairs = listings.withColumn("period", F.explode(open_periods)).join(
-        sales.withColumn("period", _period_start("sold_pulled_at")), ["listingkey", "period"]
-    )
+    salt = F.pmod(F.xxhash64("listing_pulled_at"), F.lit(MATCH_SALTS)).cast("int")
+    listings = listings.withColumns({"period": _period_start("listing_pulled_at"), "salt": salt})
+    last_period = _period_start("sold_pulled_at")
+    sales = sales.withColumn("period", F.explode(F.array(last_period - LONGEST_WAIT_MICROS, last_period)))
+    sales = sales.withColumn("salt", F.explode(F.lit(list(range(MATCH_SALTS)))))
+    pairs = listings.join(sales, ["listingkey", "period", "salt"])
     waited = F.unix_micros("sold_pulled_at") - F.unix_micros("listing_pulled_at")
     matched = pairs.filter(waited.between(0, LONGEST_WAIT_MICROS)).selectExpr(
         "listingkey", "listing_pulled_at", "sold_pulled_at", "asking_price", "closeprice",

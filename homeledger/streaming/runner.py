@@ -2,39 +2,37 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from homeledger import folders
-from homeledger.kernels.copies import thin_copies
-from homeledger.session import limit_generated_methods
+from homeledger.operators.joins import attach, lookup_table
+from homeledger.sinks.commits import Steps
 
 BATCH_BYTES = "spark.homeledger.batchBytes"
 
+# What a job does with a micro-batch and its number.
+Store = Callable[[DataFrame, int], object]
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A data folder's Parquet table as a stream of the files added to it.
 
-    A micro-batch takes at most ``spark.homeledger.batchBytes`` of them, and always at least one.
-    """
-    limit_generated_methods(spark)
-    schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
+def _stream_files(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES, str(8 << 30)))
-    # Spark would skip files much older than the newest it has seen, and takes a single file only as a glob.
-    return reader.option("maxFileAge", "36500d").parquet(f"{folders.glob_escape(data_dir)}/{{{name}}}.parquet")
+    # Spark would skip files much older than the newest it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
-def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Pass on each value of ``keys`` once, however late its copies come. The state holds only the keys.
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A data folder's Parquet table as a stream of the files added to it.
 
-    Spark's streaming deduplication shuffles every row, so copies are thinned out where they are read.
-    A row delivered millions of times would otherwise swamp one task.
+    A micro-batch takes at most ``spark.homeledger.batchBytes`` of them, and always at least one.
     """
-    return stream.mapInArrow(lambda batches: thin_copies(batches, keys), stream.schema).dropDuplicates(keys)
+    schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
+    # Spark takes a table that is a single file only as a glob.
+    return _stream_files(spark, f"{folders.glob_escape(data_dir)}/{{{name}}}.parquet", schema)
 
 
-def for_each_batch(
-    stream: DataFrame, store: Callable[[DataFrame, int], object], progress_folder: str, mode: str = "append"
-) -> None:
+def for_each_batch(stream: DataFrame, store: Store, progress_folder: str, mode: str = "append") -> None:
     """Hand each micro-batch and its number to ``store``, from where the last run stopped until all is read."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(store)
     query = writer.option("checkpointLocation", progress_folder).trigger(availableNow=True).start()
@@ -42,3 +40,53 @@ def for_each_batch(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _batch_mark() -> Column:
+    """A value that tells micro-batches apart. Spark fixes the time for each batch, and keeps it for a replay."""
+    return F.unix_micros(F.current_timestamp())
+
+
+def for_each_first_delivery(
+    spark: SparkSession, data_dir: str, name: str, keys: list[Column | str], store: Store, progress_folder: str
+) -> None:
+    """Stream a table and hand ``store`` one whole row for each value of ``keys``, however late its copies come.
+
+    Only the keys and each row's place in its file go through the state, as an aggregate, so a row delivered
+    millions of times is reduced where it is read. The new rows are then fetched from the batch's files.
+    """
+    place = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    arrivals = stream_table(spark, data_dir, name).select(*keys, *place, _batch_mark().alias("_batch"))
+    seen = arrivals.groupBy(*arrivals.columns[: len(keys)]).agg(
+        F.min(F.struct("_file", "_row")).alias("place"), F.expr("min(_batch) = max(_batch) AS is_new")
+    )
+
+    def fetch(batch: DataFrame, number: int) -> None:
+        places = lookup_table(batch.filter("is_new").select("place.*"), files=F.collect_set("_file"))
+        table = batch.sparkSession.read.parquet(f"{data_dir}/{name}.parquet")
+        names = [path.rpartition("/")[2] for path in places.measured["files"]]
+        rows = table.filter(F.col("_metadata.file_name").isin(names)).select("*", *place)
+        store(attach(rows, places, ["_file", "_row"], "left_semi", largest=1).drop("_file", "_row"), number)
+
+    for_each_batch(seen, fetch, progress_folder, "update")
+
+
+def for_each_key_history(
+    stream: DataFrame, key: str, reduce: Callable[[DataFrame, int], DataFrame], store: Store, progress_folder: str
+) -> None:
+    """Hand ``store`` each ``key`` that a batch mentions, with all its ``entries`` so far and those ``known_before``.
+
+    The entries live in the state store, so a batch costs what it brings, however long the history. They are
+    the rows that ``reduce`` leaves of each micro-batch, which must be few for any one key. A first query
+    reduces and stages the batches, and a second one collects the staged rows.
+    """
+    staged = Steps(stream.sparkSession, f"{progress_folder}/staged")
+    for_each_batch(stream, lambda rows, number: staged.write(reduce(rows, number), number), f"{progress_folder}/reduce")
+
+    rows = _stream_files(staged.spark, f"{folders.glob_escape(staged.path)}/step=*/part-*", staged.read_last().schema)
+    entry = F.struct(*(name for name in rows.columns if name != key)).alias("entry")
+    marked = rows.select(key, F.struct(entry, _batch_mark().alias("batch")).alias("marked"))
+    histories = marked.groupBy(key).agg(F.collect_list("marked").alias("marked")).withColumn("now", _batch_mark())
+    known_before = "filter(marked, one -> one.batch != now).entry AS known_before"
+    changed = histories.selectExpr(key, "marked.entry AS entries", known_before)
+    for_each_batch(changed, store, f"{progress_folder}/collect", "update")

@@ -8,23 +8,21 @@ from pyspark.sql import functions as F
 from homeledger import schema
 from homeledger.config import DEFAULT_CONFIG, CleaningConfig
 from homeledger.functions import months
-from homeledger.operators import quality
+from homeledger.operators import exact_sums, quality
 from homeledger.operators.enrich import enrich_with_rates
 from homeledger.operators.homes import price_per_sqft, sale_versions
-from homeledger.operators.joins import attach, lookup_table, with_keys_of
 from homeledger.operators.normalize import PARSE_FAILED
 from homeledger.operators.quality import RULE_FIELDS
 from homeledger.operators.tiers import Tiers, derive_tiers, flag_sales
 from homeledger.operators.timelines import VERSION_KEY
 from homeledger.operators.versions import latest
-from homeledger.runtime import checkpoint, output_folder, run_together
+from homeledger.runtime import output_folder, run_together
 from homeledger.sinks.commits import Steps
 from homeledger.sources.rates import load_rate_series
-from homeledger.streaming.runner import first_deliveries, for_each_batch, stream_table
+from homeledger.streaming.runner import for_each_batch, for_each_first_delivery, for_each_key_history, stream_table
 
 ALERT_SHARE = 0.25
 MARKET = ["county", "year_month"]
-LEDGER_ENTRY = [*VERSION_KEY, *MARKET, "price", "area"]
 
 
 def stream_clean_sales(
@@ -45,8 +43,7 @@ def stream_clean_sales(
             spark, partial(ready.write, tiers.analysis_ready, number), partial(geo_valid.write, tiers.geo_valid, number)
         )
 
-    new_sales = first_deliveries(stream_table(spark, data_dir, "sold_history"), VERSION_KEY)
-    for_each_batch(new_sales, store, f"{folder}/progress/clean_sales")
+    for_each_first_delivery(spark, data_dir, "sold_history", VERSION_KEY, store, f"{folder}/progress/clean_sales")
     tier = F.when(~quality.is_ready(), "flagged").when(quality.is_located(), "geo_valid").otherwise("analysis_ready")
     stored = flagged.read_all().withColumn("tier", tier)
     return stored.select(*VERSION_KEY, "tier", "closedate", "closeprice", "year_month", schema.RATE)
@@ -70,45 +67,37 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     return snapshots.read_last()
 
 
-def _net(entries: DataFrame) -> DataFrame:
-    """Ledger entries without those that cancel out."""
-    return entries.groupBy(*LEDGER_ENTRY).agg(F.sum("sign").alias("sign")).filter("sign != 0")
-
-
-def _market_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*MARKET).agg(
-        F.count("*").alias("sale_count"),
-        F.sum("price").alias("volume"),
-        F.avg(price_per_sqft()).alias("mean_price_per_sqft"),
-    )
+def _bookings(listings: DataFrame) -> DataFrame:
+    """For each listing whose latest version changed, the sale to take back and the sale to book, with a ``sign``."""
+    versions = listings.selectExpr("array_max(known_before) AS old", "array_max(entries) AS new")
+    signed = versions.filter("NOT old <=> new").selectExpr("stack(2, -1, old, 1, new) AS (sign, version)")
+    return signed.select("sign", "version.*").filter("is_home_sale")
 
 
 def stream_monthly_market(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``monthly_market`` current: sales per county and month, while corrections change, move or cancel them.
 
-    The state holds each listing's latest version. When that changes, ``sales_ledger`` gets an entry
-    that takes back the old sale and one that books the new. Only the markets touched are totalled
-    again, from their standing entries, so a wild price leaves no rounding error once it is corrected.
+    The state store knows each listing's booked sale. When a later version arrives, that sale is subtracted
+    from its market's sums and the new one added, so no earlier row is read again. The sums are exact: a wild
+    price leaves no rounding error once it is corrected.
     """
     folder = output_folder(spark, output_dir, "stream-market")
-    ledger, totals = Steps(spark, f"{folder}/sales_ledger"), Steps(spark, f"{folder}/monthly_market")
-
-    def booked(versions: DataFrame) -> DataFrame:
-        return versions.filter("is_home_sale").selectExpr(*LEDGER_ENTRY, "1L AS sign")
-
-    def store(batch: DataFrame, number: int) -> None:
-        if number == 0:
-            totals.write(_market_totals(ledger.write(booked(batch), number)), number)
-            return
-        versions = checkpoint(batch).frame
-        earlier = with_keys_of(ledger.read_all(before=number), versions, "listingkey")
-        entries = ledger.write(_net(booked(versions).union(earlier.withColumn("sign", -F.col("sign")))), number)
-        touched = lookup_table(entries.select(*MARKET).distinct())
-        in_touched_months = with_keys_of(ledger.read_all(), touched.frame, "year_month")
-        renewed = _market_totals(_net(attach(in_touched_months, touched, MARKET, "left_semi")))
-        totals.write(attach(totals.read_last(before=number), touched, MARKET, "left_anti").union(renewed), number)
-
-    sales = stream_table(spark, data_dir, "sold_history")
-    current = latest(sale_versions(sales, "county", "price", "area", year_month=months.year_month("closedate")))
-    for_each_batch(current, store, f"{folder}/progress/monthly_market", "update")
-    return totals.read_last()
+    totals = Steps(spark, f"{folder}/monthly_market")
+    measures = {"sales": F.lit(1.0), "price": F.col("price"), "price_per_sqft": price_per_sqft()}
+    figures = {
+        "sale_count": exact_sums.total("sales").cast("bigint"),
+        "volume": exact_sums.total("price"),
+        "mean_price_per_sqft": exact_sums.total("price_per_sqft") / exact_sums.total("sales"),
+    }
+
+    def store(listings: DataFrame, number: int) -> None:
+        sums = _bookings(listings).select(*MARKET, exact_sums.terms(measures, F.col("sign")))
+        if number > 0:
+            sums = sums.union(totals.read_last(before=number).select(*sums.columns))
+        totals.write(exact_sums.add_up(sums, MARKET).withColumns(figures), number)
+
+    sold = stream_table(spark, data_dir, "sold_history")
+    versions = sale_versions(sold, "county", "price", "area", year_month=months.year_month("closedate"))
+    progress = f"{folder}/progress/monthly_market"
+    for_each_key_history(versions, "listingkey", lambda batch, _: latest(batch), store, progress)
+    return totals.read_last().select(*MARKET, *figures)
