@@ -5,6 +5,7 @@ the rows. A fitted model is a table of ``term``, ``level`` and ``coefficient``,
 inspected and joined like any other, however many levels it has.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.operators.joins import attach, lookup_table
-from homeledger.runtime import Checkpoint, checkpoint, checkpoint_as_table, run_together, task_rows
+from homeledger.runtime import checkpoint, checkpoint_as_table, run_together, task_rows
 
 CONSTANT = "constant"
 RELATIVE_RESIDUAL = 1e-12
@@ -23,6 +24,8 @@ MOST_ITERATIONS = 5000
 
 # Equations are three numbers each, so this many times more of them than of table rows fit in memory.
 ENTRIES_PER_TASK_ROW = 8
+# So many of the most used coefficients are solved for exactly in every iteration with joins.
+CORE_UNKNOWNS = 1400
 
 
 @dataclass(frozen=True)
@@ -96,29 +99,61 @@ def _solve_in_memory(unknowns: DataFrame, entries: DataFrame) -> DataFrame:
     raise ArithmeticError("The regression did not converge.")
 
 
-def _solve_with_joins(unknowns: DataFrame, entries: DataFrame) -> DataFrame:
-    """The same iteration with the vectors and the matrix as tables."""
-    matrix = entries.union(entries.select("partner", "unknown", "entry"))
+def _core_inverse(unknowns: DataFrame, entries: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The most used unknowns with their ``place``, and the inverse of their block of the equations.
+
+    They are the constant, the slopes and the levels of small categories. These overlap the most, which is
+    what makes plain iteration slow.
+    """
+    heaviest = unknowns.orderBy(F.desc("diagonal"), "unknown").limit(CORE_UNKNOWNS).toArrow().sort_by("unknown")
+    names, scale = heaviest["unknown"].to_numpy(), heaviest["diagonal"].to_numpy() ** -0.5
+    core = F.broadcast(unknowns.sparkSession.createDataFrame(pa.table({"unknown": names, "place": range(len(names))})))
+    partners = core.withColumnRenamed("unknown", "partner")
+    inner = entries.join(core, "unknown", "left_semi").join(partners, "partner", "left_semi").toArrow()
+    row, column = (np.searchsorted(names, inner[end].to_numpy()) for end in ("unknown", "partner"))
+    # The slightly raised diagonal keeps the block invertible where unpenalized terms coincide.
+    block = (1 + 1e-6) * np.eye(len(names))
+    block[row, column] = block[column, row] = inner["entry"].to_numpy() * scale[row] * scale[column]
+    return core, scale[:, None] * np.linalg.inv(block) * scale
 
-    def saved(state: DataFrame) -> Checkpoint:
-        return checkpoint_as_table(state, size=F.expr("sum(residual * residual / diagonal)"))
 
+def _solve_with_joins(unknowns: DataFrame, entries: DataFrame) -> DataFrame:
+    """Conjugate gradients with the vectors and the matrix as tables, preconditioned by ``_core_inverse``.
+
+    The matrix stays where it was saved for as long as a vector is small enough to be broadcast.
+    """
+    matrix = entries.union(entries.select("partner", "unknown", "entry"))
+    core, inverse = _core_inverse(unknowns, entries)
+
+    def saved(state: DataFrame) -> tuple[DataFrame, float]:
+        """The state with its preconditioned residual as ``descent``, and the product of the two."""
+        stored = checkpoint_as_table(
+            state,
+            core=F.expr("to_json(sort_array(collect_list(if(place >= 0, struct(place, residual), NULL))).residual)"),
+            rest=F.expr("sum(if(place >= 0, 0, residual * residual / diagonal))"),
+        )
+        residual = np.array(json.loads(stored.measured["core"]))
+        solved = inverse @ residual
+        listed = F.from_json(F.lit(json.dumps(solved.tolist())), "array<double>")
+        descent = F.coalesce(listed[F.col("place")], F.col("residual") / F.col("diagonal"))
+        return stored.frame.withColumn("descent", descent), float(residual @ solved) + stored.measured["rest"]
+
+    fixed = "unknown", "diagonal", "place"
     start = "0D AS coefficient", "goal AS residual", "0D AS direction"
-    state = saved(unknowns.selectExpr("unknown", "diagonal", *start))
-    previous_size = first_size = state.measured["size"]
+    state, size = saved(unknowns.join(core, "unknown", "left").selectExpr(*fixed, *start))
+    previous_size = first_size = size
     for _ in range(MOST_ITERATIONS):
-        size = state.measured["size"]
         if size <= RELATIVE_RESIDUAL**2 * first_size:
-            return state.frame.select("unknown", "coefficient")
-        direction = F.expr(f"residual / diagonal + {size / previous_size!r}D * direction")
-        aimed = state.frame.withColumn("direction", direction)
+            return state.select("unknown", "coefficient")
+        aimed = state.withColumn("direction", F.expr(f"descent + {size / previous_size!r}D * direction"))
         pulls = attach(matrix, aimed.selectExpr("unknown AS partner", "direction"), ["partner"], "inner")
-        pulled = aimed.join(pulls.groupBy("unknown").agg(F.expr("sum(entry * direction) AS pull")), "unknown", "left")
-        imaged = pulled.withColumn("image", F.expr("diagonal * direction + coalesce(pull, 0)"))
+        own = aimed.drop("descent").withColumn("image", F.expr("diagonal * direction"))
+        parts = own.unionByName(pulls.selectExpr("unknown", "entry * direction AS image"), allowMissingColumns=True)
+        imaged = parts.groupBy("unknown").agg(*(F.sum(name).alias(name) for name in own.columns[1:]))
         imaged = checkpoint(imaged, curvature=F.expr("sum(direction * image)"))
         stride = f"{size / imaged.measured['curvature']!r}D"
         moved = f"coefficient + {stride} * direction AS coefficient", f"residual - {stride} * image AS residual"
-        previous_size, state = size, saved(imaged.frame.selectExpr("unknown", "diagonal", *moved, "direction"))
+        previous_size, (state, size) = size, saved(imaged.frame.selectExpr(*fixed, *moved, "direction"))
     raise ArithmeticError("The regression did not converge.")
 
 
@@ -131,9 +166,9 @@ def predict(rows: DataFrame, model: DataFrame, terms: Terms, name: str) -> DataF
 
     estimate = sum((coefficients[slope] * F.col(slope) for slope in terms.slopes), F.lit(coefficients[CONSTANT]))
     rows = rows.withColumn(name, estimate)
-    effects = lookup_table(model.selectExpr(f"{_unknown('term', 'level')} AS _unknown", "coefficient AS _effect"))
-    for term in terms.effects:
-        keyed = rows.withColumn("_unknown", F.expr(_unknown(f"'{term}'", f"string({term})")))
-        rows = attach(keyed, effects, ["_unknown"]).withColumn(name, F.expr(f"{name} + coalesce(_effect, 0)"))
-        rows = rows.drop("_unknown", "_effect")
+    effects = model.selectExpr("term", "level AS _level", "coefficient AS _effect")
+    saves = (partial(lookup_table, effects.filter(F.col("term") == term).drop("term")) for term in terms.effects)
+    for term, lookup in zip(terms.effects, run_together(rows.sparkSession, *saves)):
+        rows = attach(rows.withColumn("_level", F.col(term).cast("string")), lookup, ["_level"])
+        rows = rows.withColumn(name, F.expr(f"{name} + coalesce(_effect, 0)")).drop("_level", "_effect")
     return rows

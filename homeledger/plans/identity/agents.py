@@ -56,16 +56,23 @@ EVIDENCE = (
 
 
 def _mentions(sold: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each listing key's two agents as they are written. Of a key's rows the sold one counts: it says more."""
+    """Each listing key's two agents as they are written.
+
+    Each side comes from the key's best row for it: one with a name before one without, then the sold one, then
+    the latest.
+    """
     fields = ["listingkey", "pulled_at", "listingcontractdate", *AGENT_FIELDS["listing"], *AGENT_FIELDS["buyer"]]
     marked = (project(table, fields).withColumn("is_sold", F.lit(table is sold)) for table in (sold, listings))
-    deals = latest(union_by_name(marked), order=("is_sold", "pulled_at"))
+    deals = union_by_name(marked)
 
     sides = ", ".join(f"'{side}', {', '.join(side_fields)}" for side, side_fields in AGENT_FIELDS.items())
     quarter = F.trunc(cells.date("listingcontractdate"), "quarter").alias("quarter")
-    written = deals.select("listingkey", quarter, F.expr(f"stack(2, {sides})").alias("side", *SPELLING))
-    filled = written.dropna("all", subset=SPELLING).fillna("", SPELLING)
-    return filled.withColumn("spelling_id", F.xxhash64(*SPELLING))
+    both_sides = F.expr(f"stack(2, {sides})").alias("side", *SPELLING)
+    written = deals.select("listingkey", "is_sold", "pulled_at", quarter, both_sides).dropna("all", subset=SPELLING)
+    named = written.withColumn("named", cells.agent("first_name", "last_name") != schema.NAMELESS_AGENT)
+    preference = ("named", "is_sold", "pulled_at")
+    best = latest(named.fillna("", SPELLING), ("listingkey", "side"), preference).drop(*preference)
+    return best.withColumn("spelling_id", F.xxhash64(*SPELLING))
 
 
 def _spellings(mentions: DataFrame) -> DataFrame:

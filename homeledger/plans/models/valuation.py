@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from homeledger.functions import cells
 from homeledger.operators import regression
 from homeledger.operators.homes import home_sales, price_per_sqft
+from homeledger.operators.joins import attach
 from homeledger.operators.quantiles import median, summarize
 from homeledger.plans.models import features
 from homeledger.runtime import Checkpoint, checkpoint, output_folder
@@ -18,8 +19,8 @@ from homeledger.sources.tables import Tables, load_table
 
 FIRST_PREDICTED_DAY = datetime.date(2026, 1, 1)
 
-# A price per square foot this many times off the median has a misplaced digit and would mislead the fit.
-IMPLAUSIBLE_FACTOR = 6.0
+# A price per square foot further than this factor from its market's median is trained on as if it were this far.
+CLIP_FACTOR = 3.0
 
 # The penalties shrink a level's effect towards zero as if it had that many more, average, sales.
 PRICE_TERMS = regression.Terms(
@@ -55,8 +56,18 @@ def _described_sales(sold: DataFrame, first_predicted_day: datetime.date) -> Che
         "neighbourhood": features.neighbourhood(),
         "season": F.month("closedate"),
     }
-    typical = F.expr("approx_percentile(if(known, log_price_per_sqft, NULL), 0.5)")
-    return checkpoint(sales.withColumns(derived), typical=typical)
+    return checkpoint(sales.withColumns(derived))
+
+
+def _with_target(known: DataFrame, clip_factor: float) -> DataFrame:
+    """Add ``target``, the log price per square foot clipped around the median of the sale's own county and city.
+
+    A misplaced digit then cannot drag the fit, while a market that is truly cheap or dear keeps its level.
+    """
+    market, reach = ["county", "city"], math.log(clip_factor)
+    medians = known.groupBy(*market).agg(F.approx_percentile("log_price_per_sqft", 0.5).alias("typical"))
+    offset = features.clamp(F.col("log_price_per_sqft") - F.col("typical"), -reach, reach)
+    return attach(known, medians, market).withColumn("target", F.col("typical") + offset)
 
 
 def price_model(
@@ -64,18 +75,19 @@ def price_model(
     tables: Tables,
     output_dir: str | None = None,
     first_predicted_day: datetime.date = FIRST_PREDICTED_DAY,
+    clip_factor: float = CLIP_FACTOR,
 ) -> DataFrame:
     """Learn home values from the sales before a day, and estimate the price of every sale from that day on.
 
-    The log price per square foot is explained by location, the home's traits and the date. The model
+    The log price per square foot is explained by location, the home's traits and the date. Every earlier
+    sale is trained on, with its price clipped to within ``clip_factor`` of its market's median. The model
     is stored in ``price_model`` and predictions come from the stored copy. ``price_model_errors`` gives
     its median relative error beside that of simply pricing every square foot alike.
     """
     folder = output_folder(spark, output_dir, "price-model")
     sales = _described_sales(load_table(spark, tables, "sold_history"), first_predicted_day)
     known = sales.frame.filter("known")
-    plausible = F.abs(F.col("log_price_per_sqft") - F.lit(sales.measured["typical"])) < math.log(IMPLAUSIBLE_FACTOR)
-    fitted = regression.fit(known.filter(plausible), "log_price_per_sqft", PRICE_TERMS)
+    fitted = regression.fit(_with_target(known, clip_factor), "target", PRICE_TERMS)
     model = write_table(fitted, f"{folder}/price_model")
 
     estimated = regression.predict(sales.frame.filter("NOT known"), model, PRICE_TERMS, "estimate")
