@@ -4,15 +4,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from homeledger.plans import rebuild
-from homeledger.plans.cleaning import files, listings, outliers, publishing, repairs, reports, sales, suspects
+from homeledger.plans import rebuild, report_chain
+from homeledger.plans.cleaning import (
+    deliverables,
+    files,
+    listings,
+    outliers,
+    publishing,
+    repairs,
+    reports,
+    sales,
+    suspects,
+)
 from homeledger.plans.geo import districts, maps
 from homeledger.plans.history import loads, periods
 from homeledger.plans.history import audits as history_audits
 from homeledger.plans.identity import agents, offices, properties
 from homeledger.plans.ingest import consolidation, export, extraction, importing
 from homeledger.plans.ingest import audits as ingest_audits
-from homeledger.plans.market import competition, network, prices, rentals, resales, supply
+from homeledger.plans.market import competition, network, prices, rentals, resales, revisions, supply
 from homeledger.plans.models import indexes, quick_contracts, segments, valuation
 from homeledger.plans.profiling import exact, sketches
 from homeledger.plans.rates import affordability, enrichment
@@ -32,7 +42,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         ingest_audits.feed_pull_audit,
         ingest_audits.extract_file_audit,
         export.export_history_csv,
+        export.extend_listings_csv,
         rebuild.rebuild_from_sources,
+        report_chain.market_report_from_sources,
     ),
     "Histories": (
         loads.append_new_extracts,
@@ -66,6 +78,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
     "Cleaning": (
         publishing.clean_sales,
         publishing.refresh_published_tiers,
+        deliverables.publish_csv_deliverables,
         sales.normalize_sales,
         sales.sales_flagged,
         sales.sales_analysis_ready,
@@ -86,6 +99,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
     "Market": (
         prices.home_sales_table,
         prices.monthly_market_summary,
+        revisions.market_revisions,
         prices.market_dashboard_cube,
         prices.city_price_trends,
         rentals.rental_yield_by_zip,

@@ -14,10 +14,13 @@ _OPTION_TYPES = {int: int, float: float, datetime.date: datetime.date.fromisofor
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("data_dir", help="folder that holds the input tables")
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         option = "--" + name.replace("_", "-")
-        if name == "config":
+        if name == "tables":
+            command.add_argument(name, nargs="+", metavar="data_dir", help="folders to look for the input tables in")
+        elif parameter.default is parameter.empty:
+            command.add_argument(name)
+        elif name == "config":
             command.add_argument("--date-formats", nargs="+", metavar="FORMAT", help="such as yyyy-M-d M/d/yyyy")
         elif name == "months":
             command.add_argument(option, nargs="+", metavar="YYYYMM", help="default: all that are present")
@@ -49,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["config"] = dataclasses.replace(DEFAULT_CONFIG, date_formats=tuple(options.pop("date_formats")))
 
     spark = build_session(options.pop("master", None))
-    result = job(spark, options.pop("data_dir"), **options)
+    result = job(spark, **options)
     if result_path:
         result.write.parquet(result_path)
         result = spark.read.parquet(result_path)

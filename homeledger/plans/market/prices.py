@@ -21,8 +21,8 @@ class DuplicateKey(RuntimeError):
     """A table that must have one row per key has more."""
 
 
-def _priced_sales(spark: SparkSession, tables: Tables, *names: str) -> Checkpoint:
-    sales = home_sales(load_table(spark, tables, "sold_history"), *names, "closedate", "price", "area")
+def _priced_sales(spark: SparkSession, tables: Tables, *names: str, **others: Column) -> Checkpoint:
+    sales = home_sales(load_table(spark, tables, "sold_history"), *names, "closedate", "price", "area", **others)
     derived = {"year_month": months.year_month("closedate"), "price_per_sqft": price_per_sqft()}
     return checkpoint(sales.withColumns(derived))
 
@@ -51,11 +51,12 @@ def home_sales_table(spark: SparkSession, tables: Tables, output_dir: str | None
     return write_table(table.hint("rebalance", "year_month"), path, "year_month")
 
 
-def monthly_market_summary(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Report for each month how many homes sold, at what prices, how fast, and at what mortgage rate."""
-    sales = _priced_sales(spark, tables, "daysonmarket", "listprice")
+def summarize_months(spark: SparkSession, tables: Tables, **counted: Column) -> DataFrame:
+    """The monthly summary, which also counts the sales whose latest row meets each condition in ``counted``."""
+    sales = _priced_sales(spark, tables, "daysonmarket", "listprice", **counted)
     measures = {
         "sale_count": F.count("*"),
+        **{name: F.count_if(name) for name in counted},
         "volume": F.sum("price"),
         "median_price": median("price"),
         "median_price_per_sqft": median("price_per_sqft"),
@@ -66,6 +67,11 @@ def monthly_market_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     return join_monthly_rates(monthly, monthly_mean(load_rate_series(spark, tables)))
 
 
+def monthly_market_summary(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Report for each month how many homes sold, at what prices, how fast, and at what mortgage rate."""
+    return summarize_months(spark, tables)
+
+
 def market_dashboard_cube(spark: SparkSession, tables: Tables) -> DataFrame:
     """Precompute dashboard figures for every combination of the county, subtype and month filters.
 
