@@ -177,9 +177,9 @@ def _districts() -> list[dict]:
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The rows of all eight tables."""
+    """The rows of all tables."""
     rng = random.Random(seed)
-    return {
+    tables = {
         "sold_history": _history(rng, 800, sold=True),
         "sold_pulls": [row for row in _history(rng, 200, sold=True) if row["source_month"] not in ("202501", "März")],
         "listing_history": _history(rng, 800, sold=False),
@@ -189,3 +189,4 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "mortgage_rates": _rates(rng),
         "school_districts": _districts(),
     }
+    return tables | {"monthly_files": [file for file in tables["extract_files"] if file["text_encoding"] != "UTF-8"]}

@@ -12,9 +12,10 @@ from tests.support import add_rows
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session that is not on UTC, so that any dependence on the time zone shows."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",

@@ -5,13 +5,14 @@ import csv
 import datetime
 import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from homeledger import schema
 from homeledger.statements import complete
@@ -39,6 +40,9 @@ TABLES = {
         {"file_id": pa.int64(), "file_name": pa.string(), **_DELIVERY}
         | {"text_encoding": pa.string(), "file_bytes": pa.binary()}
     ),
+    "monthly_files": pa.schema(
+        {"file_id": pa.int64(), "feed_kind": pa.string(), "source_month": pa.string(), "file_bytes": pa.binary()}
+    ),
     "mortgage_rates": pa.schema({"observation_date": pa.string(), "rate_text": pa.string()}),
     "school_districts": pa.schema(
         {"district_id": pa.int64(), "district_name": pa.string(), "district_level": pa.string()}
@@ -134,6 +138,27 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+class Moved(NamedTuple):
+    """How many rows some Spark jobs read from storage and wrote to it."""
+
+    read: int
+    written: int
+    jobs: int
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> Moved:
+    """Run ``action`` and sum up the task metrics that Spark recorded meanwhile."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    read, written = sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+    return Moved(read, written, len(jobs))
+
+
 def smallest_reached(nodes: Iterable, edges: list) -> dict:
     """The smallest node that each node is connected to, by a plain search."""
     neighbours = {node: [] for node in nodes}

@@ -4,23 +4,29 @@ import csv
 import io
 import itertools
 import json
+import os
 import random
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from homeledger import schema
+from homeledger.operators.homes import latest_rows
+from homeledger.plans.cleaning.deliverables import publish_csv_deliverables
+from homeledger.plans.cleaning.publishing import clean_sales
 from homeledger.plans.ingest import consolidation
-from homeledger.plans.ingest.export import export_history_csv
-from homeledger.plans.ingest.extraction import extract_sold_months
+from homeledger.plans.ingest.export import export_history_csv, extend_listings_csv
+from homeledger.plans.ingest.extraction import extract_listing_months, extract_sold_months
 from homeledger.plans.ingest.importing import import_monthly_extracts
 from homeledger.plans.profiling.exact import property_type_counts
-from homeledger.sources.csv_files import read_monthly_extracts
-from homeledger.sources.feed import page_records, read_feed_pages
+from homeledger.plans.rates.enrichment import enrich_sales_with_rates
+from homeledger.sources.csv_files import WHOLE_FILE_BYTES, read_csv_table
+from homeledger.sources.feed import check_pages, page_records, read_feed_pages
 from homeledger.sources.rates import read_rate_series
 from tests.awkward_data import TEXTS
-from tests.support import csv_rows, delivery, page, record, rows
+from tests.support import csv_rows, delivery, page, physical_plan, record, rows
 
 
 def sold_page(key: str, closed: str = "2025-03-05", **members) -> str:
@@ -68,21 +74,24 @@ def test_the_history_keeps_every_column_and_quarantines_long_records(spark, data
     for _ in range(2):
         consolidation.consolidate_sold_history(spark, data_dir, output_dir)
 
-    history = spark.read.parquet(f"{output_dir}/sold/history")
-    assert rows(history, "listingkey", "city", "unitnumber", "other_cells") == [
-        ("1", 'Peña\r\n"x"', "4B", {"file_id": "9"}),
-        ("2", None, None, {}),
-        ("4", "Peña", None, {}),
+    history = spark.read.parquet(f"{output_dir}/sold_history.parquet")
+    assert rows(history, "listingkey", "city", "unitnumber", "file_id", "csv_file_id") == [
+        ("1", 'Peña\r\n"x"', "4B", 1, "9"),
+        ("2", None, None, 1, None),
+        ("4", "Peña", None, 2, None),
     ]
     assert rows(
         spark.read.parquet(f"{output_dir}/sold/long_records"), "file_name", "record_text"
     ) == [("file1.csv", "3,,,,,")]
 
 
-def test_names_beyond_the_column_limit_keep_their_cells(spark, data_folder, output_dir, monkeypatch):
-    monkeypatch.setattr(consolidation, "MOST_EXTRA_COLUMNS", 1)
-    consolidation.consolidate_sold_history(spark, data_folder(extract_files=[delivery(1, "a,b\n1,2")]), output_dir)
-    assert rows(spark.read.parquet(f"{output_dir}/sold/history"), "a", "other_cells") == [("1", {"b": "2"})]
+def test_every_header_name_becomes_a_column(spark, data_folder, output_dir):
+    names = [*(f"extra{number}" for number in range(305)), "Unit No.", "2ndFloor", "x" * 150, "${env:HOME}", "`", ""]
+    content = f"{','.join(names)},Lot (sqft)\n{','.join(map(str, range(len(names))))},"
+    consolidation.consolidate_sold_history(spark, data_folder(extract_files=[delivery(1, content)]), output_dir)
+    stored = spark.read.parquet(f"{output_dir}/sold_history.parquet").first().asDict()
+    expected = {name.lower() or "csv_": str(place) for place, name in enumerate(names)} | {"lot (sqft)": None}
+    assert expected.items() < stored.items()
 
 
 def test_a_broken_file_leaves_the_others_alone(spark, data_folder):
@@ -122,21 +131,54 @@ def csv_folder(tmp_path):
     return str(tmp_path / "csv")
 
 
-def test_monthly_files_are_aligned_by_name(spark, csv_folder):
-    assert rows(read_monthly_extracts(spark, csv_folder, "Sold"), "source_month", "listingkey", "city", "extra") == [
-        ("202501", "1", 'Peña, "x"\ny', None),
-        ("202502", "2", None, "e"),
-        ("202502", "none", "Brook", None),
-        ("202503", "1", " Brook ", None),
+def test_imported_files_are_aligned_by_name_and_make_a_data_folder(spark, csv_folder, output_dir):
+    imported = import_monthly_extracts(spark, csv_folder, output_dir)
+    assert rows(imported, "source_month", "listingkey", "city", "extra") == [
+        ("202501", 1, 'Peña, "x"\ny', None),
+        ("202502", 2, None, "e"),
+        ("202503", 1, " Brook ", None),
     ]
+    assert rows(spark.read.parquet(f"{output_dir}/sold/rows_without_key"), "listingkey", "city") == [("none", "Brook")]
+    assert rows(property_type_counts(spark, output_dir)) == [(1, "Land", 2), (2, None, 1)]
     with pytest.raises(FileNotFoundError, match="202505"):
-        read_monthly_extracts(spark, csv_folder, "Sold", ["202501", "202505"])
+        import_monthly_extracts(spark, csv_folder, months=["202501", "202505"])
 
 
-def test_imported_files_make_a_data_folder(spark, csv_folder, output_dir):
-    import_monthly_extracts(spark, csv_folder, output_dir)
-    assert rows(property_type_counts(spark, output_dir)) == [(1, "Land", 2), (2, None, 1)]
-    assert rows(spark.read.parquet(f"{output_dir}/sold_rows_without_key"), "listingkey") == [("none",)]
+def test_the_prefix_follows_the_kind_and_later_records_win_whatever_the_file_times(spark, csv_folder):
+    for number, cities in {9: "early\n7,earlier", 10: "later\n7,last"}.items():
+        path = Path(csv_folder, f"Listing202502_{number}.csv")
+        path.write_text(f"ListingKey,City\n7,{cities}")
+        os.utime(path, (0, 100 - number))
+    imported = import_monthly_extracts(spark, csv_folder, kind=schema.LISTINGS)
+    assert [city for _, city in rows(imported, "pulled_at", "city")] == [None, "early", "earlier", "later", "last"]
+    assert rows(latest_rows(imported, "city")) == [(7, "last")]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 25, 10])
+def test_import_and_consolidation_read_the_same_bytes_alike(spark, data_folder, tmp_path, configure, whole_file_bytes):
+    configure({WHOLE_FILE_BYTES: whole_file_bytes, "spark.sql.files.maxPartitionBytes": 9000})
+    cells = [(key, "\n" * 20_000 if key == 9 else text) for key, text in enumerate(random_texts(1, 6000))]
+    content = io.StringIO()
+    csv.writer(content).writerows([(), ("ListingKey", "City"), *cells, (1, "12 Elm St", " Unit 4")])
+    (tmp_path / "csv files+1").mkdir()
+    (tmp_path / "csv files+1" / "Sold202503.csv").write_bytes(content.getvalue().encode("latin-1"))
+    delivered = data_folder(extract_files=[delivery(1, content.getvalue(), "ISO-8859-1")])
+
+    histories = {
+        "imported": import_monthly_extracts(spark, str(tmp_path / "csv files+1"), str(tmp_path / "imported")),
+        "consolidated": consolidation.consolidate_sold_history(spark, delivered, str(tmp_path / "consolidated")),
+    }
+    for name, history in histories.items():
+        assert rows(history.selectExpr("bigint(listingkey)", "city")) == cells
+        quarantined = spark.read.parquet(str(tmp_path / name / "sold/long_records"))
+        assert rows(quarantined, "record_text") == [("1,12 Elm St, Unit 4",)]
+    assert [key for _, key in rows(histories["imported"], "pulled_at", "listingkey")] == list(range(6000))
+
+
+def test_a_csv_table_with_a_long_record_is_refused(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text("ListingKey,City\n1,12 Elm St, Unit 4\n")
+    with pytest.raises(ValueError, match="12 Elm St"):
+        read_csv_table(spark, str(tmp_path / "sales.csv"))
 
 
 def test_the_rate_series_is_read_by_position(spark, tmp_path):
@@ -156,7 +198,7 @@ def test_another_csv_tool_reads_the_export_without_loss(spark, data_folder, outp
     exported = csv_rows(f"{output_dir}/sold_history.csv", "latin-1")
     assert {row["ListingKey"]: (row["BuyerAgentAOR"], row["BuyerAgencyCompensation"]) for row in exported} == expected
     assert {row.listingkey: (row.buyeragentaor, row.buyeragencycompensation) for row in read_back.collect()} == expected
-    assert spark.read.parquet(f"{output_dir}/unencodable_rows").count() == len(texts) - len(expected)
+    assert spark.read.parquet(f"{output_dir}/sold/unencodable_rows").count() == len(texts) - len(expected)
 
 
 def random_texts(seed: int, count: int) -> list[str]:
@@ -189,3 +231,61 @@ def test_only_the_objects_in_a_page_are_records(spark):
     records = page_records(spark.createDataFrame(bodies, "http_status int, page_json string"), ["city"])
     expected = Counter(item.get("City") for value in values for item in value if isinstance(item, dict))
     assert Counter(row.city for row in records.collect()) == expected
+
+
+def test_json_spacing_changes_no_value_and_nothing_may_follow_a_page(spark):
+    spaced = [f'{{"value":[{{"City"{gap}:{gap}12.50,"ClosePrice"{gap}:17021321.0}}]}}' for gap in ("", "  ", "\t\r\n ")]
+    followed = [spaced[0] + rest for rest in (',{"end of page":""}', ',{"end of page":"1"}]}', "{}", "]")]
+    pages = spark.createDataFrame([(200, body) for body in spaced + followed], "http_status int, page_json string")
+    records = page_records(pages, ["city", "closeprice"])
+    assert rows(records, "city", "closeprice") == [("12.50", "17021321.0")] * 3
+    assert [row.problem for row in check_pages(pages).collect()] == [None] * 3 + ["malformed body"] * 4
+    assert physical_plan(records).count('{"items":[') == 1
+
+
+def test_the_listings_extract_holds_its_70_fields(spark, data_folder, output_dir):
+    body = json.dumps({"value": [{"ListingKey": "5", "ListingContractDate": "2025-03-31", "Flooring": "Tile"}]})
+    extract_listing_months(spark, data_folder(feed_pages=[page(1, body, feed_kind="listings")]), output_dir)
+    (written,) = csv_rows(f"{output_dir}/listings/extracts/month_folder=202503")
+    assert list(written) == [schema.FEED_NAMES[field] for field in schema.LISTING_FIELDS]
+    assert list(filter(None, written.values())) == ["5", "2025-03-31"]
+
+
+def test_the_export_is_enriched_cleaned_and_published_with_its_accents(spark, data_folder, tmp_path):
+    history = [record(1, city="La Cañada"), record(2, latitude=None), record(3, closedate=None)]
+    rates = [{"observation_date": "2025-03-06", "rate_text": "6.5"}]
+    data_dir = data_folder(sold_history=history, mortgage_rates=rates)
+    exported, enriched, cleaned, published = (str(tmp_path / name) for name in ("csv", "rates", "clean", "datasets"))
+    export_history_csv(spark, data_dir, exported)
+
+    enrich_sales_with_rates(spark, [exported, data_dir], enriched)
+    sales = spark.read.parquet(f"{enriched}/enriched_sales")
+    assert sales.columns == [*schema.HISTORY_FIELDS, "year_month", schema.RATE]
+    assert rows(sales, "city", schema.RATE) == [("Brook", 6.5), ("Brook", None), ("La Cañada", 6.5)]
+    assert csv_rows(f"{enriched}/sales_without_rate") == [{"row_count": "3", "rows_without_rate": "1"}]
+
+    (one_file,) = Path(exported, "sold_history.csv").glob("part-*")
+    clean_sales(spark, data_dir, cleaned, sales_path=str(one_file), encoding="ISO-8859-1")
+    assert rows(spark.read.parquet(f"{cleaned}/tiers/geo_valid"), "city") == [("La Cañada",)]
+
+    for _ in range(2):
+        publish_csv_deliverables(spark, str(one_file), f"{data_dir}/mortgage_rates.parquet", published)
+    datasets = [csv_rows(f"{published}/{name}.csv") for name in ("enriched", "flagged", "analysis_ready", "geo_valid")]
+    assert [(len(records), "UnparsedAddress" in records[0]) for records in datasets] == [
+        (3, True), (3, True), (2, False), (1, False)
+    ]
+    assert (len(datasets[0][0]), len(datasets[1][0]), datasets[3][0]["City"]) == (84, 106, "La Cañada")
+
+
+def test_a_csv_history_is_extended_by_name_across_encodings(spark, tmp_path, output_dir):
+    history, extract = tmp_path / "history.csv", tmp_path / "extract.csv"
+    history.write_text("ListingKey,City,Unit No.\n1,Peña,4B\n", "latin-1")
+    extract.write_text("City,ListingKey\nCañada,1\n東京,2\n", "utf-8")
+    for _ in range(2):
+        extend_listings_csv(spark, str(history), str(extract), output_dir)
+    extended = f"{output_dir}/listing_history.csv"
+    written = sorted(tuple(row.values()) for row in csv_rows(extended, "latin-1"))
+    assert written == [("1", "Cañada", ""), ("1", "Peña", "4B")]
+    assert rows(spark.read.parquet(f"{output_dir}/listings/unencodable_rows"), "city") == [("東京",)]
+    with pytest.raises(ValueError, match="own input"):
+        extend_listings_csv(spark, extended, str(extract), output_dir)

@@ -9,14 +9,15 @@ from homeledger.statements import duckdb_statements
 from tests.support import assert_same_rows, duckdb_over
 
 STATEMENTS = duckdb_statements()
-WITHOUT_STATEMENT = sorted(set(JOBS) - set(STATEMENTS) - {"import_monthly_extracts", "approx_column_cardinality"})
+READING_CSV = {"import_monthly_extracts", "extend_listings_csv", "publish_csv_deliverables"}
+WITHOUT_STATEMENT = sorted(set(JOBS) - set(STATEMENTS) - READING_CSV - {"approx_column_cardinality"})
 
 # Jobs that take another path when groups or lookups are large.
 SIZE_AWARE = """
     numeric_summary extract_file_audit upsert_sold_pulls listing_status_periods double_posted_sales
     iqr_outlier_filter repair_coordinates market_dashboard_cube city_price_trends office_market_share
     payment_at_contract_rate school_district_prices comparable_sales rental_yield_by_zip
-    stream_listing_state property_identity office_name_groups
+    stream_listing_state property_identity office_name_groups market_revisions
 """.split()
 
 

@@ -47,8 +47,10 @@ def test_the_hedonic_index_needs_no_variation_in_area(spark, data_folder, area):
     ] == pytest.approx([100, 200])
 
 
-def test_equations_too_large_for_memory_are_solved_with_joins(spark, configure):
+@pytest.mark.parametrize("core_unknowns", [3, 1400])
+def test_equations_too_large_for_memory_are_solved_with_joins(spark, configure, monkeypatch, core_unknowns):
     configure({TASK_ROWS: 1})
+    monkeypatch.setattr(regression, "CORE_UNKNOWNS", core_unknowns)
     rng = np.random.default_rng(2)
     table = pd.DataFrame(
         {"y": rng.normal(size=60), "x": rng.normal(size=60), "kind": rng.choice(["a", "b", "c", None], 60)}
@@ -105,6 +107,14 @@ def test_price_predictions_use_no_later_price_and_drop_no_row(spark, data_folder
     assert 800_000 < low[0] < 900_000 and 0 < low[1] < float("inf")
 
 
+def test_a_dear_market_is_learnt_and_a_misplaced_digit_is_not(spark, data_folder):
+    dear = {"countyorparish": "Birch", "city": "Cove", "postalcode": "90002", "closeprice": "16000000"}
+    sales = [record(key, **dear if key < 20 else {}) for key in range(80)] + [record(80, closeprice="800")]
+    sales += [record(90, closedate="2026-01-01"), record(91, closedate="2026-01-01", **dear)]
+    predicted = rows(price_model(spark, data_folder(sold_history=sales)))
+    assert [guess / price for _, price, guess in predicted] == pytest.approx([1, 1], abs=0.06)
+
+
 def test_models_predict_null_without_training_rows(spark, data_folder):
     late = record(1, 400, listingcontractdate="2026-01-01", purchasecontractdate="2026-01-31", closedate="2026-02-01")
     data_dir = data_folder(sold_history=[late], listing_history=[late])

@@ -1,18 +1,19 @@
 """Physical plans, the shared folder and the command line."""
 
+import json
 import re
 from types import SimpleNamespace
 
 import pytest
 
-from homeledger import cli, runtime
+from homeledger import cli, runtime, schema
 from homeledger.catalog import JOBS
 from homeledger.operators.columns import with_feed_names
 from homeledger.operators.enrich import enrich_with_rates
 from homeledger.operators.homes import home_sales
 from homeledger.sources.rates import load_rate_series
 from homeledger.sources.tables import load_table
-from tests.support import physical_plan, record, rows
+from tests.support import csv_rows, delivery, page, physical_plan, record, rows
 
 
 @pytest.mark.parametrize("name", ["normalize_sales", "sales_flagged", "sales_geo_valid", "recover_lost_dates"])
@@ -33,7 +34,8 @@ def test_only_needed_columns_are_read(spark, sample_dir):
 def test_a_filtered_cell_is_parsed_once(spark, sample_dir):
     sold = load_table(spark, sample_dir, "sold_history")
     for result in (JOBS["sales_geo_valid"](spark, sample_dir), home_sales(sold, "price")):
-        assert physical_plan(result).count("replace(closeprice") == 1
+        plan = physical_plan(result)
+        assert len(re.findall(r"closeprice#\d+(?: else null)?, \$", plan)) == plan.count("ReadSchema") == 1
 
 
 def test_enrichment_shuffles_only_the_rates(spark, sample_dir, configure):
@@ -90,9 +92,41 @@ def test_the_command_line_runs_a_job_with_its_options(spark, data_folder, output
     assert "geo_valid_rows" in capsys.readouterr().out
 
 
+def test_each_command_reads_the_stored_output_of_the_one_before(spark, data_folder, tmp_path):
+    def cells(key: int | str, price: str) -> dict:
+        sale = record(key, closeprice=price)
+        return {schema.FEED_NAMES[name]: str(sale[name]) for name in schema.fields_of(list(sale))}
+
+    def run(job: str, *data_dirs: str, option: str = "--output-dir") -> str:
+        cli.main([job, *data_dirs, option, str(tmp_path / job), "--show", "0"])
+        return str(tmp_path / job)
+
+    lines = [cells(1, ""), *(cells(*sale).values() for sale in [(1, "1"), (2, "2"), (2, "20"), ("junk", "4")])]
+    sources = data_folder(
+        extract_files=[delivery(9, "\n".join(map(",".join, lines)))],
+        feed_pages=[page(1, json.dumps({"value": [cells(1, "100"), cells(3, "3000")]}))],
+        mortgage_rates=[{"observation_date": "2025-03-06", "rate_text": "6.5"}],
+    )
+    extracted, consolidated = run("extract_sold_months", sources), run("consolidate_sold_history", sources)
+    appended = run("append_new_extracts", consolidated, extracted)
+    profiled = run("profile_sold_history", appended)
+    cleaned = run("clean_sales", run("enrich_sales_with_rates", appended, sources))
+    summary = spark.read.parquet(run("monthly_market_summary", cleaned, sources, option="--result"))
+    assert csv_rows(f"{profiled}/sold_profile/shape") == [{"row_count": "6", "field_count": "82"}]
+    assert rows(summary, "year_month", "sale_count", "volume", schema.RATE) == [("2025-03", 3, 3120, 6.5)]
+
+
+def test_loading_a_table_leaves_the_session_alone(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = session.conf.getAll
+    load_table(session, sample_dir, "sold_history")
+    assert session.conf.getAll == before
+
+
 def test_every_job_has_a_help_page(capsys):
     parser = cli.build_parser()
     for name in JOBS:
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
-        assert name in parser.format_help() and "data_dir" in capsys.readouterr().out
+        assert name in parser.format_help() and "positional arguments" in capsys.readouterr().out

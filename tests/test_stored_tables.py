@@ -11,16 +11,18 @@ from homeledger.plans.cleaning.listings import clean_listings
 from homeledger.plans.cleaning.outliers import iqr_outlier_filter
 from homeledger.plans.cleaning.publishing import clean_sales, refresh_published_tiers
 from homeledger.plans.cleaning.repairs import repair_garbled_text
-from homeledger.plans.cleaning.sales import rejected_sales
+from homeledger.plans.cleaning.sales import rejected_sales, sales_analysis_ready
 from homeledger.plans.history.loads import append_new_extracts, replace_pulled_months, upsert_sold_pulls
 from homeledger.plans.history.periods import listing_status_periods
 from homeledger.plans.market.prices import DuplicateKey, home_sales_table, require_unique
 from homeledger.plans.profiling.exact import profile_sold_history
+from homeledger.runtime import TASK_ROWS
 from homeledger.sinks.commits import KeyedTable, Loads, Steps
-from homeledger.sinks.tables import read_months, replace_months, write_by_month
+from homeledger.sinks.key_ranges import KeyRanges
+from homeledger.sinks.tables import gather_months, read_months, replace_months, write_by_month
 from homeledger.sinks.tiers import read_tiers
 from homeledger.sources.tables import load_table
-from tests.support import csv_rows, delivery, record, rows
+from tests.support import csv_rows, delivery, record, rows, rows_moved
 
 
 def data_files(folder: str) -> dict[Path, int]:
@@ -98,6 +100,39 @@ def test_a_pull_is_appended_once(spark, data_folder, output_dir):
     assert rows(append_new_extracts(spark, next_month, output_dir), "listingkey") == [(1,), (1,), (2,)]
 
 
+def test_a_second_pull_file_appends_only_its_own_rows(spark, data_folder, output_dir):
+    data_dir = data_folder(sold_history=[record(1)], sold_pulls=[record(2)])
+    append_new_extracts(spark, data_dir, output_dir)
+    data_folder(sold_pulls=[record(2), record(3)])
+    for _ in range(2):
+        assert rows(append_new_extracts(spark, data_dir, output_dir), "listingkey") == [(1,), (2,), (2,), (3,)]
+    assert load_table(spark, output_dir, "sold_history").count() == 4
+
+
+@pytest.mark.parametrize(("job", "kind"), [(upsert_sold_pulls, "sold"), (listing_status_periods, "listing")])
+def test_a_one_row_pull_rewrites_one_key_range(spark, data_folder, output_dir, configure, job, kind):
+    configure({TASK_ROWS: 100})
+    job(spark, data_folder(**{f"{kind}_history": [record(2 * key) for key in range(1000)]}), output_dir)
+    untouched, later = data_files(output_dir), data_folder("later", **{f"{kind}_pulls": [record(777)]})
+    results = []
+    moved = rows_moved(spark, lambda: results.append(job(spark, later, output_dir)))
+    assert moved.written < 300
+    assert rows(results[0], "listingkey") == [(key,) for key in sorted([777, *range(0, 2000, 2)])]
+    assert all(path.stat().st_mtime_ns == time for path, time in untouched.items() if "ranges" in path.parts)
+
+
+def test_key_ranges_take_keys_beyond_both_ends_and_survive_a_stop(spark, output_dir, configure):
+    configure({TASK_ROWS: 10})
+    table = KeyRanges.create(spark.range(10, 60).withColumn("source_month", F.lit("202503")), output_dir, "id", 50)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        table.rework(spark.range(4), failing_midway(spark).union, 4)
+    assert KeyRanges.open(spark, output_dir) == table
+    new = spark.createDataFrame([(-5, "x"), (99, "y")], "id long, extra string")
+    changed = table.rework(new, lambda stored: stored.unionByName(new, allowMissingColumns=True), 2)
+    assert set(changed.ranges) & set(table.ranges) == set(table.ranges[1:-1])
+    assert rows(changed.read(), "id", "extra") == [(-5, "x"), *((key, None) for key in range(10, 60)), (99, "y")]
+
+
 def test_loading_a_month_twice_equals_loading_it_once(spark, data_folder, output_dir):
     data_dir = data_folder(
         listing_history=[record(1, source_month="202501"), record(2, 9)], listing_pulls=[record(3)] * 2
@@ -151,13 +186,42 @@ def test_a_stopped_write_is_never_seen(spark, output_dir):
 
 
 def test_a_keyed_table_reads_the_same_across_compactions(spark, output_dir):
-    table, expected = KeyedTable(spark, output_dir, ("key",), compact_every=2), {}
+    table, expected = KeyedTable(spark, output_dir, ("key",), merge_width=2), {}
     for step, changes in enumerate([{1: "a", 2: "b"}, {1: "c"}, {3: "d"}, {2: None}, {1: "e"}]):
         table.upsert(spark.createDataFrame(changes.items(), "key long, value string"), step)
         expected |= changes
         assert rows(table.read()) == sorted(expected.items())
 
 
+def test_small_steps_are_merged_without_rewriting_a_large_one(spark, output_dir):
+    table = KeyedTable(spark, output_dir, ("id",), merge_width=3)
+    table.upsert(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"), 0)
+    changes = [spark.range(step, step + 2, 1, 1).selectExpr("id", f"{step}L AS value") for step in range(1, 7)]
+    moved = rows_moved(spark, lambda: [table.upsert(change, step) for step, change in enumerate(changes, 1)])
+    assert 12 < moved.written < 40
+    assert rows(table.read().filter("id BETWEEN 1 AND 7")) == [(key, min(key, 6)) for key in range(1, 8)]
+
+
+def test_cleaning_takes_its_statistics_while_it_writes(spark, data_folder, output_dir):
+    data_dir = data_folder(sold_history=[record(key) for key in range(1000)])
+    months_input_and_two_tiers = 4 * 1000
+    assert rows_moved(spark, lambda: clean_sales(spark, data_dir, output_dir)).read < months_input_and_two_tiers + 100
+
+
+def test_only_a_table_with_mixed_months_is_shuffled_before_it_is_stored(spark):
+    numbers = spark.range(0, 2400, 1, 2 * spark.sparkContext.defaultParallelism + 4)
+    ordered, mixed = (numbers.selectExpr(f"id {by} AS source_month") for by in ("div 100", "% 24"))
+    assert gather_months(ordered) is ordered and gather_months(mixed) is not mixed
+
+
+def test_the_analysis_ready_tier_is_stored_on_its_own(spark, data_folder, output_dir):
+    history = [record(1, viewyn="TRUE", unparsedaddress="1 Main St"), record(2, closeprice="0")]
+    sales_analysis_ready(spark, data_folder(sold_history=history), output_dir)
+    stored = spark.read.parquet(f"{output_dir}/ready_sales")
+    assert rows(stored, "listingkey", "closeprice", "viewyn", "year_month") == [(1, 800_000, True, "2025-03")]
+    assert not {"unparsedaddress", "flooring"} & set(stored.columns)
+
+
 def test_a_rebuild_resumes_at_the_first_unfinished_stage(spark, data_folder, output_dir, monkeypatch):
     data_dir = data_folder(extract_files=[delivery(1, "ListingKey,PropertyType\n1,Residential\n2,Land")])
     with monkeypatch.context() as patched:

@@ -7,8 +7,9 @@ from homeledger.catalog import AREAS
 from homeledger.sinks.commits import Steps
 from homeledger.statements import duckdb_statements
 from homeledger.streaming import ingest, listings, runner, sales
+from homeledger.streaming.runner import for_each_batch
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, delivery, duckdb_over, page, record, rows
+from tests.support import assert_same_rows, delivery, duckdb_over, page, record, rows, rows_moved
 
 STREAMED_TABLES = ("sold_history", "listing_history", "feed_pages", "extract_files")
 
@@ -20,7 +21,7 @@ def stop_after_storing(stream, store, *arguments):
         store(batch, number)
         raise RuntimeError("stopped on purpose")
 
-    runner.for_each_batch(stream, store_and_stop, *arguments)
+    for_each_batch(stream, store_and_stop, *arguments)
 
 
 @pytest.mark.parametrize("job", AREAS["Streaming"], ids=lambda job: job.__name__)
@@ -38,7 +39,7 @@ def test_shuffled_arrivals_with_a_stop(spark, data_folder, output_dir, configure
     arrive(1)
     arrive(2)
     with monkeypatch.context() as patched:
-        for module in (ingest, listings, sales):
+        for module in (ingest, listings, runner, sales):
             patched.setattr(module, "for_each_batch", stop_after_storing)
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
             job(spark, data_dir, output_dir)
@@ -74,3 +75,41 @@ def test_bad_pages_and_long_records_are_quarantined(spark, data_folder, output_d
     assert rows(Steps(spark, f"{output_dir}/bad_pages").read_all(), "page_json", "problem") == [("{", "malformed body")]
     assert rows(Steps(spark, f"{output_dir}/long_records").read_all(), "file_id", "record_text") == [(1, "A,b,c")]
     assert rows(Steps(spark, f"{output_dir}/delivered_sold").read_all(), "city", "other_cells") == [("A", {"new": "b"})]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(sales.stream_monthly_market, "sold_history"), (listings.stream_listing_state, "listing_history")],
+)
+def test_a_batch_costs_the_same_after_ten_times_the_history(spark, data_folder, tmp_path, job, table):
+    def cost(history_rows: int) -> tuple[int, int]:
+        name, output_dir = f"data{history_rows}", str(tmp_path / f"out{history_rows}")
+        job(spark, data_folder(name, **{table: [record(key) for key in range(history_rows)]}), output_dir)
+        keys = range(0, history_rows, history_rows // 200)
+        data_dir = data_folder(name, **{table: [record(key, 5, closeprice="9", listprice="9") for key in keys]})
+        return rows_moved(spark, lambda: job(spark, data_dir, output_dir))[:2]
+
+    assert cost(1000) == cost(10_000) < (3000, 0)
+
+
+@pytest.mark.parametrize("job", [sales.stream_monthly_market, listings.stream_listing_state])
+def test_a_stop_after_the_state_was_read_books_nothing_twice(spark, data_folder, output_dir, monkeypatch, job):
+    def arrive(day: int, price: str) -> str:
+        return data_folder(**dict.fromkeys(STREAMED_TABLES[:2], [record(1, day, closeprice=price, listprice=price)]))
+
+    def stop_in_the_second_query(stream, store, folder, *mode):
+        (stop_after_storing if mode else for_each_batch)(stream, store, folder, *mode)
+
+    job(spark, arrive(0, "9"), output_dir)
+    data_dir = arrive(1, "7")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        patched.setattr(runner, "for_each_batch", stop_in_the_second_query)
+        job(spark, data_dir, output_dir)
+    assert_same_rows(job(spark, data_dir, output_dir), duckdb_over(data_dir).sql(duckdb_statements()[job.__name__]))
+
+
+def test_one_keys_versions_of_a_period_are_matched_in_several_tasks(spark, data_folder, output_dir):
+    offers = [record(1, hour / 24, mlsstatus="Active") for hour in range(40)]
+    data_dir = data_folder(listing_history=offers, sold_history=[record(1, 2)])
+    matches = listings.stream_listing_sale_match(spark, data_dir, output_dir)
+    assert matches.count() == 40 and matches.selectExpr("input_file_name()").distinct().count() > 1
