@@ -7,7 +7,8 @@ Algorithms for Connected Components" (2019). Groups of near copies settle in two
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.llm.frames import Scratch
+from homeledger.llm.frames import Scratch, per_key, task_count
+from homeledger.runtime import task_rows
 
 
 def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -21,7 +22,7 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges = scratch.save(ordered.distinct(), moved=F.count("*"))
     while edges.measured["moved"]:
         current = edges.frame.select("node", "component")
-        parents = current.groupBy("node").agg(F.min("component").alias("parent"))
+        parents = per_key(current, ["node"], F.min("component").alias("parent"))
         around = current.join(parents, "node").join(parents.toDF("component", "above"), "component", "left")
         ends = around.selectExpr(
             "if(component = parent, node, parent) AS a",
@@ -30,5 +31,6 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
         )
         merged = ends.groupBy(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
         moved = merged.agg(F.max("moved").alias("moved")).filter("node != component")
-        edges = scratch.save(moved, moved=F.count_if("moved"))
+        tasks = task_count(links.sparkSession, edges.rows, task_rows(links.sparkSession))
+        edges = scratch.save(moved.coalesce(tasks), moved=F.count_if("moved"))
     return edges.frame.select("node", "component")
