@@ -1,5 +1,6 @@
 """Spark helpers that the operators share: row keys, intermediate tables and per-worker objects."""
 
+import gc
 import math
 from collections.abc import Callable
 from typing import Any, Self
@@ -78,6 +79,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Any], *model: Any) -> C
     def get() -> Any:
         state = shared.value
         if "built" not in state:
+            # What an earlier job built in this worker may still be held by reference cycles.
+            gc.collect()
             state["built"] = build(*state["model"])
         return state["built"]
 

@@ -46,7 +46,7 @@ class PieceEncoder:
         self._byte_ids = {_byte_value(model.id_to_piece(token)): token for token in tokens if model.is_byte(token)}
         scores = {piece: model.get_score(token) for piece, token in self._ids.items()}
         self._viterbi = StreamingViterbi(scores, by_merges=not _is_unigram(model))
-        self._memo = FragmentMemo(lambda found: pa.array(map(self._encode_fragment, found), pa.list_(pa.int32())))
+        self._memo = FragmentMemo(self._encode_fragments)
 
         # Between two characters that no piece holds side by side, all paths converge whatever came before.
         data, edges = flat_bytes(pa.array(list(self._ids)))
@@ -54,9 +54,13 @@ class PieceEncoder:
         self._converges = np.ones((256, 256), bool)
         self._converges[data[inner - 1], data[inner]] = self._converges[:, 0x80:0xC0] = False
 
-    def _encode_fragment(self, fragment: str) -> list[int]:
+    def _encode_fragments(self, fragments: list[str]) -> pa.Array:
+        encoded = {fragment: self._to_ids(pieces) for fragment, pieces in self._viterbi.segment_each(fragments)}
+        return pa.array([encoded[fragment] for fragment in fragments], pa.list_(pa.int32()))
+
+    def _to_ids(self, pieces: list[str]) -> list[int]:
         ids = []
-        for piece in self._viterbi.segment(fragment):
+        for piece in pieces:
             if piece in self._ids:
                 ids.append(self._ids[piece])
             else:
@@ -72,7 +76,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Unknown characters become their bytes, or else one unknown id per run."""
-        normalized = [self._model.normalize(text) for text in texts.fill_null("").to_pylist()]
+        normalized = (self._model.normalize(text.as_py() or "") for text in texts)
         data, edges = flat_bytes(pa.array(normalized, pa.large_string()))
         cuts = self._converges.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
         ids = join_lists(*self._memo.look_up(data, edges, cuts))
@@ -120,8 +124,7 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     """
     encoder = per_worker(documents.sparkSession, PieceEncoder, read_tokenizer(model_file))
     encode = sliced_udf(lambda texts: encoder().encode(texts), "array<int>", BATCH_BYTES)
-    # Spark would otherwise encode a second time for a function that reads the ids, such as the decoder.
-    return documents.withColumn("token_ids", encode.asNondeterministic()(F.make_valid_utf8("text")))
+    return documents.withColumn("token_ids", encode(F.make_valid_utf8("text")))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -134,3 +137,20 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     decoder = per_worker(encoded.sparkSession, PieceDecoder, read_tokenizer(model_file))
     decode = sliced_udf(lambda lists: decoder().decode(lists), "string", _DECODING_IDS)
     return encoded.withColumn("decoded", decode(F.col("token_ids")))
+
+
+def encode_and_verify(documents: DataFrame, model_file: str) -> DataFrame:
+    """Like ``encode_pieces``, and add or replace ``round_trip``: whether decoding the ids gives the text back.
+
+    Both directions run in one worker, so the ids cross between the JVM and Python only once.
+    """
+    spark, definition = documents.sparkSession, read_tokenizer(model_file)
+    encoder, decoder = per_worker(spark, PieceEncoder, definition), per_worker(spark, PieceDecoder, definition)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder().encode(texts)
+        unchanged = pc.equal(decoder().decode(ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([ids, unchanged], ["token_ids", "round_trip"])
+
+    encode = sliced_udf(there_and_back, "token_ids array<int>, round_trip boolean", BATCH_BYTES)
+    return documents.drop("token_ids", "round_trip").select("*", F.inline(F.array(encode(F.make_valid_utf8("text")))))

@@ -11,7 +11,7 @@ from homeledger.llm.embedding_dedup import find_similar_embeddings
 from homeledger.llm.licenses import scan_licenses
 from homeledger.llm.minhash import find_near_duplicates
 from homeledger.llm.mixing import plan_mix
-from homeledger.llm.pieces import decode_pieces, encode_pieces
+from homeledger.llm.pieces import encode_and_verify
 from homeledger.llm.quality import score_quality, train_quality_model
 from homeledger.llm.repeats import mark_repeats, without_spans
 from homeledger.llm.token_counts import count_tokens
@@ -112,10 +112,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(documents: DataFrame, model_file: str = PIECE_MODEL_FILE) -> DataFrame:
     """Per document, its SentencePiece ids, their number, and whether decoding them gives the text back."""
-    decoded = decode_pieces(encode_pieces(documents.select("doc_id", "text"), model_file), model_file)
-    return decoded.selectExpr(
-        "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "decoded = coalesce(text, '') AS round_trip"
-    )
+    encoded = encode_and_verify(documents.select("doc_id", "text"), model_file)
+    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "round_trip")
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str, model_file: str = PIECE_MODEL_FILE) -> DataFrame:

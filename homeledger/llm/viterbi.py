@@ -13,34 +13,34 @@ from collections.abc import Iterable, Iterator
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 1 << 18
 
+# A node is the best path to one boundary. It is a plain list of these, as one is made for every character.
+_SCORE, _PIECE, _BACK, _END = range(4)
+# The nodes from which a piece can still be completed, each with the text read since. The newest is last.
+Survivors = list[tuple[list, str]]
 
-class _Node:
-    """The best path to the boundary after ``end`` characters: its score, last piece and backpointer."""
 
-    __slots__ = ("end", "score", "piece", "back")
-
-    def __init__(self, end: int, score: float, piece: str, back: "_Node | None"):
-        self.end, self.score, self.piece, self.back = end, score, piece, back
-
-
-def _meeting_point(nodes: set[_Node]) -> _Node:
+def _meeting_point(nodes: list[list]) -> list:
     """The last boundary that the paths to all ``nodes`` share."""
-    while len(nodes) > 1:
-        furthest = max(nodes, key=lambda node: node.end)
-        nodes = nodes - {furthest} | {furthest.back}
-    return nodes.pop()
-
-
-def _commit(last: _Node) -> list[str]:
-    """The pieces between the previous commit and ``last``, whose backpointers are released."""
-    pieces, node = [], last
-    while node.back is not None:
-        pieces.append(node.piece)
-        node = node.back
-    last.back = None
+    by_end = {node[_END]: node for node in nodes}
+    while len(by_end) > 1:
+        earlier = by_end.pop(max(by_end))[_BACK]
+        by_end[earlier[_END]] = earlier
+    return by_end.popitem()[1]
+
+
+def _path(node: list, committed: int) -> list[str]:
+    """The pieces from the boundary after ``committed`` characters to ``node``."""
+    pieces = []
+    while node[_END] > committed:
+        pieces.append(node[_PIECE])
+        node = node[_BACK]
     return pieces[::-1]
 
 
+def _start() -> Survivors:
+    return [([0.0, "", None, 0], "")]
+
+
 class StreamingViterbi:
     """Segments normalized text into the pieces in ``scores`` and single unknown characters."""
 
@@ -49,6 +49,7 @@ class StreamingViterbi:
         self._window = max(map(len, scores))
         self._beginnings = {piece[:length] for piece in scores for length in range(1, len(piece))}
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        self._best_step = 0.0 if by_merges else max(scores.values())
         self._step_score = functools.lru_cache(_REMEMBERED_PAIRS)(self._merge_step) if by_merges else self._unigram_step
 
     def _unigram_step(self, _: str, piece: str) -> float:
@@ -65,28 +66,48 @@ class StreamingViterbi:
                 gains[gap] = score(symbols[gap] + symbols[gap + 1], -math.inf)
         return 0.0 if symbols == ([before, piece] if before else [piece]) else -math.inf
 
+    def _advance(self, surviving: Survivors, character: str, end: int) -> Survivors:
+        """Read one character. Of equally good last pieces the longest wins."""
+        top, advanced = -math.inf, []
+        for node, read in surviving:
+            piece = read + character
+            if node[_SCORE] + self._best_step > top and (piece in self._scores or not read):
+                score = node[_SCORE] + self._step_score(node[_PIECE], piece)
+                if score > top:
+                    top, best = score, [score, piece, node, end]
+            if piece in self._beginnings:
+                advanced.append((node, piece))
+        advanced.append((best, ""))
+        return advanced
+
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield the pieces of the best path while reading ``characters``, which may be endless.
 
-        Only boundaries from which a piece can still be completed survive, and they lie within the
-        longest piece's length. Once per such length, all that their paths agree on is committed.
-        Of equally good last pieces the longest wins.
+        The surviving boundaries lie within a window as long as the longest piece. Once per window, all that
+        their paths agree on is committed and its backpointers are released.
         """
-        scores, beginnings, step_score = self._scores, self._beginnings, self._step_score
-        best = _Node(0, 0.0, "", None)
-        surviving = [(best, "")]
-        for end, character in enumerate(characters, 1):
-            best, advanced = _Node(end, -math.inf, character, best), []
-            for node, read in surviving:
-                piece = read + character
-                if piece in scores or not read:
-                    score = node.score + step_score(node.piece, piece)
-                    if score > best.score:
-                        best.score, best.piece, best.back = score, piece, node
-                if piece in beginnings:
-                    advanced.append((node, piece))
-            advanced.append((best, ""))
-            surviving = advanced
-            if end % self._window == 0:
-                yield from _commit(_meeting_point({node for node, _ in surviving}))
-        yield from _commit(best)
+        return self._resume([_start()], characters)
+
+    def _resume(self, trail: list[Survivors], characters: Iterable[str]) -> Iterator[str]:
+        """Go on from the last of ``trail``, the survivors at each place, and extend it up to the first commit."""
+        surviving, committed = trail[-1], 0
+        for end, character in enumerate(characters, len(trail)):
+            surviving = self._advance(surviving, character, end)
+            if end < self._window:
+                trail.append(surviving)
+            elif end % self._window == 0:
+                agreed = _meeting_point([node for node, _ in surviving])
+                yield from _path(agreed, committed)
+                committed = agreed[_END]
+                if committed >= len(trail):
+                    agreed[_BACK] = None
+        yield from _path(surviving[-1][0], committed)
+
+    def segment_each(self, texts: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
+        """Each text with its pieces, in sorted order, so that a text resumes where it parts from the one before."""
+        trail, previous = [_start()], ""
+        for text in sorted(texts):
+            while not text.startswith(previous[: len(trail) - 1]):
+                trail.pop()
+            yield text, list(self._resume(trail, text[len(trail) - 1 :]))
+            previous = text
