@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from homeledger.llm.anchors import find_segments
 from homeledger.llm.arrays import edges_of, excerpts, flat_bytes, owners, run_heads, shards_of, sizes_of, sliced_udf
-from homeledger.llm.frames import ROW_KEY, Scratch, row_key, task_count, with_results
+from homeledger.llm.frames import ROW_KEY, Scratch, per_key, row_key, task_count, with_results
 from homeledger.llm.suffix_array import SuffixArray
 from homeledger.runtime import Checkpoint, checkpoint
 
@@ -53,7 +53,7 @@ def _suspects(texts: DataFrame, window: int, scratch: Scratch) -> Checkpoint:
     """Per text, the sorted ``segments`` whose anchor occurs more than once in the corpus."""
     anchored = scratch.save(texts.select(*ROW_KEY, _segments(F.col("text"), window).alias("segments"))).frame
     segments = anchored.select(*ROW_KEY, F.inline("segments"))
-    shared = segments.groupBy("anchor").agg(F.sum("times").alias("times")).filter("times > 1")
+    shared = per_key(segments, ["anchor"], F.sum("times").alias("times")).filter("times > 1")
     listed = F.sort_array(F.collect_set(F.struct("first", "stop", "anchor", "times"))).alias("segments")
     suspects = segments.drop("times").join(shared, "anchor").groupBy(*ROW_KEY)
     return scratch.save(suspects.agg(listed, F.expr("sum(stop - first) AS windows")), windows=F.sum("windows"))
@@ -87,7 +87,7 @@ def _covered(marked: np.ndarray, edges: np.ndarray, window: int) -> tuple[np.nda
 def _search_shard(passages: pa.Table, shard: int, window: int) -> pa.Table:
     """The spans that repeat within a shard, which have no ``bytes``, and the segments that it exports.
 
-    A segment is ``open`` if it has a window that is unique in the shard.
+    Segments are trimmed to the first occurrences of windows. One is ``open`` if any is unique in the shard.
     """
     data, edges = flat_bytes(passages["bytes"])
     repeated, is_first = SuffixArray(data, edges, window).repeats()
@@ -97,15 +97,15 @@ def _search_shard(passages: pa.Table, shard: int, window: int) -> pa.Table:
         keys = {name: passages[name].take(passage) for name in ROW_KEY}
         return keys | {"start": offset + start, "stop": offset + stop}
 
-    passage, first, stop, anchor, _ = find_segments(data, edges, window)
-    firsts_before, unique_before = edges_of(is_first), edges_of(is_first & ~repeated)
-    is_new = firsts_before[stop] > firsts_before[first]
-    passage, first, stop, anchor = passage[is_new], first[is_new], stop[is_new], anchor[is_new]
-    exported = located(passage, first - edges[passage], stop + window - 1 - edges[passage]) | {
-        "shard": np.full(len(anchor), shard),
-        "anchor": anchor,
-        "open": unique_before[stop] > unique_before[first],
-        "bytes": excerpts(data, first, stop + window - 1),
+    segments = find_segments(data, edges, window)
+    segment, start, stop = _covered(is_first, segments.first, window)
+    passage, start, stop = segments.text[segment], segments.first[segment] + start, segments.first[segment] + stop
+    unique_before = edges_of(~repeated)
+    exported = located(passage, start - edges[passage], stop - edges[passage]) | {
+        "shard": np.full(len(segment), shard),
+        "anchor": segments.anchor[segment],
+        "open": unique_before[stop - window + 1] > unique_before[start],
+        "bytes": excerpts(data, start, stop),
     }
     spans = located(*_covered(repeated, edges, window))
     return pa.concat_tables([pa.table(exported), pa.table(spans)], promote_options="default")
@@ -129,9 +129,8 @@ def _search_shards(texts: DataFrame, suspects: Checkpoint, window: int, shard_by
 
 def _contested(segments: DataFrame) -> DataFrame:
     """The segments whose anchor is in several shards and open in one, with the anchor's ``load`` in bytes."""
-    anchors = segments.groupBy("anchor").agg(
-        F.expr("max(open) AND min(shard) != max(shard) AS contested"), F.expr("sum(stop - start) AS load")
-    )
+    contested = F.expr("max(open) AND min(shard) != max(shard) AS contested")
+    anchors = per_key(segments, ["anchor"], contested, F.expr("sum(stop - start) AS load"))
     return segments.join(anchors.filter("contested").drop("contested"), "anchor")
 
 
