@@ -1,7 +1,9 @@
 """Looking into folders on whatever file system Spark is set up for."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,18 @@ def remove(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder with a random name below ``parent``, which is deleted when the ``with`` block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def is_done(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{DONE_MARKER}")

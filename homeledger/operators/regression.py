@@ -5,6 +5,7 @@ the rows. A fitted model is a table of ``term``, ``level`` and ``coefficient``,
 inspected and joined like any other, however many levels it has.
 """
 
+import itertools
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -15,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeledger import folders
 from homeledger.operators.joins import attach, lookup_table
-from homeledger.runtime import checkpoint, checkpoint_as_table, run_together, task_rows
+from homeledger.runtime import checkpoint, checkpoint_as_table, run_together, shared_folder, task_rows
 
 CONSTANT = "constant"
 RELATIVE_RESIDUAL = 1e-12
@@ -73,9 +75,12 @@ def fit(rows: DataFrame, target: str, terms: Terms) -> DataFrame:
     )
     unknowns, entries = run_together(rows.sparkSession, partial(checkpoint, unknowns), partial(checkpoint, entries))
 
-    fits_in_memory = entries.rows <= ENTRIES_PER_TASK_ROW * task_rows(rows.sparkSession)
-    solve = _solve_in_memory if fits_in_memory else _solve_with_joins
-    solution = solve(unknowns.frame.select("unknown", "diagonal", "goal"), entries.frame)
+    spark = rows.sparkSession
+    if entries.rows <= ENTRIES_PER_TASK_ROW * task_rows(spark):
+        solution = _solve_in_memory(unknowns.frame.select("unknown", "diagonal", "goal"), entries.frame)
+    else:
+        with folders.temporary_subfolder(spark, shared_folder(spark)) as scratch:
+            solution = checkpoint(_solve_with_joins(unknowns.frame, entries.frame, scratch)).frame
     return unknowns.frame.join(solution, "unknown").select("term", "level", "coefficient")
 
 
@@ -100,12 +105,13 @@ def _solve_in_memory(unknowns: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _core_inverse(unknowns: DataFrame, entries: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The most used unknowns with their ``place``, and the inverse of their block of the equations.
+    """The unknowns with most data per penalty, each with its ``place``, and the inverse of their block.
 
-    They are the constant, the slopes and the levels of small categories. These overlap the most, which is
-    what makes plain iteration slow.
+    They are the constant, the slopes and the common levels. Where such terms overlap, only a slight penalty
+    tells them apart, which is what makes plain iteration slow.
     """
-    heaviest = unknowns.orderBy(F.desc("diagonal"), "unknown").limit(CORE_UNKNOWNS).toArrow().sort_by("unknown")
+    least_shrunk = unknowns.orderBy(F.expr("penalty / diagonal"), "unknown").select("unknown", "diagonal")
+    heaviest = least_shrunk.limit(CORE_UNKNOWNS).toArrow().sort_by("unknown")
     names, scale = heaviest["unknown"].to_numpy(), heaviest["diagonal"].to_numpy() ** -0.5
     core = F.broadcast(unknowns.sparkSession.createDataFrame(pa.table({"unknown": names, "place": range(len(names))})))
     partners = core.withColumnRenamed("unknown", "partner")
@@ -114,21 +120,25 @@ def _core_inverse(unknowns: DataFrame, entries: DataFrame) -> tuple[DataFrame, n
     # The slightly raised diagonal keeps the block invertible where unpenalized terms coincide.
     block = (1 + 1e-6) * np.eye(len(names))
     block[row, column] = block[column, row] = inner["entry"].to_numpy() * scale[row] * scale[column]
-    return core, scale[:, None] * np.linalg.inv(block) * scale
+    # Not linalg.inv, which hangs with some builds of OpenBLAS once a process has forked to start the JVM.
+    values, vectors = np.linalg.eigh(block)
+    return core, scale[:, None] * (vectors / values @ vectors.T) * scale
 
 
-def _solve_with_joins(unknowns: DataFrame, entries: DataFrame) -> DataFrame:
+def _solve_with_joins(unknowns: DataFrame, entries: DataFrame, scratch: str) -> DataFrame:
     """Conjugate gradients with the vectors and the matrix as tables, preconditioned by ``_core_inverse``.
 
     The matrix stays where it was saved for as long as a vector is small enough to be broadcast.
     """
     matrix = entries.union(entries.select("partner", "unknown", "entry"))
     core, inverse = _core_inverse(unknowns, entries)
+    paths = (f"{scratch}/{number}" for number in itertools.count())
 
     def saved(state: DataFrame) -> tuple[DataFrame, float]:
         """The state with its preconditioned residual as ``descent``, and the product of the two."""
         stored = checkpoint_as_table(
             state,
+            next(paths),
             core=F.expr("to_json(sort_array(collect_list(if(place >= 0, struct(place, residual), NULL))).residual)"),
             rest=F.expr("sum(if(place >= 0, 0, residual * residual / diagonal))"),
         )
