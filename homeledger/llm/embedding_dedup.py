@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from homeledger.kernels.graphs import smallest_connected
 from homeledger.llm.arrays import sliced_udf, to_matrix
 from homeledger.llm.components import smallest_reachable
-from homeledger.llm.frames import ROW_KEY, Scratch, per_key, row_key
+from homeledger.llm.frames import ROW_KEY, per_key, row_key, scratch_tables
 from homeledger.llm.tiles import into_tiles
 from homeledger.llm.vectors import is_finite
 from homeledger.runtime import checkpoint
@@ -117,7 +117,7 @@ def find_similar_embeddings(
     rows = embeddings.select(vec_id, F.when(usable, vector).alias("embedding"))
     equal = rows.dropna().groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
 
-    with Scratch(embeddings.sparkSession, "embeddings") as scratch:
+    with scratch_tables(embeddings.sparkSession) as scratch:
         distinct = scratch.save(equal.select(*row_key("vec_id", "embedding"), "embedding", "copies"))
         classed = scratch.save(rows.join(distinct.frame, "embedding", "left").drop("embedding")).frame
         planes = Hyperplanes.sized_for(distinct.rows, threshold, recall, seed)

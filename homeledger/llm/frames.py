@@ -1,16 +1,18 @@
 """Spark helpers that the operators share: row keys, intermediate tables and per-worker objects."""
 
 import gc
+import itertools
 import math
-from collections.abc import Callable
-from typing import Any, Self
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger import folders
 from homeledger.functions.quoting import identifier
-from homeledger.runtime import Checkpoint, checkpoint_as_table, output_folder
+from homeledger.runtime import Checkpoint, checkpoint_as_table, shared_folder
 from homeledger.session import temporary_settings
 
 ROW_KEY = ["row_id", "row_tag"]
@@ -47,26 +49,25 @@ def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
 
 
 class Scratch:
-    """The tables between the steps of one operator run, in a new folder of the shared folder.
+    """The tables between the steps of one operator run.
 
-    A saved table survives lost executors, so the shuffle files behind it are dropped at once. The folder
-    is removed when the ``with`` block ends; a result that outlives it must be checkpointed.
+    A saved table survives lost executors, so the shuffle files behind it are dropped at once.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
-        self._spark, self._folder, self._tables = spark, output_folder(spark, None, name), 0
+    def __init__(self, folder: str):
+        self._paths = (f"{folder}/{number}" for number in itertools.count())
 
     def save(self, frame: DataFrame, **measures: Column) -> Checkpoint:
         """Write ``frame`` and return it as stored, with the aggregates ``measures`` from the same pass."""
-        self._tables += 1
-        with temporary_settings(self._spark, _DROP_SHUFFLE_FILES):
-            return checkpoint_as_table(frame, f"{self._folder}/{self._tables}", **measures)
+        with temporary_settings(frame.sparkSession, _DROP_SHUFFLE_FILES):
+            return checkpoint_as_table(frame, next(self._paths), **measures)
 
-    def __enter__(self) -> Self:
-        return self
 
-    def __exit__(self, *_) -> None:
-        folders.remove(self._spark, self._folder)
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
+    """A ``Scratch`` in the shared folder for one ``with`` block. A result that outlives it must be checkpointed."""
+    with folders.temporary_subfolder(spark, shared_folder(spark)) as folder:
+        yield Scratch(folder)
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Any], *model: Any) -> Callable[[], Any]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from homeledger.kernels.graphs import smallest_connected
 from homeledger.llm.arrays import sliced_udf
 from homeledger.llm.components import smallest_reachable
-from homeledger.llm.frames import ROW_KEY, Scratch, row_key
+from homeledger.llm.frames import ROW_KEY, Scratch, row_key, scratch_tables
 from homeledger.llm.shingles import (
     band_keys,
     min_max_signatures,
@@ -156,7 +156,7 @@ def _relabel(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
 
 def _label_documents(documents: DataFrame, settings: MinMaxSettings) -> DataFrame:
     texts = documents.select(*row_key("doc_id", "text"), F.col("doc_id").cast("bigint"), "text")
-    with Scratch(documents.sparkSession, "minhash") as scratch:
+    with scratch_tables(documents.sparkSession) as scratch:
         sketched = texts.select(*ROW_KEY, "doc_id", _sketch(F.col("text"), settings).alias("sketch"))
         sketches = scratch.save(sketched.select(*ROW_KEY, "doc_id", "sketch.*")).frame
         linkable = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")

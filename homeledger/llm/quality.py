@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.llm.arrays import flat_bytes, owners, scramble, sliced_udf
-from homeledger.llm.frames import Scratch
+from homeledger.llm.frames import scratch_tables
 from homeledger.llm.words import Words, ngram_hashes, split_words
 
 FEATURE_BITS = 20
@@ -124,7 +124,7 @@ def train_quality_model(
     present = usable.join(documents.select("doc_id"), "doc_id", "left_semi").distinct()
     chosen = present.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    with Scratch(documents.sparkSession, "quality") as scratch:
+    with scratch_tables(documents.sparkSession) as scratch:
         saved = scratch.save(
             examples.select(F.xxhash64("doc_id", "text").alias("turn"), "text", "label"),
             bytes=F.sum(F.octet_length("text")),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from homeledger.llm.anchors import find_segments
 from homeledger.llm.arrays import edges_of, excerpts, flat_bytes, owners, run_heads, shards_of, sizes_of, sliced_udf
-from homeledger.llm.frames import ROW_KEY, Scratch, per_key, row_key, task_count, with_results
+from homeledger.llm.frames import ROW_KEY, Scratch, per_key, row_key, scratch_tables, task_count, with_results
 from homeledger.llm.suffix_array import SuffixArray
 from homeledger.runtime import Checkpoint, checkpoint
 
@@ -192,7 +192,7 @@ def mark_repeats(documents: DataFrame, window: int = 200, shard_bytes: int = 1 <
     """
     key = row_key("doc_id", "text")
     texts = documents.select(*key, F.col("text").cast("binary").alias("text")).filter(F.length("text") >= window)
-    with Scratch(documents.sparkSession, "repeats") as scratch:
+    with scratch_tables(documents.sparkSession) as scratch:
         findings = scratch.save(_search_shards(texts, _suspects(texts, window, scratch), window, shard_bytes)).frame
         within = findings.filter("shard IS NULL").select(*ROW_KEY, "start", "stop")
         across = _search_across_shards(findings.filter("shard IS NOT NULL"), window, shard_bytes, scratch)

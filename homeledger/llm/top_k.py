@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.llm.arrays import sizes_of, to_matrix
-from homeledger.llm.frames import ROW_KEY, Scratch, row_key, task_count
+from homeledger.llm.frames import ROW_KEY, row_key, scratch_tables, task_count
 from homeledger.llm.kd_tree import NO_SCORE, KdTree, Leaders
 from homeledger.llm.vectors import is_finite
 from homeledger.runtime import checkpoint
@@ -83,7 +83,7 @@ def top_inner_products(
     up_to_k_copies = F.explode(F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))).alias("vector")
     rank = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.desc("score"), "vec_id"))
 
-    with Scratch(embeddings.sparkSession, "top-k") as scratch:
+    with scratch_tables(embeddings.sparkSession) as scratch:
         asked = scratch.save(prepared(queries).distinct())
         indexed = scratch.save(counted.select(*ROW_KEY, up_to_k_copies))
         blocks, shards = max(1, math.ceil(asked.rows / block_rows)), max(1, math.ceil(indexed.rows / shard_rows))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from homeledger.llm.components import smallest_reachable
-from homeledger.llm.frames import Scratch
+from homeledger.llm.frames import scratch_tables
 from homeledger.llm.minhash import MinMaxSettings, drop_near_duplicates, find_near_duplicates
 from homeledger.llm.queries import near_duplicate_documents
 from homeledger.llm.shingles import min_max_signatures, pack_sets, shingle_sets, similar_in_tile
@@ -68,7 +68,7 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     edges = [*zip(chain, chain[1:]), *((399, leaf) for leaf in range(100, 399)), (7, 7), (-5, 400), (400, -5)]
     edges += [(rng.randrange(500, 600), rng.randrange(500, 600)) for _ in range(55)]
     expected = smallest_reached({node for edge in edges for node in edge}, edges)
-    with Scratch(spark, "test") as scratch:
+    with scratch_tables(spark) as scratch:
         found = rows(smallest_reachable(spark.createDataFrame(edges, "a long, b long"), scratch))
     assert found == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
