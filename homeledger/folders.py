@@ -34,12 +34,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a scratch folder. The caller must have named and made it in this run."""
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)
-
-
 @contextmanager
 def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder with a random name below ``parent``, which is deleted when the ``with`` block ends."""

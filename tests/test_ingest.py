@@ -22,9 +22,11 @@ from homeledger.plans.ingest.extraction import extract_listing_months, extract_s
 from homeledger.plans.ingest.importing import import_monthly_extracts
 from homeledger.plans.profiling.exact import property_type_counts
 from homeledger.plans.rates.enrichment import enrich_sales_with_rates
+from homeledger.sources import extracts
 from homeledger.sources.csv_files import WHOLE_FILE_BYTES, read_csv_table
 from homeledger.sources.feed import check_pages, page_records, read_feed_pages
 from homeledger.sources.rates import read_rate_series
+from homeledger.sources.tables import load_table
 from tests.awkward_data import TEXTS
 from tests.support import csv_rows, delivery, page, physical_plan, record, rows
 
@@ -289,3 +291,12 @@ def test_a_csv_history_is_extended_by_name_across_encodings(spark, tmp_path, out
     assert rows(spark.read.parquet(f"{output_dir}/listings/unencodable_rows"), "city") == [("東京",)]
     with pytest.raises(ValueError, match="own input"):
         extend_listings_csv(spark, extended, str(extract), output_dir)
+
+
+def test_a_file_is_cut_into_records_once(spark, data_folder):
+    data_dir = data_folder(extract_files=[delivery(1, "City\nA")])
+    split = extracts.split_files(load_table(spark, data_dir, "extract_files"))
+    assert physical_plan(extracts.in_chunks(split)).count(r"\r(?!\n)") == 1
+    chunks = extracts.save_chunks(split)
+    for result in (consolidation.history_rows(chunks, schema.SOLD), extracts.long_records(chunks.frame)):
+        assert "file_bytes" not in physical_plan(result)

@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer whatever the batches, the order of arrival and the stops."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -113,3 +115,14 @@ def test_one_keys_versions_of_a_period_are_matched_in_several_tasks(spark, data_
     data_dir = data_folder(listing_history=offers, sold_history=[record(1, 2)])
     matches = listings.stream_listing_sale_match(spark, data_dir, output_dir)
     assert matches.count() == 40 and matches.selectExpr("input_file_name()").distinct().count() > 1
+
+
+@pytest.mark.parametrize("job", [sales.stream_clean_sales, ingest.stream_extract_files])
+def test_copies_are_reduced_in_the_jvm_before_the_shuffle(spark, empty_dir, monkeypatch, job):
+    def show_plan(stream, *_):
+        raise RuntimeError(physical_plan(stream))
+
+    monkeypatch.setattr(runner, "for_each_batch", show_plan)
+    with pytest.raises(RuntimeError, match="partial_min") as stopped:
+        job(spark, empty_dir)
+    assert not re.search("Python|Arrow|Pandas", str(stopped.value))
