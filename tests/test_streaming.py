@@ -11,7 +11,7 @@ from homeledger.statements import duckdb_statements
 from homeledger.streaming import ingest, listings, runner, sales
 from homeledger.streaming.runner import for_each_batch
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, delivery, duckdb_over, page, record, rows, rows_moved
+from tests.support import assert_same_rows, delivery, duckdb_over, page, physical_plan, record, rows, rows_moved
 
 STREAMED_TABLES = ("sold_history", "listing_history", "feed_pages", "extract_files")
 
