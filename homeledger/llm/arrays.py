@@ -80,10 +80,17 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
 
 
 def sliced_udf(function: Callable[[pa.Array], pa.Array], result_type: str, limit: int) -> Callable[[Column], Column]:
-    """An Arrow UDF that hands ``function`` about ``limit`` bytes or list elements at a time."""
+    """An Arrow UDF that hands ``function`` about ``limit`` bytes or list elements at a time.
+
+    Workers outlive their jobs, so what a slice needed is handed back to the system straight away.
+    """
 
     def by_slices(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(values[rows]) for rows in bounded_slices(sizes_of(values), limit)])
+        results = []
+        for rows in bounded_slices(sizes_of(values), limit):
+            results.append(function(values[rows]))
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(by_slices, result_type)
 
