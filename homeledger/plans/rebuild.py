@@ -73,7 +73,7 @@ class Rebuild:
     def extract(self) -> None:
         """Turn the saved pages into monthly extracts."""
         pages = load_table(self.spark, self.tables, "feed_pages")
-        self._for_both_kinds(lambda kind: extract_months(pages, kind, f"{self.folder}/extract/{kind}"))
+        self._for_both_kinds(lambda kind: extract_months(pages, kind, f"{self.folder}/extract"))
 
     def consolidate(self) -> None:
         """Start each history from the delivered files."""
@@ -89,7 +89,7 @@ class Rebuild:
         """Add the extracts to the histories."""
 
         def append_extracts(kind: str) -> None:
-            loads, extracted = self._loads(kind), self._stored(f"extract/{kind}/records")
+            loads, extracted = self._loads(kind), self._stored(f"extract/{schema.PULL_TABLES[kind]}.parquet")
             write_table(extracted, loads.folder("extracted"))
             delivered = self.spark.read.parquet(loads.folder("delivered"))
             *given, stored = run_together(self.spark, delivered.count, extracted.count, loads.read().count)
