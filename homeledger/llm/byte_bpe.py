@@ -54,10 +54,10 @@ def safe_cuts(data: np.ndarray, edges: np.ndarray, added: list[str]) -> np.ndarr
 
     run_ends = np.outer(_members(_ASCII_SPACES), solid)
     between = np.outer(letter, mark) | np.outer(_members(_ASCII_SPACES[1:]), solid)
-    verdicts = (between + 2 * run_ends).astype(np.uint8).ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
-    verdicts[edges[(edges > 0) & (edges < len(data))] - 1] = 0
-    cuts = (verdicts & 1).view(bool)
-    cuts[:-1] |= verdicts[1:] > 1
+    gap_kinds = (between + 2 * run_ends).astype(np.uint8).ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    gap_kinds[edges[(edges > 0) & (edges < len(data))] - 1] = 0
+    cuts = (gap_kinds & 1).view(bool)
+    cuts[:-1] |= gap_kinds[1:] > 1
     return cuts
 
 

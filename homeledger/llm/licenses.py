@@ -16,7 +16,7 @@ from homeledger.llm.license_rules import CATEGORIES, RuleBook, standard_rule_boo
 UNKNOWN_SENTENCE = "?"
 # A sentence ends at an empty line, or at a stop before white space that does not abbreviate "version".
 _SENTENCE_END = r"[.!?;](?<!\bv\.)(?=\s)|\n[ \t\r]*+\n"
-_VERDICT_TYPE = "struct<licenses: array<string>, license_category: string, license_sentences: array<string>>"
+_FINDING_TYPE = "struct<licenses: array<string>, license_category: string, license_sentences: array<string>>"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -58,7 +58,7 @@ def _sentence_sequence(lowered: Column, book: RuleBook) -> Column:
     return F.when(_has_cue(lowered, book), F.concat(F.lit("<"), names, F.lit(">")))
 
 
-def _verdict(sequence: Column, book: RuleBook, max_gap: int) -> Column:
+def _finding(sequence: Column, book: RuleBook, max_gap: int) -> Column:
     """Let each rule in turn replace the sentences that it matches by its number, then read off the numbers."""
     gap = f"(?:<{re.escape(UNKNOWN_SENTENCE)}>){{0,{max_gap}}}"
     rewritten = sequence
@@ -76,7 +76,7 @@ def _verdict(sequence: Column, book: RuleBook, max_gap: int) -> Column:
         strictness = F.lit([CATEGORIES.index(rule.category) for rule in book.rules])
         strictest = F.array_max(F.transform(matched, lambda number: strictness[number]))
         known = F.array_remove(F.regexp_extract_all(sequence, F.lit("<([^>]+)>")), UNKNOWN_SENTENCE)
-        return F.struct(F.array_distinct(licenses), F.lit(list(CATEGORIES))[strictest], known).cast(_VERDICT_TYPE)
+        return F.struct(F.array_distinct(licenses), F.lit(list(CATEGORIES))[strictest], known).cast(_FINDING_TYPE)
 
     return _let(_let(numbers, standing), described)
 
@@ -92,7 +92,7 @@ def scan_licenses(documents: DataFrame, book: RuleBook | None = None, max_gap: i
     is kept, repeated or not, and columns that already have one of the three names are replaced.
     """
     book = book or standard_rule_book()
-    no_verdict = F.struct(F.array(), F.lit(None), F.array()).cast(_VERDICT_TYPE)
+    no_finding = F.struct(F.array(), F.lit(None), F.array()).cast(_FINDING_TYPE)
     sequence = _let(F.lower("text"), lambda lowered: _sentence_sequence(lowered, book))
-    verdict = _let(sequence, lambda names: F.when(names.isNull(), no_verdict).otherwise(_verdict(names, book, max_gap)))
-    return documents.drop("licenses", "license_category", "license_sentences").select("*", F.inline(F.array(verdict)))
+    finding = _let(sequence, lambda names: F.when(names.isNull(), no_finding).otherwise(_finding(names, book, max_gap)))
+    return documents.drop("licenses", "license_category", "license_sentences").select("*", F.inline(F.array(finding)))

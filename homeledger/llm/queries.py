@@ -17,12 +17,13 @@ from homeledger.llm.repeats import mark_repeats, without_spans
 from homeledger.llm.token_counts import count_tokens
 from homeledger.llm.token_files import read_token_files, write_token_files
 from homeledger.llm.top_k import top_inner_products
-from homeledger.runtime import output_folder
+from homeledger.runtime import output_folder, spread
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 PASSING_SCORE = 0.5
 MIX = {"weights": (3, 1, 2), "volume": 1.5, "max_copies": 2}
+_FEWEST_TASK_DOCUMENTS = 500
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,9 +31,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a data folder, dealt over the cores if they lie in too few row groups to keep them busy."""
+    return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id", rows_per_task=_FEWEST_TASK_DOCUMENTS)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 200) -> DataFrame:
     """Per document, how many bytes lie in repeated windows, in how many spans, and the SHA-256 of the rest."""
-    marked = mark_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), window)
+    marked = mark_repeats(read_documents(spark, data_dir).select("doc_id", "text"), window)
     text, spans = F.coalesce("text", F.lit("")), F.col("spans")
     return marked.select(
         "doc_id",
@@ -50,7 +56,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, threshold: float =
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near duplicates: five-word shingles, three quarters or more in common."""
-    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    return find_near_duplicates(read_documents(spark, data_dir))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
@@ -64,8 +70,8 @@ def _held_out() -> Column:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its quality score and verdict, from a model that never saw the labels of the held-out third."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    """Per document, its quality score and label, from a model that never saw the labels of the held-out third."""
+    documents = read_documents(spark, data_dir)
     model = train_quality_model(documents, read_corpus_table(spark, data_dir, "labels").filter(~_held_out()))
     predicted = (F.col("score") >= PASSING_SCORE).cast("int").alias("predicted")
     return score_quality(documents, model).select("doc_id", _held_out().alias("held_out"), "score", predicted)
@@ -75,7 +81,7 @@ def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_file: str = BYTE_BPE_FILE, limit: int = 1024
 ) -> DataFrame:
     """Per document, its bytes and tokens, and whether it is longer than a context of ``limit`` tokens."""
-    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file)
+    counted = count_tokens(read_documents(spark, data_dir), tokenizer_file)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
@@ -118,4 +124,4 @@ def piece_round_trip(documents: DataFrame, model_file: str = PIECE_MODEL_FILE) -
 
 def sentence_pieces(spark: SparkSession, data_dir: str, model_file: str = PIECE_MODEL_FILE) -> DataFrame:
     """Encode all documents with a SentencePiece model and decode them again."""
-    return piece_round_trip(read_corpus_table(spark, data_dir, "documents"), model_file)
+    return piece_round_trip(read_documents(spark, data_dir), model_file)

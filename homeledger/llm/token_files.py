@@ -61,7 +61,8 @@ def write_token_files(
 
     A null or empty text gives the end id alone. Rows without ``doc_id`` come first, rows that share one
     are all kept, ordered by a hash of their text, and other columns are ignored. An empty table gives
-    files that read back as empty. An existing corpus is never overwritten.
+    files that read back as empty. An existing corpus is never overwritten. There are at most as many shards
+    as ``spark.sql.shuffle.partitions``.
     """
     spark, definition = documents.sparkSession, read_tokenizer(tokenizer_file)
     load_byte_bpe(definition)
