@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from homeledger.llm.minhash import drop_near_duplicates
 from homeledger.llm.mixing import mix_sources
 from homeledger.llm.quality import score_quality, train_quality_model
-from homeledger.llm.queries import MIX, PASSING_SCORE, piece_round_trip, read_corpus_table
+from homeledger.llm.queries import MIX, PASSING_SCORE, piece_round_trip, read_corpus_table, read_documents
 from homeledger.llm.repeats import remove_repeats
 from homeledger.runtime import output_folder
 
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the ``documents`` table. Each result is written as Parquet and read by the next stage."""
-    folder, docs = output_folder(spark, None, "corpus"), read_corpus_table(spark, sf_dir, "documents")
+    folder, docs = output_folder(spark, None, "corpus"), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
