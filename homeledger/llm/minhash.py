@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from homeledger.kernels.graphs import smallest_connected
 from homeledger.llm.arrays import sliced_udf
 from homeledger.llm.components import smallest_reachable
-from homeledger.llm.frames import ROW_KEY, Scratch, row_key, scratch_tables
+from homeledger.llm.frames import ROW_KEY, Scratch, per_key, row_key, scratch_tables
 from homeledger.llm.shingles import (
     band_keys,
     min_max_signatures,
@@ -70,7 +70,7 @@ def _sketch(text: Column, settings: MinMaxSettings) -> Column:
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """One row for each class in each bucket that it does not have to itself, with the bucket's first member."""
     members = classes.select(*ROW_KEY, "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("row_id").alias("leader"), F.count("*").alias("members"))
+    buckets = per_key(members, ["bucket"], F.min("row_id").alias("leader"), F.count("*").alias("members"))
     return members.join(buckets.filter("members > 1"), "bucket")
 
 
@@ -94,7 +94,9 @@ def _open_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
     """The buckets that span several components: their largest, the ``core``, and the blocks in and outside it."""
     load = F.sum(F.greatest("n_shingles", F.lit(block_shingles // _BLOCK_MEMBERS)))
     parts = members.groupBy("bucket", "component").agg(load.alias("load"))
-    buckets = parts.groupBy("bucket").agg(
+    buckets = per_key(
+        parts,
+        ["bucket"],
         F.max(F.struct("load", "component"))["component"].alias("core"),
         F.ceil(F.max("load") / block_shingles).alias("core_blocks"),
         F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("loose_blocks"),
