@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.llm.frames import ROW_KEY, row_key
+from homeledger.llm.twins import Twins
 from homeledger.llm.words import WORD_PATTERN
 from homeledger.operators.joins import attach, lookup_table
 from homeledger.operators.ordering import number_rows
@@ -66,52 +67,69 @@ def _odds(chance: Column) -> Column:
     return F.try_divide(chance, 1 - chance)
 
 
-def _words_ahead(ranked: DataFrame) -> DataFrame:
-    """Add ``ahead``, the ``stake`` of the source's documents that come earlier by ``rank``.
+def _sized(documents: DataFrame, carried: Column | str) -> DataFrame:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
+    return documents.select(*row_key("doc_id", "source", "text"), "source", size.alias("size"), carried)
+
 
-    A source of n rows is cut into about the root of n bands of rank, so that no task sorts all of it.
+def _ranked(rows: DataFrame, quotas: Checkpoint, appeal: Column, seed: int) -> DataFrame:
+    """Add each row's quota, its chance of ``inclusion``, its ``place`` in Pareto order and the ``band`` of that.
+
+    A source of n rows has about the root of n bands. Certain rows are in band -1, and hopeless ones in none.
     """
+    inclusion = F.least(F.coalesce(F.col("scale") * appeal, F.lit(0.0)), F.lit(1.0))
+    uniform = (F.shiftrightunsigned(F.xxhash64(*ROW_KEY, "occurrence", F.lit(seed)), 12) + 0.5) / 2.0**52
+    drawn = attach(rows, quotas, ["source"]).withColumns({"inclusion": inclusion, "uniform": uniform})
+    ranked = drawn.withColumn("rank", F.try_divide(_odds(F.col("uniform")), _odds(F.col("inclusion"))))
     evened = F.col("rank") * _odds(F.try_divide("remainder", "source_size"))
-    band = F.floor(F.coalesce(evened / (1 + evened), "uniform") * F.sqrt("source_rows"))
-    banded = ranked.withColumn("band", band)
-    stakes = banded.groupBy("source", "band").agg(F.sum("stake").alias("stake"))
-    earlier_bands = F.sum("stake").over(Window.partitionBy("source").orderBy("band")) - F.col("stake")
-    placed = attach(banded, stakes.select("source", "band", earlier_bands.alias("ahead")), ["source", "band"])
-    in_band = Window.partitionBy("source", "band").orderBy("rank", *ROW_KEY, "occurrence")
-    return placed.withColumn("ahead", F.col("ahead") + F.sum("stake").over(in_band) - F.col("stake"))
-
+    by_rank = F.floor(F.coalesce(evened / (1 + evened), "uniform") * F.sqrt("source_rows"))
+    band = F.when(F.col("inclusion") == 1, -1).when(F.col("inclusion") > 0, by_rank)
+    return ranked.withColumns({"band": band, "place": F.struct("rank", *ROW_KEY, "occurrence")})
 
-def _allocate(
-    documents: DataFrame, weights: Weights, volume: float, max_copies: int, length_bias: float, seed: int
-) -> DataFrame:
-    listed = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not listed or min(*listed, volume, max_copies, length_bias) < 0:
-        raise ValueError("Give at least one weight. No weight, volume, max_copies or length_bias may be negative.")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
-    rows = documents.select(*row_key("doc_id", "source", "text"), "doc_id", "source", size.alias("size"))
-    occurrence = F.explode(F.sequence(F.lit(1), "count")).alias("occurrence")
-    sized = checkpoint(rows.groupBy(*rows.columns).count().select(*rows.columns, occurrence)).frame
 
-    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    targets = source_targets(sized, weights, volume, max_copies).withColumn("whole", whole)
-    quotas = lookup_table(targets.withColumn("remainder", F.expr("greatest(target - whole * source_size, 0)")))
-    appeal = F.when(F.col("size") > 0, F.pow("size", length_bias))
-    scaled = attach(quotas.frame, _inclusion_scales(sized, quotas, appeal), ["source"])
+def _sample_ends(ranked: DataFrame) -> DataFrame:
+    """Per source, the ``last_band`` that its sample reaches and the ``last_place`` that it takes there, if any.
 
-    inclusion = F.least(F.coalesce(F.col("scale") * appeal, F.lit(0.0)), F.lit(1.0))
-    uniform = (F.shiftrightunsigned(F.xxhash64(*ROW_KEY, "occurrence", F.lit(seed)), 12) + 0.5) / 2.0**52
-    drawn = attach(sized, scaled, ["source"]).withColumns({"inclusion": inclusion, "uniform": uniform})
-    uncertain = (F.col("inclusion") > 0) & (F.col("inclusion") < 1)
-    ranked = drawn.withColumns(
-        {
-            "rank": F.when(uncertain, F.try_divide(_odds(F.col("uniform")), _odds(F.col("inclusion")))),
-            "stake": F.when(uncertain, F.col("size")).otherwise(0),
-        }
-    )
-    certain = drawn.groupBy("source").agg(F.expr("sum(if(inclusion = 1, size, 0)) AS certain"))
-    sampled = uncertain & F.expr("certain + ahead + size / 2 < remainder")
-    copies = F.col("whole") + ((F.col("inclusion") == 1) | sampled).cast("int")
-    return _words_ahead(attach(ranked, certain, ["source"])).withColumn("copies", copies.cast("int"))
+    The bands' words are summed where the rows are read, and only the last band is shuffled and sorted.
+    """
+    bands = ranked.dropna(subset="band").groupBy("source", "remainder", "band").agg(F.sum("size").alias("words"))
+    ahead = F.sum("words").over(Window.partitionBy("source").orderBy("band")) - F.col("words")
+    reached = bands.withColumn("ahead", ahead).filter("band >= 0 AND ahead < remainder")
+    last_bands = reached.groupBy("source").agg(F.max("band").alias("band"), F.max("ahead").alias("ahead"))
+
+    border = attach(ranked, last_bands, ["source", "band"], "inner")
+    midway = F.col("ahead") + F.sum("size").over(Window.partitionBy("source").orderBy("place")) - F.col("size") / 2
+    taken = border.withColumn("taken", F.when(midway < F.col("remainder"), F.col("place")))
+    return taken.groupBy("source").agg(F.max("band").alias("last_band"), F.max("taken").alias("last_place"))
+
+
+class _Mix:
+    """A mix as one rule per source, by which any row can tell its own number of copies."""
+
+    def __init__(
+        self, documents: DataFrame, weights: Weights, volume: float, max_copies: int, length_bias: float, seed: int
+    ):
+        listed = list(weights.values() if isinstance(weights, Mapping) else weights)
+        if not listed or min(*listed, volume, max_copies, length_bias) < 0:
+            raise ValueError("Give at least one weight. No weight, volume, max_copies or length_bias may be negative.")
+        self.sized = checkpoint(_sized(documents, "doc_id")).frame
+        self._twins = Twins(self.sized, [*ROW_KEY, "source"])
+        self._appeal, self._seed = F.when(F.col("size") > 0, F.pow("size", length_bias)), seed
+
+        whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+        targets = source_targets(self.sized, weights, volume, max_copies).withColumn("whole", whole)
+        quotas = lookup_table(targets.withColumn("remainder", F.expr("greatest(target - whole * source_size, 0)")))
+        scaled = lookup_table(attach(quotas.frame, _inclusion_scales(self.sized, quotas, self._appeal), ["source"]))
+        self._rules = lookup_table(attach(scaled.frame, _sample_ends(self._rank(self.sized, scaled)), ["source"]))
+
+    def _rank(self, sized: DataFrame, quotas: Checkpoint) -> DataFrame:
+        return _ranked(self._twins.numbered(sized, "occurrence"), quotas, self._appeal, self._seed)
+
+    def with_copies(self, sized: DataFrame) -> DataFrame:
+        """Add ``copies`` and the source's rule to the rows that the mix was made for."""
+        sampled = F.expr("band < 0 OR band < last_band OR (band = last_band AND place <= last_place)")
+        copies = F.col("whole") + F.when(sampled, 1).otherwise(0)
+        return self._rank(sized, self._rules).withColumn("copies", copies.cast("int"))
 
 
 def plan_mix(
@@ -133,7 +151,8 @@ def plan_mix(
     copies. Rows that repeat or lack an id are each drawn by themselves, and ties in rank go to the smaller
     id. Other columns are ignored, and an empty table gives an empty plan.
     """
-    return _allocate(documents, weights, volume, max_copies, length_bias, seed).selectExpr(
+    mix = _Mix(documents, weights, volume, max_copies, length_bias, seed)
+    return mix.with_copies(mix.sized).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies", "inclusion"
     )
 
@@ -146,12 +165,10 @@ def mix_sources(
     length_bias: float = 0.5,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows of ``documents``, with all their columns, each as often as ``plan_mix`` takes it."""
-    allocated = _allocate(documents, weights, volume, max_copies, length_bias, seed)
-    copies = allocated.groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies"), F.count("*").alias("twins"))
-    packed = documents.select(*row_key("doc_id", "source", "text"), F.struct("*").alias("document"))
-    counted = packed.join(copies.filter("copies > 0"), ROW_KEY)
-    place = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
-    share = F.floor((F.col("copies") + place - 1) / F.col("twins")).cast("int")
-    shared = counted.select("document", share.alias("share"))
-    return shared.select("document", F.explode(F.array_repeat(F.lit(0), "share"))).select("document.*")
+    """The rows of ``documents``, with all their columns, each as often as ``plan_mix`` takes it.
+
+    Each row is judged where it is read, so texts are shuffled only to tell repeated rows apart.
+    """
+    mix = _Mix(documents, weights, volume, max_copies, length_bias, seed)
+    counted = mix.with_copies(_sized(documents, F.struct("*").alias("document")))
+    return counted.select("document", F.explode(F.array_repeat(F.lit(0), "copies"))).select("document.*")

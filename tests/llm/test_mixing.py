@@ -8,7 +8,7 @@ import pytest
 from homeledger.llm.mixing import mix_sources, plan_mix
 from homeledger.llm.queries import read_corpus_table, source_mix
 from tests.llm.support import assert_clashes_survive, documents, with_clashes
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 def reshared_targets(sizes: dict, weights: dict, budget: float) -> dict:
@@ -64,6 +64,24 @@ def test_repeated_rows_are_drawn_one_by_one_and_keep_their_columns(spark):
     assert_clashes_survive(mixed)
 
 
+def test_the_mixed_rows_follow_the_plan_and_no_text_is_shuffled(spark):
+    rng = random.Random(2)
+    table = documents(spark, ["w " * rng.randrange(40) for _ in range(400)], sources=rng.choices(["a", None], k=400))
+    mixed = mix_sources(table, [3, 1], volume=1.2)
+    planned = Counter(dict(rows(plan_mix(table, [3, 1], volume=1.2), "doc_id", "copies")))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+    assert ") Exchange" not in physical_plan(mixed)
+
+
+def test_a_row_that_is_a_third_of_the_table_is_mixed_as_planned(spark, tight_limits):
+    ids = [7] * 100 + list(range(100, 300))
+    table = documents(spark, ["w " * (doc_id % 5 + 1) for doc_id in ids], ids)
+    plan = plan_mix(table, [1], volume=1.4).collect()
+    assert abs(sum(row.taken for row in plan) - plan[0].target) <= 2.5
+    mixed = mix_sources(table.repartition(3), [1], volume=1.4)
+    assert rows(mixed, "doc_id") == sorted((row.doc_id,) for row in plan for _ in range(row.copies))
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert plan_mix(documents(spark, []), [1]).collect() == []
     with pytest.raises(ValueError, match="negative"):
