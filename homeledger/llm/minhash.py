@@ -29,6 +29,7 @@ from homeledger.llm.shingles import (
     unpack_sets,
 )
 from homeledger.llm.tiles import into_tiles
+from homeledger.llm.twins import Twins
 from homeledger.runtime import checkpoint
 
 _SHINGLING_BYTES = 1 << 20
@@ -74,8 +75,8 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
     return members.join(buckets.filter("members > 1"), "bucket")
 
 
-def _full_sets(texts: DataFrame, members: DataFrame, settings: MinMaxSettings) -> DataFrame:
-    wanted = texts.select(*ROW_KEY, "text").join(members.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi").distinct()
+def _full_sets(texts: DataFrame, twins: Twins, members: DataFrame, settings: MinMaxSettings) -> DataFrame:
+    wanted = twins.one_each(texts.select(*ROW_KEY, "text"), members.select(*ROW_KEY).distinct())
     pack = sliced_udf(lambda some: pack_sets(*shingle_sets(some, settings.shingle_words)), "binary", _SHINGLING_BYTES)
     return wanted.select(*ROW_KEY, pack(F.col("text")).alias("shingles"))
 
@@ -156,25 +157,27 @@ def _relabel(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("label", node)).drop("label")
 
 
-def _label_documents(documents: DataFrame, settings: MinMaxSettings) -> DataFrame:
+def _label_documents(documents: DataFrame, settings: MinMaxSettings) -> tuple[DataFrame, Twins]:
+    """Each row's key, ``doc_id``, ``n_shingles`` and ``component``, and the keys that several rows have."""
     texts = documents.select(*row_key("doc_id", "text"), F.col("doc_id").cast("bigint"), "text")
     with scratch_tables(documents.sparkSession) as scratch:
         sketched = texts.select(*ROW_KEY, "doc_id", _sketch(F.col("text"), settings).alias("sketch"))
         sketches = scratch.save(sketched.select(*ROW_KEY, "doc_id", "sketch.*")).frame
+        twins = Twins(sketches, ROW_KEY)
         linkable = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
         first = F.min(F.struct(*ROW_KEY, "n_shingles", "buckets")).alias("first")
         classes = scratch.save(linkable.groupBy("digest").agg(first).select("digest", "first.*")).frame
         equal = linkable.selectExpr("digest", "row_id AS a").join(classes.selectExpr("digest", "row_id AS b"), "digest")
 
         members = scratch.save(_bucket_members(classes)).frame
-        sets = scratch.save(_full_sets(texts, members, settings)).frame
+        sets = scratch.save(_full_sets(texts, twins, members, settings)).frame
         led = _links_to_leaders(members, sets, settings.percent)
         groups = smallest_reachable(led.unionByName(equal.drop("digest")), scratch)
         unsettled = _relabel(members.filter("members > 2").select("bucket", *ROW_KEY, "n_shingles"), "row_id", groups)
         mergers = smallest_reachable(_links_in_tiles(unsettled, sets, settings, scratch), scratch)
 
         grouped = _relabel(sketches.select(*ROW_KEY, "doc_id", "n_shingles"), "doc_id", groups)
-        return checkpoint(_relabel(grouped, "component", mergers)).frame
+        return checkpoint(_relabel(grouped, "component", mergers)).frame, twins
 
 
 def find_near_duplicates(documents: DataFrame, settings: MinMaxSettings = MinMaxSettings()) -> DataFrame:
@@ -185,7 +188,7 @@ def find_near_duplicates(documents: DataFrame, settings: MinMaxSettings = MinMax
     no shingles and link with nothing. Rows that share an id share a component. A row without an id links
     with nothing, has no component and is kept. Other columns are ignored; an empty table gives no rows.
     """
-    labelled = _label_documents(documents, settings)
+    labelled, _ = _label_documents(documents, settings)
     return labelled.selectExpr("doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept")
 
 
@@ -194,8 +197,9 @@ def drop_near_duplicates(documents: DataFrame, settings: MinMaxSettings = MinMax
 
     Of rows that share that id, one stays. Rows without an id stay once for each text.
     """
-    kept = _label_documents(documents, settings).filter("doc_id <=> component")
+    labelled, twins = _label_documents(documents, settings)
+    kept = labelled.filter("doc_id <=> component")
     own_group = F.when(F.col("doc_id").isNull(), F.col("row_tag"))
     chosen = kept.groupBy("row_id", own_group).agg(F.min("row_tag").alias("row_tag")).select(*ROW_KEY)
     packed = documents.select(*row_key("doc_id", "text"), F.struct("*").alias("document"))
-    return packed.join(chosen, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("document.*")
+    return twins.one_each(packed, chosen).select("document.*")

@@ -36,3 +36,13 @@ class Twins:
         placed = attach(dealt, starts, lot_key, largest=task_rows(rows.sparkSession))
         in_lot = F.row_number().over(Window.partitionBy(*lot_key).orderBy("_lot"))
         return single.withColumn(name, first).unionByName(placed.withColumn(name, F.col(name) + in_lot).drop("_lot"))
+
+    def one_each(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """One row for each of the ``wanted`` keys, which hold no null. Twins are thinned out before they meet."""
+        if not self._repeated.rows:
+            return rows.join(wanted, self._keys, "semi")
+        single, twins = (
+            attach(rows, wanted.join(self._repeated.frame, self._keys, how), self._keys, "semi", self._largest)
+            for how in ("anti", "semi")
+        )
+        return single.unionByName(twins.dropDuplicates(self._keys))

@@ -81,7 +81,7 @@ def test_groups_equal_those_of_all_pairs(spark, block_shingles):
     assert rows(found) == [(n, len(shingles(text)), smallest[n], smallest[n] == n) for n, text in enumerate(texts)]
 
 
-def test_repeated_rows_missing_ids_and_clashing_columns(spark):
+def test_repeated_rows_missing_ids_and_clashing_columns(spark, any_limits):
     texts, ids = ["a b", "a b", "c", "C", "a b", None, "", "d"], [1, 1, 1, 4, None, 5, 6, 0]
     table = with_clashes(documents(spark, texts, ids))
     assert rows(find_near_duplicates(table), "doc_id", "component_id", "kept") == [

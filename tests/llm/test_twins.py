@@ -18,3 +18,16 @@ def test_each_key_is_counted_from_one_without_gaps(spark, any_limits):
     expected = [(key, turn + 1) for key, count in Counter(KEYS).items() for turn in range(count)]
     assert Counter((row.key, row.turn) for row in numbered) == Counter(expected)
     assert {row.serial: row.key for row in numbered} == dict(enumerate(KEYS))
+
+
+def test_one_row_of_each_wanted_key_stays(spark, any_limits):
+    table = keyed_table(spark)
+    kept = rows(Twins(table, ["key"]).one_each(table, spark.range(5).toDF("key")), "key", "serial")
+    assert [key for key, _ in kept] == [KEYS[serial] for _, serial in kept] == [1, 2, 3, 4]
+
+
+def test_a_large_set_of_twins_is_numbered_by_several_tasks(spark, tight_limits, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = keyed_table(spark)
+    placed = Twins(table, ["key"]).numbered(table, "turn").selectExpr("key", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in placed if row.key == 1}) > 1
