@@ -36,9 +36,12 @@ class RuleBook:
 
 
 _AFFIRMED = "(?<!not |never |no longer )"
+_UNDER = "(?:licensed|released|distributed|available|provided|published|modify it|licenses this file to you) under"
+# The first licence of a pair, as in "MIT or Apache-2.0". It is skipped to find the second one.
+_FIRST_OF_TWO = r"(?:mit|isc|apache|bsd|gnu|[al]?gpl\S*|mozilla|mpl|cc)(?: \S+){0,6}? (?:or|and)(?: the)? "
 _GRANT = (
-    f"{_AFFIRMED}(?:(?:licensed|released|distributed|available|provided|published|modify it) under"
-    "|spdx license identifier)(?: the terms(?: and conditions)? of)?(?: the| an?)? "
+    f"{_AFFIRMED}(?:{_UNDER}|spdx license identifier)(?: either)?(?: the terms(?: and conditions)? of)?"
+    f"(?: the| an?)? (?:{_FIRST_OF_TWO})?"
 )
 _BY_THE_FSF = "(?: as published by the free software foundation)?"
 _GNU_NAMES = {
@@ -47,6 +50,8 @@ _GNU_NAMES = {
     "AGPL": "(?:(?:gnu )?affero general public license|(?:gnu )?agpl)",
 }
 _GNU_VERSIONS = {"GPL": ("2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0"), "AGPL": ("3.0",)}
+_GNU_DATE = r"(?:\d+ )?\w+ (?:1991|1999|2007)"
+_MOZILLA = ("MPL-1.1", "MPL-2.0")
 _COMMONS_TERMS = {
     "BY": "(?:by|attribution)",
     "NC": "(?:nc|non ?commercial)",
@@ -61,6 +66,7 @@ _COMMONS_CATEGORIES = {
     "BY-NC-SA": "restricted",
     "BY-NC-ND": "restricted",
 }
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 # Sentences of the longer notices.
 _CLAUSES = {
@@ -72,12 +78,21 @@ _CLAUSES = {
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd_advertising": "all advertising materials mentioning features or use of this software must display",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
+    "bsd_style": "source code is governed by a bsd style license",
+    "zlib_permission": "permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": "the origin of this software must not be misrepresented",
+    "boost_permission": "permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "apache_title": r"apache license version 2\.0 january 2004",
+    "gfdl_title": r"gnu free documentation license version 1\.\d (?:\d+ )?\w+ 200\d",
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license document",
+    "dedication": f"{_AFFIRMED}(?:dedicated to|released into|placed in(?:to)?) the public domain",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "either_2.0_or_later": "either version 2 of the license or (?:at your option )?any later version",
     "either_2.1_or_later": r"either version 2\.1 of the license or (?:at your option )?any later version",
     "either_3.0_or_later": "either version 3 of the license or (?:at your option )?any later version",
     "rights_reserved": "all rights reserved",
 }
+_CUES = ("licen", "under", "permission", "redistribution", "advertising", "endorse", "misrepr", "domain", "reserved")
 
 
 def _version(number: str) -> str:
@@ -94,8 +109,14 @@ def _named_licenses() -> dict[str, tuple[str, str]]:
         "BSD-2-Clause": ("permissive", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
         "BSD-3-Clause": ("permissive", "(?:bsd 3 clause|3 clause bsd|new bsd)"),
         "BSL-1.0": ("permissive", "(?:boost software license|bsl)" + _version("1.0")),
+        "Zlib": ("permissive", "zlib"),
+        "Artistic-2.0": ("permissive", "artistic(?: license)?" + _version("2.0")),
+        "MPL-1.1": ("copyleft", "(?:mozilla public license|mpl)" + _version("1.1")),
         "MPL-2.0": ("copyleft", "(?:mozilla public license|mpl)" + _version("2.0")),
+        "EPL-1.0": ("copyleft", "(?:eclipse public license|epl)" + _version("1.0")),
         "EPL-2.0": ("copyleft", "(?:eclipse public license|epl)" + _version("2.0")),
+        "ODbL-1.0": ("copyleft", "(?:(?:open data commons )?open database license|odbl)"),
+        "LicenseRef-GFDL": ("copyleft", "(?:gnu free documentation license|gfdl)"),
         "CC0-1.0": ("public_domain", "(?:cc0|creative commons zero)"),
         "Unlicense": ("public_domain", "unlicense"),
     }
@@ -104,23 +125,39 @@ def _named_licenses() -> dict[str, tuple[str, str]]:
             name, later = _GNU_NAMES[family] + _BY_THE_FSF + _version(version), " or (?:any )?later"
             named[f"{family}-{version}-only"] = ("copyleft", f"{name}(?!{later})")
             named[f"{family}-{version}-or-later"] = ("copyleft", name + later)
-    for terms, category in _COMMONS_CATEGORIES.items():
-        name = " ".join(["(?:cc|creative commons)", *(_COMMONS_TERMS[term] for term in terms.split("-"))])
-        for version in ("3.0", "4.0"):
-            named[f"CC-{terms}-{version}"] = (category, name + _version(version))
     return named
 
 
+def _commons_licenses() -> dict[str, tuple[str, str]]:
+    """Category and sentence pattern of each Creative Commons licence, granted by name or linked by its address."""
+    versions = "|".join(map(_version, _COMMONS_VERSIONS))
+    commons, more = {}, f"(?: (?:{'|'.join(_COMMONS_TERMS.values())})|(?: license)?(?:{versions})) "
+    for terms, category in _COMMONS_CATEGORIES.items():
+        spelt = " ".join(_COMMONS_TERMS[term] for term in terms.split("-"))
+        stated = f"(?:{_GRANT}(?:cc|creative commons(?: cc)?)|creativecommons org licenses) {spelt}"
+        for version in _COMMONS_VERSIONS:
+            commons[f"CC-{terms}-{version}"] = (category, f"{stated}(?: license)?{_version(version)}")
+        commons[f"LicenseRef-CC-{terms}"] = (category, f"{stated}(?!{more})")
+    return commons
+
+
 def standard_rule_book() -> RuleBook:
     """The common software and content licences. Longer sequences come before those that they contain."""
     named = _named_licenses()
-    known_name = "|".join([*(name for _, name in named.values()), *_GNU_NAMES.values()])
+    granted = {spdx: (category, _GRANT + name) for spdx, (category, name) in named.items()} | _commons_licenses()
+    gnu_versions = [(family, version) for family, versions in _GNU_VERSIONS.items() for version in versions]
+    commons_name = f"(?:cc|creative commons) {_COMMONS_TERMS['BY']}"
+    known_name = "|".join([*(name for _, name in named.values()), *_GNU_NAMES.values(), commons_name])
     no_version = rf"(?!{_BY_THE_FSF} (?:version |v ?)?\d)"
     sentences = {
         **_CLAUSES,
-        **{f"grants_{spdx}": _GRANT + name for spdx, (_, name) in named.items()},
+        **{f"grants_{spdx}": sentence for spdx, (_, sentence) in granted.items()},
+        **{
+            f"{family}_{version}_title": f"(?=gnu ){_GNU_NAMES[family]}{_version(version)} {_GNU_DATE}"
+            for family, version in gnu_versions
+        },
         **{f"grants_{family}": _GRANT + name + no_version for family, name in _GNU_NAMES.items()},
-        "mpl_subject": "subject to the terms of the " + named["MPL-2.0"][1],
+        **{f"subject_to_{spdx}": f"subject to (?:the terms of )?the {named[spdx][1]}" for spdx in _MOZILLA},
         "grants_other": f"{_AFFIRMED}(?:licensed under|spdx license identifier)(?!.{{0,40}} (?:{known_name}) )",
     }
     rules = (
@@ -129,17 +166,25 @@ def standard_rule_book() -> RuleBook:
         Rule("BSD-2-Clause", "permissive", "bsd_permission bsd_source bsd_binary"),
         Rule("MIT", "permissive", "mit_permission mit_notice"),
         Rule("ISC", "permissive", "isc_permission"),
-        Rule("MPL-2.0", "copyleft", "mpl_subject"),
-        Rule("Unlicense", "public_domain", "unlicense"),
+        Rule("Zlib", "permissive", "zlib_permission zlib_origin"),
+        Rule("BSL-1.0", "permissive", "boost_permission"),
+        Rule("Apache-2.0", "permissive", "apache_title"),
+        Rule("LicenseRef-BSD", "permissive", "bsd_style"),
+        *(Rule(spdx, "copyleft", f"subject_to_{spdx}") for spdx in _MOZILLA),
+        Rule("LicenseRef-GFDL", "copyleft", "gfdl_title gnu_verbatim"),
+        Rule("Unlicense", "public_domain", "unlicense dedication"),
         *(
             Rule(f"{family}-{version}-or-later", "copyleft", f"grants_{family} either_{version}_or_later")
-            for family, versions in _GNU_VERSIONS.items()
-            for version in versions
+            for family, version in gnu_versions
+        ),
+        *(
+            Rule(f"{family}-{version}-only", "copyleft", f"{family}_{version}_title gnu_verbatim")
+            for family, version in gnu_versions
         ),
-        *(Rule(spdx, category, f"grants_{spdx}") for spdx, (category, _) in named.items()),
+        *(Rule(spdx, category, f"grants_{spdx}") for spdx, (category, _) in granted.items()),
         *(Rule(f"LicenseRef-{family}", "copyleft", f"grants_{family}") for family in _GNU_NAMES),
+        Rule("LicenseRef-Public-Domain", "public_domain", "dedication"),
         Rule("LicenseRef-Unknown", "unknown", "grants_other"),
         Rule("LicenseRef-All-Rights-Reserved", "proprietary", "rights_reserved", fallback=True),
     )
-    cues = ("licen", "under", "permission", "redistribution", "advertising", "endorse", "unencumbered", "reserved")
-    return RuleBook(sentences, rules, cues)
+    return RuleBook(sentences, rules, _CUES)

@@ -16,6 +16,8 @@ from homeledger.llm.license_rules import CATEGORIES, RuleBook, standard_rule_boo
 UNKNOWN_SENTENCE = "?"
 # A sentence ends at an empty line, or at a stop before white space that does not abbreviate "version".
 _SENTENCE_END = r"[.!?;](?<!\bv\.)(?=\s)|\n[ \t\r]*+\n"
+# "License:" at the start of a line, as in package metadata and file headers, grants what follows.
+_LICENSE_FIELD = r"(?m)^[^\p{L}\n]{0,8}+licen[cs]e ?:"
 _FINDING_TYPE = "struct<licenses: array<string>, license_category: string, license_sentences: array<string>>"
 
 
@@ -30,7 +32,8 @@ def _has_cue(lowered: Column, book: RuleBook) -> Column:
 
 def _normalise(sentence: Column) -> Column:
     """Words and version numbers, each with a space on both sides. Comment marks and line breaks vanish."""
-    words = F.regexp_extract_all(sentence, F.lit(r"[\p{L}\p{N}]++(?:\.\d++)?"), 0)
+    spelt_out = F.regexp_replace(sentence, _LICENSE_FIELD, " released under ")
+    words = F.regexp_extract_all(spelt_out, F.lit(r"[\p{L}\p{N}]++(?:\.\d++)?"), 0)
     spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
     return F.replace(spaced, F.lit("licenc"), F.lit("licens"))
 
@@ -84,7 +87,7 @@ def _finding(sequence: Column, book: RuleBook, max_gap: int) -> Column:
 def scan_licenses(documents: DataFrame, book: RuleBook | None = None, max_gap: int = 3) -> DataFrame:
     """Add the licences that each whole ``text`` states. It is one pass without shuffle or Python.
 
-    ``licenses`` lists their SPDX identifiers once each, in order of appearance, ``license_category`` is
+    ``licenses`` lists their SPDX identifiers once each, in sentence order, ``license_category`` is
     the strictest of their ``CATEGORIES``, and ``license_sentences`` lists the known sentences as evidence.
     Up to ``max_gap`` unknown sentences, such as clause numbers, may stand between those of a rule.
 

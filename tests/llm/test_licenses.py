@@ -22,6 +22,12 @@ GPL_HEADER = """
 # the Free Software Foundation{} either version {} of the License, or
 # (at your option) any later version.
 """
+ZLIB_NOTICE = """
+Permission is granted to anyone to use this software for any purpose, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote it.
+"""
+LGPL_TITLE = "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n"
+GNU_VERBATIM = "Everyone is permitted to copy and distribute verbatim copies\n of this license document."
 NOTICES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
     "noise*** \nLICENCED UNDER THE APACHE LICENCE, VERSION 2.0!! more": (["Apache-2.0"], "permissive"),
@@ -31,6 +37,24 @@ NOTICES = {
     "Licensed under CC BY-NC-SA 4.0\nReleased under the MIT License": (["CC-BY-NC-SA-4.0", "MIT"], "restricted"),
     "Available under a Creative Commons Attribution 4.0 International licence.": (["CC-BY-4.0"], "permissive"),
     "Released under CC0. Released under CC0.": (["CC0-1.0"], "public_domain"),
+    "Name: demo\nLicense: BSD-3-Clause\nVersion: 1": (["BSD-3-Clause"], "permissive"),
+    "Bring your driving license: MIT asks for it.": ([], None),
+    "// SPDX-License-Identifier: Apache-2.0 OR MIT": (["Apache-2.0", "MIT"], "permissive"),
+    "Dual licensed under the MIT and GPL licenses.": (["LicenseRef-GPL", "MIT"], "copyleft"),
+    "# The owner licenses this file to You under the Apache License, Version 2.0": (["Apache-2.0"], "permissive"),
+    "Apache License\n  Version 2.0, January 2004": (["Apache-2.0"], "permissive"),
+    "// Use of this source code is governed by a BSD-style\n// license.": (["LicenseRef-BSD"], "permissive"),
+    "See https://creativecommons.org/licenses/by-nc-nd/2.5/ for terms": (["CC-BY-NC-ND-2.5"], "restricted"),
+    "Available under the Creative Commons Attribution-ShareAlike License 4.0;": (["CC-BY-SA-4.0"], "copyleft"),
+    "Licensed under CC BY-NC.": (["LicenseRef-CC-BY-NC"], "restricted"),
+    "This text is dedicated to the public domain.": (["LicenseRef-Public-Domain"], "public_domain"),
+    "It was never placed in the public domain.": ([], None),
+    "This is free and unencumbered software released into the public domain.": (["Unlicense"], "public_domain"),
+    "This file is subject to the Mozilla Public License Version 1.1. All Rights Reserved.": (["MPL-1.1"], "copyleft"),
+    "GNU Free Documentation License\nVersion 1.3, 3 November 2008\n" + GNU_VERBATIM: (["LicenseRef-GFDL"], "copyleft"),
+    ZLIB_NOTICE: (["Zlib"], "permissive"),
+    LGPL_TITLE + GNU_VERBATIM: (["LGPL-3.0-only"], "copyleft"),
+    LGPL_TITLE: ([], None),
     "Released under the GPL.": (["LicenseRef-GPL"], "copyleft"),
     "Licensed under the Example Company Agreement.": (["LicenseRef-Unknown"], "unknown"),
     "All rights reserved.": (["LicenseRef-All-Rights-Reserved"], "proprietary"),
