@@ -6,6 +6,7 @@ Bloom filters on ``doc_id`` let a look-up skip all but a few row groups. ``<fold
 each shard starts in the corpus; it is written last, so a folder without it is unfinished.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +23,17 @@ from homeledger.operators.joins import attach
 
 TOKENS_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, token_ids array<int>"
 SHARDS_SCHEMA = "shard int, first_doc_id bigint, last_doc_id bigint, shard_tokens bigint, shard_start bigint"
+# Less text than this is not worth a core and a file of its own.
+_FEWEST_CORE_BYTES = 1 << 20
 
 
-def _encode_in_order(documents: DataFrame, definition: bytes, end_id: int) -> DataFrame:
+def _shard_count(documents: DataFrame, shard_bytes: int) -> int:
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    busy_cores = min(documents.sparkSession.sparkContext.defaultParallelism, text_bytes // _FEWEST_CORE_BYTES)
+    return max(1, busy_cores, math.ceil(text_bytes / shard_bytes))
+
+
+def _encode_in_order(documents: DataFrame, definition: bytes, end_id: int, shard_bytes: int) -> DataFrame:
     encoder = per_worker(documents.sparkSession, ByteBpeEncoder, definition)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +55,8 @@ def _encode_in_order(documents: DataFrame, definition: bytes, end_id: int) -> Da
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     order = ["doc_id", F.xxhash64("text")]
-    return texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode_shard, TOKENS_SCHEMA)
+    sharded = texts.repartitionByRange(_shard_count(documents, shard_bytes), *order)
+    return sharded.sortWithinPartitions(*order).mapInArrow(encode_shard, TOKENS_SCHEMA)
 
 
 def write_token_files(
@@ -56,13 +66,14 @@ def write_token_files(
     end_id: int,
     stripe_bytes: int = 16 << 20,
     index_stride: int = 1000,
+    shard_bytes: int = 512 << 20,
 ) -> None:
     """Encode each whole ``text`` with a byte-level BPE tokenizer, append ``end_id``, and write a new ``folder``.
 
     A null or empty text gives the end id alone. Rows without ``doc_id`` come first, rows that share one
     are all kept, ordered by a hash of their text, and other columns are ignored. An empty table gives
-    files that read back as empty. An existing corpus is never overwritten. There are at most as many shards
-    as ``spark.sql.shuffle.partitions``.
+    files that read back as empty. An existing corpus is never overwritten. On average a shard holds at most
+    ``shard_bytes`` of text, so tasks and files do not grow with the corpus.
     """
     spark, definition = documents.sparkSession, read_tokenizer(tokenizer_file)
     load_byte_bpe(definition)
@@ -75,7 +86,7 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    _encode_in_order(documents, definition, end_id).write.options(**layout).orc(f"{folder}/tokens")
+    _encode_in_order(documents, definition, end_id, shard_bytes).write.options(**layout).orc(f"{folder}/tokens")
 
     shards = spark.read.schema(TOKENS_SCHEMA).orc(f"{folder}/tokens").groupBy("shard")
     totals = shards.agg(

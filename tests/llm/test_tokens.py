@@ -104,6 +104,14 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_metadata(spark, confi
     assert absent < 20 < present < 1100
 
 
+def test_shards_follow_the_size_of_the_corpus_and_not_the_session(spark, library_ids, output_dir):
+    shards, text = 2 * spark.sparkContext.defaultParallelism + 5, "ten bytes."
+    write_token_files(documents(spark, [text] * (20 * shards)), output_dir, BYTE_BPE_FILE, end_id=2, shard_bytes=200)
+    assert len(list(Path(output_dir, "tokens").glob("*.orc"))) == shards
+    starts = [(number, number * (len(library_ids(text)) + 1)) for number in range(20 * shards)]
+    assert rows(read_token_files(spark, output_dir), "doc_id", "start") == starts
+
+
 def test_empty_tables_give_no_rows(spark, output_dir):
     write_token_files(documents(spark, []), output_dir, BYTE_BPE_FILE, end_id=2)
     assert read_token_files(spark, output_dir).collect() == []
