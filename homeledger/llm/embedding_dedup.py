@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by random-hyperplane hashing (Charikar, 2002) and exact cosines.
 
 Equal vectors are counted and go on as one. Every table buckets the vectors by the signs of some random
-projections. Cosines are computed in tiles of a bucket, and a pair counts in the first table where it
-collides. A tile returns one row per linked vector, with its number of links and the smallest vector it
-reaches there, so a large group of near copies never turns into all its pairs.
+projections, and a bucket is cut into tiles. What travels to the tiles is a 32-byte sketch of further signs;
+a vector follows only where another sketch is close to its own. Cosines are computed there, and a pair counts
+in the first table where it collides. A tile returns one row per linked vector, with its number of links and
+the smallest vector it reaches there, so a large group of near copies never turns into all its pairs.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 from typing import Self
@@ -16,16 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.kernels.graphs import smallest_connected
-from homeledger.llm.arrays import sliced_udf, to_matrix
+from homeledger.llm.arrays import cut_at, flat_bytes, sliced_udf, to_matrix
 from homeledger.llm.components import smallest_reachable
 from homeledger.llm.frames import ROW_KEY, per_key, row_key, scratch_tables
 from homeledger.llm.tiles import into_tiles
 from homeledger.llm.vectors import is_finite
+from homeledger.operators.joins import attach
 from homeledger.runtime import checkpoint
 
 _CHANCE_MEMBERS = 256
 _FEWEST_BITS = 6
 _HASHING_COMPONENTS = 1 << 19
+_SKETCH_BITS = 256
+# Of the pairs that may be missed, the share that sketches may turn away. The rest is left to the tables.
+_SKETCH_SHARE = 0.001
+_BUCKET = ["table", "code"]
+_TILE = [*_BUCKET, "low", "high"]
 
 
 def _rescaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -34,30 +42,63 @@ def _rescaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _signs(matrix: np.ndarray, planes: int, seed: int | tuple[int, int]) -> np.ndarray:
+    """Whether each row lies above each of some random hyperplanes.
+
+    Both factors are rounded to whole numbers, so that a sign is the same on any machine and in any batch.
+    """
+    normals = np.random.default_rng(seed).standard_normal((matrix.shape[1], planes))
+    return np.rint(matrix * 2**20) @ np.rint(normals * 2**12) > 0
+
+
+def _most_flips(chance: float, miss: float) -> int:
+    """How many bits of two sketches differ at most, but for a chance of ``miss``, if each does with ``chance``."""
+    bits = _SKETCH_BITS
+    exactly = (math.comb(bits, flips) * chance**flips * (1 - chance) ** (bits - flips) for flips in range(bits, 0, -1))
+    return sum(at_least > miss for at_least in itertools.accumulate(exactly))
+
+
 @dataclass(frozen=True)
 class Hyperplanes:
-    """``tables`` hash tables of ``bits`` random hyperplanes each."""
+    """``tables`` hash tables of ``bits`` random hyperplanes each. Sketches are close within ``flips`` bits."""
 
     bits: int
     tables: int
+    flips: int
     seed: int = 0
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, recall: float, seed: int = 0) -> Self:
-        """Bits enough to keep chance collisions few, and tables enough for ``recall`` at the threshold itself."""
+        """Bits enough to keep chance collisions few, and tables and flips enough for ``recall`` at the threshold."""
         bits = max(_FEWEST_BITS, (vectors // _CHANCE_MEMBERS).bit_length())
-        miss = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(1 - recall) / math.log(miss)), seed)
+        parted, miss = math.acos(threshold) / math.pi, 1 - recall
+        tables = math.ceil(math.log(miss * (1 - _SKETCH_SHARE)) / math.log(1 - (1 - parted) ** bits))
+        return cls(bits, tables, _most_flips(parted, miss * _SKETCH_SHARE), seed)
 
     def codes(self, matrix: np.ndarray) -> np.ndarray:
-        """The bucket of each row in each table.
-
-        Both factors are rounded to whole numbers, so that a sign is the same on any machine and in any batch.
-        """
-        normals = np.random.default_rng(self.seed).standard_normal((matrix.shape[1], self.tables * self.bits))
-        above = np.rint(matrix * 2**20) @ np.rint(normals * 2**12) > 0
+        """The bucket of each row in each table."""
+        above = _signs(matrix, self.tables * self.bits, self.seed)
         return above.reshape(len(matrix), self.tables, self.bits) @ (1 << np.arange(self.bits))
 
+    def sketches(self, matrix: np.ndarray) -> pa.Array:
+        """Each row's signs under hyperplanes that no table uses, packed into bytes."""
+        packed = np.packbits(_signs(matrix, _SKETCH_BITS, (self.seed, 1)))
+        return cut_at(packed, np.arange(len(matrix) + 1) * _SKETCH_BITS // 8).cast(pa.binary())
+
+    def are_close(self, sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """For every two of ``sketches``, whether their vectors could reach the threshold."""
+        flips = np.zeros((len(sketches), len(sketches)), np.uint16)
+        for word in flat_bytes(sketches)[0].copy().view(np.uint64).reshape(len(sketches), -1).T:
+            flips += np.bitwise_count(word[:, None] ^ word)
+        return flips <= self.flips
+
+
+def _screen_tile(tile: pa.Table, planes: Hyperplanes) -> pa.Table:
+    """The members whose sketch is close to that of a partner in this tile, without the sketches."""
+    blocks, is_one_block = tile["block"].to_numpy(), tile["low"][0] == tile["high"][0]
+    partners = ~np.eye(len(tile), dtype=bool) if is_one_block else blocks[:, None] != blocks
+    return tile.drop_columns("sketch").filter((planes.are_close(tile["sketch"]) & partners).any(axis=1))
+
 
 def _link_tile(tile: pa.Table, planes: Hyperplanes, threshold: float) -> pa.Table:
     """Each vector with links that count in this tile: their number, and the smallest id they lead to."""
@@ -80,17 +121,25 @@ def _link_tile(tile: pa.Table, planes: Hyperplanes, threshold: float) -> pa.Tabl
     return linked.filter(links > 0)
 
 
+def _hopeful_members(distinct: DataFrame, planes: Hyperplanes, block_rows: int) -> DataFrame:
+    """A row for each vector and each tile in which it may have a link. No vector is shuffled to find them."""
+
+    def hashes(vectors: pa.Array) -> pa.Array:
+        matrix = _rescaled(vectors)
+        codes = pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * planes.tables, planes.codes(matrix).ravel())
+        return pa.StructArray.from_arrays([codes, planes.sketches(matrix)], ["codes", "sketch"])
+
+    hash_vectors = sliced_udf(hashes, "codes array<bigint>, sketch binary", _HASHING_COMPONENTS)
+    hashed = distinct.select(*ROW_KEY, hash_vectors(F.col("embedding")).alias("hashes"))
+    members = hashed.select(*ROW_KEY, "hashes.sketch", F.posexplode_outer("hashes.codes").alias(*_BUCKET))
+    crowded = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).filter("blocks > 1")
+    sized = attach(members, crowded, _BUCKET).fillna({"blocks": 1})
+    tiles = into_tiles(sized.withColumn("block", F.pmod("row_tag", "blocks")), F.col("blocks")).drop("blocks")
+    return tiles.groupBy(*_TILE).applyInArrow(lambda tile: _screen_tile(tile, planes), tiles.drop("sketch").schema)
+
+
 def _link_buckets(distinct: DataFrame, planes: Hyperplanes, threshold: float, block_rows: int) -> DataFrame:
-    def codes(vectors: pa.Array) -> pa.Array:
-        found = planes.codes(_rescaled(vectors))
-        return pa.ListArray.from_arrays(np.arange(len(found) + 1) * planes.tables, found.ravel())
-
-    hashed = sliced_udf(codes, "array<bigint>", _HASHING_COMPONENTS)(F.col("embedding"))
-    members = distinct.select(*ROW_KEY, F.posexplode(hashed).alias("table", "code"))
-    buckets = per_key(members, ["table", "code"], F.count("*").alias("count")).filter("count > 1")
-    shared = members.join(buckets, ["table", "code"]).withColumn("blocks", F.ceil(F.col("count") / block_rows))
-    tiles = into_tiles(shared.withColumn("block", F.pmod("row_tag", "blocks")), F.col("blocks"))
-    filled = tiles.drop("count", "blocks").join(distinct, ROW_KEY).groupBy("table", "code", "low", "high")
+    filled = _hopeful_members(distinct, planes, block_rows).join(distinct, ROW_KEY).groupBy(*_TILE)
     return filled.applyInArrow(
         lambda tile: _link_tile(tile, planes, threshold), "row_id bigint, row_tag bigint, links bigint, reached bigint"
     )

@@ -24,6 +24,14 @@ def test_pairs_at_the_threshold_collide_as_often_as_promised(vectors):
     assert (planes.codes(one) == planes.codes(other)).any(axis=1).mean() > 0.996
 
 
+def test_sketches_pass_pairs_at_the_threshold_and_turn_away_strangers():
+    frames = np.linalg.qr(np.random.default_rng(5).normal(size=(1000, 64, 2))).Q
+    one, other = frames[:, :, 0], frames @ [0.9, math.sqrt(1 - 0.9**2)]
+    planes = Hyperplanes.sized_for(10**6, 0.9, 0.999)
+    close = planes.are_close(planes.sketches(np.vstack([one, other])))[:1000, 1000:]
+    assert close.diagonal().all() and close.sum() < 1010
+
+
 @pytest.mark.parametrize("block_rows", [768, 25])
 def test_links_and_groups_equal_those_of_all_pairs(spark, block_rows):
     rng = np.random.default_rng(2)
