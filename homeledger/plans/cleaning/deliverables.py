@@ -10,7 +10,7 @@ from homeledger.operators import pruning
 from homeledger.operators.columns import union_by_name, with_feed_names
 from homeledger.operators.enrich import enrich_with_rates
 from homeledger.operators.tiers import derive_tiers, flag_sales
-from homeledger.runtime import checkpoint, output_folder, run_together, write_and_total
+from homeledger.runtime import checkpoint_as_table, output_folder, run_together, write_and_total
 from homeledger.sinks.csv_files import write_csv_table
 from homeledger.sources.csv_files import read_csv_table
 from homeledger.sources.extracts import LATIN_1
@@ -41,7 +41,7 @@ def publish_csv_deliverables(
     enriched = publish("enriched", enrich_with_rates(history, series, formats=config.date_formats))
     flagged = flag_sales(enriched, config)
     sparseness = pruning.sparseness_totals(flagged, config)
-    saved, totals = write_and_total(flagged, lambda rows: checkpoint(rows).frame, *sparseness)
+    saved, totals = write_and_total(flagged, lambda rows: checkpoint_as_table(rows).frame, *sparseness)
     tiers = derive_tiers(saved, pruning.planned_columns(pruning.drop_plan_from(totals, flagged.columns, config)))
     published = run_together(spark, *(partial(publish, name, tier) for name, tier in tiers._asdict().items()))
     datasets = {"enriched": enriched, **dict(zip(tiers._fields, published))}

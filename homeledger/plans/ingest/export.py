@@ -11,7 +11,7 @@ from homeledger.functions.text import BEYOND_LATIN_1
 from homeledger.operators.columns import append_month, project, with_feed_names
 from homeledger.operators.normalize import blank_missing
 from homeledger.plans.ingest.consolidation import RETURNED_FIELDS
-from homeledger.runtime import output_folder, run_together, spread
+from homeledger.runtime import independent_of, output_folder, run_together, spread
 from homeledger.sinks.csv_files import write_csv_table
 from homeledger.sinks.tables import write_table
 from homeledger.sources.csv_files import read_csv_table
@@ -26,6 +26,7 @@ def _write_latin_1(history: DataFrame, kind: str, folder: str) -> str:
     with a question mark in its place.
     """
     path = f"{folder}/{schema.HISTORY_TABLES[kind]}.csv"
+    history = independent_of(history, path)
     fields = [identifier(name) for name in schema.fields_of(history.columns)]
     unencodable = F.expr(f"concat_ws('', {', '.join(fields)}) RLIKE {literal(BEYOND_LATIN_1)}")
     writable = blank_missing(history.filter(~unencodable).selectExpr(*fields))

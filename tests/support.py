@@ -139,11 +139,12 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 class Moved(NamedTuple):
-    """How many rows some Spark jobs read from storage and wrote to it."""
+    """How many rows some Spark jobs read from storage and wrote to it, and how many bytes they shuffled."""
 
     read: int
     written: int
     jobs: int
+    shuffled_bytes: int
 
 
 def rows_moved(spark: SparkSession, action: Callable[[], object]) -> Moved:
@@ -156,7 +157,7 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> Moved:
     numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
     stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
     read, written = sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
-    return Moved(read, written, len(jobs))
+    return Moved(read, written, len(jobs), sum(stage.shuffleWriteBytes() for stage in stages))
 
 
 def smallest_reached(nodes: Iterable, edges: list) -> dict:

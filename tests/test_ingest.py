@@ -22,13 +22,14 @@ from homeledger.plans.ingest.extraction import extract_listing_months, extract_s
 from homeledger.plans.ingest.importing import import_monthly_extracts
 from homeledger.plans.profiling.exact import property_type_counts
 from homeledger.plans.rates.enrichment import enrich_sales_with_rates
+from homeledger.sinks.csv_files import write_csv_table
 from homeledger.sources import extracts
 from homeledger.sources.csv_files import WHOLE_FILE_BYTES, read_csv_table
 from homeledger.sources.feed import check_pages, page_records, read_feed_pages
 from homeledger.sources.rates import read_rate_series
 from homeledger.sources.tables import load_table
 from tests.awkward_data import TEXTS
-from tests.support import csv_rows, delivery, page, physical_plan, record, rows
+from tests.support import csv_rows, delivery, page, physical_plan, record, rows, rows_moved
 
 
 def sold_page(key: str, closed: str = "2025-03-05", **members) -> str:
@@ -279,6 +280,47 @@ def test_the_export_is_enriched_cleaned_and_published_with_its_accents(spark, da
     assert (len(datasets[0][0]), len(datasets[1][0]), datasets[3][0]["City"]) == (84, 106, "La Cañada")
 
 
+def write_bulky_csv(path: Path, keys: range) -> int:
+    """Write a record with a long made-up address, which compresses badly, for each key; return the file's size."""
+    rng, gaps = random.Random(keys.start), itertools.cycle("\n" + " " * 99)
+    records = "".join(f'{key},"{rng.randbytes(1000).hex()}{gap}Unit 4"\n' for key, gap in zip(keys, gaps))
+    return path.write_text(f"ListingKey,UnparsedAddress\n{records}")
+
+
+def test_publishing_shuffles_no_copy_of_the_history(spark, empty_dir, tmp_path, output_dir):
+    size = write_bulky_csv(tmp_path / "history.csv", range(1000))
+    inputs = str(tmp_path / "history.csv"), f"{empty_dir}/mortgage_rates.parquet"
+    assert rows_moved(spark, lambda: publish_csv_deliverables(spark, *inputs, output_dir)).shuffled_bytes < size / 10
+    assert len(csv_rows(f"{output_dir}/flagged.csv")) == 1000
+
+
+def test_a_large_file_is_read_in_place_even_if_the_block_size_changes(spark, tmp_path, configure):
+    configure({WHOLE_FILE_BYTES: 10, "spark.sql.files.maxPartitionBytes": 1_500_000})
+    path, found = tmp_path / "part-0.csv", []
+    size = write_bulky_csv(path, range(3000))
+
+    def read() -> None:
+        table = read_csv_table(spark, str(path))
+        configure({"spark.sql.files.maxPartitionBytes": 700_000})
+        found.extend(rows(table))
+
+    assert rows_moved(spark, read).shuffled_bytes < size / 10
+    assert found == sorted(tuple(row.values()) for row in csv_rows(tmp_path))
+
+
+def test_only_the_start_of_a_large_file_is_a_byte_order_mark(spark, tmp_path, configure):
+    configure({WHOLE_FILE_BYTES: 10, "spark.sql.files.maxPartitionBytes": 8})
+    (tmp_path / "sales.csv").write_text('\ufeff"Home\nTown"\n\ufeffBrook\n\ufeffPeña', "utf-8")
+    assert rows(read_csv_table(spark, str(tmp_path / "sales.csv")), "home\ntown") == [("\ufeffBrook",), ("\ufeffPeña",)]
+
+
+def test_a_csv_table_can_replace_the_files_it_was_read_from(spark, tmp_path):
+    path = str(tmp_path / "sales +1.csv")
+    write_csv_table(spark.range(0, 2, 1, 1), path)
+    write_csv_table(read_csv_table(spark, path), path, overwrite=True)
+    assert csv_rows(path) == [{"id": "0"}, {"id": "1"}]
+
+
 def test_a_csv_history_is_extended_by_name_across_encodings(spark, tmp_path, output_dir):
     history, extract = tmp_path / "history.csv", tmp_path / "extract.csv"
     history.write_text("ListingKey,City,Unit No.\n1,Peña,4B\n", "latin-1")
