@@ -335,6 +335,16 @@ def test_a_csv_history_is_extended_by_name_across_encodings(spark, tmp_path, out
         extend_listings_csv(spark, extended, str(extract), output_dir)
 
 
+def test_extending_shuffles_no_copy_of_a_large_history_or_a_small_extract(spark, tmp_path, output_dir, configure):
+    configure({WHOLE_FILE_BYTES: 500_000})
+    history, extract = tmp_path / "history.csv", tmp_path / "extract.csv"
+    size = write_bulky_csv(history, range(800)) + write_bulky_csv(extract, range(800, 1000))
+    moved = rows_moved(spark, lambda: extend_listings_csv(spark, str(history), str(extract), output_dir))
+    assert moved.shuffled_bytes < size / 10
+    written = csv_rows(f"{output_dir}/listing_history.csv")
+    assert sorted(int(row["ListingKey"]) for row in written) == list(range(1000))
+
+
 def test_a_file_is_cut_into_records_once(spark, data_folder):
     data_dir = data_folder(extract_files=[delivery(1, "City\nA")])
     split = extracts.split_files(load_table(spark, data_dir, "extract_files"))
