@@ -4,41 +4,28 @@ All points of a grid square are neighbours, so its core points always share a cl
 therefore connected components of squares, a far smaller graph than that of the points.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.kernels.reach import link_to_cores, weigh_neighbours
 from homeledger.operators import radius
 from homeledger.operators.components import label_groups
-from homeledger.operators.joins import attach, lookup_table
-from homeledger.runtime import checkpoint, run_together
+from homeledger.operators.joins import attach
+from homeledger.runtime import checkpoint, task_rows
 
-LEAF_POINTS = 128
+LEAF_POINTS = 32_768
 
 
-def _core_squares_in_reach(
-    pairs: DataFrame, points: DataFrame, radius_m: float, min_neighbours: int
-) -> tuple[DataFrame, DataFrame]:
-    """Edges between the squares whose core points touch, and the core squares that each other point reaches.
+def _core_squares_in_reach(reach: radius.Reach, points: DataFrame, radius_m: float) -> tuple[DataFrame, DataFrame]:
+    """Edges that connect the squares whose core points touch, and a square of each cluster that other points reach.
 
-    A part that weighs ``min_neighbours`` holds only core points, so two such parts wholly in reach
-    link their squares, and nothing else between those squares needs looking at.
+    A whole part holds only core points of one cluster, so its stand-in speaks for all of them.
     """
-    squares = ["square", "other_square"]
-    heavy = pairs.filter(f"whole AND least(leaf_weight, other_weight) >= {min_neighbours}")
-    # Core points lose their names, so that all those of a square collapse into one row per square reached.
-    certain, seekers, cores = run_together(
-        pairs.sparkSession,
-        partial(lookup_table, heavy.select(*squares).distinct()),
-        partial(radius.pack_leaves, points.withColumn("point", F.expr("if(is_core, NULL, point)"))),
-        partial(radius.pack_leaves, points.filter("is_core")),
-    )
-    reached = radius.points_in_reach(attach(pairs, certain, squares, "left_anti"), seekers, cores, radius_m)
-    reached_cores = reached.filter(f"is_sought OR other_weight >= {min_neighbours}")
-    touching = checkpoint(reached_cores.select("point", *squares).distinct()).frame
-    edges = certain.frame.union(touching.filter("point IS NULL").select(*squares)).toDF("a", "b")
-    return edges, touching.filter("point IS NOT NULL").selectExpr("point", "other_square AS square")
+    schema = "is_core boolean, seeker bigint, square bigint"
+    links = radius.points_in_reach(reach, points, points.filter("is_core"), radius_m, link_to_cores, schema)
+    links = checkpoint(links).frame
+    edges = links.filter("is_core").selectExpr("seeker AS a", "square AS b")
+    return edges, links.filter("NOT is_core").selectExpr("seeker AS point", "square")
 
 
 def _clusters_of_squares(cores: DataFrame, edges: DataFrame) -> DataFrame:
@@ -60,19 +47,16 @@ def density_clusters(
     """
     sales = checkpoint(sales.select("listingkey", *radius.COORDINATES)).frame
     spots = checkpoint(radius.distinct_points(sales, radius_m)).frame
-    parts = radius.subdivide(spots, max(leaf_points, min_neighbours))
-    pairs, leaves = run_together(
-        sales.sparkSession,
-        partial(radius.parts_in_reach, parts, radius_m),
-        partial(radius.pack_leaves, parts.points),
-    )
+    parts = radius.subdivide(spots, min(leaf_points, task_rows(sales.sparkSession)))
+    reach = radius.parts_in_reach(parts, radius_m, min_neighbours)
 
-    reached = radius.points_in_reach(pairs, leaves, leaves, radius_m)
+    schema = "point bigint, weight bigint"
+    reached = radius.points_in_reach(reach, parts.points, parts.points, radius_m, weigh_neighbours, schema)
     counted = parts.points.join(reached.groupBy("point").agg(F.sum("weight").alias("neighbours")), "point")
     points = checkpoint(counted.withColumn("is_core", F.col("neighbours") >= min_neighbours)).frame
     cores = points.filter("is_core").select("point", "square")
 
-    edges, fringe = _core_squares_in_reach(pairs, points, radius_m, min_neighbours)
+    edges, fringe = _core_squares_in_reach(reach, points, radius_m)
     candidates = attach(cores.union(fringe), _clusters_of_squares(cores, edges), ["square"])
     clusters = candidates.groupBy("point").agg(F.min("cluster").alias("cluster"))
 

@@ -1,33 +1,44 @@
 """Which points lie within a radius of each other, without pairing up the points of a dense area.
 
-Points at one spot are merged, and the rest are sorted into squares half as wide as the radius.
-Crowded squares are subdivided into parts until each last part, a leaf, holds few points. A leaf is
-then compared with parts by their bounding boxes: a part wholly in reach counts with its weight, one
-wholly out of reach is skipped, and single points are compared only with the leaves on the rim.
+Points at one spot are merged, and the rest are sorted into tiles many times as wide as the radius.
+Crowded tiles are subdivided into parts until each last part, a leaf, fits a task. A leaf is then
+compared with parts by their bounding boxes: a tight part wholly in reach counts with its weight, one
+wholly out of reach is skipped, and the other leaves send it those of their points that are near its box.
+A point thus travels to its own leaf and to the few it borders on, however many neighbours it has.
 """
 
-from dataclasses import replace
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions import geo
 from homeledger.operators.columns import union_by_name
 from homeledger.operators.joins import attach, lookup_table
-from homeledger.runtime import Checkpoint, checkpoint, checkpoint_as_table
+from homeledger.runtime import Checkpoint, checkpoint, checkpoint_as_table, task_rows
 
 MOST_CUTS = 4
+SQUARES_PER_TILE_SIDE = 64
 COORDINATES = ("latitude", "longitude")
 
 
 class Parts(NamedTuple):
-    """Subdivided squares: each level's ``part`` rows with their ``parent``, and the points with their ``leaf``."""
+    """Subdivided tiles: each level's ``part`` rows with their ``parent``, and the points with their ``leaf``."""
 
     levels: list[DataFrame]
     points: DataFrame
 
 
+class Reach(NamedTuple):
+    """What each ``batch`` of a ``leaf`` is compared with: ``other`` leaves on the rim, and a point per whole part."""
+
+    batches: Checkpoint
+    rim: Checkpoint
+    stand_ins: DataFrame
+
+
 def _extent(*axes: str) -> list[Column]:
     return [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in axes for bound in ("min", "max")]
 
@@ -44,7 +55,8 @@ def distinct_points(sales: DataFrame, radius_m: float) -> DataFrame:
     All points of a square are within the radius of each other.
     """
     lat_step, lon_step = geo.degrees_covering(radius_m / 2)
-    spots = sales.groupBy(*COORDINATES).agg(F.min("listingkey").alias("point"), F.count("*").alias("weight"))
+    located = sales.dropna(subset=COORDINATES)
+    spots = located.groupBy(*COORDINATES).agg(F.min("listingkey").alias("point"), F.count("*").alias("weight"))
     square = f"shiftleft(floor((latitude + 90) / {lat_step}D), 32) + floor((longitude + 180) / {lon_step}D)"
     return spots.withColumns({**geo.position(), "square": F.expr(square)})
 
@@ -60,26 +72,30 @@ def _child_name(leaf_points: int) -> Column:
 
 
 def subdivide(points: DataFrame, leaf_points: int) -> Parts:
-    """Split the squares of ``distinct_points`` until no leaf has more than ``leaf_points``."""
+    """Sort ``distinct_points`` into tiles, and split these until no leaf has more than ``leaf_points``."""
     part = F.struct(
         F.col("leaf").alias("name"),
-        "square",
+        "tile",
+        F.min("square").alias("square"),
+        F.count("*").alias("size"),
         F.sum("weight").alias("weight"),
         (F.count("*") <= leaf_points).alias("is_leaf"),
         F.struct(*_extent(*"xyz")).alias("box"),
     )
     summaries = [part.alias("part"), F.count("*").alias("size"), *_extent(*COORDINATES)]
 
-    points = points.withColumns({"parent": F.lit(""), "leaf": F.col("square").cast("string")})
+    side = SQUARES_PER_TILE_SIDE
+    tile = F.expr(f"shiftleft(shiftright(square, 32) div {side}, 32) + (square & 4294967295) div {side}")
+    points = points.withColumns({"tile": tile, "parent": F.lit(""), "leaf": tile.cast("string")})
     levels, settled = [], []
     while True:
-        level = points.groupBy("square", "parent", "leaf").agg(*summaries)
+        level = points.groupBy("tile", "parent", "leaf").agg(*summaries)
         saved = checkpoint(level, crowded=F.expr("count_if(NOT part.is_leaf)"))
         levels.append(saved.frame.select("parent", "part"))
         if not saved.measured["crowded"]:
-            return Parts(levels, union_by_name([*settled, points]))
+            return Parts(levels, union_by_name([*settled, points]).drop("tile", "parent"))
 
-        crowded = saved.frame.filter("NOT part.is_leaf").drop("square", "parent", "part")
+        crowded = saved.frame.filter("NOT part.is_leaf").drop("tile", "parent", "part")
         marked = attach(points, crowded, ["leaf"]).select(*points.columns, _child_name(leaf_points).alias("child"))
         marked = checkpoint_as_table(marked).frame
         settled.append(marked.filter("child IS NULL").drop("child"))
@@ -87,71 +103,61 @@ def subdivide(points: DataFrame, leaf_points: int) -> Parts:
         points = moving.withColumns({"parent": F.col("leaf"), "leaf": F.col("child")}).drop("child")
 
 
-def _nearby_squares(parts: Parts) -> DataFrame:
-    """Each leaf, as ``own``, with every square, as ``part``, that may be in its reach.
+def _nearby_tiles(parts: Parts) -> DataFrame:
+    """Each leaf, as ``own``, with the nine tiles around it, as ``part``."""
+    around = ", ".join(f"part.tile + {(north << 32) + east}" for north in (-1, 0, 1) for east in (-1, 0, 1))
+    leaves = union_by_name(parts.levels).filter("part.is_leaf")
+    seekers = leaves.selectExpr("part AS own", f"explode(array({around})) AS tile")
+    return attach(seekers, parts.levels[0].select("part", "part.tile"), ["tile"], "inner")
 
-    Two by two squares make a block as wide as the radius, so these lie in the nine blocks around.
-    """
-    block = "shiftleft(shiftright(part.square, 33), 32) + shiftright(part.square & 4294967295, 1)"
-    around = ", ".join(f"block + {(north << 32) + east}" for north in (-1, 0, 1) for east in (-1, 0, 1))
-    leaves = union_by_name(parts.levels).filter("part.is_leaf").selectExpr("part", f"{block} AS block")
-    seekers = leaves.selectExpr("part AS own", f"explode(array({around})) AS block")
-    return attach(seekers, parts.levels[0].selectExpr("part", f"{block} AS block"), ["block"], "inner")
 
+def parts_in_reach(parts: Parts, radius_m: float, min_weight: int) -> Reach:
+    """Pair each leaf with the whole parts and the other leaves in its reach, in batches that fit a task.
 
-def parts_in_reach(parts: Parts, radius_m: float) -> DataFrame:
-    """Pair each ``leaf`` with the ``other`` parts wholly within the radius (``whole``) and the leaves partly so."""
+    A part is whole if it weighs ``min_weight`` and its points are in reach of each other and of all the leaf's.
+    It then stands in as one point of its weight, in one of its squares.
+    """
     nearest = "greatest(own.box.min_{0} - part.box.max_{0}, part.box.min_{0} - own.box.max_{0}, 0)"
     farthest = "greatest(own.box.max_{0} - part.box.min_{0}, part.box.max_{0} - own.box.min_{0})"
+    across = "part.box.max_{0} - part.box.min_{0}"
+    whole = f"{_within(farthest, radius_m)} AND {_within(across, radius_m)} AND part.weight >= {min_weight} AS whole"
 
-    pairs, found = _nearby_squares(parts), []
+    pairs, found = _nearby_tiles(parts), []
     for children in [*parts.levels[1:], None]:
-        judged = pairs.filter(_within(nearest, radius_m)).withColumn("whole", F.expr(_within(farthest, radius_m)))
-        kept = judged.selectExpr(
-            "own.name AS leaf",
-            "own.square",
-            "own.weight AS leaf_weight",
-            "part.name AS other",
-            "part.square AS other_square",
-            "part.weight AS other_weight",
-            "whole",
-            "if(whole OR part.is_leaf, NULL, own) AS undecided",
-        )
-        if found:
-            # Pairs below the first level are small rows but much work, and come from few places.
-            kept = kept.repartition(kept.sparkSession.sparkContext.defaultParallelism, "leaf", "other")
-        saved = checkpoint(kept).frame
-        found.append(saved.filter("undecided IS NULL").drop("undecided"))
+        saved = checkpoint(pairs.filter(_within(nearest, radius_m)).selectExpr("own", "part", whole)).frame
+        found.append(saved.filter("whole OR part.is_leaf").withColumn("leaf", F.col("own.name")))
         if children is not None:
-            undecided = saved.filter("undecided IS NOT NULL").selectExpr("undecided AS own", "other AS parent")
+            undecided = saved.filter("NOT (whole OR part.is_leaf)").selectExpr("own", "part.name AS parent")
             pairs = attach(undecided, children, ["parent"], "inner")
-    return union_by_name(found)
-
 
-def pack_leaves(points: DataFrame) -> Checkpoint:
-    """Each leaf's few points in one row, with their bounding box."""
-    listed = F.collect_list(F.struct("point", "weight", *"xyz")).alias("points")
-    return lookup_table(points.groupBy("leaf").agg(listed, F.struct(*_extent(*"xyz")).alias("box")))
+    sent = F.expr("if(whole, 1, part.size)")
+    sent_before = F.sum(sent).over(Window.partitionBy("leaf").orderBy("part.name")) - sent
+    pairs = union_by_name(found).withColumn("batch", F.floor(sent_before / task_rows(pairs.sparkSession)))
+    pairs = checkpoint(pairs).frame
+    corner = [f"part.box.min_{axis} AS {axis}" for axis in "xyz"]
+    return Reach(
+        lookup_table(pairs.select("leaf", "batch").distinct()),
+        lookup_table(pairs.filter("NOT whole").selectExpr("leaf", "batch", "own.box", "part.name AS other")),
+        pairs.filter("whole").selectExpr("leaf", "batch", "part.square", "part.weight", *corner),
+    )
 
 
-def points_in_reach(pairs: DataFrame, seekers: Checkpoint, sought: Checkpoint, radius_m: float) -> DataFrame:
-    """Follow ``parts_in_reach`` down to points, given two results of ``pack_leaves``.
+def points_in_reach(
+    reach: Reach,
+    seekers: DataFrame,
+    sought: DataFrame,
+    radius_m: float,
+    summarize: Callable[[pa.Table, float], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Follow ``parts_in_reach`` down to points, and return what ``summarize`` makes of each batch.
 
-    Each ``point`` of ``seekers`` gets a row with a ``weight`` for every part that is wholly in its reach,
-    and for every point of ``sought`` in its reach on the rim. ``is_sought`` tells whether the other part
-    is one of the leaves in ``sought``.
+    It is given a leaf's ``seekers``, with ``is_seeker`` true, together with the batch's stand-ins and
+    its points of ``sought`` that are near the leaf, and the squared radius.
     """
-    sought = replace(sought, frame=sought.frame.toDF("other", "other_points", "other_box"))
-    loaded = attach(attach(pairs, seekers, ["leaf"], "inner"), sought, ["other"])
-    any_in_reach = _within("greatest(p.{0} - other_box.max_{0}, other_box.min_{0} - p.{0}, 0)", radius_m)
-    all_in_reach = _within("greatest(p.{0} - other_box.min_{0}, other_box.max_{0} - p.{0})", radius_m)
-    # A part that is wholly in reach stands in as one point of its weight, at the seeker's own position.
-    stand_in = "array(struct(p.point, other_weight AS weight, p.x, p.y, p.z))"
-    return (
-        loaded.withColumn("p", F.explode("points"))
-        .filter(f"whole OR {any_in_reach}")
-        .withColumn("q", F.expr(f"explode(if(whole OR {all_in_reach}, {stand_in}, other_points))"))
-        .filter(_within("p.{0} - q.{0}", radius_m))
-        .withColumn("is_sought", F.col("other_box").isNotNull())
-        .select("p.point", "q.weight", "square", "other_square", "other_weight", "is_sought")
-    )
+    near_box = _within("greatest({0} - box.max_{0}, box.min_{0} - {0}, 0)", radius_m)
+    on_rim = attach(sought.withColumnRenamed("leaf", "other"), reach.rim, ["other"], "inner").filter(near_box)
+    others = reach.stand_ins.union(on_rim.select(reach.stand_ins.columns)).withColumn("is_seeker", F.lit(False))
+    own = attach(seekers.drop(*COORDINATES), reach.batches, ["leaf"], "inner").withColumn("is_seeker", F.lit(True))
+    batches, limit = union_by_name([own, others]).groupBy("leaf", "batch"), geo.chord_m(radius_m) ** 2
+    return batches.applyInArrow(lambda points: summarize(points, limit), schema)

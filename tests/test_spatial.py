@@ -9,8 +9,8 @@ import pytest
 from homeledger.operators.comparables import nearest_comparables
 from homeledger.operators.density import density_clusters
 from homeledger.plans.geo.maps import sales_hot_spots
-from homeledger.runtime import TASK_ROWS
-from tests.support import rows, select, smallest_reached
+from homeledger.runtime import BROADCAST_BYTES, TASK_ROWS
+from tests.support import rows, rows_moved, select, smallest_reached
 
 
 def distances(sales: pd.DataFrame) -> np.ndarray:
@@ -79,6 +79,17 @@ def test_density_clusters(spark, uneven_sales, leaf_points):
     assert rows(clusters) == brute_force_clusters(uneven_sales)
 
 
+def test_clustering_does_not_copy_a_sale_to_every_square_around_it(spark, configure):
+    configure({BROADCAST_BYTES: 10_000})
+    # Made-up sales, spread evenly over a town.
+    north, east = np.random.default_rng(0).uniform(0, 0.025, (2, 3000))
+    sales = pd.DataFrame({"listingkey": range(3000), "latitude": 34 + north, "longitude": -118 + east})
+    found = []
+    moved = rows_moved(spark, lambda: found.extend(rows(density_clusters(spark.createDataFrame(sales), 150, 10))))
+    assert found == brute_force_clusters(sales)
+    assert moved.shuffled_bytes < 800 * len(sales)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_sales_hot_spots(request, spark, any_limits, folder):
     data_dir = request.getfixturevalue(folder)
