@@ -154,7 +154,13 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> Moved:
     action()
     context.listenerBus().waitUntilEmpty()
     jobs = range(first_job, context.dagScheduler().numTotalJobs())
-    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    numbers = set()
+    for job in jobs:
+        planned = list(tracker.getJobInfo(job).stageIds)
+        known = [number for number in planned if tracker.getStageInfo(number)]
+        # A long session forgets skipped stages first. They moved nothing, but no other stage may be missing.
+        assert len(planned) - len(known) <= context.statusStore().job(job).numSkippedStages()
+        numbers.update(known)
     stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
     read, written = sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
     return Moved(read, written, len(jobs), sum(stage.shuffleWriteBytes() for stage in stages))
