@@ -22,6 +22,7 @@ from homeledger.plans.ingest.extraction import extract_listing_months, extract_s
 from homeledger.plans.ingest.importing import import_monthly_extracts
 from homeledger.plans.profiling.exact import property_type_counts
 from homeledger.plans.rates.enrichment import enrich_sales_with_rates
+from homeledger.runtime import BROADCAST_BYTES
 from homeledger.sinks.csv_files import write_csv_table
 from homeledger.sources import extracts
 from homeledger.sources.csv_files import WHOLE_FILE_BYTES, read_csv_table
@@ -345,6 +346,23 @@ def test_extending_shuffles_no_copy_of_a_large_history_or_a_small_extract(spark,
     assert sorted(int(row["ListingKey"]) for row in written) == list(range(1000))
 
 
+def test_extending_shuffles_no_copy_of_a_history_with_many_lines(spark, tmp_path, output_dir, configure):
+    configure({WHOLE_FILE_BYTES: 100_000, BROADCAST_BYTES: 4000, "spark.sql.files.maxPartitionBytes": 700_000})
+    # The addresses are made up, so that they compress badly. One in a hundred has several lines.
+    rng, units = random.Random(0), itertools.cycle(['\n\nUnit "4"', *[""] * 99])
+    cells = [(str(key), rng.randbytes(32).hex() + unit) for key, unit in zip(range(30_000), units)]
+    history, extract, found = tmp_path / "history.csv", tmp_path / "extract.csv", []
+    for path, records in ((history, cells[100:]), (extract, cells[:100])):
+        with path.open("w", newline="") as file:
+            csv.writer(file).writerows([("ListingKey", "UnparsedAddress"), *records])
+
+    def extend() -> None:
+        found.extend(rows(extend_listings_csv(spark, str(history), str(extract), output_dir)))
+
+    assert rows_moved(spark, extend).shuffled_bytes < history.stat().st_size / 10
+    assert found == sorted(cells)
+
+
 def test_a_file_is_cut_into_records_once(spark, data_folder):
     data_dir = data_folder(extract_files=[delivery(1, "City\nA")])
     split = extracts.split_files(load_table(spark, data_dir, "extract_files"))
