publish_csv_deliverables: drop a pass over each written dataset

Symptom: Each of the four CSV datasets was read in full right after it was written, before any of its rows was used.
Evidence: At 10 times sf0.1, these 4 of 16 data scans read 542 MB only to find the header and over-long records, which the writer already knows.
Fix: read_csv_table takes the columns of a table that was just written and then skips that pass. Files from outside are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2191 -> 2174 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 30.82 -> 25.20 GB, longest task 39 -> 44 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 11515 -> 8504 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 175.57 -> 143.57 GB, longest task 57 -> 42 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2771 -> 1755 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 30.85 -> 25.22 GB, longest task 60 -> 36 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -35,7 +35,7 @@ def publish_csv_deliverables(
 
     def publish(name: str, table: DataFrame) -> DataFrame:
         write_csv_table(with_feed_names(table), f"{folder}/{name}.csv", overwrite=True)
-        return read_csv_table(spark, f"{folder}/{name}.csv", missing=[""])
+        return read_csv_table(spark, f"{folder}/{name}.csv", missing=[""], written_columns=table.columns)
 
     history, series = read_csv_table(spark, history_csv, encoding), read_rate_series(spark, rates_path)
     enriched = publish("enriched", enrich_with_rates(history, series, formats=config.date_formats))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homeledger import folders
 from homeledger.functions.cells import MISSING_TOKENS
+from homeledger.operators.columns import header_name
 from homeledger.operators.joins import attach
 from homeledger.runtime import checkpoint_as_table
 from homeledger.sources import extracts
@@ -112,15 +113,25 @@ def split_stored_files(spark: SparkSession, pattern: str, encoding: str, gather:
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, encoding: str = UTF_8, missing: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession,
+    path: str,
+    encoding: str = UTF_8,
+    missing: Sequence[str] = MISSING_TOKENS,
+    written_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, as text columns that are aligned by header name.
 
     Cells in ``missing`` are null, short records are padded, and of a repeated name the first column counts.
     A record with more cells than its header cannot be aligned and is an error. No copy of the files is made,
     so they must stay as they are while the result is in use.
+
+    Finding the names and such records takes a pass over the files. To read back a table that ``write_csv_table``
+    has just written, give its columns as ``written_columns``, which saves that pass.
     """
-    chunks = extracts.inspect_chunks(split_stored_files(spark, folders.glob_escape(path), encoding, gather=False))
+    # Only ASCII names are sure to come out of a file as they went in, whatever its encoding.
+    header = [*map(header_name, written_columns)] if all(map(str.isascii, written_columns)) else ()
+    split = split_stored_files(spark, folders.glob_escape(path), encoding, gather=False)
+    chunks = extracts.inspect_chunks(split, header)
     if chunks.long_records:
         example = extracts.long_records(chunks.frame).first()
         raise ValueError(f"{example.path} has a record with more cells than its header: {example.record_text[:200]}")

@@ -137,9 +137,14 @@ def save_chunks(split: DataFrame, *gather_by: str) -> SavedChunks:
     return _described(saved.frame, saved.measured)
 
 
-def inspect_chunks(split: DataFrame) -> SavedChunks:
-    """Like ``save_chunks`` for files on storage, which serve as the saved copy: nothing is shuffled or written."""
+def inspect_chunks(split: DataFrame, header: Sequence[str] = ()) -> SavedChunks:
+    """Like ``save_chunks`` for files on storage, which serve as the saved copy: nothing is shuffled or written.
+
+    If all files are known to have this ``header`` and no long record, they need not be read to find that out.
+    """
     chunks = _chunks(split)
+    if header:
+        return SavedChunks(chunks, list(dict.fromkeys(header)), long_records=0)
     measured = chunks.agg(*(measure.alias(name) for name, measure in _chunk_measures().items())).first()
     return _described(chunks, measured.asDict())
 

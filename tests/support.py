@@ -139,12 +139,13 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 class Moved(NamedTuple):
-    """How many rows some Spark jobs read from storage and wrote to it, and how many bytes they shuffled."""
+    """How many rows some Spark jobs read from storage and wrote to it, and how many bytes they shuffled and read."""
 
     read: int
     written: int
     jobs: int
     shuffled_bytes: int
+    read_bytes: int
 
 
 def rows_moved(spark: SparkSession, action: Callable[[], object]) -> Moved:
@@ -163,7 +164,8 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> Moved:
         numbers.update(known)
     stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
     read, written = sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
-    return Moved(read, written, len(jobs), sum(stage.shuffleWriteBytes() for stage in stages))
+    read_bytes = sum(stage.inputBytes() for stage in stages)
+    return Moved(read, written, len(jobs), sum(stage.shuffleWriteBytes() for stage in stages), read_bytes)
 
 
 def smallest_reached(nodes: Iterable, edges: list) -> dict:

@@ -295,6 +295,48 @@ def test_publishing_shuffles_no_copy_of_the_history(spark, empty_dir, tmp_path,
     assert len(csv_rows(f"{output_dir}/flagged.csv")) == 1000
 
 
+def test_publishing_does_not_inspect_the_files_that_it_wrote(spark, empty_dir, tmp_path, output_dir):
+    # The made-up address repeats, so the Parquet copy of the flagged sales weighs next to nothing.
+    size = (tmp_path / "history.csv").write_text("ListingKey,UnparsedAddress\n" + f"1,{'Elm ' * 500}\n" * 1000)
+    inputs = str(tmp_path / "history.csv"), f"{empty_dir}/mortgage_rates.parquet"
+    moved = rows_moved(spark, lambda: publish_csv_deliverables(spark, *inputs, output_dir))
+    # The history is inspected and enriched, and the enriched sales are cleaned.
+    assert round(moved.read_bytes / size) == 3
+
+
+def test_odd_sales_are_returned_as_they_are_published(spark, empty_dir, tmp_path, output_dir):
+    # Made-up rows: without a key, without any cell, repeated, and with text that CSV tools trip over.
+    cells = [("", "Elm"), ("", ""), ("1", ""), ("1", ""), *(("2", text) for text in random_texts(4, 300))]
+    with (tmp_path / "history.csv").open("w", encoding="latin-1", newline="") as file:
+        csv.writer(file).writerows([("ListingKey", "UnparsedAddress"), *cells])
+    inputs = str(tmp_path / "history.csv"), f"{empty_dir}/mortgage_rates.parquet"
+    published = publish_csv_deliverables(spark, *inputs, output_dir).fillna("")
+    expected = sorted((name, *row) for name in ("enriched", "flagged") for row in cells)
+    assert rows(published, "dataset", "listingkey", "unparsedaddress") == expected
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 25, 10])
+@pytest.mark.parametrize("count", [0, 300])
+def test_a_table_reads_back_alike_if_its_columns_are_given(spark, tmp_path, configure, whole_file_bytes, count):
+    configure({WHOLE_FILE_BYTES: whole_file_bytes})
+    # Made-up names and cells that CSV tools trip over.
+    names, path = ["#Key", " City ", "city", "", 'a,"b"\r\nc', "\x1f`Unit No.`"], str(tmp_path / "sales.csv")
+    cells = list(zip(*([None, "", *random_texts(seed, count)][:count] for seed in range(len(names)))))
+    table = spark.createDataFrame(cells, ", ".join(f"c{place} string" for place in range(len(names))))
+    write_csv_table(table.toDF(*names), path)
+    given, found = read_csv_table(spark, path, written_columns=names), read_csv_table(spark, path)
+    assert (given.schema, rows(given)) == (found.schema, rows(found))
+    assert given.count() == count
+
+
+def test_names_that_the_encoding_changes_are_read_back_as_stored(spark, tmp_path):
+    # Made-up names: one behind a garbled byte-order mark, and one that Latin-1 lacks.
+    names, path = ["ï»¿Key", "東京"], str(tmp_path / "sales.csv")
+    write_csv_table(spark.createDataFrame([("1", "x")], names), path, extracts.LATIN_1)
+    stored = read_csv_table(spark, path, extracts.LATIN_1, written_columns=names)
+    assert [row.asDict() for row in stored.collect()] == [{"key": "1", "??": "x"}]
+
+
 def test_a_large_file_is_read_in_place_even_if_the_block_size_changes(spark, tmp_path, configure):
     configure({WHOLE_FILE_BYTES: 10, "spark.sql.files.maxPartitionBytes": 1_500_000})
     path, found = tmp_path / "part-0.csv", []
