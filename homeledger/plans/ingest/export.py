@@ -18,22 +18,29 @@ from homeledger.sources.csv_files import read_csv_table
 from homeledger.sources.extracts import LATIN_1, UTF_8
 from homeledger.sources.tables import Tables, load_table
 
+# Header names are trimmed, so the space keeps this column apart from any that a file has.
+_READ_AS_LATIN_1 = " read_as_latin_1"
+
 
 def _write_latin_1(history: DataFrame, kind: str, folder: str) -> str:
     """Write a history's fields as Latin-1 CSV below ``folder`` and return its path.
 
     Rows with a character that Latin-1 lacks go to ``<kind>/unencodable_rows`` instead of being written
-    with a question mark in its place.
+    with a question mark in its place. Rows that are marked ``_READ_AS_LATIN_1`` cannot have one.
     """
     path = f"{folder}/{schema.HISTORY_TABLES[kind]}.csv"
     history = independent_of(history, path)
-    fields = [identifier(name) for name in schema.fields_of(history.columns)]
+    fields = [identifier(name) for name in schema.fields_of(history.columns) if name != _READ_AS_LATIN_1]
     unencodable = F.expr(f"concat_ws('', {', '.join(fields)}) RLIKE {literal(BEYOND_LATIN_1)}")
+    if _READ_AS_LATIN_1 in history.columns:
+        # The mark is a constant for each source, so Spark neither searches a marked one nor reads it a second time.
+        unencodable &= ~F.col(_READ_AS_LATIN_1)
+    quarantined = history.filter(unencodable).drop(_READ_AS_LATIN_1)
     writable = blank_missing(history.filter(~unencodable).selectExpr(*fields))
     run_together(
         history.sparkSession,
         partial(write_csv_table, with_feed_names(writable), path, LATIN_1, overwrite=True),
-        partial(write_table, history.filter(unencodable), f"{folder}/{kind}/unencodable_rows"),
+        partial(write_table, quarantined, f"{folder}/{kind}/unencodable_rows"),
     )
     return path
 
@@ -77,4 +84,9 @@ def extend_listings_csv(
         partial(read_csv_table, spark, history_csv, history_encoding),
         partial(read_csv_table, spark, extract_csv, extract_encoding),
     )
-    return read_csv_table(spark, _write_latin_1(append_month(history, extract), schema.LISTINGS, folder), LATIN_1)
+    extended = append_month(
+        history.withColumn(_READ_AS_LATIN_1, F.lit(history_encoding == LATIN_1)),
+        extract.withColumn(_READ_AS_LATIN_1, F.lit(extract_encoding == LATIN_1)),
+    )
+    fields = schema.fields_of(extended.drop(_READ_AS_LATIN_1).columns)
+    return read_csv_table(spark, _write_latin_1(extended, schema.LISTINGS, folder), LATIN_1, written_columns=fields)

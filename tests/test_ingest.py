@@ -378,6 +378,36 @@ def test_a_csv_history_is_extended_by_name_across_encodings(spark, tmp_path, out
         extend_listings_csv(spark, extended, str(extract), output_dir)
 
 
+def test_extending_reads_a_latin_1_history_only_to_inspect_and_to_write_it(spark, tmp_path, output_dir):
+    history, extract = tmp_path / "history.csv", tmp_path / "extract.csv"
+    size = write_bulky_csv(history, range(990)) + write_bulky_csv(extract, range(990, 1000))
+    moved = rows_moved(spark, lambda: extend_listings_csv(spark, str(history), str(extract), output_dir))
+    assert round(moved.read_bytes / size) == 2
+
+
+@pytest.mark.parametrize("encodings", list(itertools.product([extracts.LATIN_1, extracts.UTF_8], repeat=2)))
+def test_odd_rows_are_extended_or_quarantined_in_any_encodings(spark, tmp_path, output_dir, encodings):
+    # Made-up rows: without a key, without any cell, short and repeated. A Latin-1 file has "?" for the euro sign.
+    history, extract = tmp_path / "history.csv", tmp_path / "extract.csv"
+    history.write_text("ListingKey,City,source_month\n,Peña,202503\n,,\n1\n1\n2,€,202503\n", encodings[0], "replace")
+    extract.write_text("City,ListingKey, read_as_latin_1\nNA,1,ÿ\n€,,x\n€,,x\n", encodings[1], "replace")
+    extended = extend_listings_csv(spark, str(history), str(extract), output_dir, *encodings)
+    quarantined = spark.read.parquet(f"{output_dir}/listings/unencodable_rows")
+
+    kept, refused = [("", "Peña", ""), ("", "", ""), ("1", "", ""), ("1", "", ""), ("1", "", "ÿ")], []
+    if encodings[0] == extracts.UTF_8:
+        refused += [("2", "€", "202503", "")]
+    else:
+        kept += [("2", "?", "")]
+    if encodings[1] == extracts.UTF_8:
+        refused += [("", "€", "", "x")] * 2
+    else:
+        kept += [("", "?", "x")] * 2
+    assert extended.columns == ["listingkey", "city", "read_as_latin_1"]
+    assert quarantined.columns == ["listingkey", "city", "source_month", "read_as_latin_1"]
+    assert (rows(extended.fillna("")), rows(quarantined.fillna(""))) == (sorted(kept), sorted(refused))
+
+
 def test_extending_shuffles_no_copy_of_a_large_history_or_a_small_extract(spark, tmp_path, output_dir, configure):
     configure({WHOLE_FILE_BYTES: 500_000})
     history, extract = tmp_path / "history.csv", tmp_path / "extract.csv"
