export_history_csv: read the export back without inspecting it

Symptom: The exported files were read twice, first to learn their header and then for their rows.
Evidence: At 10 times sf0.1, the first pass read 135 MB and took 5 of 32 CPU seconds, though the export always has the declared fields.
Fix: Give those fields to read_csv_table, which then skips that pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 746 -> 468 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 4.75 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2595 -> 1667 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 34.99 -> 27.00 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 722 -> 498 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 4.75 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -60,7 +60,8 @@ def export_history_csv(
     go to ``<kind>/unencodable_rows``.
     """
     export = write_history_csv(spark, tables, kind, output_folder(spark, output_dir, "export"))
-    return read_csv_table(spark, export, LATIN_1).selectExpr(*RETURNED_FIELDS[kind])
+    stored = read_csv_table(spark, export, LATIN_1, written_columns=schema.STORED_FIELDS[kind])
+    return stored.selectExpr(*RETURNED_FIELDS[kind])
 
 
 def extend_listings_csv(

@@ -205,6 +205,25 @@ def test_another_csv_tool_reads_the_export_without_loss(spark, data_folder, outp
     assert spark.read.parquet(f"{output_dir}/sold/unencodable_rows").count() == len(texts) - len(expected)
 
 
+@pytest.mark.parametrize("kind", [schema.SOLD, schema.LISTINGS])
+def test_the_export_is_read_back_in_one_pass(spark, data_folder, output_dir, kind):
+    # The made-up address repeats, so the Parquet history weighs next to nothing.
+    table = schema.HISTORY_TABLES[kind]
+    data_dir = data_folder(**{table: [record(1, unparsedaddress="Elm " * 500)] * 1000})
+    moved = rows_moved(spark, lambda: export_history_csv(spark, data_dir, output_dir, kind).collect())
+    size = sum(path.stat().st_size for path in Path(output_dir, f"{table}.csv").glob("part-*"))
+    assert round(moved.read_bytes / size) == 1
+
+
+def test_odd_rows_and_an_empty_history_survive_the_export(spark):
+    # Made-up rows: without a key, without any cell, repeated, and with a missing token.
+    cells = [(None, " "), (None, None), (1, ""), (1, ""), (1, "NA")]
+    history = spark.createDataFrame(cells, "listingkey bigint, city string")
+    exported, empty = (export_history_csv(spark, {"sold_history": table}) for table in (history, history.limit(0)))
+    assert rows(exported, "listingkey", "city") == [*[("1", None)] * 3, (None, " "), (None, None)]
+    assert (empty.schema, rows(empty)) == (exported.schema, [])
+
+
 def random_texts(seed: int, count: int) -> list[str]:
     """Short runs of the characters that CSV readers and writers trip over."""
     rng = random.Random(seed)
